@@ -1,0 +1 @@
+pytest_plugins = ["tests.support.fixtures"]

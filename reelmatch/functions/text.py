@@ -57,6 +57,11 @@ def or_not_available(text: Column) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(NOT_AVAILABLE))
 
 
+def character_runs(text: Column | str, length: int) -> Column:
+    """The distinct runs of `length` consecutive code points in `text`."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).")))
+
+
 def utf16_length(text: Column | str) -> Column:
     """The length as databases and spreadsheets count it: twice for a character above U+FFFF."""
     return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("int")

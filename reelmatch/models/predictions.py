@@ -2,17 +2,19 @@
 
 Every result has a `data_split`: 'unlabelled' without a label, else 'test' for a repeatable fifth
 that the model never sees, else 'train'. Predictions are null only if there is nothing to train on.
+
+Most words say nothing about a label, so an aggregation first picks a fixed number of telling ones.
+The model on those is then fitted in a single pass.
 """
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.films import MAX_SCORE, known_genres, score_value, status_class
-from reelmatch.functions.text import strip, strip_items
+from reelmatch.functions.text import character_runs, strip, strip_items, title_key
 from reelmatch.operators.cleaning import newest_readings, with_film_fields
 from reelmatch.operators.results import collected_films
 from reelmatch.schemas import NOT_AVAILABLE
@@ -22,10 +24,9 @@ TEST_ONE_IN = 5
 
 # Bounds on the size of the models.
 MAX_GENRES = 200
-STORYLINE_FEATURES = 2**15
-CATEGORY_FEATURES = 2**8
-TELLING_WORDS = 200
-SPELLING_FEATURES = 2**12
+TERMS_PER_GENRE = 12
+TERMS_PER_REGRESSION = 200
+CATEGORY_FEATURES = 256
 
 
 def data_split(key: Column | str, is_labelled: Column) -> Column:
@@ -35,54 +36,35 @@ def data_split(key: Column | str, is_labelled: Column) -> Column:
     return split.alias("data_split")
 
 
-def _train(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("data_split") == "train")
-
-
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _hashed(rows: DataFrame, size: int, output: str = "features") -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol=output, numFeatures=size, binary=True)
-    return hashing.transform(rows)
-
-
 def genres_from_storylines(details: DataFrame) -> DataFrame:
     """A `predicted_genre` for each usable film with a storyline, by naive Bayes over its words."""
-    films = with_film_fields(newest_readings(details).where("gate_passed"))
-    films = materialize(films.select("detail_url", "storyline", known_genres("genres").alias("labels")))
-    films = films.where(F.col("storyline") != NOT_AVAILABLE).select(
-        "detail_url",
-        "labels",
-        data_split("detail_url", F.size("labels") > 0),
-        _words("storyline").alias("terms"),
+    cleaned = with_film_fields(newest_readings(details).where("gate_passed"))
+    labels = known_genres("genres")
+    films = (
+        materialize(cleaned.select("detail_url", "storyline", "genres"))
+        .where(F.col("storyline") != NOT_AVAILABLE)
+        .select(
+            "detail_url",
+            data_split("detail_url", F.size(labels) > 0),
+            labels.alias("labels"),
+            F.array_distinct(_words("storyline")).alias("terms"),
+        )
     )
-    films = _hashed(films, STORYLINE_FEATURES)
-    examples = _train(films).select("features", F.explode("labels").alias("genre"))
+    examples = _train(films).select("terms", F.explode("labels").alias("genre"))
     commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    genres = [row.genre for row in commonest.take(MAX_GENRES)]
+    genre_sizes = dict(commonest.take(MAX_GENRES))
 
     predicted = F.lit(None).cast("string")
-    if genres:
-        labelled = examples.withColumn("label", F.array_position(F.lit(genres), F.col("genre")) - 1)
-        model = NaiveBayes(smoothing=0.3).fit(labelled.where(F.col("label") >= 0))
-        films = model.transform(films)
-        predicted = F.get(F.lit(genres), F.col("prediction").cast("int"))
+    if genre_sizes:
+        genres = F.lit(list(genre_sizes))
+        label = F.array_position(genres, F.col("genre")).cast("int") - 1
+        examples = examples.withColumn("label", label).where(F.col("label") >= 0)
+        counter = _term_counter(_typical_terms(examples, list(genre_sizes.values())))
+        films = NaiveBayes().fit(counter.transform(examples)).transform(counter.transform(films))
+        predicted = F.get(genres, F.col("prediction").cast("int"))
     return films.select("detail_url", "data_split", predicted.alias("predicted_genre"))
 
 
-def _with_predicted_score(films: DataFrame, label: str, ridge: float) -> DataFrame:
-    """Add `predicted_value` from a linear model of `features`, solved in one pass over the rows."""
-    train = _train(films)
-    lowest, highest = train.agg(F.min(label), F.max(label)).first()
-    if lowest == highest:
-        return films.withColumn("predicted_value", F.lit(lowest).cast("double"))
-    model = LinearRegression(labelCol=label, regParam=ridge, solver="normal").fit(train)
-    in_range = F.greatest(F.lit(0.0), F.least("prediction", F.lit(float(MAX_SCORE))))
-    return model.transform(films).withColumn("predicted_value", in_range)
-
-
 def audience_scores(results: DataFrame) -> DataFrame:
     """An audience score for each collected film, from its critic score, genres and rating."""
     rating = F.concat_ws(" ", F.lit("rated"), strip("rating"))
@@ -93,14 +75,15 @@ def audience_scores(results: DataFrame) -> DataFrame:
             "audience_value",
             F.zeroifnull("critic_value").alias("critic_value"),
             F.col("critic_value").isNull().alias("lacks_critic_value"),
-            F.array_append(F.nvl(known_genres("genres"), F.array()), rating).alias("terms"),
+            F.array_append(known_genres("genres"), rating).alias("terms"),
         )
     )
+    hashing = HashingTF(inputCol="terms", outputCol="categories", numFeatures=CATEGORY_FEATURES)
     assembler = VectorAssembler(
         inputCols=["critic_value", "lacks_critic_value", "categories"], outputCol="features"
     )
-    films = assembler.transform(_hashed(films, CATEGORY_FEATURES, "categories"))
-    scored = _with_predicted_score(films, "audience_value", ridge=0.1)
+    films = assembler.transform(hashing.transform(films))
+    scored = _with_predicted_value(films, "audience_value", MAX_SCORE, ridge=0.1)
     return scored.select("title_key", "data_split", "audience_value", "predicted_value")
 
 
@@ -118,26 +101,13 @@ def critic_scores_from_reviews(details: DataFrame) -> DataFrame:
             _words(F.array_join(reviews, " ")).alias("terms"),
         )
     )
-    vocabulary = _telling_words(_train(films), "critic_value") or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
+    counter = _term_counter(_telling_terms(_train(films), "critic_value"), "counts")
     shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
     films = shares.transform(counter.transform(films))
-    scored = _with_predicted_score(films, "critic_value", ridge=2.0)
+    scored = _with_predicted_value(films, "critic_value", MAX_SCORE, ridge=2.0)
     return scored.select("detail_url", "data_split", "critic_value", "predicted_value")
 
 
-def _telling_words(train: DataFrame, label: str) -> list[str]:
-    """The words whose films' mean label lies the most standard errors from the overall mean."""
-    shift = F.abs(F.col("mean") - train.agg(F.avg(label)).scalar()) * F.sqrt("films")
-    words = (
-        train.select(label, F.explode(F.array_distinct("terms")).alias("word"))
-        .groupBy("word")
-        .agg(F.avg(label).alias("mean"), F.count("*").alias("films"))
-        .withColumn("shift", shift)
-    )
-    return [row.word for row in words.orderBy(F.desc("shift"), "word").take(TELLING_WORDS)]
-
-
 def miss_risks(results: DataFrame, requests: DataFrame) -> DataFrame:
     """For each name stored or requested, the chance that it has no exact match, by its spelling.
 
@@ -149,33 +119,87 @@ def miss_risks(results: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(kind != "other", F.col("id")).alias("id"),
         (kind == "no_match").alias("missed"),
     )
-    names = (
+    names = materialize(
         verdicts.unionByName(requests.select("movie_name"), allowMissingColumns=True)
         .where(F.col("movie_name").isNotNull())
         .groupBy("movie_name")
         .agg(F.max_by("missed", "id").alias("missed"))
-        .select("*", data_split("movie_name", F.col("missed").isNotNull()))
-        .withColumn("terms", _spelling_traits(F.col("movie_name")))
+        .select(
+            "*",
+            data_split("movie_name", F.col("missed").isNotNull()),
+            F.col("missed").cast("int").alias("label"),
+            _spelling_traits(F.col("movie_name")).alias("terms"),
+        )
+    )
+    names = _term_counter(_telling_terms(_train(names), "label")).transform(names)
+    return _with_predicted_value(names, "label", highest=1, ridge=0.1).select(
+        "movie_name", "data_split", "missed", F.col("predicted_value").alias("miss_risk")
     )
-    names = _hashed(materialize(names), SPELLING_FEATURES)
-    train = _train(names).withColumn("label", F.col("missed").cast("double"))
 
-    miss_rate = train.agg(F.avg("label")).first()[0]
-    risk = F.lit(miss_rate).cast("double")
-    if miss_rate not in (None, 0, 1):
-        regression = LogisticRegression(regParam=0.003, standardization=False, maxIter=25)
-        names = regression.fit(train).transform(names)
-        risk = vector_to_array(F.col("probability"))[1]
-    return names.select("movie_name", "data_split", "missed", risk.alias("miss_risk"))
+
+def _train(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("data_split") == "train")
+
+
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _spelling_traits(name: Column) -> Column:
     """Character pairs, for typing slips, and triples of character kinds, for years and escapes."""
-    text = F.concat(F.lit("^"), F.lower(strip(name)), F.lit("$"))
+    text = F.concat(F.lit("^"), title_key(name), F.lit("$"))
     kinds = F.regexp_replace(F.regexp_replace(text, "[a-z]+", "A"), "[0-9]", "0")
     doubled = F.when(text.rlike(r"([^i])\1"), F.array(F.lit("doubled"))).otherwise(F.array())
-    return F.concat(
-        F.regexp_extract_all(text, F.lit("(?s)(?=(..)).")),
-        F.regexp_extract_all(kinds, F.lit("(?s)(?=(...)).")),
-        doubled,
+    return F.array_union(F.concat(character_runs(text, 2), doubled), character_runs(kinds, 3))
+
+
+def _telling_terms(train: DataFrame, label: str) -> list[str]:
+    """The terms whose rows' mean label lies the most standard errors from the overall mean."""
+    shift = F.abs(F.col("mean") - train.agg(F.avg(label)).scalar()) * F.sqrt("rows")
+    terms = (
+        train.select(label, F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(F.avg(label).alias("mean"), F.count("*").alias("rows"))
     )
+    return _best_terms(terms.withColumn("evidence", shift), TERMS_PER_REGRESSION)
+
+
+def _typical_terms(examples: DataFrame, class_sizes: list[int]) -> list[str]:
+    """The terms that occur in some class the most standard errors above chance."""
+    share = F.get(F.lit(class_sizes), "label") / sum(class_sizes)
+    uses = (
+        examples.select("label", F.explode("terms").alias("term"))
+        .groupBy("term", "label")
+        .count()
+        .groupBy("term")
+        .agg(
+            F.sum("count").alias("total"),
+            F.collect_list(F.struct("count", share.alias("share"))).alias("classes"),
+        )
+    )
+    # Comparing square roots gives every count the same variance, also the small ones.
+    excesses = F.transform(
+        "classes", lambda use: F.sqrt(use["count"]) - F.sqrt(use["share"] * F.col("total"))
+    )
+    evidence = uses.withColumn("evidence", F.array_max(excesses))
+    return _best_terms(evidence, TERMS_PER_GENRE * len(class_sizes))
+
+
+def _best_terms(terms: DataFrame, count: int) -> list[str]:
+    best_first = terms.select("term", "evidence").orderBy(F.desc("evidence"), "term")
+    return [row.term for row in best_first.take(count)]
+
+
+def _term_counter(vocabulary: list[str], output: str = "features") -> CountVectorizerModel:
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", output)
+
+
+def _with_predicted_value(rows: DataFrame, label: str, highest: float, ridge: float) -> DataFrame:
+    """Add `predicted_value`, from 0 to `highest`, by a linear model of `features`."""
+    train = _train(rows)
+    least, greatest = train.agg(F.min(label), F.max(label)).first()
+    if least == greatest:
+        return rows.withColumn("predicted_value", F.lit(least).cast("double"))
+    model = LinearRegression(labelCol=label, regParam=ridge, solver="normal").fit(train)
+    in_range = F.greatest(F.lit(0.0), F.least("prediction", F.lit(float(highest))))
+    return model.transform(rows).withColumn("predicted_value", in_range)

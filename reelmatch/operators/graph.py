@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.operators.keyed import lookup_join
-from reelmatch.scratch import materialize, materialize_counting
+from reelmatch.scratch import materialize
 
 MAX_LEVELS_PER_PASS = 8
 
@@ -20,8 +20,9 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     """
     is_open = ~F.col("ended")
     start = pointers.select("node", "target", F.lit(1).cast("bigint").alias("hops"))
-    chains, still_open = materialize_counting(start.withColumn("ended", F.lit(False)), is_open)
-    while still_open:
+    chains = materialize(start.withColumn("ended", F.lit(False)))
+    open_before = 0
+    while (still_open := chains.where(is_open).count()) not in (0, open_before):
         onward = chains.select(
             F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next")
         )
@@ -31,10 +32,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        open_before = still_open
-        chains, still_open = materialize_counting(chains.where("ended").union(extended), is_open)
-        if still_open == open_before:
-            break
+        chains, open_before = materialize(chains.where("ended").union(extended)), still_open
     return chains.select(
         "node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops"))
     )
@@ -54,11 +52,11 @@ def depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
         for _ in range(levels):
             reached = _one_level_on(reached, edges, level)
             level += 1
-        reached, advancing = materialize_counting(reached, F.col("depth") == level)
+        reached = materialize(reached)
         passes.append(reached)
-        if not advancing:
-            break
         frontier = reached.where(F.col("depth") == level)
+        if frontier.isEmpty():
+            break
         used = reached.where(F.col("depth") < level).select(F.col("node").alias("source"))
         edges = materialize(edges.join(used, "source", "left_anti"))
         levels = min(2 * levels, MAX_LEVELS_PER_PASS)

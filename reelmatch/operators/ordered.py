@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmatch.scratch import materialize
+from reelmatch.operators.keyed import with_column_once
 from reelmatch.session import rows_per_task
 
 MAX_CUTS = 8191
@@ -41,36 +41,35 @@ def in_order(
         return OrderedRows(rows.withColumn("_slice", F.lit(0)), keys, order, is_cut=False)
 
     share = min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1))
-    sample = source.select(*keys, F.struct(*order).alias("_cut")).sample(share, seed=0)
-    steps = slices.bit_length()
-    cuts = materialize(_evenly_spaced(sample, keys, at_most=2**steps - 1))
-    return OrderedRows(_with_slice(rows, cuts, keys, order, steps), keys, order, is_cut=True)
+    number = _slice_number(source.select(*keys, *order).sample(share, seed=0), keys, order)
+    return OrderedRows(with_column_once(rows, "_slice", number), keys, order, is_cut=True)
 
 
-def _evenly_spaced(sample: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
-    """The ascending `_cuts` of each key that was sampled often enough to need any."""
-    spaced = F.filter(
-        F.array_sort(F.collect_list("_cut")), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
+def _slice_number(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A number that rises by one at each cut of a row's key, or -1 if the key has no cuts.
+
+    Every `SAMPLES_PER_SLICE`th sampled row of a key is a cut, so small keys get none. The cuts, at
+    most `MAX_CUTS`, become a constant of the plan and so are the same for a task that runs again.
+    """
+    key = F.xxhash64(F.lit(0), *keys)
+    place = F.struct(key.alias("_key_hash"), *order)
+    sampled = F.sort_array(F.collect_list(place))
+    spaced = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    found = F.slice(F.sort_array(F.flatten(F.collect_list("cuts"))), 1, MAX_CUTS)
+    as_json, cut_keys, count = (
+        sample.groupBy(key)
+        .agg(spaced.alias("cuts"))
+        .agg(F.to_json(found), F.array_distinct(found["_key_hash"]), F.size(found))
+        .first()
     )
-    cuts = sample.groupBy(*keys).agg(F.slice(spaced, 1, at_most).alias("_cuts"))
-    return cuts.where(F.size("_cuts") > 0)
+    cuts = F.from_json(F.lit(as_json), sample.select(F.array(place)).schema[0].dataType)
 
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-def _with_slice(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], steps: int
-) -> DataFrame:
-    """Add `_slice`: how many of its key's cuts a row has passed, or -1 if the key has none."""
-    if keys:
-        rows = rows.join(F.broadcast(cuts), list(keys), "left")
-    else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
-    rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNull(), -1).otherwise(0))
-    passed, place = F.col("_slice"), F.struct(*order)
-    # A binary search, unrolled so that it stays in generated code.
-    for stride in (2**step for step in reversed(range(steps))):
-        is_past = F.get("_cuts", passed + (stride - 1)) <= place
-        rows = rows.withColumn("_slice", F.when(is_past, passed + stride).otherwise(passed))
-    return rows.drop("_cuts")
+    strides = [2**power for power in range(count.bit_length(), -1, -1)]
+    binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
+    return F.when(key.isin(cut_keys), binary_search).otherwise(-1)
 
 
 @dataclass(frozen=True)

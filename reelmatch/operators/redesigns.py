@@ -1,10 +1,11 @@
 """Noticing that a site has moved its fields, and finding out where to."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmatch.functions.films import score_value
 from reelmatch.functions.pages import Probes, first_found_no
-from reelmatch.functions.text import drop_trailing_comma, strip
+from reelmatch.functions.text import WHITE_SPACE, strip
 from reelmatch.operators.extraction import (
     raw_film_fields,
     raw_value,
@@ -17,6 +18,9 @@ from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, HTTP_OK
 from reelmatch.scratch import materialize
 
+# Scores move between fetches; one within this many points still counts as the same.
+MAX_SCORE_DRIFT = 5
+
 
 def _answered_film_fetches(fetches: DataFrame, profile: SiteProfile) -> DataFrame:
     is_film = F.col("url").startswith(profile.film_prefix)
@@ -46,58 +50,28 @@ def replacement_selectors(
     fetches: DataFrame,
     profile: SiteProfile = STORED_SITE,
     min_films: int = 2,
-    min_precision: float = 0.2,
+    min_precision: float = 0.5,
     per_field: int = 10,
 ) -> DataFrame:
     """Propose selectors for fields that have left the place of the profile's first selector.
 
-    On each such page, every simple selector is tried, and one that gives the value which the same
-    film had before counts as agreeing. Evidence is counted in films, so that one busy page cannot
-    decide. Scores drift between fetches, which is why `min_precision` is low.
+    On each such page every simple selector is tried, and agrees if it gives the value which the
+    same film had before. Evidence is counted in films, so that one busy page cannot decide.
 
     Returns the `per_field` best by `proposal_rank`, with `films_agreeing` out of the `films_tried`
-    on which the selector finds anything, their ratio `precision`, and `films_recovered`: the
+    on which the selector finds any text, their ratio `precision`, and `films_recovered`: the
     agreeing films for which none of the profile's selectors works any more.
     """
-    found = with_found(
-        _answered_film_fetches(fetches, profile),
-        probes=Probes("*"),
-        **single_field_selectors(profile),
-    )
-    known = [
-        F.struct(
-            F.lit(field).alias("field_name"),
-            first_found_no(F.col("found")[field]).alias("selector_no"),
-            F.when(raw_value(field) != "", F.xxhash64(raw_value(field))).alias("value"),
-        )
-        for field in profile.single_fields
-    ]
-    probes = F.transform_values(
-        F.col("found.probes")[0],
-        lambda _, text: F.xxhash64(
-            F.when(strip(text).endswith(","), drop_trailing_comma(text)).otherwise(strip(text))
-        ),
-    )
-    pages = materialize(
-        found.select("url", *FETCH_ORDER, F.array(*known).alias("known"), probes.alias("probes"))
-    )
-
-    values = pages.select("url", *FETCH_ORDER, F.inline("known"))
-    moved = (
-        in_order(values.distinct(), ["url", "field_name"], FETCH_ORDER, sized_like=values)
-        .with_latest("latest", F.col("value"))
-        .with_previous("before", "latest")
-        .rows.where(~F.col("selector_no").eqNullSafe(1) & F.col("before.latest").isNotNull())
-    )
-    tried = moved.join(pages.select("page_id", "probes").dropDuplicates(["page_id"]), "page_id")
-    agrees = F.col("probe") == F.col("before.latest")
+    pages = materialize(_probed_pages(_answered_film_fetches(fetches, profile), profile))
+    probes = pages.select("page_id", "probes").dropDuplicates(["page_id"])
+    trials = _moved_fields(pages).join(probes, "page_id")
+    drift = F.abs(F.col("probe.score") - F.col("earlier.score"))
+    agrees = F.nvl(drift <= MAX_SCORE_DRIFT, F.col("probe.digest") == F.col("earlier.digest"))
     evidence = (
-        tried.select("*", F.explode("probes").alias("selector", "probe"))
+        trials.select("*", F.explode("probes").alias("selector", "probe"))
+        .where(F.col("probe").isNotNull())
         .groupBy("field_name", "selector", "url")
-        .agg(
-            F.max(agrees).alias("agrees"),
-            F.max(agrees & F.col("selector_no").isNull()).alias("recovers"),
-        )
+        .agg(F.max(agrees).alias("agrees"), F.max(agrees & F.col("is_lost")).alias("recovers"))
         .groupBy("field_name", "selector")
         .agg(
             F.count_if("agrees").alias("films_agreeing"),
@@ -114,4 +88,46 @@ def replacement_selectors(
         F.asc("selector"),
     ]
     best = top_rows(evidence, ["field_name"], best_first, per_field, row_id="selector")
-    return best.select("field_name", F.col("position").alias("proposal_rank"), *evidence.columns[1:])
+    rank = F.col("position").alias("proposal_rank")
+    return best.select("field_name", rank, *evidence.drop("field_name").columns)
+
+
+def _fingerprint(text: Column) -> Column:
+    """What a value is recognised by: its score if it is one, and a digest. Null if it is empty."""
+    digest = F.xxhash64(F.btrim(text, F.lit(WHITE_SPACE + ",")))
+    return F.when(
+        strip(text) != "", F.struct(score_value(text).alias("score"), digest.alias("digest"))
+    )
+
+
+def _probed_pages(fetches: DataFrame, profile: SiteProfile) -> DataFrame:
+    """Each page's `known` fields, and the `probes`: what every simple selector would give there."""
+    found = with_found(fetches, probes=Probes("*"), **single_field_selectors(profile))
+    known = [
+        F.struct(
+            F.lit(field).alias("field_name"),
+            first_found_no(F.col("found")[field]).alias("selector_no"),
+            _fingerprint(raw_value(field)).alias("value"),
+        )
+        for field in profile.single_fields
+    ]
+    probes = F.transform_values(F.col("found.probes")[0], lambda _, text: _fingerprint(text))
+    return found.select("url", *FETCH_ORDER, F.array(*known).alias("known"), probes.alias("probes"))
+
+
+def _moved_fields(pages: DataFrame) -> DataFrame:
+    """The fields that a page lacks in their first place, with the film's `earlier` value."""
+    values = pages.select("url", *FETCH_ORDER, F.inline("known"))
+    return (
+        in_order(values.distinct(), ["url", "field_name"], FETCH_ORDER, sized_like=values)
+        .with_latest("latest", F.col("value"))
+        .with_previous("before", "latest")
+        .rows.where(~F.col("selector_no").eqNullSafe(1) & F.col("before.latest").isNotNull())
+        .select(
+            "page_id",
+            "url",
+            "field_name",
+            F.col("before.latest").alias("earlier"),
+            F.col("selector_no").isNull().alias("is_lost"),
+        )
+    )

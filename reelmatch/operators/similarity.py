@@ -10,7 +10,7 @@ where single trigrams are all common. The candidates' whole texts are then compa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.functions.text import title_key
+from reelmatch.functions.text import character_runs, title_key
 from reelmatch.operators.keyed import lookup_join, with_column_once
 from reelmatch.profiles import CAPTURED_SITE, SearchProfile
 from reelmatch.scratch import materialize
@@ -36,11 +36,6 @@ def similar_titles(
     return similar_pairs(keys, "is_title", threshold).toDF("name_key", "title_key", "similarity")
 
 
-def trigrams(text: Column | str) -> Column:
-    """The distinct runs of three code points in `text`."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
-
-
 def similar_pairs(texts: DataFrame, is_right: str, threshold: float) -> DataFrame:
     """All (`left`, `right`, `similarity`) of distinct `text`s, by the Jaccard index of trigrams.
 
@@ -72,7 +67,7 @@ def similar_pairs(texts: DataFrame, is_right: str, threshold: float) -> DataFram
         .select(F.col("left.text").alias("left"), F.col("right.text").alias("right"))
         .distinct()
     )
-    sets = candidates.withColumns({"a": trigrams("left"), "b": trigrams("right")})
+    sets = candidates.withColumns({"a": character_runs("left", 3), "b": character_runs("right", 3)})
     jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
     scored = with_column_once(sets, "similarity", jaccard)
     return scored.where(F.col("similarity") >= threshold).drop("a", "b")
@@ -80,7 +75,7 @@ def similar_pairs(texts: DataFrame, is_right: str, threshold: float) -> DataFram
 
 def _with_rarest_trigrams(texts: DataFrame, is_right: str, threshold: float) -> DataFrame:
     """Each text's `size` in trigrams, and hashes of those that a partner must share two of."""
-    sets = materialize(texts.select("text", is_right, trigrams("text").alias("trigrams")))
+    sets = materialize(texts.select("text", is_right, character_runs("text", 3).alias("trigrams")))
     uses = sets.select("text", is_right, F.explode("trigrams").alias("trigram"))
     counted = lookup_join(uses, uses.groupBy("trigram").count(), ["trigram"], ["text"], "inner")
     ordered = counted.groupBy("text", is_right).agg(

@@ -1,0 +1,74 @@
+"""The Spark session and the folders of input tables."""
+
+import os
+
+import pytest
+from pyspark.sql import SparkSession
+
+from reelmatch.session import ROWS_PER_TASK
+from tests.support.messy import write_messy_copy
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "1")
+        # A zone with summer time, on which no result may depend.
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(name: str, value: object) -> None:
+        changed.append((name, spark.conf.get(name, None)))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, before in reversed(changed):
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@pytest.fixture
+def tiny_tasks(configure):
+    """Treat even a few rows as too many for one task, so that salting and slicing take place."""
+    configure(ROWS_PER_TASK, 10)
+
+
+@pytest.fixture(scope="session")
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def messy_data_dir(data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("messy"))
+    write_messy_copy(data_dir, folder)
+    return folder
+
+
+@pytest.fixture(params=["plain", "messy"])
+def any_data_dir(request):
+    """The tables as given, and then their messy copy with hot keys split."""
+    if request.param == "plain":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("tiny_tasks")
+    return request.getfixturevalue("messy_data_dir")
