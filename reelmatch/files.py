@@ -25,6 +25,10 @@ class HadoopPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def matches_any(self) -> bool:
+        """Whether anything exists at this path, which may have wildcards."""
+        return bool(self._system.globStatus(self._path))
+
     def touch(self) -> None:
         """Create an empty file, failing if there is one."""
         self._system.create(self._path, False).close()

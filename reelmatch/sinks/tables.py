@@ -3,11 +3,12 @@
 Every write goes to a new subfolder and counts once an empty marker of that name exists in
 `_commits`. Nothing is overwritten or renamed, so a stopped job leaves the earlier table readable,
 also on an object store, and a DataFrame keeps seeing the table as it was when it was read. A table
-has one writer at a time.
+has one writer at a time. Parquet files that lie directly in its folder count as its first write.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +57,13 @@ class Table:
         return [write.folder for write in writes[first:]]
 
     def _writes(self) -> list[_Write]:
-        writes = []
+        plain_files = f"{self.path}/*.parquet"
+        adopts_files = HadoopPath(self.spark, plain_files).matches_any()
+        writes = [_Write(plain_files, 0, True, "")] if adopts_files else []
         for name in HadoopPath(self.spark, f"{self.path}/_commits").names():
-            number, kind, *label, _ = name.removeprefix("write=").split("-")
-            writes.append(
-                _Write(f"{self.path}/{name}", int(number), kind == "replace", "-".join(label))
-            )
+            number, kind, label = name.removeprefix("write=").rpartition("-")[0].split("-", 2)
+            folder = f"{self.path}/{name}"
+            writes.append(_Write(folder, int(number), kind == "replace", unquote(label)))
         return writes
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -76,7 +78,8 @@ class Table:
         if self.schema is not None:
             rows = rows.to(self.schema.toNullable())
         number = writes[-1].number + 1 if writes else 1
-        folder = FreshFolder(self.spark, self.path, f"write={number:09d}-{kind}-{label}")
+        name = f"write={number:09d}-{kind}-{quote(label, safe='')}"
+        folder = FreshFolder(self.spark, self.path, name)
         try:
             rows.write.parquet(folder.path)
         except Exception:

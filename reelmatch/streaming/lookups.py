@@ -1,7 +1,6 @@
 """The steps of the lookup task as streams: taking uploads, looking up, storing and refreshing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmatch.operators.enrichment import PreparedSite, Site, enrich
 from reelmatch.operators.extraction import film_records
@@ -35,11 +34,9 @@ class WorkbookInbox(StreamJob):
         self.files = Table(spark, f"{output_dir}/files", sheets.drop("cells").schema)
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
-        identity = F.coalesce(F.col("file_id").cast("string"), "file_path")
-        once = newest(batch.withColumn("identity", identity), ["identity"], ["file_path"])
-        unseen = once.join(self.files.read(), "file_id", "left_anti")
-        self.requests.append(workbooks.requests_of(unseen), label)
-        self.files.append(unseen, label)
+        sheets = workbooks.with_duplicates_rejected(batch, taken=self.files.read())
+        self.requests.append(workbooks.requests_of(sheets), label)
+        self.files.append(sheets, label)
 
     def result(self) -> DataFrame:
         return self.requests.read()
