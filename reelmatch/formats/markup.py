@@ -53,11 +53,11 @@ _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         ((script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_TAG_REST})>
-            (.*?)(?=</\2[\s/>]|\Z)        # a start tag whose content is not markup
-      | (/?[a-z]{_TAG_REST})>             # any other tag
-      | /?[a-z].*                         # a tag that the end of the page cuts off
-      | !--(?:-?>|.*?(?:--!?>|\Z))        # a comment
-      | (?:[!?]|/(?!\Z))[^>]*+>?          # a doctype, or junk that counts as a comment
+            ((?:[^<]++|<(?!/\2[\s/>]))*+)   # a start tag, and content that is not markup
+      | (/?[a-z]{_TAG_REST})>               # any other tag
+      | /?[a-z].*                           # a tag that the end of the page cuts off
+      | !--(?:-?>|.*?(?:--!?>|\Z))          # a comment
+      | (?:[!?]|/(?!\Z))[^>]*+>?            # a doctype, or junk that counts as a comment
     )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )

@@ -87,6 +87,10 @@ class Selector:
         if any(_Step() in chain for chain in self.chains):
             raise ValueError(f"Incomplete selector {css!r}")
 
+    def tag_names(self) -> list[str]:
+        """The name of the elements that each alternative finds; '' if it may be any."""
+        return [(chain[-1].tag or "").strip("*") for chain in self.chains]
+
 
 def steps_for(tag: Tag) -> list[str]:
     """The selectors that fit `tag` by its name alone, or with one class or naming attribute."""
@@ -137,6 +141,8 @@ class Finder:
                 hits = found[place]
                 if hits and hits[-1] is element:
                     continue
-                if last.fits_text(element) and _has_ancestors(element, ancestors):
+                if last.first_text and not last.fits_text(element):
+                    continue
+                if not ancestors or _has_ancestors(element, ancestors):
                     hits.append(element)
         return found

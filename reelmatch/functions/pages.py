@@ -81,15 +81,23 @@ class Records(Field):
 
 
 class Shape(Field):
-    """The distinct parent-and-child selectors that describe a selector's elements, sorted."""
+    """The distinct parent-and-child selectors that describe a selector's elements, sorted.
+
+    Emphasis, line breaks and scripts are left out, as they come and go with the text.
+    """
 
     item_type = ArrayType(StringType())
+    _PART_OF_TEXT = frozenset({"b", "br", "em", "i", "script", "strong"})
 
     def reader(self, tag_reader: TagReader) -> HitsReader:
         steps = lru_cache(TAG_CACHE_SIZE)(lambda source: steps_for(tag_reader(source)))
-        return lambda page, selector, hits: sorted(
-            {f"{hit.parent.tag.name} {step}" for hit in hits for step in steps(hit.tag.source)}
-        )
+
+        def shape(page: Page, selector: Selector, hits: list[Element]) -> list[str]:
+            kept = (hit for hit in hits if hit.tag.name not in self._PART_OF_TEXT)
+            pairs = {(hit.parent.tag.name, step) for hit in kept for step in steps(hit.tag.source)}
+            return sorted(map(" ".join, pairs))
+
+        return shape
 
 
 class Probes(Field):
@@ -155,6 +163,11 @@ def read_page(html: Column, **fields: Field) -> Column:
     return page_fields(html.cast("binary"))
 
 
+def may_find(html: Column, css: str) -> Column:
+    """A quick test that is false only if `html` has no tag of the name that `css` looks for."""
+    return html.rlike(f"<(?i:{'|'.join(Selector(css).tag_names())})")
+
+
 def first_found(values: Column) -> Column:
     """The value of the first selector of a `First` that found an element, even an empty one."""
     return F.get(F.array_compact(values), 0)

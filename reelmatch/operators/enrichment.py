@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmatch.functions.films import status_text
 from reelmatch.operators import shortlists
 from reelmatch.operators.cleaning import newest_readings, with_film_fields
-from reelmatch.operators.extraction import current_pages, film_records
+from reelmatch.operators.extraction import current_film_pages, current_pages, film_records
 from reelmatch.operators.keyed import lookup_join
 from reelmatch.operators.matching import distinct_names, to_requests, with_matches
 from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
@@ -64,7 +64,8 @@ class StoredSite:
         return shortlists.of_pages(_among(pages, "url", wanted), self.profile)
 
     def films(self, wanted: DataFrame | None = None) -> DataFrame:
-        films = film_records(_among(current_pages(self.fetches), "url", wanted), self.profile)
+        pages = current_film_pages(self.fetches, self.profile)
+        films = film_records(_among(pages, "url", wanted), self.profile)
         return films.select(F.col("url").alias("detail_url"), *FILM_FIELDS)
 
 

@@ -18,6 +18,7 @@ from reelmatch.functions.pages import (
     Records,
     first_found,
     first_found_no,
+    may_find,
     read_page,
 )
 from reelmatch.functions.text import clean_text, drop_trailing_comma, or_not_available, strip
@@ -36,6 +37,15 @@ def current_pages(fetches: DataFrame, prefix: str = "") -> DataFrame:
     return newest(fetches.where(F.col("url").startswith(prefix)), ["url"], FETCH_ORDER)
 
 
+def _may_pass_gate(profile: SiteProfile) -> Column:
+    return may_find(F.col("html"), profile.gate) if profile.gate else F.lit(True)
+
+
+def current_film_pages(fetches: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
+    """`current_pages` of all URLs, without the HTML of those that plainly lack the gate element."""
+    return current_pages(fetches.withColumn("html", F.when(_may_pass_gate(profile), F.col("html"))))
+
+
 def with_found(pages: DataFrame, **fields: Field) -> DataFrame:
     """Replace `html` by the struct `found` of `fields`, parsing each page once."""
     return with_column_once(pages, "found", read_page(F.col("html"), **fields)).drop("html")
@@ -154,7 +164,8 @@ def _finished(raw: DataFrame, profile: SiteProfile) -> DataFrame:
 
 def film_records(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
     """The ten film fields of each page that has the gate element."""
-    return _finished(raw_details(pages, profile).where("gate_passed"), profile)
+    raw = raw_details(pages.where(_may_pass_gate(profile)), profile)
+    return _finished(raw.where("gate_passed"), profile)
 
 
 def ungated_film_records(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:

@@ -100,13 +100,13 @@ def matches_as_of_request(
     searches = requests.select(
         "request_id",
         "requested_at",
-        "movie_name",
+        title_key("movie_name").alias("title_key"),
         search_url("movie_name", profile.search_prefix).alias("search_url"),
     )
     captures = materialize(shortlists.of_all_captures(candidates, profile))
     captured = tuple(map(F.col, CAPTURE_ORDER))
     searched = as_of_join(searches, captures, "search_url", asked, captured, "capture")
-    winner = shortlists.winner("capture.shortlist", title_key("movie_name"))
+    winner = shortlists.winner("capture.shortlist", F.col("title_key"))
     winners = materialize(
         with_column_once(searched, "winner", winner).select(
             *asked, "capture.capture_id", "winner.detail_url", "winner.release_year"

@@ -56,12 +56,12 @@ def lookup_join(
     only that key's lookup rows are repeated for each salt. The list of hot keys is broadcast; it
     holds the `MAX_HOT_KEYS` largest, so any key joined unsalted has under 0.1% of the rows.
 
-    `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Finding hot keys takes a pass over the
+    `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Hot keys are counted right away, from the
     key columns; if `rows` is costly, name a cheaper table with the same hot keys as `sized_like`.
     """
     key_hash = F.xxhash64(*keys)
     pieces = F.ceil(F.col("count") / rows_per_task(rows.sparkSession))
-    hot_keys = (
+    found = (
         (rows if sized_like is None else sized_like)
         .groupBy(key_hash.alias("_hot_key"))
         .count()
@@ -69,11 +69,15 @@ def lookup_join(
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", F.least(pieces, F.lit(MAX_PIECES_PER_KEY)).alias("_pieces"))
+        .toArrow()
     )
+    if not found.num_rows:
+        return rows.join(lookup, list(keys), how)
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found))
     key_pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")
 
     one_salt = F.pmod(F.xxhash64(*spread_by), key_pieces)

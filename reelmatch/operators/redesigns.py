@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.films import score_value
 from reelmatch.functions.pages import Probes, first_found_no
-from reelmatch.functions.text import WHITE_SPACE, strip
+from reelmatch.functions.text import drop_trailing_comma, strip
 from reelmatch.operators.extraction import (
     raw_film_fields,
     raw_value,
@@ -93,11 +93,10 @@ def replacement_selectors(
 
 
 def _fingerprint(text: Column) -> Column:
-    """What a value is recognised by: its score if it is one, and a digest. Null if it is empty."""
-    digest = F.xxhash64(F.btrim(text, F.lit(WHITE_SPACE + ",")))
-    return F.when(
-        strip(text) != "", F.struct(score_value(text).alias("score"), digest.alias("digest"))
-    )
+    """What a stripped value is known by: its score if it is one, and a digest. Null if empty."""
+    score = F.when(F.octet_length(text) <= len("100%"), score_value(text))
+    digest = F.xxhash64(F.when(text.endswith(","), drop_trailing_comma(text)).otherwise(text))
+    return F.when(text != "", F.struct(score.alias("score"), digest.alias("digest")))
 
 
 def _probed_pages(fetches: DataFrame, profile: SiteProfile) -> DataFrame:
@@ -111,7 +110,8 @@ def _probed_pages(fetches: DataFrame, profile: SiteProfile) -> DataFrame:
         )
         for field in profile.single_fields
     ]
-    probes = F.transform_values(F.col("found.probes")[0], lambda _, text: _fingerprint(text))
+    texts = F.transform_values(F.col("found.probes")[0], lambda _, text: strip(text))
+    probes = F.transform_values(texts, lambda _, text: _fingerprint(text))
     return found.select("url", *FETCH_ORDER, F.array(*known).alias("known"), probes.alias("probes"))
 
 

@@ -27,7 +27,7 @@ MENU_ENTRY = "nav li"
 MENU_LINKS = ("a[rel='bookmark']", "a")
 
 
-def _current_pages(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+def _current_pages(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
     return extraction.current_pages(read_table(spark, data_dir, "site_pages"), prefix)
 
 
@@ -54,7 +54,8 @@ def extract_film_records(
     profile: SiteProfile = STORED_SITE,
 ) -> DataFrame:
     """Write the table `film_records`: the ten clean fields of every usable film page."""
-    films = extraction.film_records(_current_pages(spark, data_dir), profile)
+    pages = extraction.current_film_pages(read_table(spark, data_dir, "site_pages"), profile)
+    films = extraction.film_records(pages, profile)
     path = f"{scratch.output_folder(spark, output_dir)}/film_records"
     return publish(films.select("url", *FILM_FIELDS), path)
 
