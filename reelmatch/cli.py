@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmatch.operators.enrichment import StoredSite
+from reelmatch.operators.sites import RedirectedSite, StoredSite
 from reelmatch.plans import (
     archive,
     demand,
@@ -38,7 +38,18 @@ from reelmatch.validation import InputError
 from reelmatch.workflows.intake import ingest_requests, ingest_saved_pages
 from reelmatch.workflows.lookup_task import run_lookup_task
 
-_PLANS = (lookups, matching, extraction, films, uploads, records, results, archive, demand, predictions)
+_PLANS = (
+    lookups,
+    matching,
+    extraction,
+    films,
+    uploads,
+    records,
+    results,
+    archive,
+    demand,
+    predictions,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -93,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     task.add_argument("--requests", required=True, help="folder of title workbooks")
     task.add_argument("--recipients", required=True, help="folder of address workbooks")
     task.add_argument("--table", required=True, help="the result table; created if absent")
+    task.add_argument("--follow-redirects", action="store_true", help="look behind moved pages")
 
     job = add_command("job", _run_job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
@@ -125,8 +137,9 @@ def _print_jobs() -> None:
 
 def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up the titles in a folder of workbooks, store the results and write the reports."""
+    site = StoredSite(read_table(spark, options.data, "site_pages"))
     return run_lookup_task(
-        StoredSite(read_table(spark, options.data, "site_pages")),
+        RedirectedSite(site) if options.follow_redirects else site,
         read_table(spark, options.data, "lookup_runs"),
         options.requests,
         options.recipients,

@@ -29,6 +29,11 @@ class HadoopPath:
         """Whether anything exists at this path, which may have wildcards."""
         return bool(self._system.globStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in and below this path, which may have wildcards."""
+        found = self._system.globStatus(self._path)
+        return sum(self._system.getContentSummary(entry.getPath()).getLength() for entry in found)
+
     def touch(self) -> None:
         """Create an empty file, failing if there is one."""
         self._system.create(self._path, False).close()

@@ -10,9 +10,9 @@ from reelmatch.schemas import NOT_AVAILABLE
 
 # Unicode's white space plus the four ASCII separators, as characters and as a regex class.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
-    "           "
-    "    　"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 _WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 

@@ -54,4 +54,5 @@ def _without_dot_segments(url: Column) -> Column:
 
     segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
     kept = F.aggregate(segments, F.array().cast("array<string>"), walk)
-    return F.when(url.contains("/."), F.concat(origin, F.array_join(kept, "/"), rest)).otherwise(url)
+    shortened = F.concat(origin, F.array_join(kept, "/"), rest)
+    return F.when(url.contains("/."), shortened).otherwise(url)

@@ -13,7 +13,7 @@ SKETCH_MERGE_GROUPS = 256
 
 
 def distinct_titles_by_day(requests: DataFrame) -> DataFrame:
-    """Per day, the exact number of requests and estimates of distinct titles that day and so far."""
+    """Per day, the number of requests and estimates of the distinct titles that day and so far."""
     # Titles go in as hashes because the sketch would skip '', which counts as a title.
     title = F.when(F.col("movie_name").isNotNull(), F.xxhash64(title_key("movie_name")))
     days = requests.groupBy(F.col("requested_at").cast("date").alias("request_day")).agg(
@@ -45,6 +45,8 @@ def frequent_titles(requests: DataFrame, share: float = 0.004) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(title_key, {tracked})").alias("sketch"),
             F.count("*").alias("named_requests"),
         )
+        # As one group, no sketches give no row. Combining none of them would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("named_requests").alias("named_requests"),

@@ -2,116 +2,26 @@
 
     distinct names -> their searches -> newest exact match -> its film -> back to the requests
 
-Only the searches that somebody asked for and the films that won are read.
+Only the pages of searches that somebody asked for and of films that won are parsed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.films import status_text
-from reelmatch.operators import shortlists
-from reelmatch.operators.cleaning import newest_readings, with_film_fields
-from reelmatch.operators.extraction import current_film_pages, current_pages, film_records
+from reelmatch.operators.extraction import current_pages
 from reelmatch.operators.keyed import lookup_join
 from reelmatch.operators.matching import distinct_names, to_requests, with_matches
-from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
-from reelmatch.schemas import (
-    CAPTURE_ORDER,
-    FETCH_ORDER,
-    FILM_FIELDS,
-    NOT_AVAILABLE,
-    OUTCOMES,
-    READING_ORDER,
-)
+from reelmatch.operators.sites import Site, StoredSite
+from reelmatch.schemas import FILM_FIELDS, NOT_AVAILABLE, OUTCOMES
 from reelmatch.scratch import materialize
 from reelmatch.validation import require_columns
 
 
-class Site(Protocol):
-    """What is known of a review site. `wanted` lists the URLs of interest; None means all."""
-
-    profile: SearchProfile
-
-    def searches(self, wanted: DataFrame | None = None) -> DataFrame:
-        """`search_url` and `shortlist` of each usable search."""
-
-    def films(self, wanted: DataFrame | None = None) -> DataFrame:
-        """`detail_url` and the ten film fields of each usable film page."""
-
-
-def _among(rows: DataFrame, column: str, wanted: DataFrame | None) -> DataFrame:
-    if wanted is None:
-        return rows
-    return rows.join(wanted.toDF(column).distinct(), column, "left_semi")
-
-
-@dataclass(frozen=True)
-class StoredSite:
-    """A site known by its stored pages. Only a URL's newest fetch counts, even a redirect."""
-
-    fetches: DataFrame
-    profile: SiteProfile = STORED_SITE
-
-    def __post_init__(self) -> None:
-        require_columns(self.fetches, ["url", *FETCH_ORDER, "html"], "the pages")
-
-    def searches(self, wanted: DataFrame | None = None) -> DataFrame:
-        pages = current_pages(self.fetches, self.profile.search_prefix)
-        return shortlists.of_pages(_among(pages, "url", wanted), self.profile)
-
-    def films(self, wanted: DataFrame | None = None) -> DataFrame:
-        pages = current_film_pages(self.fetches, self.profile)
-        films = film_records(_among(pages, "url", wanted), self.profile)
-        return films.select(F.col("url").alias("detail_url"), *FILM_FIELDS)
-
-
-@dataclass(frozen=True)
-class CapturedSite:
-    """A site known by the search results and film details that a browser read there."""
-
-    candidates: DataFrame
-    details: DataFrame
-    profile: SearchProfile = CAPTURED_SITE
-
-    def __post_init__(self) -> None:
-        listed = ["result_rank", "media_type", "title", "detail_url", "attrs", "year_text"]
-        require_columns(self.candidates, ["search_url", *CAPTURE_ORDER, *listed], "the candidates")
-        texts = ["critic_score", "audience_score", "storyline", "rating"]
-        lists = ["genres", "primary_reviews", "fallback_reviews"]
-        read = ["detail_url", *READING_ORDER, "gate_ok", *texts, *lists]
-        require_columns(self.details, read, "the film details")
-
-    def searches(self, wanted: DataFrame | None = None) -> DataFrame:
-        searches = shortlists.of_newest_captures(self.candidates, self.profile)
-        return searches.select("search_url", "shortlist")
-
-    def films(self, wanted: DataFrame | None = None) -> DataFrame:
-        usable = _among(newest_readings(self.details), "detail_url", wanted).where("gate_passed")
-        films = with_film_fields(usable, self.profile.review_limit)
-        return films.select("detail_url", *FILM_FIELDS)
-
-
-class PreparedSite:
-    """Another site with everything extracted once in advance, to answer many batches."""
-
-    def __init__(self, site: Site):
-        self.profile = site.profile
-        self._searches = materialize(site.searches())
-        self._films = materialize(site.films())
-
-    def searches(self, wanted: DataFrame | None = None) -> DataFrame:
-        return _among(self._searches, "search_url", wanted)
-
-    def films(self, wanted: DataFrame | None = None) -> DataFrame:
-        return _among(self._films, "detail_url", wanted)
-
-
 def look_up_names(names: DataFrame, site: Site) -> DataFrame:
-    """Add to `distinct_names` the winner's `detail_url`, its film fields or nulls, and `outcome`."""
+    """Give `distinct_names` the winner's `detail_url`, its film fields or nulls, and `outcome`."""
     failure = (
         F.when(F.col("shortlist").isNull(), "search_failed")
         .when(F.size("matches") == 0, "no_match")
@@ -132,18 +42,18 @@ def look_up_names(names: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def enrich(requests: DataFrame, site: Site, row_id: Sequence[str] = ("request_id",)) -> DataFrame:
+def enrich(requests: DataFrame, site: Site, row_id: str = "request_id") -> DataFrame:
     """Add the ten film fields, `status` and `outcome` to each request.
 
     `outcome` is the first that applies: 'invalid_request' (null name), 'search_failed', 'no_match',
     'detail_failed' (the winner has no usable page; no runner-up is tried), else 'success'. Without
-    success the film fields are 'N/A'. `row_id` names the columns that tell requests apart.
+    success the film fields are 'N/A'. `row_id` names the column that tells requests apart.
     """
-    require_columns(requests, [*row_id, "movie_name"], "the requests")
+    require_columns(requests, [row_id, "movie_name"], "the requests")
     names = distinct_names(requests, site.profile).drop("requests")
     answers = look_up_names(names, site).select("movie_name", *FILM_FIELDS, "outcome")
     outcome = F.coalesce("outcome", F.lit("invalid_request"))
-    return lookup_join(requests, answers, ["movie_name"], row_id).select(
+    return to_requests(requests, answers, row_id=row_id).select(
         *requests.columns,
         *(F.coalesce(field, F.lit(NOT_AVAILABLE)).alias(field) for field in FILM_FIELDS),
         status_text(outcome, F.col("movie_name")).alias("status"),
@@ -172,11 +82,10 @@ def fetch_backlog(requests: DataFrame, site: StoredSite) -> DataFrame:
     names = look_up_names(distinct_names(requests, site.profile, first), site)
     for_search = F.col("outcome") == "search_failed"
     for_film = F.col("outcome") == "detail_failed"
+    url = F.when(for_search, F.col("search_url")).when(for_film, F.col("detail_url"))
+    kind = F.when(for_search, "search").otherwise("film")
     awaited = (
-        names.groupBy(
-            F.when(for_search, F.col("search_url")).when(for_film, F.col("detail_url")).alias("url"),
-            F.when(for_search, "search").otherwise("film").alias("page_kind"),
-        )
+        names.groupBy(url.alias("url"), kind.alias("page_kind"))
         .agg(
             F.sum("requests").alias("waiting_requests"),
             F.min("first_requested_at").alias("first_requested_at"),
@@ -191,3 +100,26 @@ def fetch_backlog(requests: DataFrame, site: StoredSite) -> DataFrame:
     return awaited.join(current_pages(site.fetches), "url", "left").select(
         "url", "page_kind", reason.alias("reason"), "waiting_requests", "first_requested_at"
     )
+
+
+def stale_films(requests: DataFrame, site: StoredSite, max_age: timedelta) -> DataFrame:
+    """The film pages that answer requests made more than `max_age` after they were fetched.
+
+    Those lookups succeed, so no backlog shows them, but their scores may have moved on.
+    """
+    names = look_up_names(distinct_names(requests, site.profile), site)
+    answered = names.where(F.col("outcome") == "success")
+    answered = materialize(answered.select("movie_name", F.col("detail_url").alias("url")))
+    fetched = current_pages(site.fetches).select("url", "fetched_at")
+    dated = lookup_join(answered, fetched, ["url"], ["movie_name"], "inner")
+    is_stale = F.col("requested_at") > F.col("fetched_at") + max_age
+    return (
+        to_requests(requests, dated, "inner")
+        .groupBy("url", "fetched_at")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_stale).alias("stale_requests"),
+            F.max("requested_at").alias("last_requested_at"),
+        )
+        .where(F.col("stale_requests") > 0)
+    )

@@ -82,8 +82,9 @@ def search_pages(
             year.alias("release_year"),
         )
 
-    inside = {**_link_fields(profile.result_link), "years": First(*profile.result_year)}
-    found = with_found(pages, tabs=Count(profile.category_tab), rows=Records(profile.result, **inside))
+    years = First(*profile.result_year)
+    rows = Records(profile.result, years=years, **_link_fields(profile.result_link))
+    found = with_found(pages, tabs=Count(profile.category_tab), rows=rows)
     records = F.col("found.rows")[0]
     return found.withColumns(
         {

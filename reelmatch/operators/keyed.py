@@ -49,6 +49,7 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
     sized_like: DataFrame | None = None,
+    cost_per_row: int = 1,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to a `lookup` that has few rows per key.
 
@@ -58,9 +59,10 @@ def lookup_join(
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Hot keys are counted right away, from the
     key columns; if `rows` is costly, name a cheaper table with the same hot keys as `sized_like`.
+    If a row may find many partners, a higher `cost_per_row` cuts keys into smaller pieces.
     """
     key_hash = F.xxhash64(*keys)
-    pieces = F.ceil(F.col("count") / rows_per_task(rows.sparkSession))
+    pieces = F.ceil(F.col("count") * cost_per_row / rows_per_task(rows.sparkSession))
     found = (
         (rows if sized_like is None else sized_like)
         .groupBy(key_hash.alias("_hot_key"))

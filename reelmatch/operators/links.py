@@ -56,7 +56,8 @@ def title_alias_groups(candidates: DataFrame, profile: SearchProfile = CAPTURED_
         edges.groupBy("node")
         .agg(F.count_if(owns_title).alias("titles"))
         .join(graph.component_roots(edges), "node", "left")
-        .select(F.col("node").alias("detail_url"), F.nvl("root", "node").alias("group_url"), "titles")
+        .select("node", F.coalesce("root", "node"), "titles")
+        .toDF("detail_url", "group_url", "titles")
     )
     groups = films.groupBy("group_url").agg(
         F.count("*").alias("group_films"), F.sum("titles").alias("group_titles")

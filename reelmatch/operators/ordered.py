@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmatch.operators.keyed import with_column_once
-from reelmatch.session import rows_per_task
+from reelmatch.session import cores, rows_per_task
 
 MAX_CUTS = 8191
 SAMPLES_PER_SLICE = 16
@@ -34,9 +34,8 @@ def in_order(
     spark = rows.sparkSession
     source = rows if sized_like is None else sized_like
     total = source.count()
-    slices = min(total // rows_per_task(spark), MAX_CUTS)
-    if not keys:
-        slices = max(slices, min(spark.sparkContext.defaultParallelism, MAX_CUTS))
+    at_least = 0 if keys else cores(spark)
+    slices = min(max(total // rows_per_task(spark), at_least), MAX_CUTS)
     if not slices:
         return OrderedRows(rows.withColumn("_slice", F.lit(0)), keys, order, is_cut=False)
 
@@ -175,7 +174,7 @@ def as_of_join(
     """
     has_key = F.col(key).isNotNull()
 
-    def events(side: DataFrame, order: tuple[Column, Column], is_row: bool, load: Column):
+    def events(side: DataFrame, order: Sequence[Column], is_row: bool, load: Column) -> DataFrame:
         time, identity = order
         return side.select(
             F.coalesce(key, F.lit("")).alias("_key"),

@@ -12,6 +12,7 @@ from reelmatch.schemas import (
     COLUMN_WIDTHS,
     FILM_FIELDS,
     NOT_AVAILABLE,
+    REPORT_HEADERS,
     RESULT_FIELDS,
     STATUS_SUCCESS,
 )
@@ -30,20 +31,26 @@ def conform_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_report_headers(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`keep`, then the twelve result fields under their display names."""
+    return results.select(*keep, *RESULT_FIELDS).withColumnsRenamed(REPORT_HEADERS)
+
+
 def width_violations(widths: dict[str, int] = COLUMN_WIDTHS) -> Column:
     """The row's values that are too wide, as structs of `field_name` and both widths."""
-    checks = [
-        F.when(
-            utf16_length(field) > width,
-            F.struct(
-                F.lit(field).alias("field_name"),
-                utf16_length(field).alias("actual_width"),
-                F.lit(width).alias("max_width"),
-            ),
-        )
-        for field, width in widths.items()
-    ]
-    return F.array_compact(F.array(*checks))
+    limits = F.lit(list(widths.values()))
+    # A text has no more UTF-16 units than UTF-8 bytes, so most need not be measured.
+    measured = F.zip_with(
+        F.array(*widths),
+        limits,
+        lambda text, limit: F.when(F.octet_length(text) > limit, utf16_length(text)),
+    )
+    checks = F.arrays_zip(
+        F.lit(list(widths)).alias("field_name"),
+        measured.alias("actual_width"),
+        limits.alias("max_width"),
+    )
+    return F.filter(checks, lambda check: check["actual_width"] > check["max_width"])
 
 
 def split_by_width(

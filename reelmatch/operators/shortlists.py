@@ -22,7 +22,7 @@ from reelmatch.schemas import CAPTURE_ORDER
 def of_pages(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
     """`search_url` and `shortlist` of each usable search page. Stored pages list films only."""
     usable = search_pages(pages, profile, profile.result_limit).where("has_tab")
-    shortlist = F.transform("results", lambda item: item.withField("film_rank", item["result_rank"]))
+    shortlist = F.transform("results", lambda hit: hit.withField("film_rank", hit["result_rank"]))
     return usable.select(F.col("url").alias("search_url"), shortlist.alias("shortlist"))
 
 

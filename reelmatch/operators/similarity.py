@@ -15,9 +15,10 @@ from reelmatch.operators.keyed import lookup_join, with_column_once
 from reelmatch.profiles import CAPTURED_SITE, SearchProfile
 from reelmatch.scratch import materialize
 
-# Names with this many trigrams are joined on pairs of them. Shorter ones may share just one
-# trigram with a partner, and longer ones would have too many pairs; both join on single trigrams.
+# Names with up to this many trigrams are joined on pairs of them. Longer ones would have too many
+# pairs, and the very shortest may share just one trigram; both are joined on single trigrams.
 MAX_PAIRED_SIZE = 64
+PARTNERS_OF_A_COMMON_SIGNATURE = 100
 _TOLERANCE = 1e-9
 
 
@@ -62,6 +63,7 @@ def similar_pairs(texts: DataFrame, is_right: str, threshold: float) -> DataFram
             ["signature"],
             ["left"],
             "inner",
+            cost_per_row=PARTNERS_OF_A_COMMON_SIGNATURE,
         )
         .where(F.least("left.reach", "right.reach") >= needed)
         .select(F.col("left.text").alias("left"), F.col("right.text").alias("right"))

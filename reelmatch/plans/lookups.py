@@ -1,11 +1,13 @@
 """Looking requested titles up, from search to finished row."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch import scratch
 from reelmatch.operators import enrichment
-from reelmatch.operators.enrichment import CapturedSite, StoredSite
+from reelmatch.operators.sites import CapturedSite, RedirectedSite, StoredSite
 from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
 from reelmatch.schemas import RESULT_FIELDS
 from reelmatch.sinks.stores import ResultTable
@@ -35,6 +37,14 @@ def enrich_requests(
     return enrichment.enrich(_names_to_look_up(spark, data_dir), site)
 
 
+def enrich_requests_following_redirects(
+    spark: SparkSession, data_dir: str, profile: SiteProfile = STORED_SITE
+) -> DataFrame:
+    """Look the requests up in the stored pages, and follow moved pages as a browser would."""
+    site = StoredSite(read_table(spark, data_dir, "site_pages"), profile)
+    return enrichment.enrich(_names_to_look_up(spark, data_dir), RedirectedSite(site))
+
+
 def enrich_captured_requests(
     spark: SparkSession, data_dir: str, profile: SearchProfile = CAPTURED_SITE
 ) -> DataFrame:
@@ -55,6 +65,14 @@ def list_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.fetch_backlog(read_table(spark, data_dir, "movie_requests"), site)
 
 
+def list_stale_films(
+    spark: SparkSession, data_dir: str, max_age: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """List the film pages to refresh because they are much older than the requests they answer."""
+    site = StoredSite(read_table(spark, data_dir, "site_pages"))
+    return enrichment.stale_films(read_table(spark, data_dir, "movie_requests"), site, max_age)
+
+
 def resume_stopped_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -191,8 +191,9 @@ WITH {MATCHES}, {_CAPTURE_WINNERS},
 seen AS (
     SELECT r.*, c.captured_at, c.capture_id
     FROM requests r
-    ASOF LEFT JOIN (SELECT search_url, captured_at, max(capture_id) AS capture_id FROM captures GROUP BY ALL) c
-        ON c.search_url = r.search_url AND r.requested_at >= c.captured_at
+    ASOF LEFT JOIN (
+        SELECT search_url, captured_at, max(capture_id) AS capture_id FROM captures GROUP BY ALL
+    ) c ON c.search_url = r.search_url AND r.requested_at >= c.captured_at
 ),
 won AS (
     SELECT request_id, requested_at, capture_id, detail_url, release_year
@@ -200,8 +201,9 @@ won AS (
 )
 SELECT request_id, capture_id, w.detail_url, release_year, detail_id
 FROM won w
-ASOF LEFT JOIN (SELECT detail_url, captured_at, max(detail_id) AS detail_id FROM film_details GROUP BY ALL) d
-    ON d.detail_url = w.detail_url AND w.requested_at >= d.captured_at
+ASOF LEFT JOIN (
+    SELECT detail_url, captured_at, max(detail_id) AS detail_id FROM film_details GROUP BY ALL
+) d ON d.detail_url = w.detail_url AND w.requested_at >= d.captured_at
 """
 
 WINNER_CHANGES = f"""

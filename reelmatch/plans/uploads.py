@@ -25,7 +25,7 @@ def validate_uploaded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame
 def resolve_report_recipients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write who gets each run's report: the addresses given by hand, else those in its workbooks."""
+    """Write who gets each run's report: the addresses given by hand, else the uploaded ones."""
     return address_reports(
         read_table(spark, data_dir, "lookup_runs"),
         over_all_cores(read_table(spark, data_dir, "recipient_workbooks")),

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.files import FreshFolder
+from reelmatch.session import is_local
 
 _open_scope: ContextVar[list[FreshFolder] | None] = ContextVar("open_scope", default=None)
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmatch-"))
     return context.getCheckpointDir()

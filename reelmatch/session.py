@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses, and the library's one setting of its own."""
+"""The Spark session and its settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,29 @@ def get_session(app_name: str = "reelmatch") -> SparkSession:
     return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of `settings` that the user has not chosen a value for."""
+    unchosen = settings.keys() - spark.conf.getAll.keys()
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

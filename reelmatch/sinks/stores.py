@@ -32,12 +32,6 @@ class ResultTable(Table):
         notes = "run_id bigint, file_id bigint, sheet_row int, record_id bigint, repaired boolean"
         super().__init__(spark, path, f"id bigint, {text_columns(RESULT_FIELDS)}, {notes}")
 
-    def create(self, earlier_results: DataFrame | None = None) -> "ResultTable":
-        """Create the table, empty or as a copy of `earlier_results`. One that exists stays as is."""
-        if not self.exists():
-            self.append(self.read() if earlier_results is None else earlier_results)
-        return self
-
     def last_id(self) -> int:
         """The highest id, or 0. Ids ascend from write to write, so only the last is searched."""
         for folder in reversed(self.folders()):

@@ -7,17 +7,16 @@ has one writer at a time. Parquet files that lie directly in its folder count as
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmatch.files import FreshFolder, HadoopPath
 from reelmatch.operators.keyed import newest
 
-MAX_UNCOMPACTED_WRITES = 16
+WRITES_BETWEEN_SIZE_CHECKS = 16
 
 
 class _Write(NamedTuple):
@@ -28,7 +27,11 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """The table in the folder `path`. It reads as empty until something is written."""
+    """The table in the folder `path`.
+
+    With a `schema` it reads as empty until something is written, and written rows are fitted to it
+    by column name. Without one it takes the schema of its files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path = spark, path
@@ -38,12 +41,18 @@ class Table:
         """Whether any write has been completed."""
         return bool(self._writes())
 
+    def create(self, first_rows: DataFrame | None = None) -> Self:
+        """Create the table, empty or with `first_rows`. One that exists is left as it is."""
+        if not self.exists():
+            self.append(self.read() if first_rows is None else first_rows)
+        return self
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._scan(self.folders())
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`. A write whose `label` was written before is skipped, which makes replays safe."""
+        """Add `rows`. To make replays safe, a write is skipped if its `label` was used before."""
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -92,8 +101,8 @@ class KeyedTable(Table):
     """A table that holds, for each key, the row with the greatest `order` ever merged into it.
 
     A merge only appends its batch, so it costs what the batch costs, and neither repeating nor
-    reordering merges can change the outcome. Reading picks each key's row; every so many merges
-    the table is rewritten without the superseded ones.
+    reordering merges can change the outcome. Reading picks each key's row. The table is rewritten
+    without the superseded ones once the merged batches have grown as large as the rest.
     """
 
     def __init__(
@@ -110,8 +119,11 @@ class KeyedTable(Table):
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Insert new keys and supersede older rows. `rows` has at most one row per key."""
         self.append(rows, label)
-        if len(self.folders()) > MAX_UNCOMPACTED_WRITES:
-            self.replace(self.read())
+        folders = self.folders()
+        if len(folders) % WRITES_BETWEEN_SIZE_CHECKS == 0:
+            oldest, *merged = (HadoopPath(self.spark, folder).size() for folder in folders)
+            if sum(merged) >= oldest:
+                self.replace(self.read())
 
     def read(self, **derived: Column) -> DataFrame:
         """One row per key. `derived` columns are computed before the shuffle, to keep it narrow."""

@@ -28,7 +28,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote."""
-    # By default Spark reads `""` as null too. It tells them apart if null has a spelling of its own.
+    # Spark reads `""` as null too, unless null is given a spelling of its own.
     unused_text = uuid.uuid4().hex
     reader = spark.read.options(**_CSV, multiLine=True, nullValue=unused_text, mode="FAILFAST")
     return reader.csv(folder, schema)

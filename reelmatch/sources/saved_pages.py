@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from reelmatch.files import HadoopPath, TaskFolder
+from reelmatch.session import cores
 
 INDEX_NAME = "index"
 INDEX_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz"
@@ -30,6 +31,6 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.array([files.read(f"{page}.html") for page in ids.to_pylist()], pa.binary())
 
     # An entry is tiny next to its file, so tasks are sized by files and not by bytes of index.
-    tasks = max(index.count() // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(index.count() // FILES_PER_TASK, cores(spark))
     entries = index.repartition(tasks, "page_id").distinct()
     return entries.withColumn("html", saved_file("page_id").cast("string"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmatch.schemas import INPUT_SCHEMAS
+from reelmatch.session import cores
 from reelmatch.validation import require_columns
 
 
@@ -27,5 +28,5 @@ def read_stream(
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cluster busy with costly per-row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    tasks = cores(scan.sparkSession)
+    return scan.repartition(tasks) if 2 * scan.rdd.getNumPartitions() <= tasks else scan

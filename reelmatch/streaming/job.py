@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmatch.scratch import materialize, temporary_tables
+from reelmatch.session import default_settings
+
+# With no watermark, the ids that a stream has seen are kept for good, which no heap could hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -33,13 +42,14 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as '1 minute'; without one, end when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self._commit)
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, then stop and return the `result`."""

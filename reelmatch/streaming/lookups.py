@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmatch.operators.enrichment import PreparedSite, Site, enrich
+from reelmatch.operators.enrichment import enrich
 from reelmatch.operators.extraction import film_records
 from reelmatch.operators.keyed import newest
+from reelmatch.operators.sites import PreparedSite, Site
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, FILM_FIELDS, INPUT_SCHEMAS, RESULT_FIELDS, text_columns
 from reelmatch.sinks.stores import ResultTable
@@ -16,7 +17,7 @@ from reelmatch.streaming.job import StreamJob
 class WorkbookInbox(StreamJob):
     """Adds the titles of each workbook that arrives in `inbox_dir` to the table `requests`.
 
-    The table `files` notes every file taken, so a `file_id` counts once even under a second path.
+    The table `files` notes every file with its verdict. A `file_id` is taken only once.
     """
 
     def __init__(
@@ -26,26 +27,26 @@ class WorkbookInbox(StreamJob):
         output_dir: str,
         files_per_batch: int | None = None,
     ):
-        uploads = workbooks.stream_uploads(spark, inbox_dir, files_per_batch)
-        sheets = workbooks.read_sheets(uploads, workbooks.REQUEST_HEADER)
+        sheets = workbooks.read_sheets(workbooks.stream_uploads(spark, inbox_dir, files_per_batch))
         super().__init__(sheets, output_dir)
         self.inbox_dir = inbox_dir
         self.requests = Table(spark, f"{output_dir}/requests", workbooks.requests_of(sheets).schema)
         self.files = Table(spark, f"{output_dir}/files", sheets.drop("cells").schema)
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
-        sheets = workbooks.with_duplicates_rejected(batch, taken=self.files.read())
+        noted = self.files.read()
+        sheets = workbooks.with_duplicates_rejected(batch, earlier=noted)
         self.requests.append(workbooks.requests_of(sheets), label)
-        self.files.append(sheets, label)
+        empty = workbooks.empty_uploads(self.spark, self.inbox_dir)
+        skipped = workbooks.read_sheets(empty.join(noted, "file_path", "left_anti"))
+        self.files.append(sheets.unionByName(skipped), label)
 
     def result(self) -> DataFrame:
         return self.requests.read()
 
     def rejected_files(self) -> DataFrame:
         """The files that gave no request, each with its reason."""
-        empty = workbooks.empty_uploads(self.spark, self.inbox_dir)
-        unseen = workbooks.read_sheets(empty, workbooks.REQUEST_HEADER).drop("cells")
-        return workbooks.rejected_files(self.files.read().unionByName(unseen))
+        return workbooks.rejected_files(self.files.read())
 
 
 class RequestEnrichment(StreamJob):
@@ -58,7 +59,7 @@ class RequestEnrichment(StreamJob):
         super().__init__(requests.select("request_id", "movie_name"), output_dir)
         self.site = PreparedSite(site)
         schema = f"request_id bigint, {text_columns(RESULT_FIELDS)}, outcome string"
-        self.results = Table(self.spark, f"{output_dir}/results", schema)
+        self.results = Table(self.spark, f"{output_dir}/results", schema).create()
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
         self.results.append(enrich(batch, self.site), label)
@@ -74,7 +75,8 @@ class ResultStorage(StreamJob):
     """
 
     def __init__(self, deliveries: DataFrame, output_dir: str):
-        super().__init__(records.read_payloads(deliveries.dropDuplicates(["record_id"])), output_dir)
+        first_deliveries = deliveries.dropDuplicates(["record_id"])
+        super().__init__(records.read_payloads(first_deliveries), output_dir)
         self.results = ResultTable(self.spark, f"{output_dir}/results")
         self.quarantine = Table(
             self.spark, f"{output_dir}/rejected_payloads", INPUT_SCHEMAS["result_records"]
@@ -97,7 +99,9 @@ class FilmRecordUpserts(StreamJob):
     def __init__(self, fetches: DataFrame, output_dir: str, profile: SiteProfile = STORED_SITE):
         films = film_records(fetches, profile).select("url", "page_id", "fetched_at", *FILM_FIELDS)
         super().__init__(films, output_dir)
-        self.films = KeyedTable(self.spark, f"{output_dir}/films", films.schema, ["url"], FETCH_ORDER)
+        self.films = KeyedTable(
+            self.spark, f"{output_dir}/films", films.schema, ["url"], FETCH_ORDER
+        )
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
         self.films.merge(newest(batch, ["url"], FETCH_ORDER), label)

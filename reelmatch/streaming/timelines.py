@@ -7,12 +7,12 @@ part that a batch touches in order, and merge in the answers that the batch has
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.films import score_value
 from reelmatch.functions.urls import search_url
-from reelmatch.operators.keyed import lookup_join
+from reelmatch.operators.keyed import lookup_join, newest
 from reelmatch.operators.ordered import as_of_join, in_order
 from reelmatch.profiles import STORED_SITE, SearchProfile
 from reelmatch.schemas import HTTP_OK, READING_ORDER
@@ -20,6 +20,12 @@ from reelmatch.sinks.tables import KeyedTable, Table
 from reelmatch.streaming.job import StreamJob
 
 
+def _time_span(batch: DataFrame, time: str) -> tuple[Column, ...]:
+    """The batch's first and last `time` as constants, by which a scan of the log can skip files."""
+    span = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    return tuple(F.lit(end).cast("timestamp_ntz") for end in span)
+
+
 class AwaitedPages(StreamJob):
     """Pairs each request, in the table `pairs`, with the next good fetch of its search page.
 
@@ -35,8 +41,9 @@ class AwaitedPages(StreamJob):
         patience: timedelta = timedelta(days=7),
         profile: SearchProfile = STORED_SITE,
     ):
-        asked = requests.where(F.col("movie_name").isNotNull()).select(
-            search_url("movie_name", profile.search_prefix), "requested_at", "request_id", F.lit(True)
+        url = search_url("movie_name", profile.search_prefix)
+        asked = requests.where(url.isNotNull()).select(
+            url, "requested_at", "request_id", F.lit(True)
         )
         is_good = (F.col("http_status") == HTTP_OK) & F.col("url").startswith(profile.search_prefix)
         served = fetches.where(is_good).select("url", "fetched_at", "page_id", F.lit(False))
@@ -57,13 +64,9 @@ class AwaitedPages(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
-        first, last = batch.agg(F.min("time").cast("string"), F.max("time").cast("string")).first()
-        if first is None:
-            return
-        self.events.append(batch.withColumn("batch_no", F.lit(batch_no)), label)
-
-        since = F.lit(first).cast("timestamp_ntz") - self.patience
-        until = F.lit(last).cast("timestamp_ntz") + self.patience
+        self.events.append(batch.distinct().withColumn("batch_no", F.lit(batch_no)), label)
+        first, last = _time_span(batch, "time")
+        since, until = first - self.patience, last + self.patience
         recent = self.events.read().where(F.col("time").between(since, until))
         touched = lookup_join(recent, batch.select("url").distinct(), ["url"], ["id"], "left_semi")
 
@@ -104,14 +107,19 @@ class ScoreAlerts(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
-        self.readings.append(batch.withColumn("batch_no", F.lit(batch_no)), label)
+        self.readings.append(batch.distinct().withColumn("batch_no", F.lit(batch_no)), label)
         logged, films = self.readings.read(), batch.select("detail_url").distinct()
+
+        # Of all that lies before the batch in time, only each film's last reading matters.
+        is_recent = F.col("captured_at") >= _time_span(batch, "captured_at")[0]
+        recent = logged.where(is_recent)
+        relevant = recent.union(newest(logged.where(~is_recent), ["detail_url"], READING_ORDER))
         touched = (
-            lookup_join(logged, films, ["detail_url"], ["detail_id"], "left_semi")
+            lookup_join(relevant, films, ["detail_url"], ["detail_id"], "left_semi", recent)
             .groupBy("detail_url", *READING_ORDER, "score")
             .agg((F.min("batch_no") == batch_no).alias("is_new"))
         )
-        steps = in_order(touched, ["detail_url"], READING_ORDER, sized_like=logged).with_previous(
+        steps = in_order(touched, ["detail_url"], READING_ORDER, sized_like=recent).with_previous(
             "previous", "score", "is_new"
         )
         jumped = F.abs(F.col("score") - F.col("previous.score")) >= self.min_jump

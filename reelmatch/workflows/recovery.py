@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.operators.enrichment import Site, enrich, look_up_names
+from reelmatch.operators.enrichment import enrich, look_up_names
 from reelmatch.operators.matching import distinct_names, to_requests
 from reelmatch.operators.runs import unfinished_requests
+from reelmatch.operators.sites import Site
 from reelmatch.schemas import FILM_FIELDS, RESULT_FIELDS, STATUS_SUCCESS, text_columns
 from reelmatch.scratch import materialize, temporary_tables
 from reelmatch.sinks.stores import ResultTable

@@ -17,6 +17,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with summer time, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

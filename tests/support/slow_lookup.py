@@ -40,7 +40,7 @@ def reading_fields(row):
 class Answer(NamedTuple):
     outcome: str
     status: str
-    awaited_url: str | None = None
+    url: str | None = None
     fields: tuple = ("N/A",) * 10
 
     @property
@@ -70,7 +70,7 @@ class SlowSite(NamedTuple):
         link = matches[0][2]
         if link not in self.films:
             return Answer("detail_failed", "No exact match found", link)
-        return Answer("success", "Success", None, self.films[link])
+        return Answer("success", "Success", link, self.films[link])
 
 
 @cache

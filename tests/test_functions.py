@@ -47,7 +47,7 @@ def test_drop_trailing_comma(spark):
 
 
 def test_utf16_length(spark):
-    assert_maps(spark, text.utf16_length, {"": 0, "é ": 2, "a🎬": 3, "﻿": 1, None: None})
+    assert_maps(spark, text.utf16_length, {"": 0, "é ": 2, "a🎬": 3, "\ufeff": 1, None: None})
 
 
 def test_character_runs(spark):

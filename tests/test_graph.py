@@ -74,7 +74,8 @@ def test_links_in_comments_and_to_unstored_pages_lead_nowhere(spark):
 
 
 def test_a_changed_title_joins_two_groups(spark):
-    listings = [("Tide", "a"), (" TIDE", "b"), ("Ebb", "b"), ("Ebb", "c"), (" ", "c"), (" ", "e"), ("Fog", "d")]
+    listings = [("Tide", "a"), (" TIDE", "b"), ("Ebb", "b"), ("Ebb", "c"), ("Fog", "d")]
+    listings += [(" ", "c"), (" ", "e")]
     rows = capture("x", *((title, 0, link, "movie") for title, link in listings), ("Fog", 0, "a", "tv"))
     expected = [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("d", "d", 1, 1)]
     assert_same_rows(links.title_alias_groups(table(spark, "search_candidates", rows)), expected)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmatch.operators import extraction, history, matching
-from reelmatch.operators.enrichment import CapturedSite, StoredSite, enrich, run_outcomes
+from reelmatch.operators.enrichment import enrich, run_outcomes
+from reelmatch.operators.sites import CapturedSite, StoredSite
 from reelmatch.profiles import STORED_SITE
 from reelmatch.validation import InputError
 from tests.support.compare import assert_same_rows, rows_of
@@ -163,7 +164,7 @@ def test_who_wins_and_why_others_miss(spark):
         " ": ([(None, 2020), ("", 2001)], 2, None),
         "Late": ([*OTHERS, ("Late", 2001)], None, ("beyond_limit", 11)),
         "Crowded": ([(None, 0), *OTHERS[1:], ("Crowded", 2001)], None, ("beyond_limit", 11)),
-        "Series": ([("x", 0), ("Series", 0, "s", None), ("Series", 0, "s", "Movie")], None, ("other_media", 2)),
+        "Soap": ([("x", 0), ("Soap", 0, "s", None), ("Soap", 0, "s", "Movie")], None, ("other_media", 2)),
         "Low  Tide": ([("Low Tide", 2001)], None, ("not_listed", None)),
         "Maree": ([("Marée", 2001)], None, ("not_listed", None)),
         "Dropped": ([("Person", 0, "p", "person")], None, ("not_listed", None)),

@@ -25,6 +25,40 @@ def test_enrich_requests(spark, any_data_dir):
     assert_same_rows(lookups.enrich_requests(spark, any_data_dir), expected)
 
 
+def test_enrich_requests_following_redirects(spark, any_data_dir):
+    moves = {url: page["redirect_url"] for url, page in slow_lookup.current_pages(any_data_dir).items()}
+
+    def final(url):
+        for _ in moves:
+            if moves.get(url) is None:
+                return url
+            url = moves[url]
+
+    site = slow_lookup.stored_site(any_data_dir)
+    results, records = (
+        {url: pages[final(url)] for url in moves if final(url) in pages}
+        for pages in (site.results, site.films)
+    )
+    assert len(records) > len(site.films)
+    found = answers(any_data_dir, site._replace(results=results, films=records))
+    expected = [(row["request_id"], row["movie_name"], *answer.columns) for row, answer in found]
+    assert_same_rows(lookups.enrich_requests_following_redirects(spark, any_data_dir), expected)
+
+
+def test_list_stale_films(spark, any_data_dir):
+    pages, asked = slow_lookup.current_pages(any_data_dir), defaultdict(list)
+    for row, answer in answers(any_data_dir, slow_lookup.stored_site(any_data_dir)):
+        if answer.outcome == "success":
+            asked[answer.url, pages[answer.url]["fetched_at"]].append(row["requested_at"])
+    expected = [
+        (url, fetched, len(times), stale, max(times))
+        for (url, fetched), times in asked.items()
+        if (stale := sum(time - fetched > timedelta(days=14) for time in times))
+    ]
+    assert expected
+    assert_same_rows(lookups.list_stale_films(spark, any_data_dir), expected)
+
+
 def test_enrich_captured_requests(spark, any_data_dir):
     found = answers(any_data_dir, slow_lookup.captured_site(any_data_dir))
     expected = [(row["request_id"], row["movie_name"], *answer.columns) for row, answer in found]
@@ -35,9 +69,9 @@ def test_list_fetch_backlog(spark, any_data_dir):
     pages = slow_lookup.current_pages(any_data_dir)
     waiting = defaultdict(list)
     for row, answer in answers(any_data_dir, slow_lookup.stored_site(any_data_dir)):
-        if answer.awaited_url:
+        if answer.url and answer.outcome != "success":
             kind = "search" if answer.outcome == "search_failed" else "film"
-            waiting[answer.awaited_url, kind].append(row["requested_at"])
+            waiting[answer.url, kind].append(row["requested_at"])
 
     def reason(url):
         return "missing" if url not in pages else "moved" if pages[url]["redirect_url"] else "unusable"

@@ -38,7 +38,7 @@ AWKWARD_TEXTS = [
     "=1+1",
     "007",
     "a\nb\r\nc\rd\r",
-    "\x00\x01\x85 ﻿",
+    "\x00\x01\x85 \ufeff",
     "é🎬",
 ]
 
@@ -90,7 +90,7 @@ def test_a_folder_of_plain_parquet_files_is_continued(spark, tmp_path):
 
 
 def test_the_page_store_ignores_order_and_repeats_and_compacts_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNCOMPACTED_WRITES", 2)
+    monkeypatch.setattr(tables, "WRITES_BETWEEN_SIZE_CHECKS", 3)
     newer = [fetch(1, "a", None, hour=2, status=503), fetch(3, "b", "tie")]
     older = [fetch(4, "a", "late", hour=1), fetch(2, "b", "first"), fetch(5, "B", "")]
     store = PageStore(spark, str(tmp_path))
@@ -131,7 +131,7 @@ def test_unusable_database_settings_fail_early(settings):
 
 
 def test_the_database_keeps_texts_and_continues_ids(spark):
-    database = embedded_database()
+    database = embedded_database(spark)
     for _ in range(2):
         DatabaseTable(spark, database).create().add(named(spark, AWKWARD_TEXTS), ["record_id"])
     stored = DatabaseTable(spark, database).read().select("id", "movie_name")
@@ -141,13 +141,13 @@ def test_the_database_keeps_texts_and_continues_ids(spark):
 def test_the_database_gets_each_row_once_even_if_tasks_run_twice(spark, monkeypatch):
     load = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: (load(*arguments), load(*arguments)))
-    movies = DatabaseTable(spark, embedded_database()).create()
+    movies = DatabaseTable(spark, embedded_database(spark)).create()
     movies.add(named(spark, "abc"), ["record_id"])
     assert_same_rows(movies.read().select("id", "movie_name"), enumerate("abc", 1))
 
 
 def test_a_row_that_the_database_refuses_takes_its_batch_with_it(spark):
-    movies = DatabaseTable(spark, embedded_database()).create()
+    movies = DatabaseTable(spark, embedded_database(spark)).create()
     with pytest.raises(Py4JJavaError, match="truncation"):
         movies.add(named(spark, ["fits", "x" * 256]), ["record_id"])
     assert movies.read().isEmpty()
@@ -161,7 +161,8 @@ def test_reports_keep_order_and_text_and_continue_in_further_files(spark, tmp_pa
     runs = table(spark, "lookup_runs", [{"run_id": 1, "started_at": at(13.5)}])
     output = str(tmp_path / "with space")
 
-    manifest = write_reports(conform_columns(results, ["run_id", "record_id"]), runs, ["record_id"], output, 20)
+    results = conform_columns(results, keep=["run_id", "record_id"])
+    manifest = write_reports(results, runs, ["record_id"], output, rows_per_file=20)
 
     names = ["movie_reviews_20260308_133000.xlsx", "movie_reviews_20260308_133000_2.xlsx"]
     unknown = (2, "movie_reviews_unknown.xlsx")

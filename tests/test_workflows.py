@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from reelmatch.operators.enrichment import CapturedSite, StoredSite
+from reelmatch.operators.sites import CapturedSite, StoredSite
 from reelmatch.plans import lookups, records
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import Table
@@ -115,7 +115,7 @@ def test_a_restarted_task_finishes_without_storing_a_request_twice(spark, tmp_pa
 
 
 def test_saved_pages_keep_every_byte(spark, tmp_path):
-    pages = {1: "﻿a\r\nb\x00é", 2: "", 3: None}
+    pages = {1: "\ufeffa\r\nb\x00é", 2: "", 3: None}
     index = "\n".join(
         json.dumps({"page_id": page_id, "url": f"u\n{page_id}", "fetched_at": at(2.50001).isoformat()})
         for page_id in [*pages, 1]
