@@ -11,6 +11,9 @@ from html import unescape
 from html.entities import html5
 from typing import NamedTuple
 
+# As in browsers, deeper elements become siblings. This keeps the time linear in the page's size.
+MAX_DEPTH = 512
+
 # Element categories of the HTML standard's parsing rules.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEAD_CONTENT = set("base link meta noscript script style template title".split())
@@ -152,6 +155,8 @@ class Page:
 
     def _start_tag(self, tag: Tag) -> None:
         name, open_names = tag.name, self._open_names
+        if len(open_names) > MAX_DEPTH:
+            self._close(-1)
         if open_names[-1] == "head" and name not in _HEAD_CONTENT:
             self._close(-1)
         if name in _SIBLINGS:

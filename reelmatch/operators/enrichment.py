@@ -36,7 +36,7 @@ def look_up_names(names: DataFrame, site: Site) -> DataFrame:
     )
     films = site.films(winners.select("detail_url")).withColumn("_found", F.lit("success"))
     return (
-        lookup_join(winners, films, ["detail_url"], ["movie_name"])
+        lookup_join(winners, films, "detail_url", spread_by="movie_name")
         .withColumn("outcome", F.coalesce("_found", "outcome"))
         .drop("_found")
     )
@@ -111,7 +111,7 @@ def stale_films(requests: DataFrame, site: StoredSite, max_age: timedelta) -> Da
     answered = names.where(F.col("outcome") == "success")
     answered = materialize(answered.select("movie_name", F.col("detail_url").alias("url")))
     fetched = current_pages(site.fetches).select("url", "fetched_at")
-    dated = lookup_join(answered, fetched, ["url"], ["movie_name"], "inner")
+    dated = lookup_join(answered, fetched, "url", "inner", spread_by="movie_name")
     is_stale = F.col("requested_at") > F.col("fetched_at") + max_age
     return (
         to_requests(requests, dated, "inner")

@@ -26,7 +26,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
         onward = chains.select(
             F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next")
         )
-        extended = lookup_join(chains.where(is_open), onward, ["target"], ["node"]).select(
+        extended = lookup_join(chains.where(is_open), onward, "target", spread_by="node").select(
             "node",
             F.coalesce("next.target", "target").alias("target"),
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
@@ -98,14 +98,14 @@ def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its lower end to that end's own smallest neighbour."""
-    moved = lookup_join(links, _smallest_neighbours(links, "root"), ["root"], ["node"])
+    moved = lookup_join(links, _smallest_neighbours(links, "root"), "root", spread_by="node")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     return (
-        lookup_join(links, _smallest_neighbours(links, "node"), ["node"], ["root"], "inner")
+        lookup_join(links, _smallest_neighbours(links, "node"), "node", "inner", spread_by="root")
         .select(F.explode(F.array("node", "root")).alias("node"), F.col("smallest").alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()

@@ -46,7 +46,9 @@ def score_history(details: DataFrame) -> DataFrame:
         score_value("critic_score").alias("critic_value"),
         score_value("audience_score").alias("audience_value"),
     )
-    numbered = with_stretch_no(readings.distinct(), ["detail_url"], READING_ORDER, scores, readings)
+    numbered = with_stretch_no(
+        readings.distinct(), ["detail_url"], READING_ORDER, scores, sized_like=readings
+    )
 
     # A version's first reading also goes to the version before it, whose end it marks.
     number = F.col("stretch_no")
@@ -76,7 +78,9 @@ def winner_changes(
         .rows.where(F.col("shortlist") != F.col("previous.shortlist"))
     )
     names = distinct_names(requests, profile)
-    named = lookup_join(altered, names, ["search_url"], ["capture_id"], "inner", candidates)
+    named = lookup_join(
+        altered, names, "search_url", "inner", spread_by="capture_id", sized_like=candidates
+    )
     key = F.col("title_key")
     links = F.struct(
         shortlists.winner("previous.shortlist", key)["detail_url"].alias("old_url"),
@@ -104,17 +108,19 @@ def matches_as_of_request(
         search_url("movie_name", profile.search_prefix).alias("search_url"),
     )
     captures = materialize(shortlists.of_all_captures(candidates, profile))
-    captured = tuple(map(F.col, CAPTURE_ORDER))
-    searched = as_of_join(searches, captures, "search_url", asked, captured, "capture")
+    captured = (F.col("captured_at"), F.col("capture_id"))
+    searched = as_of_join(searches, captures, "search_url", asked, captured, name="capture")
+
     winner = shortlists.winner("capture.shortlist", F.col("title_key"))
     winners = materialize(
         with_column_once(searched, "winner", winner).select(
             *asked, "capture.capture_id", "winner.detail_url", "winner.release_year"
         )
     )
-    readings = details.select("detail_url", *READING_ORDER)
-    read = tuple(map(F.col, READING_ORDER))
-    return as_of_join(winners, readings.distinct(), "detail_url", asked, read, "reading").select(
+
+    readings = details.select("detail_url", *READING_ORDER).distinct()
+    read = (F.col("captured_at"), F.col("detail_id"))
+    return as_of_join(winners, readings, "detail_url", asked, read, name="reading").select(
         "request_id", "capture_id", "detail_url", "release_year", "reading.detail_id"
     )
 

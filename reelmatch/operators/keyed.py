@@ -45,9 +45,10 @@ def top_rows(
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
+    key: str,
     how: str = "left",
+    *,
+    spread_by: str,
     sized_like: DataFrame | None = None,
     cost_per_row: int = 1,
 ) -> DataFrame:
@@ -61,7 +62,7 @@ def lookup_join(
     key columns; if `rows` is costly, name a cheaper table with the same hot keys as `sized_like`.
     If a row may find many partners, a higher `cost_per_row` cuts keys into smaller pieces.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(key)
     pieces = F.ceil(F.col("count") * cost_per_row / rows_per_task(rows.sparkSession))
     found = (
         (rows if sized_like is None else sized_like)
@@ -74,7 +75,7 @@ def lookup_join(
         .toArrow()
     )
     if not found.num_rows:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup, key, how)
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found))
     key_pieces = F.coalesce("_pieces", F.lit(1))
 
@@ -82,9 +83,9 @@ def lookup_join(
         marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")
 
-    one_salt = F.pmod(F.xxhash64(*spread_by), key_pieces)
+    one_salt = F.pmod(F.xxhash64(spread_by), key_pieces)
     every_salt = F.explode(F.sequence(F.lit(0), key_pieces - 1))
-    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
+    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how)
     return joined.drop("_salt")
 
 

@@ -19,7 +19,7 @@ def redirect_ends(fetches: DataFrame) -> DataFrame:
     ends = graph.chain_ends(redirects.toDF("node", "target"))
     stored = pages.select(F.col("url").alias("target"), F.lit("stored").alias("ending"))
     ending = F.when(F.col("target").isNull(), "loop").otherwise(F.nvl("ending", F.lit("missing")))
-    return lookup_join(ends, stored, ["target"], ["node"]).select(
+    return lookup_join(ends, stored, "target", spread_by="node").select(
         F.col("node").alias("url"),
         F.col("target").alias("final_url"),
         F.col("hops").cast("int"),
@@ -50,7 +50,7 @@ def title_alias_groups(candidates: DataFrame, profile: SearchProfile = CAPTURED_
     )
     # Each film is linked to its title's first film only, never to all that share the title.
     first_films = listings.groupBy("title_key").agg(F.min("node").alias("target"))
-    edges = materialize(lookup_join(listings, first_films, ["title_key"], ["node"], "inner"))
+    edges = materialize(lookup_join(listings, first_films, "title_key", "inner", spread_by="node"))
     owns_title = F.col("node") == F.col("target")
     films = materialize(
         edges.groupBy("node")
@@ -62,6 +62,6 @@ def title_alias_groups(candidates: DataFrame, profile: SearchProfile = CAPTURED_
     groups = films.groupBy("group_url").agg(
         F.count("*").alias("group_films"), F.sum("titles").alias("group_titles")
     )
-    return lookup_join(films, groups, ["group_url"], ["detail_url"], "inner").select(
+    return lookup_join(films, groups, "group_url", "inner", spread_by="detail_url").select(
         "detail_url", "group_url", "group_films", "group_titles"
     )

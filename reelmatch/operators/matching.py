@@ -46,7 +46,7 @@ def to_requests(
     requests: DataFrame, per_name: DataFrame, how: str = "left", row_id: str = "request_id"
 ) -> DataFrame:
     """Give each request the rows of its name, spreading a popular name over many tasks."""
-    return lookup_join(requests, per_name, ["movie_name"], [row_id], how)
+    return lookup_join(requests, per_name, "movie_name", how, spread_by=row_id)
 
 
 def _matched_names(requests: DataFrame, candidates: DataFrame, profile: SearchProfile) -> DataFrame:
@@ -242,7 +242,7 @@ def runners_up(
     gates = newest_readings(details).select("detail_url", "gate_passed")
     usable = F.when(F.col("gate_passed"), F.struct("attempt_no", "detail_url", "release_year"))
     names = (
-        lookup_join(attempts, gates, ["detail_url"], ["movie_name"], sized_like=candidates)
+        lookup_join(attempts, gates, "detail_url", spread_by="movie_name", sized_like=candidates)
         .groupBy("movie_name")
         .agg(F.max("attempt_no").alias("exact_matches"), F.min(usable).alias("first_usable"))
         .where(~F.col("first_usable.attempt_no").eqNullSafe(1))

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelmatch.operators.keyed import with_column_once
 from reelmatch.session import cores, rows_per_task
@@ -40,18 +41,19 @@ def in_order(
         return OrderedRows(rows.withColumn("_slice", F.lit(0)), keys, order, is_cut=False)
 
     share = min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1))
-    number = _slice_number(source.select(*keys, *order).sample(share, seed=0), keys, order)
-    return OrderedRows(with_column_once(rows, "_slice", number), keys, order, is_cut=True)
+    place = F.struct(F.xxhash64(F.lit(0), *keys).alias("_key_hash"), *order)
+    number = _slice_number(source.select(place.alias("_place")).sample(share, seed=0))
+    sliced = with_column_once(rows.withColumn("_place", place), "_slice", number)
+    return OrderedRows(sliced.drop("_place"), keys, order, is_cut=True)
 
 
-def _slice_number(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A number that rises by one at each cut of a row's key, or -1 if the key has no cuts.
+def _slice_number(sample: DataFrame) -> Column:
+    """For a `_place`, a number that rises at each cut of its key, or -1 if the key has no cuts.
 
     Every `SAMPLES_PER_SLICE`th sampled row of a key is a cut, so small keys get none. The cuts, at
     most `MAX_CUTS`, become a constant of the plan and so are the same for a task that runs again.
     """
-    key = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(key.alias("_key_hash"), *order)
+    place, key = F.col("_place"), F.col("_place._key_hash")
     sampled = F.sort_array(F.collect_list(place))
     spaced = F.filter(sampled, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     found = F.slice(F.sort_array(F.flatten(F.collect_list("cuts"))), 1, MAX_CUTS)
@@ -61,7 +63,7 @@ def _slice_number(sample: DataFrame, keys: Sequence[str], order: Sequence[str])
         .agg(F.to_json(found), F.array_distinct(found["_key_hash"]), F.size(found))
         .first()
     )
-    cuts = F.from_json(F.lit(as_json), sample.select(F.array(place)).schema[0].dataType)
+    cuts = F.from_json(F.lit(as_json), ArrayType(sample.schema["_place"].dataType))
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
@@ -176,23 +178,23 @@ def as_of_join(
 
     def events(side: DataFrame, order: Sequence[Column], is_row: bool, load: Column) -> DataFrame:
         time, identity = order
-        return side.select(
-            F.coalesce(key, F.lit("")).alias("_key"),
+        return side.where(has_key).select(
+            F.col(key).alias("_key"),
             time.alias("_time"),
             F.lit(is_row).alias("_is_row"),
             identity.alias("_id"),
             load,
         )
 
-    version = F.struct(*(column for column in versions.columns if column != key))
-    merged = events(rows, row_order, True, F.struct("*").alias("_row")).unionByName(
-        events(versions.where(has_key), version_order, False, version.alias("_version")),
-        allowMissingColumns=True,
+    version = F.struct(*versions.drop(key).columns).alias("_version")
+    merged = events(rows, row_order, True, F.col("*")).unionByName(
+        events(versions, version_order, False, version), allowMissingColumns=True
     )
-    return (
+    joined = (
         in_order(merged, ["_key"], ["_time", "_is_row", "_id"])
         .with_latest(name, F.col("_version"))
         .rows.where("_is_row")
-        .select("_row.*", name)
-        .withColumn(name, F.when(has_key, F.col(name)))
+        .withColumn(key, F.col("_key"))
+        .select(*rows.columns, name)
     )
+    return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmatch.functions.films import release_year
-from reelmatch.functions.text import strip
+from reelmatch.functions.text import strip, title_key
 from reelmatch.operators.extraction import search_pages
-from reelmatch.operators.keyed import newest
+from reelmatch.operators.keyed import newest, with_column_once
 from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
 from reelmatch.schemas import CAPTURE_ORDER
 
@@ -34,9 +34,21 @@ def of_newest_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_
 
 
 def of_all_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_SITE) -> DataFrame:
-    """One row per capture, old ones too, with its `shortlist`."""
+    """One row per capture, old ones too, with those films of its `shortlist` that could match.
+
+    The URL tells the name searched for, except whether a space was typed as such or as %20. A film
+    whose title differs from it by more than that is of no use to any request.
+    """
+
+    def unescaped(text: Column) -> Column:
+        return title_key(F.replace(text, F.lit("%20"), F.lit(" ")))
+
     listed = _listed(candidates, profile).distinct()
-    return _first_films(listed, ["search_url", *CAPTURE_ORDER], profile.result_limit)
+    captures = _first_films(listed, ["search_url", *CAPTURE_ORDER], profile.result_limit)
+    sought = unescaped(F.substr("search_url", F.lit(len(profile.search_prefix) + 1)))
+    useful = F.filter("shortlist", lambda film: unescaped(film["title"]) == F.col("sought"))
+    captures = with_column_once(captures, "sought", sought)
+    return captures.withColumn("shortlist", useful).drop("sought")
 
 
 def _listed(candidates: DataFrame, profile: SearchProfile) -> DataFrame:

@@ -19,7 +19,6 @@ from reelmatch.scratch import materialize
 # pairs, and the very shortest may share just one trigram; both are joined on single trigrams.
 MAX_PAIRED_SIZE = 64
 PARTNERS_OF_A_COMMON_SIGNATURE = 100
-_TOLERANCE = 1e-9
 
 
 def similar_titles(
@@ -44,42 +43,51 @@ def similar_pairs(texts: DataFrame, is_right: str, threshold: float) -> DataFram
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    low = threshold - _TOLERANCE
-    rarest = materialize(_with_rarest_trigrams(texts, is_right, low))
+    # The filters use a slightly lower threshold, so that floating-point error cannot lose a pair.
+    lenient = threshold - 1e-9
+    rarest = materialize(_with_rarest_trigrams(texts, is_right, lenient))
+    candidates = _candidates(rarest.where(~F.col(is_right)), rarest.where(is_right), lenient)
 
-    size = F.col("size")
-    is_paired = (size * low > 1) & (size <= MAX_PAIRED_SIZE)
-    left = _signatures(rarest.where(~F.col(is_right)), is_paired, ~is_paired)
-    may_meet_paired = size * low <= MAX_PAIRED_SIZE
-    may_meet_unpaired = (size * low * low <= 1) | (size > MAX_PAIRED_SIZE * low)
-    right = _signatures(rarest.where(is_right), may_meet_paired, may_meet_unpaired)
-
-    # If a signature holds the first trigrams that two texts share, they share at most `reach`.
-    needed = (F.col("left.size") + F.col("right.size")) * (low / (1 + low))
-    candidates = (
-        lookup_join(
-            left.withColumnRenamed("side", "left"),
-            right.withColumnRenamed("side", "right"),
-            ["signature"],
-            ["left"],
-            "inner",
-            cost_per_row=PARTNERS_OF_A_COMMON_SIGNATURE,
-        )
-        .where(F.least("left.reach", "right.reach") >= needed)
-        .select(F.col("left.text").alias("left"), F.col("right.text").alias("right"))
-        .distinct()
-    )
     sets = candidates.withColumns({"a": character_runs("left", 3), "b": character_runs("right", 3)})
     jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
     scored = with_column_once(sets, "similarity", jaccard)
     return scored.where(F.col("similarity") >= threshold).drop("a", "b")
 
 
+def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of texts that share a signature and may share enough trigrams."""
+    size = F.col("size")
+    smallest_partner = size * threshold
+
+    def is_pairable(trigrams: Column) -> Column:
+        return trigrams * threshold > 1
+
+    # A left text uses one kind of signature; a right text offers each kind its partners may use.
+    uses_pairs = is_pairable(size) & (size <= MAX_PAIRED_SIZE)
+    offers_pairs = smallest_partner <= MAX_PAIRED_SIZE
+    offers_singles = ~is_pairable(smallest_partner) | (size / threshold > MAX_PAIRED_SIZE)
+    sharing = lookup_join(
+        _signatures(left, uses_pairs, ~uses_pairs).withColumnRenamed("side", "left"),
+        _signatures(right, offers_pairs, offers_singles).withColumnRenamed("side", "right"),
+        "signature",
+        "inner",
+        spread_by="left",
+        cost_per_row=PARTNERS_OF_A_COMMON_SIGNATURE,
+    )
+    needed = (F.col("left.size") + F.col("right.size")) * (threshold / (1 + threshold))
+    return (
+        sharing.where(F.least("left.reach", "right.reach") >= needed)
+        .select(F.col("left.text").alias("left"), F.col("right.text").alias("right"))
+        .distinct()
+    )
+
+
 def _with_rarest_trigrams(texts: DataFrame, is_right: str, threshold: float) -> DataFrame:
     """Each text's `size` in trigrams, and hashes of those that a partner must share two of."""
     sets = materialize(texts.select("text", is_right, character_runs("text", 3).alias("trigrams")))
     uses = sets.select("text", is_right, F.explode("trigrams").alias("trigram"))
-    counted = lookup_join(uses, uses.groupBy("trigram").count(), ["trigram"], ["text"], "inner")
+    frequencies = uses.groupBy("trigram").count()
+    counted = lookup_join(uses, frequencies, "trigram", "inner", spread_by="text")
     ordered = counted.groupBy("text", is_right).agg(
         F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams")
     )
@@ -94,7 +102,10 @@ def _with_rarest_trigrams(texts: DataFrame, is_right: str, threshold: float) ->
 
 
 def _signatures(texts: DataFrame, with_pairs: Column, with_singles: Column) -> DataFrame:
-    """One row per `signature`: a hash of one of a text's rarest trigrams, or of two."""
+    """One row per `signature`: a hash of one of a text's rarest trigrams, or of two.
+
+    If these are the first trigrams that it shares with a partner, it shares at most `reach`.
+    """
     last = texts.select("*", F.posexplode("rarest").alias("place", "trigram"))
     earlier = F.when(with_pairs, F.slice("rarest", 1, F.col("place"))).otherwise(F.array())
     partners = F.when(with_singles, F.array_append(earlier, None)).otherwise(earlier)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelmatch.files import FreshFolder, HadoopPath
 from reelmatch.operators.keyed import newest
+from reelmatch.validation import InputError
 
 WRITES_BETWEEN_SIZE_CHECKS = 16
 
@@ -60,7 +61,7 @@ class Table:
         self._write(rows, "replace", label)
 
     def folders(self) -> list[str]:
-        """The subfolders that hold the current rows, oldest first. All others may be archived."""
+        """The subfolders that hold the current rows, oldest first."""
         writes = self._writes()
         first = max((place for place, write in enumerate(writes) if write.replaces), default=0)
         return [write.folder for write in writes[first:]]
@@ -77,7 +78,11 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if self.schema is None:
+            if not folders:
+                raise InputError(f"There is no table at {self.path}")
             return self.spark.read.parquet(*folders)
+        if not folders:
+            return self.spark.range(0).drop("id").to(self.schema.toNullable())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
@@ -91,6 +96,8 @@ class Table:
         folder = FreshFolder(self.spark, self.path, name)
         try:
             rows.write.parquet(folder.path)
+            if self._writes() != writes:
+                raise RuntimeError(f"Another job wrote to {self.path} in the meantime")
         except Exception:
             folder.discard()
             raise

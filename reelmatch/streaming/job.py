@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmatch.scratch import materialize, temporary_tables
-from reelmatch.session import default_settings
+from reelmatch.session import cores, default_settings, is_local
 
 # With no watermark, the ids that a stream has seen are kept for good, which no heap could hold.
 STATE_ON_DISK = {
@@ -48,7 +48,11 @@ class StreamJob(ABC):
             .foreachBatch(self._commit)
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STATE_ON_DISK):
+        settings = dict(STATE_ON_DISK)
+        if is_local(self.spark):
+            # State partitions are not coalesced, so one machine would keep 200 stores.
+            settings["spark.sql.shuffle.partitions"] = str(cores(self.spark))
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -16,9 +16,19 @@ from reelmatch.operators.keyed import lookup_join, newest
 from reelmatch.operators.ordered import as_of_join, in_order
 from reelmatch.profiles import STORED_SITE, SearchProfile
 from reelmatch.schemas import HTTP_OK, READING_ORDER
+from reelmatch.scratch import materialize
 from reelmatch.sinks.tables import KeyedTable, Table
 from reelmatch.streaming.job import StreamJob
 
+_EVENTS = "url string, time timestamp_ntz, id bigint, is_request boolean, batch_no bigint"
+_PAIRS = (
+    "request_id bigint, requested_at timestamp_ntz, page_id bigint, fetched_at timestamp_ntz,"
+    " batch_no bigint"
+)
+_READING = "detail_id bigint, detail_url string, captured_at timestamp_ntz"
+_SCORES = f"{_READING}, score int, batch_no bigint"
+_ALERTS = f"{_READING}, old_score int, new_score int, stands boolean, batch_no bigint"
+
 
 def _time_span(batch: DataFrame, time: str) -> tuple[Column, ...]:
     """The batch's first and last `time` as constants, by which a scan of the log can skip files."""
@@ -41,47 +51,54 @@ class AwaitedPages(StreamJob):
         patience: timedelta = timedelta(days=7),
         profile: SearchProfile = STORED_SITE,
     ):
-        url = search_url("movie_name", profile.search_prefix)
-        asked = requests.where(url.isNotNull()).select(
-            url, "requested_at", "request_id", F.lit(True)
+        asked = requests.where(F.col("movie_name").isNotNull()).select(
+            search_url("movie_name", profile.search_prefix).alias("url"),
+            F.col("requested_at").alias("time"),
+            F.col("request_id").alias("id"),
+            F.lit(True).alias("is_request"),
         )
         is_good = (F.col("http_status") == HTTP_OK) & F.col("url").startswith(profile.search_prefix)
-        served = fetches.where(is_good).select("url", "fetched_at", "page_id", F.lit(False))
-        super().__init__(asked.union(served).toDF("url", "time", "id", "is_request"), output_dir)
+        fetched = fetches.where(is_good).select("url", "fetched_at", "page_id", F.lit(False))
+        super().__init__(asked.union(fetched), output_dir)
         self.patience = patience
-        self.events = Table(
-            self.spark,
-            f"{output_dir}/events",
-            "url string, time timestamp_ntz, id bigint, is_request boolean, batch_no bigint",
-        )
+        self.events = Table(self.spark, f"{output_dir}/events", _EVENTS)
         self.pairs = KeyedTable(
-            self.spark,
-            f"{output_dir}/pairs",
-            "request_id bigint, requested_at timestamp_ntz, page_id bigint,"
-            " fetched_at timestamp_ntz, batch_no bigint",
-            ["request_id"],
-            ["batch_no"],
+            self.spark, f"{output_dir}/pairs", _PAIRS, keys=["request_id"], order=["batch_no"]
         )
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
         self.events.append(batch.distinct().withColumn("batch_no", F.lit(batch_no)), label)
-        first, last = _time_span(batch, "time")
-        since, until = first - self.patience, last + self.patience
-        recent = self.events.read().where(F.col("time").between(since, until))
-        touched = lookup_join(recent, batch.select("url").distinct(), ["url"], ["id"], "left_semi")
-
-        # With time and ids running backwards, the last fetch before a request is the next after it.
-        backwards = (until - F.col("time"), F.bitwise_not("id"))
-        requests, fetches = touched.where("is_request"), touched.where(~F.col("is_request"))
-        paired = as_of_join(requests, fetches, "url", backwards, backwards, "fetch")
-        fetch = F.when(F.col("fetch.time") <= F.col("time") + self.patience, F.col("fetch"))
-        changed = paired.where((F.col("batch_no") == batch_no) | (fetch["batch_no"] == batch_no))
-        pairs = changed.select("id", "time", fetch["id"], fetch["time"], F.lit(batch_no))
-        self.pairs.merge(pairs.toDF(*self.pairs.schema.names), label)
+        paired = self._with_serving_fetch(self._events_around(batch))
+        is_news = (F.col("batch_no") == batch_no) | (F.col("fetch.batch_no") == batch_no)
+        news = paired.where(is_news).select(
+            F.col("id").alias("request_id"),
+            F.col("time").alias("requested_at"),
+            F.col("fetch.id").alias("page_id"),
+            F.col("fetch.time").alias("fetched_at"),
+            F.lit(batch_no).alias("batch_no"),
+        )
+        self.pairs.merge(news, label)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("batch_no")
 
+    def _events_around(self, batch: DataFrame) -> DataFrame:
+        """The logged events of the batch's URLs that lie within `patience` of its times."""
+        first, last = _time_span(batch, "time")
+        is_near = F.col("time").between(first - self.patience, last + self.patience)
+        near, urls = self.events.read().where(is_near), batch.select("url").distinct()
+        return materialize(lookup_join(near, urls, "url", "left_semi", spread_by="id"))
+
+    def _with_serving_fetch(self, events: DataFrame) -> DataFrame:
+        """The requests among `events`, each with the `fetch` that serves it, or null."""
+        requests, fetches = events.where("is_request"), events.where(~F.col("is_request"))
+        # With time and ids running backwards, the last fetch before a request is the next after it.
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        backwards = (epoch - F.col("time"), F.bitwise_not("id"))
+        paired = as_of_join(requests, fetches, "url", backwards, backwards, name="fetch")
+        in_time = F.col("fetch.time") <= F.col("time") + self.patience
+        return paired.withColumn("fetch", F.when(in_time, F.col("fetch")))
+
 
 class ScoreAlerts(StreamJob):
     """Keeps, in the table `alerts`, the readings whose critic score jumped by `min_jump` or more.
@@ -94,45 +111,39 @@ class ScoreAlerts(StreamJob):
         readings = details.where("gate_ok").select("detail_url", *READING_ORDER, score)
         super().__init__(readings.where(F.col("score").isNotNull()), output_dir)
         self.min_jump = min_jump
-        reading = "detail_id bigint, detail_url string, captured_at timestamp_ntz"
-        self.readings = Table(
-            self.spark, f"{output_dir}/readings", f"{reading}, score int, batch_no bigint"
-        )
+        self.readings = Table(self.spark, f"{output_dir}/readings", _SCORES)
         self.alerts = KeyedTable(
-            self.spark,
-            f"{output_dir}/alerts",
-            f"{reading}, old_score int, new_score int, stands boolean, batch_no bigint",
-            ["detail_id"],
-            ["batch_no"],
+            self.spark, f"{output_dir}/alerts", _ALERTS, keys=["detail_id"], order=["batch_no"]
         )
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
         self.readings.append(batch.distinct().withColumn("batch_no", F.lit(batch_no)), label)
-        logged, films = self.readings.read(), batch.select("detail_url").distinct()
-
-        # Of all that lies before the batch in time, only each film's last reading matters.
-        is_recent = F.col("captured_at") >= _time_span(batch, "captured_at")[0]
-        recent = logged.where(is_recent)
-        relevant = recent.union(newest(logged.where(~is_recent), ["detail_url"], READING_ORDER))
-        touched = (
-            lookup_join(relevant, films, ["detail_url"], ["detail_id"], "left_semi", recent)
-            .groupBy("detail_url", *READING_ORDER, "score")
-            .agg((F.min("batch_no") == batch_no).alias("is_new"))
-        )
-        steps = in_order(touched, ["detail_url"], READING_ORDER, sized_like=recent).with_previous(
-            "previous", "score", "is_new"
-        )
         jumped = F.abs(F.col("score") - F.col("previous.score")) >= self.min_jump
+        # An old reading with a new predecessor is written even with no jump, to withdraw its alert.
         is_news = F.when(F.col("is_new"), jumped).otherwise(F.col("previous.is_new"))
-        alerts = steps.rows.where(is_news).withColumns(
-            {
-                "old_score": F.col("previous.score"),
-                "new_score": F.col("score"),
-                "stands": jumped,
-                "batch_no": F.lit(batch_no),
-            }
-        )
-        self.alerts.merge(alerts, label)
+        news = self._steps_around(batch, batch_no).where(is_news)
+        verdict = {
+            "old_score": F.col("previous.score"),
+            "new_score": F.col("score"),
+            "stands": jumped,
+            "batch_no": F.lit(batch_no),
+        }
+        self.alerts.merge(news.withColumns(verdict), label)
 
     def result(self) -> DataFrame:
         return self.alerts.read().where("stands").drop("stands", "batch_no")
+
+    def _steps_around(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The readings of the batch's films from its first time on, each with its `previous`."""
+        logged, films = self.readings.read(), batch.select("detail_url").distinct()
+        first, _ = _time_span(batch, "captured_at")
+        recent = logged.where(F.col("captured_at") >= first)
+        earlier = logged.where(F.col("captured_at") < first)
+        relevant = recent.union(newest(earlier, ["detail_url"], READING_ORDER))
+        touched = lookup_join(
+            relevant, films, "detail_url", "left_semi", spread_by="detail_id", sized_like=recent
+        )
+        is_new = F.min("batch_no") == batch_no
+        once = touched.groupBy("detail_url", *READING_ORDER, "score").agg(is_new.alias("is_new"))
+        ordered = in_order(once, ["detail_url"], READING_ORDER, sized_like=recent)
+        return ordered.with_previous("previous", "score", "is_new").rows

@@ -3,6 +3,8 @@
 from dataclasses import replace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelmatch.operators import extraction, history, matching
@@ -106,6 +108,20 @@ def test_prefix_selectors_gate_and_limits_come_from_the_profile(spark):
     assert look_up(spark, fetches, "Salt Road", profile=profile) == [expected]
 
 
+@settings(max_examples=4, deadline=None)
+@given(st.text(), st.integers(0, len(SALT_SEARCH)), st.integers(1, 5))
+def test_a_broken_page_affects_only_its_own_requests(spark, junk, cut, partitions):
+    fetches = [
+        fetch(1, STORED_SEARCH + "Salt%20Road", SALT_SEARCH),
+        fetch(2, STORED_FILM + "salt", SALT_FILM),
+        # The damaged page is made up for the test.
+        fetch(3, STORED_SEARCH + "Fog", SALT_SEARCH[:cut] + junk),
+    ]
+    site = StoredSite(table(spark, "site_pages", fetches).repartition(partitions))
+    results = enrich(requests_for(spark, "Fog", "Salt Road", "Fog").repartition(partitions), site)
+    assert_same_rows(results.select("request_id", "rating"), [(0, "N/A"), (1, "PG-13"), (2, "N/A")])
+
+
 def test_missing_columns_are_named(spark):
     pages = table(spark, "site_pages", [])
     with pytest.raises(InputError, match="pages: html"):
@@ -204,6 +220,16 @@ def test_a_request_sees_only_what_existed_when_it_was_made(spark):
     assert_same_rows(found, expected)
 
 
+def test_names_that_share_a_search_are_tracked_apart(spark):
+    listed = [("ΟΔΟΣ 9", 2000, "spaced", "movie"), ("οδος%209", 2000, "escaped", "movie")]
+    rows = capture(" ΟΔΟΣ 9", ("Other", 0)) + capture(" ΟΔΟΣ 9", *listed, capture_id=2)
+    changes = history.winner_changes(
+        requests_for(spark, " ΟΔΟΣ 9", " ΟΔΟΣ%209", "%20ΟΔΟΣ 9"), table(spark, "search_candidates", rows)
+    )
+    expected = [(" ΟΔΟΣ 9", 2, None, "spaced"), (" ΟΔΟΣ%209", 2, None, "escaped")]
+    assert_same_rows(changes.drop("captured_at"), expected)
+
+
 def test_totals_exist_without_requests(spark):
     candidates = table(spark, "search_candidates", [])
     site = CapturedSite(candidates, table(spark, "film_details", []))

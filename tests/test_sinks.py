@@ -63,6 +63,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(numbers.read(), [(0,), (1,), (2,)])
 
 
+def test_a_write_that_another_has_overtaken_is_refused(spark, tmp_path, monkeypatch):
+    numbers, write = Table(spark, str(tmp_path), "id bigint"), DataFrameWriter.parquet
+
+    def write_slowly(writer, path):
+        monkeypatch.undo()
+        numbers.append(spark.range(7, 8))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_slowly)
+    with pytest.raises(RuntimeError, match="Another job"):
+        numbers.append(spark.range(1))
+    assert_same_rows(numbers.read(), [(7,)])
+
+
 def test_labels_make_writes_repeatable_and_readers_keep_their_version(spark, tmp_path):
     numbers = Table(spark, str(tmp_path), "id bigint")
     for label in ("2026-01/a b", "2026-01/a b", "2026"):
