@@ -24,7 +24,8 @@ from reelmatch.functions.pages import (
 from reelmatch.functions.text import clean_text, drop_trailing_comma, or_not_available, strip
 from reelmatch.functions.urls import resolve_url
 from reelmatch.operators.cleaning import with_film_fields
-from reelmatch.operators.keyed import newest, with_column_once
+from reelmatch.operators.costly import over_all_cores, with_column_once
+from reelmatch.operators.keyed import newest
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, FILM_FIELDS, NOT_AVAILABLE
 
@@ -48,7 +49,8 @@ def current_film_pages(fetches: DataFrame, profile: SiteProfile = STORED_SITE) -
 
 def with_found(pages: DataFrame, **fields: Field) -> DataFrame:
     """Replace `html` by the struct `found` of `fields`, parsing each page once."""
-    return with_column_once(pages, "found", read_page(F.col("html"), **fields)).drop("html")
+    found = read_page(F.col("html"), **fields)
+    return with_column_once(over_all_cores(pages), "found", found).drop("html")
 
 
 def _link_fields(selectors: Sequence[str]) -> dict[str, Field]:

@@ -7,7 +7,8 @@ from reelmatch.functions.films import score_value
 from reelmatch.functions.text import title_key
 from reelmatch.functions.urls import search_url
 from reelmatch.operators import shortlists
-from reelmatch.operators.keyed import lookup_join, with_column_once
+from reelmatch.operators.costly import with_column_once
+from reelmatch.operators.keyed import lookup_join
 from reelmatch.operators.matching import distinct_names
 from reelmatch.operators.ordered import as_of_join, in_order, with_stretch_no
 from reelmatch.operators.results import successes

@@ -87,11 +87,3 @@ def lookup_join(
     every_salt = F.explode(F.sequence(F.lit(0), key_pieces - 1))
     joined = salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how)
     return joined.drop("_salt")
-
-
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """`withColumn` for an expression that later filters must not evaluate a second time.
-
-    The optimizer copies a projected expression into the filters on it, but not a generated one.
-    """
-    return rows.withColumn(name, F.explode(F.array(costly)))

@@ -13,7 +13,8 @@ from reelmatch.functions.text import title_key
 from reelmatch.functions.urls import search_url
 from reelmatch.operators import shortlists
 from reelmatch.operators.cleaning import newest_readings
-from reelmatch.operators.keyed import lookup_join, with_column_once
+from reelmatch.operators.costly import with_column_once
+from reelmatch.operators.keyed import lookup_join
 from reelmatch.profiles import CAPTURED_SITE, SearchProfile
 from reelmatch.schemas import CAPTURE_ORDER
 

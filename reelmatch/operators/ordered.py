@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelmatch.operators.keyed import with_column_once
+from reelmatch.operators.costly import with_column_once
 from reelmatch.session import cores, rows_per_task
 
 MAX_CUTS = 8191

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.films import release_year
 from reelmatch.functions.text import strip, title_key
+from reelmatch.operators.costly import with_column_once
 from reelmatch.operators.extraction import search_pages
-from reelmatch.operators.keyed import newest, with_column_once
+from reelmatch.operators.keyed import newest
 from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
 from reelmatch.schemas import CAPTURE_ORDER
 

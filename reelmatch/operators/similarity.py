@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.text import character_runs, title_key
-from reelmatch.operators.keyed import lookup_join, with_column_once
+from reelmatch.operators.costly import with_column_once
+from reelmatch.operators.keyed import lookup_join
 from reelmatch.profiles import CAPTURED_SITE, SearchProfile
 from reelmatch.scratch import materialize
 

@@ -11,7 +11,7 @@ from reelmatch.operators import extraction
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FILM_FIELDS
 from reelmatch.sinks.tables import publish
-from reelmatch.sources.tables import over_all_cores, read_table
+from reelmatch.sources.tables import read_table
 
 # A profile for article pages, which shows that extraction is not tied to films.
 ARTICLE_FIELDS = MappingProxyType(
@@ -99,7 +99,7 @@ def extract_with_custom_profile(
     counts: Mapping[str, str] = ARTICLE_COUNTS,
 ) -> DataFrame:
     """Extract fields from every row of another site's table `pages`, with your own selectors."""
-    pages = over_all_cores(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
     return extraction.custom_fields(pages.select("page_id", "html"), fields, counts)
 
 
@@ -107,5 +107,5 @@ def extract_custom_link_records(
     spark: SparkSession, data_dir: str, record: str = MENU_ENTRY, links: Sequence[str] = MENU_LINKS
 ) -> DataFrame:
     """Extract repeated records and their absolute links from every row of the table `pages`."""
-    pages = over_all_cores(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
     return extraction.link_records(pages, record, links).drop("url")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch import scratch
-from reelmatch.sources.tables import over_all_cores, read_table
+from reelmatch.sources.tables import read_table
 from reelmatch.sources.workbooks import RECIPIENT_HEADER, REQUEST_HEADER, read_sheets
 from reelmatch.workflows.lookup_task import address_reports
 
@@ -13,7 +13,7 @@ def validate_uploaded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame
     """Tell before a run which request and recipient workbooks are unusable, and why."""
 
     def verdicts(kind: str, table: str, header: str) -> DataFrame:
-        sheets = read_sheets(over_all_cores(read_table(spark, data_dir, table)), header)
+        sheets = read_sheets(read_table(spark, data_dir, table), header)
         columns = ["file_id", "run_id", "verdict", "data_rows", "filled_rows"]
         return sheets.select(F.lit(kind).alias("file_kind"), *columns)
 
@@ -28,6 +28,6 @@ def resolve_report_recipients(
     """Write who gets each run's report: the addresses given by hand, else the uploaded ones."""
     return address_reports(
         read_table(spark, data_dir, "lookup_runs"),
-        over_all_cores(read_table(spark, data_dir, "recipient_workbooks")),
+        read_table(spark, data_dir, "recipient_workbooks"),
         scratch.output_folder(spark, output_dir),
     )

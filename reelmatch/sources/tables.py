@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmatch.schemas import INPUT_SCHEMAS
-from reelmatch.session import cores
 from reelmatch.validation import require_columns
 
 
@@ -24,9 +23,3 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to keep the cluster busy with costly per-row work."""
-    tasks = cores(scan.sparkSession)
-    return scan.repartition(tasks) if 2 * scan.rdd.getNumPartitions() <= tasks else scan

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from reelmatch.operators import costly
 from reelmatch.plans import archive, extraction, films, lookups, matching, records
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, configure, capsys):
-    """A job's plan as it is when no input is small enough to broadcast."""
+def plan_of(spark, data_dir, configure, capsys, monkeypatch):
+    """A job's plan as it is when no input is small enough to broadcast or to deal out."""
+    monkeypatch.setattr(costly, "MIN_BYTES_PER_CORE", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1000)
 
