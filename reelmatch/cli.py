@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmatch.operators.sites import RedirectedSite, StoredSite
+from reelmatch.operators.sites import RedirectedSite, Site, StoredSite
 from reelmatch.plans import (
     archive,
     demand,
@@ -36,7 +36,7 @@ from reelmatch.streaming.monitors import FetchHealth, RunProgress
 from reelmatch.streaming.timelines import AwaitedPages, ScoreAlerts
 from reelmatch.validation import InputError
 from reelmatch.workflows.intake import ingest_requests, ingest_saved_pages
-from reelmatch.workflows.lookup_task import run_lookup_task
+from reelmatch.workflows.lookup_task import run_lookup_task, run_single_workbook
 
 _PLANS = (
     lookups,
@@ -99,12 +99,20 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
+    single = add_command("workbook", _run_workbook)
+    single.add_argument("path", help="an .xlsx file with a Movies column")
+    single.add_argument("--data", required=True, help="folder with site_pages")
+    single.add_argument("--to", action="append", default=[], help="a recipient; may be repeated")
+    single.add_argument("--recipients", help="or else an .xlsx file with an Email column")
+
     task = add_command("task", _run_task)
     task.add_argument("--data", required=True, help="folder with site_pages and lookup_runs")
     task.add_argument("--requests", required=True, help="folder of title workbooks")
     task.add_argument("--recipients", required=True, help="folder of address workbooks")
-    task.add_argument("--table", required=True, help="the result table; created if absent")
-    task.add_argument("--follow-redirects", action="store_true", help="look behind moved pages")
+
+    for lookup in (single, task):
+        lookup.add_argument("--table", required=True, help="the result table; created if absent")
+        lookup.add_argument("--follow-redirects", action="store_true", help="use moved pages too")
 
     job = add_command("job", _run_job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
@@ -135,11 +143,27 @@ def _print_jobs() -> None:
         print(f"stream {name}\n    {_summary(job)}")
 
 
+def _stored_site(spark: SparkSession, options: argparse.Namespace) -> Site:
+    site = StoredSite(read_table(spark, options.data, "site_pages"))
+    return RedirectedSite(site) if options.follow_redirects else site
+
+
+def _run_workbook(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Look up the titles in one workbook, store the results and write the report."""
+    return run_single_workbook(
+        _stored_site(spark, options),
+        options.path,
+        ResultTable(spark, options.table),
+        options.output,
+        options.to,
+        options.recipients,
+    )
+
+
 def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up the titles in a folder of workbooks, store the results and write the reports."""
-    site = StoredSite(read_table(spark, options.data, "site_pages"))
     return run_lookup_task(
-        RedirectedSite(site) if options.follow_redirects else site,
+        _stored_site(spark, options),
         read_table(spark, options.data, "lookup_runs"),
         options.requests,
         options.recipients,
@@ -173,8 +197,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         job = WorkbookInbox(spark, options.inbox, options.output, options.files_per_batch)
     else:
         job = job_class(*inputs, options.output)
-    job.start(options.every).awaitTermination()
-    return job.result()
+    return job.run(options.every)
 
 
 def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

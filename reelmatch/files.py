@@ -80,11 +80,16 @@ class TaskFolder:
 
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:
-        """Open a file that gets its name only once it is whole, so a lost task leaves no torso."""
+        """Open a file that gets its name only once it is whole, so no reader sees half of it."""
         target = f"{self._root}/{name}"
         folder = posixpath.dirname(target)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         self._system.create_dir(folder)
-        with self._system.open_output_stream(draft) as sink:
-            yield sink
+        sink = self._system.open_output_stream(draft)
+        try:
+            with sink:
+                yield sink
+        except Exception:
+            self._system.delete_file(draft)
+            raise
         self._system.move(draft, target)

@@ -52,7 +52,7 @@ _END_BOUNDARIES = {
     "p": _SCOPES,
 }
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         ((script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_TAG_REST})>

@@ -4,7 +4,8 @@ Two sets with Jaccard similarity t share at least t times the size of either. Wi
 one order, the first k that they share therefore lie within each set's first size - ceil(t * size)
 + k. This is the prefix filter of Chaudhuri et al. (2006) as extended by Wang et al. (2012), and it
 loses no pair. Ordering by rarity and joining on two trigrams at once keeps the candidates few even
-where single trigrams are all common. The candidates' whole texts are then compared.
+where single trigrams are all common. Nearly all chance candidates are dropped within the join by
+the bitmap filter of Sandes et al. (2020), which loses none either. The rest are compared in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -75,16 +76,28 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
         spread_by="left",
         cost_per_row=PARTNERS_OF_A_COMMON_SIGNATURE,
     )
-    needed = (F.col("left.size") + F.col("right.size")) * (threshold / (1 + threshold))
+    sizes = F.col("left.size") + F.col("right.size")
+    needed = sizes * (threshold / (1 + threshold))
+    differing_bits = F.bit_count(F.col("left.bitmap").bitwiseXOR(F.col("right.bitmap")))
+    possible = F.least("left.reach", "right.reach", (sizes - differing_bits) / 2)
     return (
-        sharing.where(F.least("left.reach", "right.reach") >= needed)
+        sharing.where(possible >= needed)
         .select(F.col("left.text").alias("left"), F.col("right.text").alias("right"))
         .distinct()
     )
 
 
 def _with_rarest_trigrams(texts: DataFrame, is_right: str, threshold: float) -> DataFrame:
-    """Each text's `size` in trigrams, and hashes of those that a partner must share two of."""
+    """Each text's `size` in trigrams, and hashes of those that a partner must share two of.
+
+    Each trigram also flips one bit of `bitmap`, so two bitmaps differ in no more bits than their
+    texts do in trigrams.
+    """
+
+    def flip(bitmap: Column, trigram: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(trigram), 64))
+        return bitmap.bitwiseXOR(bit)
+
     sets = materialize(texts.select("text", is_right, character_runs("text", 3).alias("trigrams")))
     uses = sets.select("text", is_right, F.explode("trigrams").alias("trigram"))
     frequencies = uses.groupBy("trigram").count()
@@ -98,6 +111,7 @@ def _with_rarest_trigrams(texts: DataFrame, is_right: str, threshold: float) ->
         "text",
         is_right,
         size.alias("size"),
+        F.aggregate("trigrams", F.lit(0).cast("bigint"), flip).alias("bitmap"),
         F.transform(rarest, lambda trigram: F.xxhash64(trigram)).alias("rarest"),
     )
 
@@ -113,5 +127,5 @@ def _signatures(texts: DataFrame, with_pairs: Column, with_singles: Column) -> D
     reach = F.col("size") - F.col("place") + F.col("partner").isNotNull().cast("int")
     return last.withColumn("partner", F.explode(partners)).select(
         F.xxhash64("partner", "trigram").alias("signature"),
-        F.struct("text", "size", reach.alias("reach")).alias("side"),
+        F.struct("text", "size", "bitmap", reach.alias("reach")).alias("side"),
     )

@@ -1,7 +1,7 @@
 """The Spark session and its settings."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +41,9 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name in unchosen:
             spark.conf.unset(name)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths with a task per core inside the block; Spark would start one per path."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
+    return default_settings(spark, tasks)

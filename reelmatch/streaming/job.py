@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmatch.scratch import materialize, temporary_tables
-from reelmatch.session import cores, default_settings, is_local
+from reelmatch.session import cores, default_settings, is_local, listing_per_core
 
 # With no watermark, the ids that a stream has seen are kept for good, which no heap could hold.
 STATE_ON_DISK = {
@@ -55,9 +55,10 @@ class StreamJob(ABC):
         with default_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived, then stop and return the `result`."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> DataFrame:
+        """`start` the job, wait until it has ended, and return the `result`."""
+        with listing_per_core(self.spark):
+            self.start(interval).awaitTermination()
         return self.result()
 
     def _commit(self, batch: DataFrame, batch_no: int) -> None:
