@@ -1,6 +1,8 @@
 """Iterative graph jobs. Each pass is written to shared storage, so a lost executor costs one."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from reelmatch.operators.keyed import lookup_join
 from reelmatch.scratch import materialize
 
-MAX_LEVELS_PER_PASS = 8
+LEVELS_IN_FIRST_PASS = 2
+LEVELS_PER_PASS = 4
+DOUBLINGS_PER_PASS = 2
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:
@@ -41,41 +45,64 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
 def depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The least number of (`node`, `target`) edges from any `node` of `starts` to each node.
 
-    A breadth-first search. Its first levels reach most nodes and later ones only a few, so each
-    pass takes more levels than the last and leaves the edges it has used behind.
+    A breadth-first search. Its first levels reach most nodes, so each pass leaves the nodes that
+    are settled, and their edges, behind. Each pass also gains longer `_shortcuts`, so that a chain
+    of redirects takes a number of passes that grows only with the logarithm of its length. A node
+    reached by a shortcut stays in play until no shorter way to it can turn up.
     """
-    edges = materialize(edges.select(F.col("node").alias("source"), "target"))
-    frontier = starts.select("node", F.lit(0).alias("depth")).distinct()
-    passes, level, levels = [], 0, 2
+    edges = edges.select(F.col("node").alias("source"), "target", F.lit(1).alias("steps"))
+    edges = materialize(edges)
+    shortcuts = _shortcuts(edges)
+    reached = starts.select("node").distinct().withColumns({"depth": F.lit(0), "new": F.lit(True)})
+    passes, level = [], 0
     while True:
-        reached = frontier
-        for _ in range(levels):
-            reached = _one_level_on(reached, edges, level)
+        for _ in range(LEVELS_PER_PASS if passes else LEVELS_IN_FIRST_PASS):
+            reached = _one_level_on(reached, edges)
             level += 1
         reached = materialize(reached)
         passes.append(reached)
-        frontier = reached.where(F.col("depth") == level)
-        if frontier.isEmpty():
+        if reached.where("new").isEmpty():
             break
-        used = reached.where(F.col("depth") < level).select(F.col("node").alias("source"))
-        edges = materialize(edges.join(used, "source", "left_anti"))
-        levels = min(2 * levels, MAX_LEVELS_PER_PASS)
+        is_settled = F.col("depth") < level
+        settled = reached.where(is_settled).select(F.col("node").alias("source"))
+        edges = reduce(DataFrame.union, islice(shortcuts, DOUBLINGS_PER_PASS), edges)
+        edges = materialize(edges.join(settled, "source", "left_anti"))
+        reached = reached.where(~is_settled)
     return reduce(DataFrame.union, passes).groupBy("node").agg(F.min("depth").alias("depth"))
 
 
-def _one_level_on(reached: DataFrame, edges: DataFrame, level: int) -> DataFrame:
-    leads_on = (F.col("node") == F.col("source")) & (F.col("depth") == level)
-    stay = F.struct("node", "depth")
-    step = F.struct(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
+def _one_level_on(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Follow the edges of the `new` nodes. New are then those whose depth this has lowered."""
+    leads_on = (F.col("node") == F.col("source")) & F.col("new")
+    further = (F.col("depth") + F.col("steps")).alias("depth")
+    stay = F.struct("node", "depth", F.lit(False).alias("new"))
+    step = F.struct(F.col("target").alias("node"), further, F.lit(True).alias("new"))
+    before = F.min(F.when(~F.col("new"), F.col("depth")))
     return (
         reached.join(edges, leads_on, "left")
         .select(F.inline(F.array(stay, step)))
         .where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.min("depth").alias("depth"))
+        .agg(F.min("depth").alias("depth"), (~F.min("depth").eqNullSafe(before)).alias("new"))
     )
 
 
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Edges of 2, 4, 8 and more `steps` along chains of nodes that have only one way on."""
+    ways_on = edges.groupBy("source").agg(
+        F.min("target").alias("target"), F.max("target").alias("other")
+    )
+    jumps = materialize(ways_on.where(F.col("target") == F.col("other")).drop("other"))
+    steps = 1
+    # A chain of twice as many steps has more jumps than that. Without one, only loops would go on.
+    while jumps.count() > steps:
+        onward = jumps.toDF("target", "next")
+        doubled = lookup_join(jumps, onward, "target", "inner", spread_by="source")
+        jumps = materialize(doubled.select("source", F.col("next").alias("target")))
+        steps *= 2
+        yield jumps.withColumn("steps", F.lit(steps))
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """For undirected (`node`, `target`) edges, the smallest node of each component as `root`.
 

@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 from reelmatch.operators import graph, links
 from tests.support.compare import assert_same_rows
@@ -11,6 +12,15 @@ from tests.support.slow_lookup import STORED_SEARCH
 EDGES = "node int, target int"
 
 
+def slow_depths(starts, edges):
+    found, frontier, depth = {}, set(starts), 0
+    while frontier:
+        found |= dict.fromkeys(frontier, depth)
+        frontier = {target for node, target in edges if node in frontier} - set(found)
+        depth += 1
+    return found.items()
+
+
 def test_chains_of_any_length_end_and_loops_do_not(spark, tiny_tasks):
     chain = [(node, node + 1) for node in range(300)]
     hub = [(node, 298) for node in range(1000, 1100)]
@@ -28,12 +38,18 @@ def test_depths_are_the_shortest(spark, tiny_tasks):
     edges = list(pairwise(range(60))) + [(5, 20), (59, 0), (30, 30), (30, 31), (900, 0)]
     edges += [(chance.randrange(100, 300), chance.randrange(100, 300)) for _ in range(320)]
     edges += [(45, 100), (45, 101), (50, 102)]
-    expected, frontier = {}, {0, 700}
-    for depth in range(len(edges)):
-        expected |= dict.fromkeys(frontier, depth)
-        frontier = {target for node, target in edges if node in frontier} - set(expected)
     starts = table(spark, "node int", [(0,), (0,), (700,)])
-    assert_same_rows(graph.depths(starts, table(spark, EDGES, edges)), expected.items())
+    assert_same_rows(graph.depths(starts, table(spark, EDGES, edges)), slow_depths([0, 700], edges))
+
+
+def test_a_long_chain_takes_few_levels_and_a_later_shorter_way_still_wins(spark):
+    chain = [*pairwise(range(1001)), (1000, 400)]
+    forks = [(-node, target) for node in range(1, 15) for target in (-node - 1, -100)]
+    edges = [*chain, *forks, (-15, 900)]
+    with patch.object(graph, "_one_level_on", wraps=graph._one_level_on) as level:
+        depths = graph.depths(table(spark, "node int", [(0,), (-1,)]), table(spark, EDGES, edges))
+    assert_same_rows(depths, slow_depths([0, -1], edges))
+    assert level.call_count < 30
 
 
 def test_components(spark, tiny_tasks):
