@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmatch.operators.sizes import estimated_bytes
 from reelmatch.session import cores
 
 MIN_BYTES_PER_CORE = 2 * 2**20
@@ -21,5 +22,4 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     tasks = cores(rows.sparkSession)
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(tasks) if size < tasks * MIN_BYTES_PER_CORE else rows
+    return rows.repartition(tasks) if estimated_bytes(rows) < tasks * MIN_BYTES_PER_CORE else rows

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmatch.operators.sizes import fits_one_task
 from reelmatch.session import rows_per_task
 
 MAX_HOT_KEYS = 1024
 MAX_PIECES_PER_KEY = 2048
+SAMPLES_PER_PIECE = 100
 TOP_ROWS_PIECES = 64
 
 
@@ -56,34 +58,46 @@ def lookup_join(
 
     Neither side has to be small. The rows of a hot key are salted by a hash of `spread_by`, and
     only that key's lookup rows are repeated for each salt. The list of hot keys is broadcast; it
-    holds the `MAX_HOT_KEYS` largest, so any key joined unsalted has under 0.1% of the rows.
+    holds the `MAX_HOT_KEYS` largest, so a key joined unsalted has at most about 0.1% of the rows.
 
-    `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Hot keys are counted right away, from the
-    key columns; if `rows` is costly, name a cheaper table with the same hot keys as `sized_like`.
+    `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Hot keys are sampled right away, from the
+    key column; if `rows` is costly, name a cheaper table with the same hot keys as `sized_like`.
     If a row may find many partners, a higher `cost_per_row` cuts keys into smaller pieces.
     """
-    key_hash = F.xxhash64(key)
-    pieces = F.ceil(F.col("count") * cost_per_row / rows_per_task(rows.sparkSession))
-    found = (
-        (rows if sized_like is None else sized_like)
-        .groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(pieces > 1)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", F.least(pieces, F.lit(MAX_PIECES_PER_KEY)).alias("_pieces"))
-        .toArrow()
-    )
-    if not found.num_rows:
+    hot_keys = _hot_keys(rows if sized_like is None else sized_like, key, cost_per_row)
+    if hot_keys is None:
         return rows.join(lookup, key, how)
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found))
     key_pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+        marked = side.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")
 
     one_salt = F.pmod(F.xxhash64(spread_by), key_pieces)
     every_salt = F.explode(F.sequence(F.lit(0), key_pieces - 1))
     joined = salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how)
     return joined.drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str, cost_per_row: int) -> DataFrame | None:
+    """The hashes of the keys too large for one task, and their `_pieces`; None if there are none.
+
+    They are fixed here, so that both sides of a join, and a task that runs again, see the same.
+    """
+    if fits_one_task(rows, cost_per_row):
+        return None
+    rows_per_piece = rows_per_task(rows.sparkSession) / cost_per_row
+    share = min(1.0, SAMPLES_PER_PIECE / rows_per_piece)
+    pieces = F.ceil(F.col("count") / (share * rows_per_piece))
+    found = (
+        rows.select(F.xxhash64(key).alias("_hot_key"))
+        .sample(share, seed=0)
+        .groupBy("_hot_key")
+        .count()
+        .where(pieces > 1)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+        .select("_hot_key", F.least(pieces, F.lit(MAX_PIECES_PER_KEY)).alias("_pieces"))
+        .toArrow()
+    )
+    return rows.sparkSession.createDataFrame(found) if found.num_rows else None

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelmatch.operators.costly import with_column_once
+from reelmatch.operators.sizes import fits_one_task
 from reelmatch.session import cores, rows_per_task
 
 MAX_CUTS = 8191
@@ -34,7 +35,7 @@ def in_order(
     """
     spark = rows.sparkSession
     source = rows if sized_like is None else sized_like
-    total = source.count()
+    total = 0 if keys and fits_one_task(source) else source.count()
     at_least = 0 if keys else cores(spark)
     slices = min(max(total // rows_per_task(spark), at_least), MAX_CUTS)
     if not slices:

@@ -35,7 +35,14 @@ def of_newest_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_
 
 
 def of_all_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_SITE) -> DataFrame:
-    """One row per capture, old ones too, with those films of its `shortlist` that could match.
+    """One row per capture, old ones too, with the `possible_matches` as its `shortlist`."""
+    listed = _listed(candidates, profile).distinct()
+    captures = _first_films(listed, ["search_url", *CAPTURE_ORDER], profile.result_limit)
+    return possible_matches(captures, profile)
+
+
+def possible_matches(searches: DataFrame, profile: SearchProfile) -> DataFrame:
+    """Narrow each `shortlist` to the films that a request for its search could match.
 
     The URL tells the name searched for, except whether a space was typed as such or as %20. A film
     whose title differs from it by more than that is of no use to any request.
@@ -44,12 +51,10 @@ def of_all_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_SIT
     def unescaped(text: Column) -> Column:
         return title_key(F.replace(text, F.lit("%20"), F.lit(" ")))
 
-    listed = _listed(candidates, profile).distinct()
-    captures = _first_films(listed, ["search_url", *CAPTURE_ORDER], profile.result_limit)
     sought = unescaped(F.substr("search_url", F.lit(len(profile.search_prefix) + 1)))
     useful = F.filter("shortlist", lambda film: unescaped(film["title"]) == F.col("sought"))
-    captures = with_column_once(captures, "sought", sought)
-    return captures.withColumn("shortlist", useful).drop("sought")
+    searches = with_column_once(searches, "sought", sought)
+    return searches.withColumn("shortlist", useful).drop("sought")
 
 
 def _listed(candidates: DataFrame, profile: SearchProfile) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelmatch.operators import costly
+from reelmatch.operators import costly, sites
 from reelmatch.plans import archive, extraction, films, lookups, matching, records
 
 
@@ -43,6 +43,18 @@ def test_pages_are_parsed_once_and_in_arrow_batches(plan_of, job):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_a_lookup_shuffles_only_the_pages_it_needs(plan_of):
+    plan = plan_of(lookups.enrich_requests)
+    before_the_shuffle = plan[plan.index("partial_max_by(html") :]
+    assert re.search("BroadcastHashJoin .* LeftSemi", before_the_shuffle)
+
+
+def test_too_many_urls_are_not_broadcast(plan_of, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(sites, "MAX_BROADCAST_URLS", 10)
+    plan = plan_of(lookups.enrich_requests)
+    assert "LeftSemi" in plan and not re.search("BroadcastHashJoin .* LeftSemi", plan)
+
+
 def test_payloads_are_parsed_once(plan_of):
     assert plan_of(records.field_fill_rates).count("from_json(") == 1
 
