@@ -22,8 +22,9 @@ from reelmatch.plans import (
 from reelmatch.scratch import temporary_tables
 from reelmatch.session import get_session
 from reelmatch.sinks.database import Database
+from reelmatch.sinks.mail import Letter, write_messages
 from reelmatch.sinks.stores import ResultTable
-from reelmatch.sinks.tables import publish
+from reelmatch.sinks.tables import Table, publish
 from reelmatch.sources.tables import read_stream, read_table
 from reelmatch.streaming.job import StreamJob
 from reelmatch.streaming.lookups import (
@@ -114,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
         lookup.add_argument("--table", required=True, help="the result table; created if absent")
         lookup.add_argument("--follow-redirects", action="store_true", help="use moved pages too")
 
+    mail = add_command("mail", _run_mail)
+    mail.add_argument("--sender", required=True, help="the address that the mails come from")
+    mail.add_argument("--subject", default=Letter.subject)
+
     job = add_command("job", _run_job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data", required=True, help="folder of input tables")
@@ -172,6 +177,12 @@ def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _run_mail(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn the outbox in a task's output folder into .eml files with the reports attached."""
+    letter = Letter(options.sender, options.subject)
+    return write_messages(Table(spark, f"{options.output}/outbox").read(), options.output, letter)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job over the input tables and write its result as a table of the job's name."""
     job = JOBS[options.name]

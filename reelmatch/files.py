@@ -73,6 +73,11 @@ class TaskFolder:
         except FileNotFoundError:
             return None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, which must exist."""
+        with self._system.open_input_file(f"{self._root}/{name}") as source:
+            return source.size()
+
     def empty_files(self) -> list[str]:
         """The paths of all files of zero bytes, at any depth."""
         entries = self._system.get_file_info(arrow_fs.FileSelector(self._root, recursive=True))

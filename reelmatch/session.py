@@ -10,9 +10,9 @@ DEFAULT_ROWS_PER_TASK = 50_000
 
 
 def get_session(app_name: str = "reelmatch") -> SparkSession:
-    """The active session or a new one. Master and sizing are left to `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """The active session, or a new one without a web page. Sizing is left to `spark-submit`."""
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
