@@ -13,6 +13,9 @@ MAX_PIECES_PER_KEY = 2048
 SAMPLES_PER_PIECE = 100
 TOP_ROWS_PIECES = 64
 
+# As 8-byte hashes, this many keys make a broadcast table of some 200 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest `order` of each key. Rows that tie must be copies.
@@ -44,6 +47,18 @@ def top_rows(
     return first_of_each(first_of_each(rows, *keys, piece), *keys)
 
 
+def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Narrow a long history to the keys of one batch while it is scanned, without a shuffle.
+
+    `wanted` is a single column. Its hashes are broadcast, so a row of another key may get through.
+    If it has more than `MAX_BROADCAST_KEYS` rows, the result is `rows` itself.
+    """
+    if not fits_one_task(wanted) and wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")).distinct()
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.films import score_value
 from reelmatch.functions.urls import search_url
-from reelmatch.operators.keyed import lookup_join, newest
+from reelmatch.operators.keyed import newest, sieve
 from reelmatch.operators.ordered import as_of_join, in_order
 from reelmatch.profiles import STORED_SITE, SearchProfile
 from reelmatch.schemas import HTTP_OK, READING_ORDER
@@ -86,8 +86,8 @@ class AwaitedPages(StreamJob):
         """The logged events of the batch's URLs that lie within `patience` of its times."""
         first, last = _time_span(batch, "time")
         is_near = F.col("time").between(first - self.patience, last + self.patience)
-        near, urls = self.events.read().where(is_near), batch.select("url").distinct()
-        return materialize(lookup_join(near, urls, "url", "left_semi", spread_by="id"))
+        near = self.events.read().where(is_near)
+        return materialize(sieve(near, "url", batch.select("url").distinct()))
 
     def _with_serving_fetch(self, events: DataFrame) -> DataFrame:
         """The requests among `events`, each with the `fetch` that serves it, or null."""
@@ -135,14 +135,11 @@ class ScoreAlerts(StreamJob):
 
     def _steps_around(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The readings of the batch's films from its first time on, each with its `previous`."""
-        logged, films = self.readings.read(), batch.select("detail_url").distinct()
+        logged = sieve(self.readings.read(), "detail_url", batch.select("detail_url").distinct())
         first, _ = _time_span(batch, "captured_at")
         recent = logged.where(F.col("captured_at") >= first)
         earlier = logged.where(F.col("captured_at") < first)
-        relevant = recent.union(newest(earlier, ["detail_url"], READING_ORDER))
-        touched = lookup_join(
-            relevant, films, "detail_url", "left_semi", spread_by="detail_id", sized_like=recent
-        )
+        touched = recent.union(newest(earlier, ["detail_url"], READING_ORDER))
         is_new = F.min("batch_no") == batch_no
         once = touched.groupBy("detail_url", *READING_ORDER, "score").agg(is_new.alias("is_new"))
         ordered = in_order(once, ["detail_url"], READING_ORDER, sized_like=recent)

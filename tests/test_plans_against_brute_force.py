@@ -68,9 +68,9 @@ def test_enrich_captured_requests(spark, any_data_dir):
 
 
 @pytest.mark.parametrize("job", [lookups.enrich_requests, lookups.enrich_captured_requests])
-def test_lookups_give_the_same_without_broadcasting_urls(spark, data_dir, monkeypatch, job):
+def test_lookups_give_the_same_without_broadcasting_urls(spark, data_dir, tiny_tasks, monkeypatch, job):
     expected = rows_of(job(spark, data_dir))
-    monkeypatch.setattr("reelmatch.operators.sites._are_few", lambda wanted: False)
+    monkeypatch.setattr("reelmatch.operators.keyed.MAX_BROADCAST_KEYS", 0)
     assert_same_rows(job(spark, data_dir), expected)
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelmatch.operators import costly, sites
+from reelmatch.operators import costly, keyed
 from reelmatch.plans import archive, extraction, films, lookups, matching, records
 
 
@@ -50,7 +50,7 @@ def test_a_lookup_shuffles_only_the_pages_it_needs(plan_of):
 
 
 def test_too_many_urls_are_not_broadcast(plan_of, tiny_tasks, monkeypatch):
-    monkeypatch.setattr(sites, "MAX_BROADCAST_URLS", 10)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 10)
     plan = plan_of(lookups.enrich_requests)
     assert "LeftSemi" in plan and not re.search("BroadcastHashJoin .* LeftSemi", plan)
 
