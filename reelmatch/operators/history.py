@@ -24,9 +24,9 @@ def changed_snapshots(fetches: DataFrame) -> DataFrame:
     """
     answer = ["http_status", "redirect_url", "digest"]
     digests = fetches.withColumn("digest", F.unhex(F.sha2("html", 256)))
-    once = digests.select("url", *FETCH_ORDER, *answer).distinct()
+    once = materialize(digests.select("url", *FETCH_ORDER, *answer).distinct())
     stretches = (
-        with_stretch_no(once, ["url"], FETCH_ORDER, answer, sized_like=fetches)
+        with_stretch_no(once, ["url"], FETCH_ORDER, answer)
         .groupBy("url", "stretch_no")
         .agg(
             F.max(F.when(F.col("starts_stretch"), F.col("page_id"))).alias("page_id"),
@@ -72,15 +72,15 @@ def winner_changes(
     requests: DataFrame, candidates: DataFrame, profile: SearchProfile = CAPTURED_SITE
 ) -> DataFrame:
     """One row per name and capture at which the name began to resolve to another link."""
-    captures = shortlists.of_all_captures(candidates, profile)
+    captures = materialize(shortlists.of_all_captures(candidates, profile))
     altered = (
-        in_order(captures, ["search_url"], CAPTURE_ORDER, sized_like=candidates)
+        in_order(captures, ["search_url"], CAPTURE_ORDER)
         .with_previous("previous", "shortlist")
         .rows.where(F.col("shortlist") != F.col("previous.shortlist"))
     )
     names = distinct_names(requests, profile)
     named = lookup_join(
-        altered, names, "search_url", "inner", spread_by="capture_id", sized_like=candidates
+        altered, names, "search_url", "inner", spread_by="capture_id", sized_like=captures
     )
     key = F.col("title_key")
     links = F.struct(

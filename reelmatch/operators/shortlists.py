@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.films import release_year
 from reelmatch.functions.text import strip, title_key
-from reelmatch.operators.costly import with_column_once
 from reelmatch.operators.extraction import search_pages
 from reelmatch.operators.keyed import newest
 from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
@@ -36,34 +35,45 @@ def of_newest_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_
 
 def of_all_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_SITE) -> DataFrame:
     """One row per capture, old ones too, with the `possible_matches` as its `shortlist`."""
-    listed = _listed(candidates, profile).distinct()
+    listed = _listed(candidates, profile, matches_only=True).distinct()
     captures = _first_films(listed, ["search_url", *CAPTURE_ORDER], profile.result_limit)
-    return possible_matches(captures, profile)
+    titled = F.filter("shortlist", lambda film: film["title"].isNotNull())
+    return captures.withColumn("shortlist", titled)
 
 
 def possible_matches(searches: DataFrame, profile: SearchProfile) -> DataFrame:
-    """Narrow each `shortlist` to the films that a request for its search could match.
+    """Narrow each `shortlist` to the films that a request for its search could match."""
+    useful = F.filter("shortlist", lambda film: _could_match(film["title"], profile))
+    return searches.withColumn("shortlist", useful)
 
-    The URL tells the name searched for, except whether a space was typed as such or as %20. A film
-    whose title differs from it by more than that is of no use to any request.
+
+def _could_match(title: Column, profile: SearchProfile) -> Column:
+    """Whether `title` is of use to any request for the row's `search_url`.
+
+    The URL tells the name searched for, except whether a space was typed as such or as %20.
     """
 
     def unescaped(text: Column) -> Column:
         return title_key(F.replace(text, F.lit("%20"), F.lit(" ")))
 
-    sought = unescaped(F.substr("search_url", F.lit(len(profile.search_prefix) + 1)))
-    useful = F.filter("shortlist", lambda film: unescaped(film["title"]) == F.col("sought"))
-    searches = with_column_once(searches, "sought", sought)
-    return searches.withColumn("shortlist", useful).drop("sought")
+    sought = F.substr("search_url", F.lit(len(profile.search_prefix) + 1))
+    return unescaped(title) == unescaped(sought)
 
 
-def _listed(candidates: DataFrame, profile: SearchProfile) -> DataFrame:
-    """Each result's capture and place, and its `film`; null if it is something else."""
-    film = F.struct(
-        strip("title").alias("title"),
-        "detail_url",
-        release_year(F.col("attrs"), F.col("year_text"), profile.year_attributes).alias("year"),
-    )
+def _listed(candidates: DataFrame, profile: SearchProfile, matches_only: bool = False) -> DataFrame:
+    """Each result's capture and place, and its `film`; null if it is something else.
+
+    With `matches_only`, a film that no request could match keeps nothing but its place.
+    """
+    fields = {
+        "title": strip("title"),
+        "detail_url": F.col("detail_url"),
+        "year": release_year(F.col("attrs"), F.col("year_text"), profile.year_attributes),
+    }
+    film = F.struct(*(value.alias(name) for name, value in fields.items()))
+    if matches_only:
+        placeholder = F.struct(*(F.lit(None).alias(name) for name in fields))
+        film = F.when(_could_match(F.col("title"), profile), film).otherwise(placeholder)
     is_film = F.col("media_type") == profile.media_type
     return candidates.select(
         "search_url", *CAPTURE_ORDER, "result_rank", F.when(is_film, film).alias("film")

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelmatch.operators import extraction, history, matching
+from reelmatch.operators import extraction, history, matching, shortlists
 from reelmatch.operators.enrichment import enrich, run_outcomes
 from reelmatch.operators.sites import CapturedSite, StoredSite
-from reelmatch.profiles import STORED_SITE
+from reelmatch.profiles import CAPTURED_SITE, STORED_SITE
 from reelmatch.validation import InputError
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import (
@@ -236,3 +236,20 @@ def test_totals_exist_without_requests(spark):
     assert_same_rows(run_outcomes(requests_for(spark), site), [(None, 0, 0, 0, 0, 0, 0, None)])
     effects = matching.result_limit_effects(requests_for(spark), candidates, max_limit=2)
     assert_same_rows(effects, [(1, 0, 0, 0, 0), (2, 0, 0, 0, 0)])
+
+
+def test_narrowed_shortlists_keep_every_match_of_an_oddly_spelt_name(spark):
+    titles = {"A B": ["a%20b", "A B "], "ΟΔΟΣ ": ["οδος"], "İz": ["İZ"], " ": ["", "%20"], "x": ["y", None]}
+    rows = [
+        row
+        for number, (name, listed) in enumerate(titles.items())
+        for row in capture(name, *((title, 2001) for title in listed), capture_id=number)
+    ]
+    candidates = table(spark, "search_candidates", rows)
+    ranks = {"A%20B": 1, "A B": 2, "ΟΔΟΣ ": 1, "İz": 1, " ": 1, "%20": 2, "x": None}
+    requests = table(spark, "movie_requests", [request(*numbered) for numbered in enumerate(ranks)])
+    whole = shortlists.of_newest_captures(candidates)
+    narrowed = [shortlists.possible_matches(whole, CAPTURED_SITE), shortlists.of_all_captures(candidates)]
+    for searches in (whole, *narrowed):
+        names = matching.with_matches(matching.distinct_names(requests, CAPTURED_SITE), searches)
+        assert_same_rows(names.select("movie_name", F.get("matches.result_rank", 0)), ranks.items())
