@@ -5,14 +5,18 @@ the optimizer its true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.files import FreshFolder
-from reelmatch.session import is_local
+from reelmatch.session import default_settings, is_local
+
+# Once a table is written, nothing needs the shuffles behind it. Spark would keep them until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _open_scope: ContextVar[list[FreshFolder] | None] = ContextVar("open_scope", default=None)
 
@@ -36,11 +40,28 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, and return a scan of the result."""
+    return _write(rows, _open_scope.get())
+
+
+def keeps_only_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorate a function so that its result is materialized, and the tables that led to it discarded."""
+
+    @wraps(build)
+    def build_and_tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer_scope = _open_scope.get()
+        with temporary_tables():
+            return _write(build(*args, **kwargs), outer_scope)
+
+    return build_and_tidy
+
+
+def _write(rows: DataFrame, scope: list[FreshFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = FreshFolder(spark, shared_folder(spark), "scratch")
-    if (scope := _open_scope.get()) is not None:
+    if scope is not None:
         scope.append(folder)
-    rows.write.parquet(folder.path)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -25,6 +25,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
@@ -33,7 +38,7 @@ def rows_per_task(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, inside the block, those of `settings` that the user has not chosen a value for."""
-    unchosen = settings.keys() - spark.conf.getAll.keys()
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unchosen:
         spark.conf.set(name, settings[name])
     try:
