@@ -111,12 +111,14 @@ def _training_sample(
 def _line_labels(chains: Chains, chars: np.ndarray, document_labels: np.ndarray) -> np.ndarray:
     """Labels for lines, given only those of documents.
 
-    Lines inherit their document's label. But a bad document may hold sound lines, such as a
-    licence, so a logistic model of single lines, weighted by their share of the document, clears
-    those it finds good. The longest line of a bad document always stays bad.
+    All lines of a good document are good, and the longest line of a bad one is bad. Its other lines
+    may be sound, such as a licence; a logistic model of the known lines decides about those.
     """
     inherited = document_labels[chains.owners]
-    share = chars / np.bincount(chains.owners, chars)[chains.owners]
+    longest = np.zeros(len(document_labels), chars.dtype)
+    np.maximum.at(longest, chains.owners, chars)
+    is_known = (inherited == 1) | (chars == longest[chains.owners])
+    share = is_known * chars / np.bincount(chains.owners, is_known * chars)[chains.owners]
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logit = weights[0] + chains.features @ weights[1:]
@@ -125,7 +127,4 @@ def _line_labels(chains: Chains, chars: np.ndarray, document_labels: np.ndarray)
         return share @ (log_total - inherited * logit), np.append(error.sum(), error @ chains.features)
 
     weights = minimise(loss, 1 + len(FEATURES), penalty=1.0)
-    longest = np.zeros(len(document_labels), chars.dtype)
-    np.maximum.at(longest, chains.owners, chars)
-    is_cleared = (weights[0] + chains.features @ weights[1:] > 0) & (chars < longest[chains.owners])
-    return inherited | is_cleared
+    return np.where(is_known, inherited, weights[0] + chains.features @ weights[1:] > 0)

@@ -47,8 +47,12 @@ def edit_distance(left, right):
     return above[-1]
 
 
+def shingles_of(words):
+    return Counter(" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+
+
 def shingle_overlap(left, right):
-    one, other = (Counter(tuple(x[i : i + 5]) for i in range(max(len(x) - 4, 1))) for x in (left, right))
+    one, other = shingles_of(left), shingles_of(right)
     return (one & other).total() / (one | other).total()
 
 

@@ -1,7 +1,7 @@
 """Near-duplicate classes against verifying every pair."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -18,6 +18,7 @@ from tests.llm.support import (
     prose,
     random_words,
     shingle_overlap,
+    shingles_of,
     texts_table,
     with_clashing_columns,
     words_of,
@@ -128,14 +129,17 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(texts_table(spark, [])).count() == 0
 
 
-def test_the_job_finds_what_verifying_all_texts_with_a_common_shingle_finds(spark, data_dir):
+def test_the_job_finds_what_verifying_all_texts_with_enough_common_shingles_finds(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in load(data_dir, "documents")}
-    holders = defaultdict(set)
+    holders, sizes = defaultdict(list), {}
     for doc_id, text in texts.items():
-        words = words_of(text.lower())
-        for start in range(max(len(words) - 4, 1)):
-            holders[tuple(words[start : start + 5])].add(doc_id)
-    pairs = sorted({pair for ids in set(map(frozenset, holders.values())) for pair in combinations(ids, 2)})
+        shingles = shingles_of(words_of(text.lower()))
+        sizes[doc_id] = shingles.total()
+        for shingle, count in shingles.items():
+            for occurrence in range(count):
+                holders[shingle, occurrence].append(doc_id)
+    common = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    pairs = [pair for pair, count in common.items() if count >= 0.8 * max(map(sizes.get, pair))]
     verdicts = RULE.are_near_copies(*(pa.array([texts[doc_id] for doc_id in side]) for side in zip(*pairs)))
     links = [pair for pair, is_link in zip(pairs, verdicts.to_pylist()) if is_link]
     assert any(texts[left] != texts[right] for left, right in links)
