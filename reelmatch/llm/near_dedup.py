@@ -29,7 +29,8 @@ from reelmatch.scratch import keeps_only_result, materialize
 TILE_ROWS = 512
 LINKS_PER_TASK = 1_000_000
 
-# A text first offers this many of its best partners in a tile, and in each further pass this many times more.
+# One link joins two classes, so a text first offers few partners in a tile, and more in each further pass.
+FIRST_PARTNERS = 2
 PARTNER_GROWTH = 32
 
 # Verifying a pair costs about as much as joining this many rows.
@@ -56,7 +57,7 @@ def near_duplicate_classes(
     involved = _involved_texts(texts, followers, rule)
 
     roots = _roots(copies.union(_verified(followers, involved, rule)))
-    partners, more_to_offer = PARTNER_GROWTH, True
+    partners, more_to_offer = FIRST_PARTNERS, True
     while more_to_offer:
         offers = materialize(_offers(followers, roots, involved, rule, tile_rows, partners))
         any_offer, more_to_offer = offers.agg(F.count("*") > 0, F.bool_or("has_more")).first()
