@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.operators.keyed import lookup_join
-from reelmatch.scratch import materialize
+from reelmatch.scratch import keeps_only_result, materialize, superseding
 
 LEVELS_IN_FIRST_PASS = 2
 LEVELS_PER_PASS = 4
@@ -36,12 +36,13 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        chains, open_before = materialize(chains.where("ended").union(extended)), still_open
+        chains, open_before = superseding(chains, chains.where("ended").union(extended)), still_open
     return chains.select(
         "node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops"))
     )
 
 
+@keeps_only_result
 def depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The least number of (`node`, `target`) edges from any `node` of `starts` to each node.
 
@@ -65,8 +66,8 @@ def depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
             break
         is_settled = F.col("depth") < level
         settled = reached.where(is_settled).select(F.col("node").alias("source"))
-        edges = reduce(DataFrame.union, islice(shortcuts, DOUBLINGS_PER_PASS), edges)
-        edges = materialize(edges.join(settled, "source", "left_anti"))
+        extended = reduce(DataFrame.union, islice(shortcuts, DOUBLINGS_PER_PASS), edges)
+        edges = superseding(edges, extended.join(settled, "source", "left_anti"))
         reached = reached.where(~is_settled)
     return reduce(DataFrame.union, passes).groupBy("node").agg(F.min("depth").alias("depth"))
 
@@ -115,7 +116,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = superseding(links, _large_star(links))
+        links = superseding(links, _small_star(links))
     return links
 
 

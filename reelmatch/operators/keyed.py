@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmatch.operators.sizes import fits_one_task
+from reelmatch.operators.sizes import fits_one_task, most_rows
 from reelmatch.session import rows_per_task
 
 MAX_HOT_KEYS = 1024
@@ -13,7 +13,10 @@ MAX_PIECES_PER_KEY = 2048
 SAMPLES_PER_PIECE = 100
 TOP_ROWS_PIECES = 64
 
-# As 8-byte hashes, this many keys make a broadcast table of some 200 MB.
+# The 64-bit words of a sieve. Only those in use are broadcast, which takes some 100 MB at most.
+SIEVE_WORDS = 2_000_000
+
+# Up to this many keys, a sieve lets less than 0.3% of the others through.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -48,15 +51,29 @@ def top_rows(
 
 
 def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Narrow a long history to the keys of one batch while it is scanned, without a shuffle.
+    """Narrow a long history to the keys of one batch while it is scanned, without shuffling it.
 
-    `wanted` is a single column. Its hashes are broadcast, so a row of another key may get through.
-    If it has more than `MAX_BROADCAST_KEYS` rows, the result is `rows` itself.
+    `wanted` is a single column. It is broadcast as a Bloom filter of bounded size, in which a key
+    sets two bits of one word. So the rows of some other keys get through too: 2% of them if there
+    are ten million keys, and most if there are over a hundred million.
     """
-    if not fits_one_task(wanted) and wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")).distinct()
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+    def word_and_bits(column: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(column)
+        one = F.lit(1).cast("bigint")
+        first, second = (F.call_function("shiftleft", one, F.shiftright(hashed, by) % 64) for by in (52, 58))
+        return F.pmod(hashed, SIEVE_WORDS), first.bitwiseOR(second)
+
+    word, bits = word_and_bits(*wanted.columns)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(key)
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def sieves_finely(wanted: DataFrame) -> bool:
+    """Whether `wanted` is plainly small enough for a `sieve` to let hardly any other key through."""
+    return most_rows(wanted) < MAX_BROADCAST_KEYS
 
 
 def lookup_join(
@@ -82,16 +99,36 @@ def lookup_join(
     hot_keys = _hot_keys(rows if sized_like is None else sized_like, key, cost_per_row)
     if hot_keys is None:
         return rows.join(lookup, key, how)
+    rows, lookup = _salted(rows, lookup, key, hot_keys, spread_by, "_salt")
+    return rows.join(lookup, [key, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: tuple[str, str], cost_per_row: int
+) -> DataFrame:
+    """An inner `lookup_join` where a key may be hot on either side; it is then cut into a grid."""
+    hot_left, hot_right = (_hot_keys(side, key, cost_per_row) for side in (left, right))
+    if hot_left is not None:
+        left, right = _salted(left, right, key, hot_left, spread_by[0], "_left_salt")
+    if hot_right is not None:
+        right, left = _salted(right, left, key, hot_right, spread_by[1], "_right_salt")
+    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+    return left.join(right, [key, *salts]).drop(*salts)
+
+
+def _salted(
+    split: DataFrame, repeated: DataFrame, key: str, hot_keys: DataFrame, spread_by: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of `split` one `salt` of its key, and each row of `repeated` all of them."""
     key_pieces = F.coalesce("_pieces", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")
+        return marked.withColumn(salt, value).drop("_hot_key", "_pieces")
 
     one_salt = F.pmod(F.xxhash64(spread_by), key_pieces)
     every_salt = F.explode(F.sequence(F.lit(0), key_pieces - 1))
-    joined = salted(rows, one_salt).join(salted(lookup, every_salt), [key, "_salt"], how)
-    return joined.drop("_salt")
+    return with_salt(split, one_salt), with_salt(repeated, every_salt)
 
 
 def _hot_keys(rows: DataFrame, key: str, cost_per_row: int) -> DataFrame | None:

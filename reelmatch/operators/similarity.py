@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.text import character_runs, title_key
 from reelmatch.operators.costly import with_column_once
-from reelmatch.operators.keyed import lookup_join
+from reelmatch.operators.keyed import lookup_join, many_to_many_join
 from reelmatch.profiles import CAPTURED_SITE, SearchProfile
 from reelmatch.scratch import materialize
 
@@ -68,12 +68,11 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
     uses_pairs = is_pairable(size) & (size <= MAX_PAIRED_SIZE)
     offers_pairs = smallest_partner <= MAX_PAIRED_SIZE
     offers_singles = ~is_pairable(smallest_partner) | (size / threshold > MAX_PAIRED_SIZE)
-    sharing = lookup_join(
+    sharing = many_to_many_join(
         _signatures(left, uses_pairs, ~uses_pairs).withColumnRenamed("side", "left"),
         _signatures(right, offers_pairs, offers_singles).withColumnRenamed("side", "right"),
         "signature",
-        "inner",
-        spread_by="left",
+        spread_by=("left", "right"),
         cost_per_row=PARTNERS_OF_A_COMMON_SIGNATURE,
     )
     sizes = F.col("left.size") + F.col("right.size")

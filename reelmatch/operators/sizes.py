@@ -13,7 +13,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def most_rows(rows: DataFrame) -> int:
+    """About the most rows that a table of this estimated size can have."""
+    return estimated_bytes(rows) // MIN_BYTES_PER_ROW
+
+
 def fits_one_task(rows: DataFrame, cost_per_row: int = 1) -> bool:
     """Whether `rows` are plainly too few to be worth counting, as in a small streaming batch."""
-    most_rows = estimated_bytes(rows) // MIN_BYTES_PER_ROW
-    return most_rows * cost_per_row < rows_per_task(rows.sparkSession)
+    return most_rows(rows) * cost_per_row < rows_per_task(rows.sparkSession)

@@ -9,16 +9,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.files import FreshFolder
 from reelmatch.session import default_settings, is_local
 
-# Once a table is written, nothing needs the shuffles behind it. Spark would keep them until a garbage collection.
+# Nothing needs the shuffles behind a written table, but Spark would keep them for a while.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _open_scope: ContextVar[list[FreshFolder] | None] = ContextVar("open_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, _open_scope.get())
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read any more."""
+    for table in tables:
+        _folder_of.pop(table).discard()
+
+
+def superseding(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, and then discard the `earlier` table that they were computed from."""
+    table = materialize(rows)
+    discard(earlier)
+    return table
+
+
 def keeps_only_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Decorate a function so that its result is materialized, and the tables that led to it discarded."""
 
@@ -62,7 +77,9 @@ def _write(rows: DataFrame, scope: list[FreshFolder] | None) -> DataFrame:
         scope.append(folder)
     with default_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
 
 
 @contextmanager
