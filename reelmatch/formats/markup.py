@@ -1,19 +1,18 @@
 """Splits one HTML page into elements, nested as by a browser that runs no scripts.
 
-Any text is accepted, and a page that is cut off gives what it holds. Unlike a browser, this adds
-no elements that the page leaves out (`html`, `body`, `tbody`), does not move misplaced content out
-of tables, and of all unclosed inline elements reopens only a link in the following block.
+Any text is accepted, in time linear in its size, and a page that is cut off gives what it holds.
+Unlike a browser, this adds no `html` or `body`, does not move misplaced content out of tables, does
+not split a formatting element that is closed inside a block, and of all unclosed inline elements
+reopens only a link in the following block.
 """
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
 
-# As in browsers, deeper elements become siblings. This keeps the time linear in the page's size.
-MAX_DEPTH = 512
-
 # Element categories of the HTML standard's parsing rules.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEAD_CONTENT = set("base link meta noscript script style template title".split())
@@ -26,6 +25,7 @@ _BLOCKS = _HEADINGS | set(
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _SCOPES = set("applet button caption marquee object table td template th".split())
 _ROW_GROUPS = set("tbody tfoot thead".split())
+_TABLE_PARTS = _ROW_GROUPS | set("caption col colgroup td th tr".split())
 _SPECIAL = _BLOCKS | _SCOPES | _ROW_GROUPS | {"body", "head", "html", "noscript", "select", "tr"}
 _ITEM_SCOPES = _SPECIAL - {"address", "div", "p"}
 
@@ -52,29 +52,47 @@ _END_BOUNDARIES = {
     "p": _SCOPES,
 }
 
+_FLAGS = re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        ((script|style|title|textarea|iframe|noembed|noframes)(?=[\s/>]){_TAG_REST})>
-            ((?:[^<]++|<(?!/\2[\s/>]))*+)   # a start tag, and content that is not markup
-      | (/?[a-z]{_TAG_REST})>               # any other tag
+_TEXT_AND_MARKUP = re.compile(
+    rf"""((?:[^<]++|<(?![a-z!?]|/.))*+)(?:\Z|<(?:
+        (/?[a-z]{_TAG_REST})>               # a tag
       | /?[a-z].*                           # a tag that the end of the page cuts off
       | !--(?:-?>|.*?(?:--!?>|\Z))          # a comment
-      | (?:[!?]|/(?!\Z))[^>]*+>?            # a doctype, or junk that counts as a comment
-    )""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+      | [^>]*+>?                            # a doctype, or junk that counts as a comment
+    ))""",
+    _FLAGS,
 )
+
+# The content of elements that hold no markup. After `<!--`, a script may hold whole other scripts.
+_RAW_TEXT = {
+    name: re.compile(rf"(?:[^<]++|<(?!/{name}[\s/>]))*+", _FLAGS)
+    for name in "iframe noembed noframes style textarea title".split()
+}
+_SCRIPT_END = r"</script[\s/>]"
+_ESCAPED = rf"(?:(?!-->|{_SCRIPT_END}).)"
+_INNER_SCRIPT = rf"<script[\s/>]{_ESCAPED}*+(?:{_SCRIPT_END})?"
+_RAW_TEXT["script"] = re.compile(
+    rf"(?:[^<]++|<!(?=--)(?:{_INNER_SCRIPT}|{_ESCAPED})*+|(?!{_SCRIPT_END})<)*+", _FLAGS
+)
+
+_ENTITY = re.compile(r"&(?:\#0*([0-9]+)|\#x0*([0-9a-f]+)|[a-z0-9]+);?", _FLAGS)
 _NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&([a-zA-Z0-9]++(?:;|(?!=)))", re.ASCII)
 
 
 def decode_entities(text: str) -> str:
-    """Decode entities once. A text with a number too long to convert stays as it is."""
-    try:
-        return unescape(text)
-    except ValueError:
-        return text
+    """Decode entities once, as a browser does in text."""
+    return _ENTITY.sub(_decode_entity, text)
+
+
+def _decode_entity(match: re.Match) -> str:
+    """`unescape` alone would delete control characters, and fail on an endless number."""
+    if not match.lastindex:
+        return unescape(match[0])
+    code_point = int(match[match.lastindex][:8], 10 if match[1] else 16)
+    return unescape(f"&#{code_point};") or chr(code_point)
 
 
 def _decode_whole_entity(match: re.Match) -> str:
@@ -120,21 +138,30 @@ class Page:
         self._texts: list[str] = []
         self._open = [Element(tag_reader("#document"), None, 0, 0)]
         self._open_names = ["#document"]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._interrupted_link: Tag | None = None
 
-        parts = iter(_MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n")))
-        self._add_text(next(parts))
-        for raw_source, _, raw_text, source, text in zip(parts, parts, parts, parts, parts):
-            if source or raw_source:
-                tag = tag_reader(source or raw_source)
-                if tag.is_end:
-                    self._end_tag(tag.name)
-                else:
-                    self._start_tag(tag)
-                if raw_text and tag.name in ("title", "textarea"):
-                    text = raw_text
+        html, position = html.replace("\r\n", "\n").replace("\r", "\n"), 0
+        while position < len(html):
+            match = _TEXT_AND_MARKUP.match(html, position)
+            (text, source), position = match.groups(), match.end()
             if text:
                 self._add_text(text)
+            if not source:
+                continue
+            tag = tag_reader(source)
+            if tag.is_end:
+                self._end_tag(tag.name)
+                continue
+            self._start_tag(tag)
+            in_svg = self._depths["svg"]
+            if in_svg and source[-1] == "/" and self._open[-1].start == len(self.elements) - 1:
+                self._close()
+            elif tag.name in _RAW_TEXT and (not in_svg or tag.name in ("script", "style")):
+                content = _RAW_TEXT[tag.name].match(html, position)
+                position = content.end()
+                if tag.name in ("title", "textarea") and content[0]:
+                    self._add_text(content[0])
 
     def text(self, element: Element) -> str:
         """The text content of `element`, without scripts, styles and comments."""
@@ -149,61 +176,71 @@ class Page:
             self._reopen_link()
         if "&" in text:
             text = decode_entities(text)
+        if "\0" in text:
+            text = text.replace("\0", "")
         self._texts.append(text)
         if self._open[-1].first_text is None:
             self._open[-1].first_text = text
 
     def _start_tag(self, tag: Tag) -> None:
-        name, open_names = tag.name, self._open_names
-        if len(open_names) > MAX_DEPTH:
-            self._close(-1)
+        name, open_names, depths = tag.name, self._open_names, self._depths
+        if name in _TABLE_PARTS and not depths["table"]:
+            return
         if open_names[-1] == "head" and name not in _HEAD_CONTENT:
-            self._close(-1)
+            self._close()
         if name in _SIBLINGS:
             self._close_from(self._nearest(*_SIBLINGS[name]))
+            if open_names[-1] == "table" and name in ("tr", "td", "th"):
+                self._push(read_tag("tbody"))
+            if open_names[-1] in _ROW_GROUPS and name in ("td", "th"):
+                self._push(read_tag("tr"))
         if name in _BLOCKS:
-            if "p" in open_names:
-                self._close_from(self._nearest({"p"}, _SCOPES))
+            if depths["p"]:
+                self._close_from(self._nearest(["p"], _SCOPES))
             if name in _HEADINGS and open_names[-1] in _HEADINGS:
-                self._close(-1)
-        elif name == "a" and (self._interrupted_link or "a" in open_names):
+                self._close()
+        elif name == "a" and (self._interrupted_link or depths["a"]):
             self._end_tag("a")
         elif self._interrupted_link:
             self._reopen_link()
         self._push(tag)
         if name in _VOID:
-            self._close(-1)
+            self._close()
 
     def _end_tag(self, name: str) -> None:
         if name in ("body", "html"):
             return
         if name == self._open_names[-1]:
-            self._close(-1)
+            self._close()
             return
-        names = _HEADINGS if name in _HEADINGS else {name}
-        depth = self._nearest(names, _END_BOUNDARIES.get(name, _SPECIAL))
+        depth = self._nearest(_HEADINGS if name in _HEADINGS else [name], _END_BOUNDARIES.get(name, _SPECIAL))
         if not depth and name == "p":
             self._push(read_tag("p"))
-            self._close(-1)
-        elif depth and name in _FORMATTING and not _SPECIAL.isdisjoint(self._open_names[depth:]):
+            self._close()
+        elif depth and name in _FORMATTING and self._any_open_inside(depth, _SPECIAL):
             self._close(depth)
         else:
             self._close_from(depth)
         if name == "a":
             self._interrupted_link = None
 
-    def _nearest(self, names: set[str], boundaries: set[str]) -> int:
+    def _nearest(self, names: Iterable[str], boundaries: set[str]) -> int:
         """The depth of the innermost open element among `names`; 0 if a boundary comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open_names[depth] in names:
-                return depth
-            if self._open_names[depth] in boundaries:
-                break
-        return 0
+        depth = self._innermost(names)
+        return depth if depth and not self._any_open_inside(depth, boundaries) else 0
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, names) if depths], default=0)
+
+    def _any_open_inside(self, depth: int, names: set[str]) -> bool:
+        if len(self._open) - depth < len(names):
+            return not names.isdisjoint(self._open_names[depth + 1 :])
+        return self._innermost(names) > depth
 
     def _push(self, tag: Tag) -> None:
         element = Element(tag, self._open[-1], len(self.elements), len(self._texts))
         self.elements.append(element)
+        self._depths[tag.name].append(len(self._open))
         self._open.append(element)
         self._open_names.append(tag.name)
 
@@ -211,11 +248,16 @@ class Page:
         self._push(self._interrupted_link)
         self._interrupted_link = None
 
-    def _close(self, depth: int) -> None:
-        element = self._open.pop(depth)
-        if self._open_names.pop(depth) == "template":
+    def _close(self, depth: int = -1) -> None:
+        """End an open element. It keeps a nameless place until those inside it have ended too."""
+        element, open_names = self._open[depth], self._open_names
+        if open_names[depth] == "template":
             del self.elements[element.start + 1 :], self._texts[element.text_start :]
         element.end, element.text_end = len(self.elements), len(self._texts)
+        self._depths[open_names[depth]].pop()
+        open_names[depth] = ""
+        while not open_names[-1]:
+            del open_names[-1], self._open[-1]
 
     def _close_from(self, depth: int) -> None:
         while depth and len(self._open) > depth:
@@ -223,4 +265,4 @@ class Page:
                 self._interrupted_link = self._open[-1].tag
             elif self._open_names[-1] in _SCOPES:
                 self._interrupted_link = None
-            self._close(-1)
+            self._close()

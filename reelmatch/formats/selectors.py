@@ -105,14 +105,15 @@ def steps_for(tag: Tag) -> list[str]:
     return [tag.name + mark for mark in ("", *marks)]
 
 
-def _has_ancestors(element: Element, steps: list[_Step]) -> bool:
-    for step in reversed(steps):
-        element = element.parent
-        while element.parent and not (step.fits_tag(element.tag) and step.fits_text(element)):
-            element = element.parent
-        if not element.parent:
-            return False
-    return True
+def _has_ancestors(element: Element, steps: list[_Step], known: dict[tuple, bool]) -> bool:
+    """What is `known` from earlier climbs keeps the time linear, however deeply hits are nested."""
+    left, passed = len(steps), []
+    while left and (element := element.parent).parent and (element, id(steps), left) not in known:
+        passed.append((element, id(steps), left))
+        left -= steps[left - 1].fits_tag(element.tag) and steps[left - 1].fits_text(element)
+    answer = not left or known.get((element, id(steps), left), False)
+    known.update(dict.fromkeys(passed, answer))
+    return answer
 
 
 class Finder:
@@ -136,6 +137,7 @@ class Finder:
     def find(self, elements: list[Element]) -> list[list[Element]]:
         """For each selector, the ones among `elements` that it finds, in page order."""
         found: list[list[Element]] = [[] for _ in range(self._count)]
+        known: dict[tuple, bool] = {}
         for element in elements:
             for place, last, ancestors in self._chains_ending_in(element.tag.source):
                 hits = found[place]
@@ -143,6 +145,6 @@ class Finder:
                     continue
                 if last.first_text and not last.fits_text(element):
                     continue
-                if not ancestors or _has_ancestors(element, ancestors):
+                if not ancestors or _has_ancestors(element, ancestors, known):
                     hits.append(element)
         return found
