@@ -3,29 +3,23 @@
 Every result has a `data_split`: 'unlabelled' without a label, else 'test' for a repeatable fifth
 that the model never sees, else 'train'. Predictions are null only if there is nothing to train on.
 
-Most words say nothing about a label, so an aggregation first picks a fixed number of telling ones.
-The model on those is then fitted in a single pass.
+What is learnt about words and genres stays in tables and is applied by joins, so all of them count.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.films import MAX_SCORE, known_genres, score_value, status_class
 from reelmatch.functions.text import character_runs, strip, strip_items, title_key
+from reelmatch.models.terms import training_rows, with_likeliest_class, with_term_effects
 from reelmatch.operators.cleaning import newest_readings, with_film_fields
 from reelmatch.operators.results import collected_films
 from reelmatch.schemas import NOT_AVAILABLE
 from reelmatch.scratch import materialize
 
 TEST_ONE_IN = 5
-
-# Bounds on the size of the models.
-MAX_GENRES = 200
-TERMS_PER_GENRE = 12
-TERMS_PER_REGRESSION = 200
 CATEGORY_FEATURES = 256
 
 
@@ -47,22 +41,11 @@ def genres_from_storylines(details: DataFrame) -> DataFrame:
             "detail_url",
             data_split("detail_url", F.size(labels) > 0),
             labels.alias("labels"),
-            F.array_distinct(_words("storyline")).alias("terms"),
+            _words("storyline").alias("terms"),
         )
     )
-    examples = _train(films).select("terms", F.explode("labels").alias("genre"))
-    commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    genre_sizes = dict(commonest.take(MAX_GENRES))
-
-    predicted = F.lit(None).cast("string")
-    if genre_sizes:
-        genres = F.lit(list(genre_sizes))
-        label = F.array_position(genres, F.col("genre")).cast("int") - 1
-        examples = examples.withColumn("label", label).where(F.col("label") >= 0)
-        counter = _term_counter(_typical_terms(examples, list(genre_sizes.values())))
-        films = NaiveBayes().fit(counter.transform(examples)).transform(counter.transform(films))
-        predicted = F.get(genres, F.col("prediction").cast("int"))
-    return films.select("detail_url", "data_split", predicted.alias("predicted_genre"))
+    predicted = with_likeliest_class(films, "detail_url", "predicted_genre")
+    return predicted.select("detail_url", "data_split", "predicted_genre")
 
 
 def audience_scores(results: DataFrame) -> DataFrame:
@@ -88,7 +71,7 @@ def audience_scores(results: DataFrame) -> DataFrame:
 
 
 def critic_scores_from_reviews(details: DataFrame) -> DataFrame:
-    """A critic score for each usable film with reviews, from the mix of telling words in them."""
+    """A critic score for each usable film with reviews, from the words in them."""
     reviews = F.concat(strip_items("primary_reviews"), strip_items("fallback_reviews"))
     label = score_value("tomatometer_score")
     films = materialize(
@@ -101,10 +84,7 @@ def critic_scores_from_reviews(details: DataFrame) -> DataFrame:
             _words(F.array_join(reviews, " ")).alias("terms"),
         )
     )
-    counter = _term_counter(_telling_terms(_train(films), "critic_value"), "counts")
-    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
-    films = shares.transform(counter.transform(films))
-    scored = _with_predicted_value(films, "critic_value", MAX_SCORE, ridge=2.0)
+    scored = _predicted_from_terms(films, "detail_url", "critic_value", MAX_SCORE)
     return scored.select("detail_url", "data_split", "critic_value", "predicted_value")
 
 
@@ -131,18 +111,13 @@ def miss_risks(results: DataFrame, requests: DataFrame) -> DataFrame:
             _spelling_traits(F.col("movie_name")).alias("terms"),
         )
     )
-    names = _term_counter(_telling_terms(_train(names), "label")).transform(names)
-    return _with_predicted_value(names, "label", highest=1, ridge=0.1).select(
+    return _predicted_from_terms(names, "movie_name", "label", highest=1).select(
         "movie_name", "data_split", "missed", F.col("predicted_value").alias("miss_risk")
     )
 
 
-def _train(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("data_split") == "train")
-
-
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
 def _spelling_traits(name: Column) -> Column:
@@ -153,50 +128,15 @@ def _spelling_traits(name: Column) -> Column:
     return F.array_union(F.concat(character_runs(text, 2), doubled), character_runs(kinds, 3))
 
 
-def _telling_terms(train: DataFrame, label: str) -> list[str]:
-    """The terms whose rows' mean label lies the most standard errors from the overall mean."""
-    shift = F.abs(F.col("mean") - train.agg(F.avg(label)).scalar()) * F.sqrt("rows")
-    terms = (
-        train.select(label, F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.avg(label).alias("mean"), F.count("*").alias("rows"))
-    )
-    return _best_terms(terms.withColumn("evidence", shift), TERMS_PER_REGRESSION)
-
-
-def _typical_terms(examples: DataFrame, class_sizes: list[int]) -> list[str]:
-    """The terms that occur in some class the most standard errors above chance."""
-    share = F.get(F.lit(class_sizes), "label") / sum(class_sizes)
-    uses = (
-        examples.select("label", F.explode("terms").alias("term"))
-        .groupBy("term", "label")
-        .count()
-        .groupBy("term")
-        .agg(
-            F.sum("count").alias("total"),
-            F.collect_list(F.struct("count", share.alias("share"))).alias("classes"),
-        )
-    )
-    # Comparing square roots gives every count the same variance, also the small ones.
-    excesses = F.transform(
-        "classes", lambda use: F.sqrt(use["count"]) - F.sqrt(use["share"] * F.col("total"))
-    )
-    evidence = uses.withColumn("evidence", F.array_max(excesses))
-    return _best_terms(evidence, TERMS_PER_GENRE * len(class_sizes))
-
-
-def _best_terms(terms: DataFrame, count: int) -> list[str]:
-    best_first = terms.select("term", "evidence").orderBy(F.desc("evidence"), "term")
-    return [row.term for row in best_first.take(count)]
-
-
-def _term_counter(vocabulary: list[str], output: str = "features") -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", output)
+def _predicted_from_terms(rows: DataFrame, key: str, label: str, highest: float) -> DataFrame:
+    assembler = VectorAssembler(inputCols=["total_effect", "mean_effect"], outputCol="features")
+    described = assembler.transform(with_term_effects(rows, key, label))
+    return _with_predicted_value(described, label, highest, ridge=highest / 1000)
 
 
 def _with_predicted_value(rows: DataFrame, label: str, highest: float, ridge: float) -> DataFrame:
     """Add `predicted_value`, from 0 to `highest`, by a linear model of `features`."""
-    train = _train(rows)
+    train = training_rows(rows)
     least, greatest = train.agg(F.min(label), F.max(label)).first()
     if least == greatest:
         return rows.withColumn("predicted_value", F.lit(least).cast("double"))

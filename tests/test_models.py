@@ -47,6 +47,24 @@ def test_genres(spark, large_data_dir):
     assert (hits - sum(commonest in labels[url] for url in test.detail_url)) / len(test) > 0.3
 
 
+def test_every_genre_and_every_term_is_learnt(spark):
+    rows = [
+        reading(
+            n,
+            str(n),
+            storyline=f"the word{n % 230}",
+            genres=[f"Genre {n % 230}"],
+            primary_reviews=[f"quite word{n % 230}"],
+            critic_score=str(n % 2 * 100),
+        )
+        for n in range(230 * 25)
+    ]
+    details = table(spark, "film_details", rows)
+    genres = models.genres_from_storylines(details).drop("data_split")
+    assert_same_rows(genres, [(row["detail_url"], *row["genres"]) for row in rows])
+    assert all(abs(label - guess) < 35 for *_, label, guess in rows_of(models.critic_scores_from_reviews(details)))
+
+
 def test_audience_scores(spark, large_data_dir):
     result = predictions.predict_audience_scores(spark, large_data_dir)
     assert error_against_the_mean(result, "audience_value") < 0.6
