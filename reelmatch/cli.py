@@ -26,6 +26,7 @@ from reelmatch.sinks.mail import Letter, write_messages
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import Table, publish
 from reelmatch.sources.tables import read_stream, read_table
+from reelmatch.sources.workbooks import INDEX_SCHEMA
 from reelmatch.streaming.job import StreamJob
 from reelmatch.streaming.lookups import (
     FilmRecordUpserts,
@@ -36,6 +37,7 @@ from reelmatch.streaming.lookups import (
 from reelmatch.streaming.monitors import FetchHealth, RunProgress
 from reelmatch.streaming.timelines import AwaitedPages, ScoreAlerts
 from reelmatch.validation import InputError
+from reelmatch.workflows.database_task import import_results, run_database_task
 from reelmatch.workflows.intake import ingest_requests, ingest_saved_pages
 from reelmatch.workflows.lookup_task import run_lookup_task, run_single_workbook
 
@@ -110,9 +112,18 @@ def _parser() -> argparse.ArgumentParser:
     task.add_argument("--data", required=True, help="folder with site_pages and lookup_runs")
     task.add_argument("--requests", required=True, help="folder of title workbooks")
     task.add_argument("--recipients", required=True, help="folder of address workbooks")
+    task.add_argument("--request-index", help="JSON lines of file_path, file_id and run_id")
+    task.add_argument("--recipient-index", help="the same for the address workbooks")
+    store = task.add_mutually_exclusive_group(required=True)
+    store.add_argument("--table", help="the result table; created if absent")
+    store.add_argument("--jdbc-url", help="or else an SQL database")
 
+    from_database = add_command("import", _run_import)
+    from_database.add_argument("--jdbc-url", required=True, help="the SQL database")
+
+    single.add_argument("--table", required=True, help="the result table; created if absent")
     for lookup in (single, task):
-        lookup.add_argument("--table", required=True, help="the result table; created if absent")
+        lookup.add_argument("--report-name", help="such as reviews.xlsx; by default the run's start time")
         lookup.add_argument("--follow-redirects", action="store_true", help="use moved pages too")
 
     mail = add_command("mail", _run_mail)
@@ -162,21 +173,38 @@ def _run_workbook(spark: SparkSession, options: argparse.Namespace) -> DataFrame
         options.output,
         options.to,
         options.recipients,
+        options.report_name,
     )
 
 
 def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up the titles in a folder of workbooks, store the results and write the reports."""
-    return run_lookup_task(
+
+    def index(path: str | None) -> DataFrame | None:
+        return spark.read.json(path, INDEX_SCHEMA, mode="FAILFAST") if path else None
+
+    if options.table:
+        task, store = run_lookup_task, ResultTable(spark, options.table)
+    else:
+        task, store = run_database_task, Database(options.jdbc_url)
+    return task(
         _stored_site(spark, options),
         read_table(spark, options.data, "lookup_runs"),
         options.requests,
         options.recipients,
-        ResultTable(spark, options.table),
+        store,
         options.output,
+        report_name=options.report_name,
+        request_index=index(options.request_index),
+        recipient_index=index(options.recipient_index),
     )
 
 
+def _run_import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the results in an SQL database into the table `movies`, taking only the new ones."""
+    return import_results(Database(options.jdbc_url), ResultTable(spark, f"{options.output}/movies"))
+
+
 def _run_mail(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn the outbox in a task's output folder into .eml files with the reports attached."""
     letter = Letter(options.sender, options.subject)

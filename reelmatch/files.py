@@ -19,9 +19,13 @@ class HadoopPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at exactly this path."""
+        return self._system.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
@@ -38,6 +42,10 @@ class HadoopPath:
         """Create an empty file, failing if there is one."""
         self._system.create(self._path, False).close()
 
+    def absolute(self) -> str:
+        """The absolute path as Spark's readers spell it."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The absolute, escaped URI, which means the same on every machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
@@ -78,10 +86,12 @@ class TaskFolder:
         with self._system.open_input_file(f"{self._root}/{name}") as source:
             return source.size()
 
-    def empty_files(self) -> list[str]:
-        """The paths of all files of zero bytes, at any depth."""
-        entries = self._system.get_file_info(arrow_fs.FileSelector(self._root, recursive=True))
-        return [entry.path for entry in entries if entry.is_file and entry.size == 0]
+    def entries(self, name: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        """The name and size of each file in a subfolder; unless `recursive`, also its folders, sizeless."""
+        root = self._root.rstrip("/")
+        for entry in self._system.get_file_info(arrow_fs.FileSelector(f"{root}/{name}", recursive=recursive)):
+            if entry.is_file or (entry.type == arrow_fs.FileType.Directory and not recursive):
+                yield entry.path[len(root) + 1 :], entry.size
 
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:

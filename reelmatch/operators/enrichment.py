@@ -16,7 +16,7 @@ from reelmatch.operators.keyed import lookup_join
 from reelmatch.operators.matching import distinct_names, to_requests, with_matches
 from reelmatch.operators.sites import Site, StoredSite
 from reelmatch.schemas import FILM_FIELDS, NOT_AVAILABLE, OUTCOMES
-from reelmatch.scratch import materialize
+from reelmatch.scratch import materialize, superseding
 from reelmatch.validation import require_columns
 
 
@@ -27,12 +27,14 @@ def look_up_names(names: DataFrame, site: Site) -> DataFrame:
         .when(F.size("matches") == 0, "no_match")
         .otherwise("detail_failed")
     )
-    winners = materialize(
+    names = materialize(names)
+    winners = superseding(
+        names,
         with_matches(names, site.searches(names.select("search_url"))).select(
             *names.columns,
             F.get("matches.detail_url", 0).alias("detail_url"),
             failure.alias("outcome"),
-        )
+        ),
     )
     films = site.films(winners.select("detail_url")).withColumn("_found", F.lit("success"))
     return (

@@ -65,7 +65,10 @@ def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         return F.pmod(hashed, SIEVE_WORDS), first.bitwiseOR(second)
 
     word, bits = word_and_bits(*wanted.columns)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = wanted.select(word.alias("_word"), bits.alias("_bits"))
+    if fits_one_task(wanted):
+        words = words.coalesce(1)
+    words = words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
     word, bits = word_and_bits(key)
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(words), passes, "left_semi")

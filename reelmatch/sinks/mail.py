@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.files import HadoopPath, TaskFolder
 from reelmatch.functions.text import strip
+from reelmatch.scratch import materialize, temporary_tables
 from reelmatch.session import cores
 from reelmatch.sinks.reports import REPORT_FOLDER
 from reelmatch.sinks.tables import publish
@@ -36,13 +37,13 @@ _ADDRESS = rf"\A(?=.{{1,254}}\z){_WORD}(\.{_WORD})*@{_LABEL}(\.{_LABEL})*\z"
 _WORKBOOK_TYPE = ("application", "vnd.openxmlformats-officedocument.spreadsheetml.sheet")
 _MESSAGES = (
     "run_id bigint, report_name string, message_file string, recipients array<string>,"
-    " attached boolean"
+    " written boolean"
 )
 
 
 @dataclass(frozen=True)
 class Letter:
-    """What all report mails say. A report above `max_attachment_bytes` is named, not attached."""
+    """What all report mails say. A report above `max_attachment_bytes` cannot be mailed."""
 
     sender: str = "reelmatch@localhost"
     subject: str = "Your movie review report"
@@ -59,34 +60,45 @@ class Letter:
         return parseaddr(self.sender)[1].partition("@")[2]
 
 
+@temporary_tables()
 def write_messages(outbox: DataFrame, output_dir: str, letter: Letter) -> DataFrame:
     """Write the mails for an `outbox` of the reports in `output_dir` to `mail/<run_id>/`.
 
     An address gets a report once, however often it is listed, and a long list is shared out over
-    several mails. Rows without a usable address go to the table `undeliverable`. Returns the table
-    `messages`: each `message_file` with its `recipients`, and whether its report is `attached`.
+    several mails. Rows without a usable address, or whose report is too large, go to the table
+    `undeliverable` with their `reason`. Returns the table `messages`: each `message_file` with its
+    `recipients`.
     """
     spark = outbox.sparkSession
+    named = outbox.withColumn("report_name", F.substring_index("path", "/", -1))
     is_usable = F.nvl(strip("email").rlike(_ADDRESS), F.lit(False))
-    reason = F.when(F.col("recipient_no") > 0, "bad_address").otherwise("no_recipients")
-    undeliverable = outbox.where(~is_usable).drop("deliverable").withColumn("reason", reason)
-    publish(undeliverable, f"{output_dir}/undeliverable")
 
     # A row is tiny next to its mail, so Spark's own sizing would leave the work to very few tasks.
-    planned = _planned_messages(outbox.where(is_usable)).repartition(cores(spark), "message_file")
+    planned = _planned_messages(named.where(is_usable)).repartition(cores(spark), "message_file")
     write = partial(_write_files, HadoopPath(spark, output_dir).uri(), letter)
-    return publish(planned.mapInArrow(write, _MESSAGES), f"{output_dir}/messages")
+    messages = materialize(planned.mapInArrow(write, _MESSAGES))
+
+    report = ["run_id", "report_name"]
+    too_large = messages.where(~F.col("written")).select(*report, "written").distinct()
+    reason = (
+        F.when(is_usable, "report_too_large")
+        .when(F.col("recipient_no") > 0, "bad_address")
+        .otherwise("no_recipients")
+    )
+    unsent = named.join(too_large, report, "left").where(~is_usable | ~F.col("written"))
+    columns = outbox.drop("deliverable").columns
+    publish(unsent.select(*columns, reason.alias("reason")), f"{output_dir}/undeliverable")
+    return publish(messages.where("written").drop("written"), f"{output_dir}/messages")
 
 
 def _planned_messages(outbox: DataFrame) -> DataFrame:
     """One row per mail. Recipient numbers are unique within a report, which bounds its list."""
-    report = F.substring_index("path", "/", -1).alias("report_name")
     number = F.ceil(F.col("recipient_no") / RECIPIENTS_PER_MESSAGE)
-    stem = F.substring_index("report_name", ".", 1)
+    stem = F.regexp_replace("report_name", r"\.xlsx\z", "")
     file = F.format_string(f"{MAIL_FOLDER}/%d/%s.%d.eml", "run_id", stem, number)
     listed = F.sort_array(F.collect_list(F.struct("recipient_no", "address")))["address"]
     return (
-        outbox.groupBy("run_id", report, strip("email").alias("address"))
+        outbox.groupBy("run_id", "report_name", strip("email").alias("address"))
         .agg(F.min("recipient_no").alias("recipient_no"))
         .groupBy("run_id", "report_name", file.alias("message_file"))
         .agg(listed.alias("recipients"))
@@ -99,21 +111,18 @@ def _write_files(
     folder = TaskFolder(uri)
 
     def write(run_id: int, report_name: str, message_file: str, recipients: list[str]) -> bool:
-        message = _addressed(letter, recipients, f"{uri}/{message_file}")
         report = f"{REPORT_FOLDER}/{run_id}/{report_name}"
-        fits = folder.size(report) <= letter.max_attachment_bytes
-        if fits:
-            message.set_content(letter.body)
-            message.add_attachment(folder.read(report), *_WORKBOOK_TYPE, filename=report_name)
-        else:
-            message.set_content(f"{letter.body}\n\nIt is too large to attach:\n{uri}/{report}")
+        if folder.size(report) > letter.max_attachment_bytes:
+            return False
+        message = _addressed(letter, recipients, f"{uri}/{message_file}")
+        message.set_content(letter.body)
+        message.add_attachment(folder.read(report), *_WORKBOOK_TYPE, filename=report_name)
         with folder.create(message_file) as sink:
             sink.write(message.as_bytes())
-        return fits
+        return True
 
     for batch in batches:
-        attached = pa.array([write(**row) for row in batch.to_pylist()], pa.bool_())
-        yield pa.record_batch([*batch.columns, attached], [*batch.schema.names, "attached"])
+        yield batch.append_column("written", pa.array([write(**row) for row in batch.to_pylist()], pa.bool_()))
 
 
 def _addressed(letter: Letter, recipients: list[str], location: str) -> EmailMessage:

@@ -31,14 +31,33 @@ class ResultTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         notes = "run_id bigint, file_id bigint, sheet_row int, record_id bigint, repaired boolean"
         super().__init__(spark, path, f"id bigint, {text_columns(RESULT_FIELDS)}, {notes}")
+        self._repairs = Table(spark, f"{path}/repairs", f"id bigint, {text_columns(RESULT_FIELDS[1:])}")
+
+    def read(self) -> DataFrame:
+        """The current rows, with all repairs applied."""
+        rows = super().read()
+        if not self._repairs.exists():
+            return rows
+        repairs = self._repairs.read().withColumn("repaired", F.lit(True))
+        repaired = rows.join(repairs.select("id", F.struct("*").alias("repair")), "id", "left")
+        fields = {name: F.coalesce(f"repair.{name}", name) for name in repairs.columns[1:]}
+        return repaired.withColumns(fields).drop("repair")
+
+    def repair(self, results: DataFrame) -> None:
+        """Give rows, once per `id`, other film fields and status. No stored row is rewritten for that."""
+        self._repairs.append(results)
+
+    def highest_id(self) -> int | None:
+        """None for an empty table. Ids ascend from write to write, so only the last is searched."""
+        for folder in self._folders_newest_first():
+            highest = self._scan([folder]).select("id").orderBy(F.desc("id")).first()
+            if highest is not None:
+                return highest.id
+        return None
 
     def last_id(self) -> int:
-        """The highest id, or 0. Ids ascend from write to write, so only the last is searched."""
-        for folder in reversed(self.folders()):
-            highest = self._scan([folder]).agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest
-        return 0
+        """The id that new ones count on from."""
+        return self.highest_id() or 0
 
     def add(self, results: DataFrame, order: Sequence[str], label: str = "") -> None:
         """Append `results` with new ids in `order`. They are read more than once."""

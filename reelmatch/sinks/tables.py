@@ -4,9 +4,12 @@ Every write goes to a new subfolder and counts once an empty marker of that name
 `_commits`. Nothing is overwritten or renamed, so a stopped job leaves the earlier table readable,
 also on an object store, and a DataFrame keeps seeing the table as it was when it was read. A table
 has one writer at a time. Parquet files that lie directly in its folder count as its first write.
+Markers are filed in numbered pages, so a write reads two pages at most however long the history is.
 """
 
-from collections.abc import Sequence
+from bisect import bisect
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
@@ -18,6 +21,7 @@ from reelmatch.operators.keyed import newest
 from reelmatch.validation import InputError
 
 WRITES_BETWEEN_SIZE_CHECKS = 16
+MARKERS_PER_PAGE = 64
 
 
 class _Write(NamedTuple):
@@ -25,6 +29,7 @@ class _Write(NamedTuple):
     number: int
     replaces: bool
     label: str
+    page: int
 
 
 class Table:
@@ -37,10 +42,11 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._writes_until_size_check = 0
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._writes())
+        return any(self._folders_newest_first())
 
     def create(self, first_rows: DataFrame | None = None) -> Self:
         """Create the table, empty or with `first_rows`. One that exists is left as it is."""
@@ -53,7 +59,7 @@ class Table:
         return self._scan(self.folders())
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`. To make replays safe, a write is skipped if its `label` was used before."""
+        """Add `rows`, unless one of the last `MARKERS_PER_PAGE` writes had this `label`: a safe replay."""
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -62,19 +68,39 @@ class Table:
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first."""
-        writes = self._writes()
-        first = max((place for place, write in enumerate(writes) if write.replaces), default=0)
-        return [write.folder for write in writes[first:]]
-
-    def _writes(self) -> list[_Write]:
-        plain_files = f"{self.path}/*.parquet"
-        adopts_files = HadoopPath(self.spark, plain_files).matches_any()
-        writes = [_Write(plain_files, 0, True, "")] if adopts_files else []
-        for name in HadoopPath(self.spark, f"{self.path}/_commits").names():
-            number, kind, label = name.removeprefix("write=").rpartition("-")[0].split("-", 2)
-            folder = f"{self.path}/{name}"
-            writes.append(_Write(folder, int(number), kind == "replace", unquote(label)))
-        return writes
+        return list(self._folders_newest_first())[::-1]
+
+    def is_fragmented(self) -> bool:
+        """Whether later writes outweigh the first. Ask after each; the more there are, the rarer it looks."""
+        self._writes_until_size_check -= 1
+        if self._writes_until_size_check > 0:
+            return False
+        oldest, *later = (HadoopPath(self.spark, folder).size() for folder in self.folders())
+        self._writes_until_size_check = max(WRITES_BETWEEN_SIZE_CHECKS - 1 - len(later), len(later) // 4)
+        return len(later) + 1 >= WRITES_BETWEEN_SIZE_CHECKS and sum(later) >= oldest
+
+    def _folders_newest_first(self) -> Iterator[str]:
+        for write in self._writes_newest_first():
+            yield write.folder
+            if write.replaces:
+                return
+        if HadoopPath(self.spark, plain_files := f"{self.path}/*.parquet").matches_any():
+            yield plain_files
+
+    def _writes_newest_first(self) -> Iterator[_Write]:
+        def is_missing(page: int) -> bool:
+            return not HadoopPath(self.spark, self._page(page)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        for page in reversed(range(bisect(range(beyond), False, beyond // 2 + 1, key=is_missing))):
+            for name in reversed(HadoopPath(self.spark, self._page(page)).names()):
+                number, kind, label = name.removeprefix("write=").rpartition("-")[0].split("-", 2)
+                yield _Write(f"{self.path}/{name}", int(number), kind == "replace", unquote(label), page)
+
+    def _page(self, page: int) -> str:
+        return f"{self.path}/_later_commits/{page}" if page else f"{self.path}/_commits"
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if self.schema is None:
@@ -86,22 +112,23 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        writes = self._writes()
+        writes = list(islice(self._writes_newest_first(), MARKERS_PER_PAGE))
         if label and any(write.label == label for write in writes):
             return
         if self.schema is not None:
             rows = rows.to(self.schema.toNullable())
-        number = writes[-1].number + 1 if writes else 1
+        number, page = (writes[0].number + 1, writes[0].page) if writes else (1, 0)
+        page += sum(write.page == page for write in writes) // MARKERS_PER_PAGE
         name = f"write={number:09d}-{kind}-{quote(label, safe='')}"
         folder = FreshFolder(self.spark, self.path, name)
         try:
             rows.write.parquet(folder.path)
-            if self._writes() != writes:
+            if list(islice(self._writes_newest_first(), 1)) != writes[:1]:
                 raise RuntimeError(f"Another job wrote to {self.path} in the meantime")
         except Exception:
             folder.discard()
             raise
-        HadoopPath(self.spark, f"{self.path}/_commits/{folder.name}").touch()
+        HadoopPath(self.spark, f"{self._page(page)}/{folder.name}").touch()
 
 
 class KeyedTable(Table):
@@ -126,11 +153,8 @@ class KeyedTable(Table):
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Insert new keys and supersede older rows. `rows` has at most one row per key."""
         self.append(rows, label)
-        folders = self.folders()
-        if len(folders) % WRITES_BETWEEN_SIZE_CHECKS == 0:
-            oldest, *merged = (HadoopPath(self.spark, folder).size() for folder in folders)
-            if sum(merged) >= oldest:
-                self.replace(self.read())
+        if self.is_fragmented():
+            self.replace(self.read())
 
     def read(self, **derived: Column) -> DataFrame:
         """One row per key. `derived` columns are computed before the shuffle, to keep it narrow."""

@@ -1,11 +1,11 @@
 """A folder of pages saved by a fetcher: `<page_id>.html` files and a JSON-lines `index`."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from reelmatch.files import HadoopPath, TaskFolder
 from reelmatch.session import cores
@@ -13,24 +13,32 @@ from reelmatch.session import cores
 INDEX_NAME = "index"
 INDEX_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz"
 FILES_PER_TASK = 5_000
+BATCH_BYTES = 32 * 2**20
 
 
-def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_saved_pages(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One row per index entry with its `html`: null if the file is missing, '' if it is empty.
 
     The index says which files there are, so the folder is never listed, and each task opens the
-    files of its own entries, so no page is shuffled. A malformed index fails the job.
+    files of its own entries, so no page is shuffled. It holds about `batch_bytes` of them at a time.
+    A malformed index fails the job.
     """
     index = spark.read.json(f"{folder}/{INDEX_NAME}", INDEX_SCHEMA, mode="FAILFAST")
-    uri = HadoopPath(spark, folder).uri()
-
-    @F.arrow_udf(BinaryType())
-    def saved_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        files = TaskFolder(uri)
-        for ids in batches:
-            yield pa.array([files.read(f"{page}.html") for page in ids.to_pylist()], pa.binary())
+    read = partial(_with_files, HadoopPath(spark, folder).uri(), batch_bytes)
 
     # An entry is tiny next to its file, so tasks are sized by files and not by bytes of index.
     tasks = max(index.count() // FILES_PER_TASK, cores(spark))
-    entries = index.repartition(tasks, "page_id").distinct()
-    return entries.withColumn("html", saved_file("page_id").cast("string"))
+    pages = index.repartition(tasks, "page_id").distinct().mapInArrow(read, f"{INDEX_SCHEMA}, html binary")
+    return pages.withColumn("html", F.col("html").cast("string"))
+
+
+def _with_files(uri: str, batch_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = TaskFolder(uri)
+    for entries in batches:
+        contents, held = [], 0
+        for done, page_id in enumerate(entries["page_id"].to_pylist(), start=1):
+            contents.append(folder.read(f"{page_id}.html"))
+            held += len(contents[-1] or b"")
+            if held >= batch_bytes or done == entries.num_rows:
+                yield entries[done - len(contents) : done].append_column("html", pa.array(contents, pa.binary()))
+                contents, held = [], 0

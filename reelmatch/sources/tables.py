@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmatch.schemas import INPUT_SCHEMAS
+from reelmatch.sources.folders import ANY_FILE_AGE
 from reelmatch.validation import require_columns
 
 
@@ -19,7 +20,7 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream with the schema of table `name`."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

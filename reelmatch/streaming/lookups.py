@@ -4,20 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmatch.operators.enrichment import enrich
 from reelmatch.operators.extraction import film_records
-from reelmatch.operators.keyed import newest
+from reelmatch.operators.keyed import newest, sieve
 from reelmatch.operators.sites import PreparedSite, Site
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, FILM_FIELDS, INPUT_SCHEMAS, RESULT_FIELDS, text_columns
+from reelmatch.scratch import materialize, temporary_tables
+from reelmatch.sinks.logs import KeyedLog
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import KeyedTable, Table
 from reelmatch.sources import records, workbooks
 from reelmatch.streaming.job import StreamJob
 
+BATCHES_PER_SWEEP = 64
+
 
 class WorkbookInbox(StreamJob):
     """Adds the titles of each workbook that arrives in `inbox_dir` to the table `requests`.
 
-    The table `files` notes every file with its verdict. A `file_id` is taken only once.
+    The table `files` notes every file with its verdict. A `file_id` is taken only once. Spark streams
+    no empty or hidden files, so the inbox is searched for those every `BATCHES_PER_SWEEP` batches,
+    and when `run` has caught up.
     """
 
     def __init__(
@@ -31,15 +37,31 @@ class WorkbookInbox(StreamJob):
         super().__init__(sheets, output_dir)
         self.inbox_dir = inbox_dir
         self.requests = Table(spark, f"{output_dir}/requests", workbooks.requests_of(sheets).schema)
-        self.files = Table(spark, f"{output_dir}/files", sheets.drop("cells").schema)
+        self.files = KeyedLog(spark, f"{output_dir}/files", sheets.drop("cells").schema, "file_id")
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
-        noted = self.files.read()
-        sheets = workbooks.with_duplicates_rejected(batch, earlier=noted)
+        sheets = workbooks.with_duplicates_rejected(batch, earlier=self.files.of_keys(batch))
         self.requests.append(workbooks.requests_of(sheets), label)
-        empty = workbooks.empty_uploads(self.spark, self.inbox_dir)
-        skipped = workbooks.read_sheets(empty.join(noted, "file_path", "left_anti"))
-        self.files.append(sheets.unionByName(skipped), label)
+        self.files.append(sheets, label)
+        if (batch_no + 1) % BATCHES_PER_SWEEP == 0:
+            self._sweep()
+
+    def run(self, interval: str | None = None) -> DataFrame:
+        super().run(interval)
+        self._sweep()
+        return self.result()
+
+    @temporary_tables()
+    def _sweep(self) -> None:
+        """Take the files that the stream has passed over. A stopped sweep may have stored some requests."""
+        unstreamed = materialize(workbooks.unstreamed_uploads(self.spark, self.inbox_dir))
+        noted = sieve(self.files.read().select("file_path"), "file_path", unstreamed.select("file_path"))
+        found = materialize(workbooks.read_sheets(unstreamed.join(noted, "file_path", "left_anti")))
+        if not found.isEmpty():
+            sheets = workbooks.with_duplicates_rejected(found, earlier=self.files.of_keys(found))
+            stored = sieve(self.requests.read(), "file_id", found.select("file_id"))
+            self.requests.append(workbooks.requests_of(sheets).join(stored, ["file_id", "sheet_row"], "anti"))
+            self.files.append(sheets)
 
     def result(self) -> DataFrame:
         return self.requests.read()

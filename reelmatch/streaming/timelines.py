@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from reelmatch.functions.films import score_value
 from reelmatch.functions.urls import search_url
-from reelmatch.operators.keyed import newest, sieve
+from reelmatch.operators.keyed import newest
 from reelmatch.operators.ordered import as_of_join, in_order
 from reelmatch.profiles import STORED_SITE, SearchProfile
 from reelmatch.schemas import HTTP_OK, READING_ORDER
 from reelmatch.scratch import materialize
-from reelmatch.sinks.tables import KeyedTable, Table
+from reelmatch.sinks.logs import KeyedLog
+from reelmatch.sinks.tables import KeyedTable
 from reelmatch.streaming.job import StreamJob
 
 _EVENTS = "url string, time timestamp_ntz, id bigint, is_request boolean, batch_no bigint"
@@ -61,7 +62,7 @@ class AwaitedPages(StreamJob):
         fetched = fetches.where(is_good).select("url", "fetched_at", "page_id", F.lit(False))
         super().__init__(asked.union(fetched), output_dir)
         self.patience = patience
-        self.events = Table(self.spark, f"{output_dir}/events", _EVENTS)
+        self.events = KeyedLog(self.spark, f"{output_dir}/events", _EVENTS, "url")
         self.pairs = KeyedTable(
             self.spark, f"{output_dir}/pairs", _PAIRS, keys=["request_id"], order=["batch_no"]
         )
@@ -86,8 +87,7 @@ class AwaitedPages(StreamJob):
         """The logged events of the batch's URLs that lie within `patience` of its times."""
         first, last = _time_span(batch, "time")
         is_near = F.col("time").between(first - self.patience, last + self.patience)
-        near = self.events.read().where(is_near)
-        return materialize(sieve(near, "url", batch.select("url").distinct()))
+        return materialize(self.events.of_keys(batch).where(is_near))
 
     def _with_serving_fetch(self, events: DataFrame) -> DataFrame:
         """The requests among `events`, each with the `fetch` that serves it, or null."""
@@ -111,7 +111,7 @@ class ScoreAlerts(StreamJob):
         readings = details.where("gate_ok").select("detail_url", *READING_ORDER, score)
         super().__init__(readings.where(F.col("score").isNotNull()), output_dir)
         self.min_jump = min_jump
-        self.readings = Table(self.spark, f"{output_dir}/readings", _SCORES)
+        self.readings = KeyedLog(self.spark, f"{output_dir}/readings", _SCORES, "detail_url")
         self.alerts = KeyedTable(
             self.spark, f"{output_dir}/alerts", _ALERTS, keys=["detail_id"], order=["batch_no"]
         )
@@ -135,7 +135,7 @@ class ScoreAlerts(StreamJob):
 
     def _steps_around(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The readings of the batch's films from its first time on, each with its `previous`."""
-        logged = sieve(self.readings.read(), "detail_url", batch.select("detail_url").distinct())
+        logged = self.readings.of_keys(batch)
         first, _ = _time_span(batch, "captured_at")
         recent = logged.where(F.col("captured_at") >= first)
         earlier = logged.where(F.col("captured_at") < first)

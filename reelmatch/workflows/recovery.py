@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.operators.enrichment import enrich, look_up_names
-from reelmatch.operators.matching import distinct_names, to_requests
+from reelmatch.operators.enrichment import enrich
 from reelmatch.operators.runs import unfinished_requests
 from reelmatch.operators.sites import Site
-from reelmatch.schemas import FILM_FIELDS, RESULT_FIELDS, STATUS_SUCCESS, text_columns
+from reelmatch.schemas import RESULT_FIELDS, STATUS_SUCCESS, text_columns
 from reelmatch.scratch import materialize, temporary_tables
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import Table
@@ -41,24 +40,9 @@ def resume_runs(runs: DataFrame, requests: DataFrame, site: Site, output_dir: st
 def retry_failures(table: ResultTable, site: Site) -> None:
     """Look up the rows of `table` that are no success again, and repair those that now succeed.
 
-    A repaired row keeps its id and name. The table is rewritten only if there is one.
+    A repaired row keeps its id and name.
     """
-    rows = table.read()
-    succeeded = F.col("status").eqNullSafe(STATUS_SUCCESS)
-    failed = rows.where(~succeeded)
-    found = look_up_names(distinct_names(failed, site.profile), site)
-    repair = F.struct(
-        *FILM_FIELDS, F.lit(STATUS_SUCCESS).alias("status"), F.lit(True).alias("repaired")
-    )
-    repairs = materialize(
-        found.where(F.col("outcome") == "success").select("movie_name", repair.alias("repair"))
-    )
-    if repairs.isEmpty():
-        return
-    retried = to_requests(failed, repairs, row_id="id").withColumns(
-        {
-            name: F.coalesce(F.col("repair")[name], name)
-            for name in (*FILM_FIELDS, "status", "repaired")
-        }
-    )
-    table.replace(rows.where(succeeded).unionByName(retried.drop("repair")))
+    failed = table.read().where(~F.col("status").eqNullSafe(STATUS_SUCCESS)).select("id", "movie_name")
+    repairs = materialize(enrich(failed, site, row_id="id").where(F.col("outcome") == "success"))
+    if not repairs.isEmpty():
+        table.repair(repairs)

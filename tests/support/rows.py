@@ -35,6 +35,13 @@ def evaluate(spark, schema, rows, column):
     return [value for (value,) in rows_of(table(spark, schema, rows).select(column))]
 
 
+def put(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def request(request_id, name, hour=0, run_id=1):
     return (request_id, run_id, at(hour), name)
 

@@ -55,15 +55,19 @@ def test_each_usable_address_gets_the_report_once(spark, tmp_path, mail_to):
     assert_same_rows(set_aside, [(2, None, "no_recipients"), *((1, email, "bad_address") for email in bad)])
 
 
-def test_a_large_report_is_only_named_and_a_rewrite_gives_the_same_mail(tmp_path, mail_to):
+def test_a_report_too_large_to_attach_is_listed_as_undeliverable(spark, tmp_path, mail_to):
+    assert mail_to(["desk@example.com", "desk"], Letter(max_attachment_bytes=10)) == []
+    assert not (tmp_path / "mail").exists()
+    set_aside = Table(spark, f"{tmp_path}/undeliverable").read().where("run_id = 1").select("email", "reason")
+    assert_same_rows(set_aside, [("desk@example.com", "report_too_large"), ("desk", "bad_address")])
+
+
+def test_a_rewrite_gives_the_same_mail(tmp_path, mail_to):
     ids = set()
     for _ in range(2):
-        [mail] = mail_to(["desk@example.com"], Letter(max_attachment_bytes=10))
+        mail_to(["desk@example.com"], Letter())
         [path] = (tmp_path / "mail/1").iterdir()
-        message, _, attachments = read_mail(path)
-        assert not mail.attached and not attachments
-        assert f"/output-excel/1/{mail.report_name}" in message.get_content()
-        ids.add(message["Message-ID"])
+        ids.add(read_mail(path)[0]["Message-ID"])
     assert len(ids) == 1
 
 

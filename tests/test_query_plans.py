@@ -49,10 +49,11 @@ def test_a_lookup_shuffles_only_the_pages_it_needs(plan_of):
     assert re.search("BroadcastHashJoin .* LeftSemi", before_the_shuffle)
 
 
-def test_too_many_urls_are_not_broadcast(plan_of, tiny_tasks, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 10)
-    plan = plan_of(lookups.enrich_requests)
-    assert "LeftSemi" in plan and not re.search("BroadcastHashJoin .* LeftSemi", plan)
+def test_however_many_urls_are_wanted_the_others_are_sieved_out_before_the_shuffle(plan_of, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    after_the_shuffle, before_it = plan_of(lookups.enrich_requests).split("partial_max_by(html")
+    assert re.search("BroadcastHashJoin .*_word.* LeftSemi", before_it)
+    assert re.search("SortMergeJoin .* LeftSemi", after_the_shuffle)
 
 
 def test_payloads_are_parsed_once(plan_of):

@@ -9,17 +9,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from reelmatch.files import HadoopPath
+from reelmatch.operators import clustered
 from reelmatch.operators.results import conform_columns
 from reelmatch.schemas import REPORT_HEADERS
 from reelmatch.scratch import materialize, shared_folder, temporary_tables
 from reelmatch.sinks import tables, text
 from reelmatch.sinks.database import Database, DatabaseTable, embedded_database
+from reelmatch.sinks.logs import KeyedLog
 from reelmatch.sinks.reports import read_reports, write_reports
 from reelmatch.sinks.stores import FilmCatalog, PageStore, ResultTable
 from reelmatch.sinks.tables import Table
 from reelmatch.validation import InputError
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import at, fetch, table
+from tests.support.rows import at, fetch, put, table
 from tests.support.slow_workbooks import cells_of
 
 AWKWARD_TEXTS = [
@@ -87,6 +90,41 @@ def test_labels_make_writes_repeatable_and_readers_keep_their_version(spark, tmp
     assert_same_rows(numbers.read(), [(1,), (1,)])
 
 
+def test_a_commit_after_ten_thousand_reads_few_markers_and_knows_a_replay(spark, tmp_path, monkeypatch):
+    for number in range(10_000):
+        page = number // tables.MARKERS_PER_PAGE
+        folder = tmp_path / (f"_later_commits/{page}" if page else "_commits")
+        put(folder, {f"write={number + 1:09d}-append-batch{number}-x": b""})
+    names, seen = HadoopPath.names, []
+    monkeypatch.setattr(HadoopPath, "names", lambda path: seen.extend(names(path)) or names(path))
+
+    numbers = Table(spark, str(tmp_path), "id bigint")
+    numbers.append(spark.range(1), "batch10000")
+    assert len(seen) <= 3 * tables.MARKERS_PER_PAGE
+    for label in ("batch10000", "batch9950"):
+        numbers.append(spark.range(1), label)
+    assert [path.name[:15] for path in tmp_path.glob("write=*")] == ["write=000010001"]
+
+
+def test_writes_are_found_across_pages_of_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MARKERS_PER_PAGE", 2)
+    numbers = Table(spark, str(tmp_path), "id bigint")
+    for number in range(11):
+        (numbers.replace if number == 3 else numbers.append)(spark.range(number, number + 1, 1, 1))
+    assert_same_rows(numbers.read(), [(number,) for number in range(3, 11)])
+    assert len(list(tmp_path.glob("_later_commits/*"))) == 5
+
+
+def test_a_small_batch_reads_little_of_a_long_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustered, "MIN_BYTES_TO_SEEK", 0)
+    log = KeyedLog(spark, str(tmp_path), "id bigint", "id")
+    log.append(spark.range(1_000_000, numPartitions=2))
+    found = log.of_keys(spark.range(3))
+    assert sorted(row.id for row in found.collect()) == [0, 1, 2]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 200_000
+
+
 def test_ids_continue_over_appends_and_an_existing_table_is_kept(spark, tmp_path):
     results = ResultTable(spark, str(tmp_path)).create()
     results.add(named(spark, "ab").orderBy(F.desc("record_id")), ["record_id"])

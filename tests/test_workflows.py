@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,6 +10,7 @@ from reelmatch.operators.sites import CapturedSite, StoredSite
 from reelmatch.plans import lookups, records
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import Table
+from reelmatch.sources import saved_pages, workbooks
 from reelmatch.validation import InputError
 from reelmatch.workflows import intake, lookup_task, recovery
 from tests.support.compare import assert_same_rows, rows_of
@@ -18,6 +20,7 @@ from tests.support.rows import (
     capture,
     fetch,
     film_page,
+    put,
     reading,
     request,
     search_page,
@@ -28,13 +31,6 @@ from tests.support.slow_workbooks import key_column, workbook
 from tests.support.stops import Stopped, stop_before_write
 
 
-def put(folder, files):
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 def output(spark, tmp_path, name, *columns):
     return Table(spark, f"{tmp_path}/out/{name}").read().select(*columns)
 
@@ -54,7 +50,6 @@ def test_usable_workbooks_give_requests_and_the_others_reasons(spark, tmp_path):
         "1_5.xlsx": workbook(["Movies"]),
         "1_6.xlsx": b"Movies\nTide\n",
         "1_7.xlsx": b"",
-        "titles.xlsx": workbook(["Movies"], ["Tide"]),
     }
     requests = intake.ingest_requests(spark, put(tmp_path / "in", files), f"{tmp_path}/out")
     assert_same_rows(requests, [(1, 2, 1, " Tide"), (1, 3, 1, None), (1, 4, 1, None), (2, 2, 2, None)])
@@ -64,10 +59,26 @@ def test_usable_workbooks_give_requests_and_the_others_reasons(spark, tmp_path):
         5: "no_rows",
         6: "unreadable",
         7: "unreadable",
-        None: "misnamed",
     }
 
 
+def test_workbooks_of_any_name_get_ids_that_last_while_they_stay_the_same(spark, tmp_path):
+    names = ["movies.xlsx", "_my [list] 100%.XLSX", "7/movies (1).xlsx", "desk/deep/er/titles"]
+    files = {name: workbook(["Movies"], [str(n)]) for n, name in enumerate(names)}
+    folder = put(tmp_path / "in", files | {"_SUCCESS": b"", "desk/.titles.crc": b"x"})
+
+    def ids():
+        sheets = workbooks.read_sheets(workbooks.read_uploads(spark, folder))
+        return [row[1:] for row in sorted(rows_of(sheets.select("cells", "file_id", "run_id")))]
+
+    before = ids()
+    file_ids, (root, same_root, numbered, deep) = zip(*before)
+    assert len(set(file_ids)) == 4 and root == same_root != deep and numbered == 7
+    put(tmp_path / "in", {"movies.xlsx": workbook(["Movies"], ["0"], ["more"])})
+    changed, *others = ids()
+    assert others == before[1:] and changed[0] not in file_ids
+
+
 def test_a_folder_without_requests_fails_after_listing_its_files(spark, tmp_path):
     folder = put(tmp_path / "in", {"1_1.xlsx": workbook(["Movies"])})
     with pytest.raises(InputError, match="no requests"):
@@ -84,6 +95,7 @@ def test_a_restarted_task_finishes_without_storing_a_request_twice(spark, tmp_pa
         "2_1.xlsx": workbook(["Movies"], ["Fog"]),
         "1_2.xlsx": workbook(["Movies"], ["Tide"], [], ["Tide"]),
         "9_3.xlsx": workbook(["Movies"], ["Tide"]),
+        "3_4.xlsx": b"",
     }
     movies = ResultTable(spark, f"{tmp_path}/movies").create(table(spark, "stored_movies", [{"id": 40}]))
 
@@ -111,7 +123,16 @@ def test_a_restarted_task_finishes_without_storing_a_request_twice(spark, tmp_pa
     assert outbox.where("deliverable").first().path == str(report)
     counts = ["rows_read", "rows_processed", "rows_stored", "rows_successful", "rows_exported"]
     totals = output(spark, tmp_path, "run_totals", "run_id", *counts)
-    assert_same_rows(totals, [(1, 3, 0, 3, 2, 3), (2, 1, 0, 1, 0, 1), (9, 1, 0, 1, 1, 1)])
+    assert_same_rows(totals, [(1, 3, 3, 3, 2, 3), (2, 1, 1, 1, 0, 1), (3, 0, 0, 0, 0, 0), (9, 1, 1, 1, 1, 1)])
+    assert_same_rows(
+        output(spark, tmp_path, "run_totals", "run_id", "report_files", "recipients", "outcome"),
+        [
+            (1, [report.name], ["desk@example.com"], "ready"),
+            (2, ["movie_reviews_20260308_020000.xlsx"], [], "no_recipients"),
+            (3, [], [], "no_requests"),
+            (9, ["movie_reviews_unknown.xlsx"], [], "no_recipients"),
+        ],
+    )
 
 
 def test_saved_pages_keep_every_byte(spark, tmp_path):
@@ -127,6 +148,14 @@ def test_saved_pages_keep_every_byte(spark, tmp_path):
     assert_same_rows(output(spark, tmp_path, "missing_files", "page_id"), [(3,)])
 
 
+def test_saved_pages_leave_a_task_in_batches_of_bounded_size(tmp_path):
+    pages = {f"{n}.html": bytes([n]) * 40 for n in range(7)}
+    put(tmp_path, pages)
+    batches = list(saved_pages._with_files(tmp_path.as_uri(), 100, [pa.record_batch({"page_id": range(8)})]))
+    assert [batch.num_rows for batch in batches] == [3, 3, 2]
+    assert rows_of(pa.Table.from_batches(batches)) == list(enumerate([*pages.values(), None]))
+
+
 def test_resuming_again_adds_nothing(spark, tmp_path, captured_site):
     stops = {1: 1, 2: None, 3: 5}
     runs = table(spark, "lookup_runs", [{"run_id": r, "done_before_stop": n} for r, n in stops.items()])
@@ -149,13 +178,13 @@ def test_a_stopped_or_repeated_retry_changes_nothing(spark, tmp_path, captured_s
     stored = table(spark, "id bigint, movie_name string, rating string, status string", rows)
     movies = ResultTable(spark, f"{tmp_path}/movies").create(stored)
 
-    with pytest.raises(Stopped), stop_before_write("movies"):
+    with pytest.raises(Stopped), stop_before_write("repairs"):
         recovery.retry_failures(movies, captured_site)
     assert_same_rows(movies.read().select(*stored.columns), rows)
-    recovery.retry_failures(movies, captured_site)
-    repaired = movies.folders()
-    recovery.retry_failures(movies, captured_site)
-    assert movies.folders() == repaired
+    unrepaired = movies.folders()
+    for _ in range(2):
+        recovery.retry_failures(movies, captured_site)
+    assert movies.folders() == unrepaired and len(Table(spark, f"{movies.path}/repairs").folders()) == 1
     assert_same_rows(movies.read().select(*stored.columns), [rows[0], (2, "Tide", "R", "Success"), rows[2]])
 
 
