@@ -51,18 +51,20 @@ def near_duplicate_classes(
     sketch = chunked_udf(rule.sketches, "digest binary, bands array<long>")("text")
     sketches = materialize(with_fields(texts, sketch).drop("text"))
 
-    originals = sketches.groupBy("digest").agg(F.min("node").alias("target"), F.first("bands").alias("bands"))
+    by_digest = sketches.groupBy("digest")
+    originals = materialize(by_digest.agg(F.min("node").alias("target"), F.first("bands").alias("bands")))
     copies = lookup_join(sketches, originals, "digest", "inner", spread_by="node").select("node", "target")
-    followers = _bucket_followers(originals.select(F.col("target").alias("node"), "bands"))
+    followers = materialize(_bucket_followers(originals))
     involved = _involved_texts(texts, followers, rule)
+    roots = _roots(materialize(copies.where("node != target")).union(_verified(followers, involved, rule)))
 
-    roots = _roots(copies.union(_verified(followers, involved, rule)))
     partners, more_to_offer = FIRST_PARTNERS, True
     while more_to_offer:
         offers = materialize(_offers(followers, roots, involved, rule, tile_rows, partners))
         any_offer, more_to_offer = offers.agg(F.count("*") > 0, F.bool_or("has_more")).first()
-        if any_offer:
-            roots = _roots(roots.toDF("node", "target").union(_verified(offers, involved, rule)))
+        if any_offer and not (links := _verified(offers, involved, rule)).isEmpty():
+            roots = _roots(links.union(roots))
+        followers = followers.join(offers.where("has_more").select("band").distinct(), "band", "left_semi")
         partners *= PARTNER_GROWTH
 
     classed = sketches.select("node").distinct().join(roots, "node", "left")
@@ -82,10 +84,9 @@ def drop_near_duplicates(documents: DataFrame, rule: NearCopyRule = NearCopyRule
     return once.join(kept, "doc_id", "left_semi").select("row.*").union(documents.where("doc_id IS NULL"))
 
 
-@keeps_only_result
 def _bucket_followers(originals: DataFrame) -> DataFrame:
     """Each `node` that is not the first in the bucket of a `band`, with that first as `target`."""
-    members = materialize(originals).select("node", F.explode("bands").alias("band"))
+    members = originals.select(F.col("target").alias("node"), F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("target"), F.count("*").alias("size"))
     shared = buckets.where(F.col("size") > 1).drop("size")
     return lookup_join(members, shared, "band", "inner", spread_by="node").where("node != target")
@@ -115,11 +116,17 @@ def _verified(pairs: DataFrame, involved: DataFrame, rule: NearCopyRule) -> Data
     )
     # Marked so that the optimizer does not move it into the join's condition.
     is_near = chunked_udf(rule.are_near_copies, "boolean").asNondeterministic()
-    return with_both.select("node", "target", is_near("text", "target_text").alias("near")).where("near").drop("near")
+    judged = with_both.select("node", "target", is_near("text", "target_text").alias("near"))
+    return materialize(judged.where("near").drop("near"))
 
 
 def _offers(
-    followers: DataFrame, roots: DataFrame, involved: DataFrame, rule: NearCopyRule, tile_rows: int, partners: int
+    followers: DataFrame,
+    roots: DataFrame,
+    involved: DataFrame,
+    rule: NearCopyRule,
+    tile_rows: int,
+    partners: int,
 ) -> DataFrame:
     """Pairs from one bucket but different classes that may be near copies.
 
@@ -136,8 +143,8 @@ def _offers(
         best = np.argsort(-bounds, axis=1, kind="stable")[:, :partners]
         row, place = np.nonzero(np.take_along_axis(bounds, best, axis=1))
         has_more = np.count_nonzero(bounds, axis=1)[row] > partners
-        offered = [left["node"].take(row), right["node"].take(best[row, place]), has_more]
-        return pa.table(offered, ["node", "target", "has_more"])
+        offered = left["band"].take(row), left["node"].take(row), right["node"].take(best[row, place])
+        return pa.table([*offered, has_more], ["band", "node", "target", "has_more"])
 
     classed = followers.join(roots, "node", "left")
     members = materialize(classed.select("band", "node", F.coalesce("root", "node").alias("class")))
@@ -146,7 +153,7 @@ def _offers(
     return (
         tiles.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .groupBy("band", "left", "right")
-        .applyInArrow(screen, "node long, target long, has_more boolean")
+        .applyInArrow(screen, "band long, node long, target long, has_more boolean")
     )
 
 
@@ -180,11 +187,12 @@ def _blocks(members: DataFrame, tile_rows: int) -> DataFrame:
 def _roots(links: DataFrame) -> DataFrame:
     """The least node of its component as `root`, for each `node` that is not that one itself.
 
-    Tasks first contract their own share of the links, which saves passes over all of them.
+    Tasks first contract their own bounded share of the links. That saves passes over all of them,
+    and leaves none to make if there was only one share.
     """
-    links = materialize(links.where("node != target"))
     tasks = math.ceil(links.count() / LINKS_PER_TASK) or 1
-    return component_roots(links.repartition(tasks).mapInArrow(_contract, "node long, target long"))
+    stars = links.repartition(tasks).mapInArrow(_contract, "node long, target long").where("node != target")
+    return component_roots(stars) if tasks > 1 else materialize(stars.toDF("node", "root"))
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
