@@ -64,7 +64,7 @@ def settle_copies(super_kmers: pa.Table) -> tuple[pa.Table, pa.Table]:
     places = super_kmers.select(_ORIGIN).take(rows).append_column("id", [ids[rows]])
     once = places.append_column("row", [rows]).group_by([*_ORIGIN, "id"], use_threads=False)
     kept = super_kmers.take(once.aggregate([("row", "min")])["row_min"])
-    return kept, _spans(copies, 0, Words(copies["words"].combine_chunks()).counts)
+    return kept, _joined(_spans(copies, 0, Words(copies["words"].combine_chunks()).counts))
 
 
 def repeated_spans(super_kmers: pa.Table, window: int) -> pa.Table:
@@ -103,6 +103,14 @@ def _spans(super_kmers: pa.Table, skipped: np.ndarray | int, lengths: np.ndarray
     return spans.append_column("stop", [(start + lengths).astype(np.int32)])
 
 
+def _joined(spans: pa.Table) -> pa.Table:
+    """`spans` with each run of overlapping neighbours as one, so that a copied passage is one row."""
+    doc_id, variant, start, stop = (column.to_numpy() for column in spans.columns)
+    breaks = (start < np.roll(start, 1)) | (start > np.roll(stop, 1))
+    first, _ = runs(doc_id, variant, np.cumsum(breaks))
+    return spans.select(_ORIGIN).take(first).append_column("stop", [np.maximum.reduceat(stop, first)])
+
+
 def train_dictionary(excerpts: list[bytes], size: int = 2**16) -> bytes:
     """A compression dictionary, which lets even a parcel of one super-k-mer shrink; may be empty."""
     try:
