@@ -57,7 +57,8 @@ def remove_repeated_passages(
     names = [unused_name(documents, f"_{name}") for name in found.columns]
     of_id, of_variant, spans = map(F.col, names)
     marked = documents.join(found.toDF(*names), (doc_id == of_id) & (variant == of_variant), "left")
-    cut_out = chunked_udf(_without_spans, "text string, n_words long, n_removed long")
+    # Marked so that the optimizer does not evaluate it again for a later filter on its result.
+    cut_out = chunked_udf(_without_spans, "text string, n_words long, n_removed long").asNondeterministic()
     return with_fields(marked, cut_out(whole_text(), spans)).drop(*names)
 
 
