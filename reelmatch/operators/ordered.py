@@ -127,14 +127,15 @@ class OrderedRows:
             .orderBy("_slice")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        # At most two slices per cut, which bounds both this window and the broadcast.
+        # At most two slices per cut, which bounds this window. Summaries may be long texts, so they are
+        # broadcast only if Spark finds them small; the rows are shuffled by these keys in any case.
         earlier = (
             self.sliced.where(F.col("_slice") >= 0)
             .groupBy(*groups)
             .agg(summary.alias("_summary"))
             .select(*groups, combined.over(before).alias("_earlier"))
         )
-        return self.sliced.join(F.broadcast(earlier), groups, "left")
+        return self.sliced.join(earlier, groups, "left")
 
     def _adding(self, rows: DataFrame, name: str, value: Column) -> "OrderedRows":
         return replace(self, sliced=rows.withColumn(name, value).drop("_earlier"))

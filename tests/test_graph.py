@@ -1,10 +1,12 @@
 """The iterative jobs on long chains, loops and hubs."""
 
+import os
 import random
 from itertools import pairwise
 from unittest.mock import patch
 
 from reelmatch.operators import graph, links
+from reelmatch.scratch import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.rows import capture, fetch, request, table
 from tests.support.slow_lookup import STORED_SEARCH
@@ -95,3 +97,12 @@ def test_a_changed_title_joins_two_groups(spark):
     rows = capture("x", *((title, 0, link, "movie") for title, link in listings), ("Fog", 0, "a", "tv"))
     expected = [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("d", "d", 1, 1)]
     assert_same_rows(links.title_alias_groups(table(spark, "search_candidates", rows)), expected)
+
+
+def test_only_the_last_pass_is_kept(spark):
+    chain = table(spark, EDGES, list(pairwise(range(9))))
+    folder = shared_folder(spark).removeprefix("file:")
+    for job in (graph.chain_ends, graph.component_roots, lambda edges: graph.depths(edges.limit(1), edges)):
+        before = set(os.listdir(folder))
+        assert not job(chain).isEmpty()
+        assert len(set(os.listdir(folder)) - before) == 1

@@ -136,9 +136,8 @@ def test_only_exact_copies_are_compacted(run):
 
 def test_films_rank_by_critics_and_then_by_audience(run):
     scores = [("a", "99", "1"), ("A", "80%", None), ("b", "80", "10"), ("c", "--", "99")]
-    rows = stored(
-        *({"movie_name": n, "tomatometer_score": c, "audience_score": a, "genres": "War, N/A,War"} for n, c, a in scores)
-    )
+    fields = "movie_name", "tomatometer_score", "audience_score"
+    rows = stored(*(dict(zip(fields, film), genres="War, N/A,War") for film in scores))
     expected = [("War", 1, 3, "b", 80, 10), ("War", 2, 2, "A", 80, None)]
     assert_same_rows(run(results.top_films_per_genre, stored_movies=rows), expected)
 
