@@ -24,8 +24,8 @@ def brute_force(rows):
 
 def check(turns, rows):
     examples = chat.expand_conversations(turns)
-    read_back = examples.select("conv_id", "n_turns", chat.read_turns("text"), chat.loss_text(), "has_target", "is_last")
-    assert_same_rows(read_back, brute_force(rows))
+    read_back = chat.read_turns("text"), chat.loss_text()
+    assert_same_rows(examples.select("conv_id", "n_turns", *read_back, "has_target", "is_last"), brute_force(rows))
 
 
 def test_only_the_last_reply_of_an_example_is_trained_on(spark):
