@@ -20,6 +20,11 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. Spark keeps idle workers, which would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunk_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of items whose `sizes` add up to at most `limit`, not counting the last of each run."""
     chunk = (np.cumsum(sizes) - sizes) // limit
@@ -40,6 +45,7 @@ def batch_chunks(
     """`batches` cut so that each piece holds about `limit` bytes of `column` at most."""
     for batch in batches:
         yield from (batch[rows] for rows in chunk_slices(byte_sizes(batch[column]), limit))
+        release_memory()
 
 
 def chunked_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
@@ -48,7 +54,9 @@ def chunked_udf(function: Callable[..., pa.Array], return_type: str) -> Callable
     def in_chunks(*columns: pa.Array) -> pa.Array:
         sizes = sum(byte_sizes(column).astype(np.int64) for column in columns)
         parts = (function(*(column[rows] for column in columns)) for rows in chunk_slices(sizes))
-        return pa.concat_arrays(list(parts))
+        result = pa.concat_arrays(list(parts))
+        release_memory()
+        return result
 
     return F.arrow_udf(in_chunks, return_type)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.llm import super_kmers
 from reelmatch.llm.arrays import offsets_of, scramble, text_array, text_bytes
-from reelmatch.llm.chunks import batch_chunks, chunked_udf, struct_array
+from reelmatch.llm.chunks import batch_chunks, chunked_udf, release_memory, struct_array
 from reelmatch.llm.columns import unused_name, whole_text, with_fields
 from reelmatch.scratch import keeps_only_result, materialize
 from reelmatch.session import shuffle_partitions
@@ -118,6 +118,7 @@ class _Routing:
             yield from super_kmers.repeated_spans(held, self.window).to_batches()
             yield from settled
             settled.clear()
+            release_memory()
         yield from settled
 
 
