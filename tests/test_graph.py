@@ -1,12 +1,10 @@
 """The iterative jobs on long chains, loops and hubs."""
 
-import os
 import random
 from itertools import pairwise
 from unittest.mock import patch
 
 from reelmatch.operators import graph, links
-from reelmatch.scratch import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.rows import capture, fetch, request, table
 from tests.support.slow_lookup import STORED_SEARCH
@@ -99,10 +97,11 @@ def test_a_changed_title_joins_two_groups(spark):
     assert_same_rows(links.title_alias_groups(table(spark, "search_candidates", rows)), expected)
 
 
-def test_only_the_last_pass_is_kept(spark):
+def test_only_the_last_pass_is_kept(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", str(tmp_path))
     chain = table(spark, EDGES, list(pairwise(range(9))))
-    folder = shared_folder(spark).removeprefix("file:")
-    for job in (graph.chain_ends, graph.component_roots, lambda edges: graph.depths(edges.limit(1), edges)):
-        before = set(os.listdir(folder))
+    jobs = graph.chain_ends, graph.component_roots, lambda edges: graph.depths(edges.limit(1), edges)
+    for results, job in enumerate(jobs, start=1):
         assert not job(chain).isEmpty()
-        assert len(set(os.listdir(folder)) - before) == 1
+        assert len(list(tmp_path.iterdir())) == results
