@@ -16,6 +16,7 @@ from reelmatch.llm.neighbours import nearest_neighbours
 from reelmatch.llm.quality import QualityModel, fit_quality_model, score_quality
 from reelmatch.llm.substring_dedup import remove_repeated_passages
 from reelmatch.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rule
+from reelmatch.operators.costly import over_all_cores
 from reelmatch.validation import InputError
 
 URL_RULES = (
@@ -100,7 +101,7 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     tokenizer = bpe.WordBpe(tokenizer_path(BPE_FILE, tokenizer_dir))
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = over_all_cores(read_corpus_table(spark, data_dir, "documents"))
     return documents.select("doc_id", bpe.encode("text", tokenizer).alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
