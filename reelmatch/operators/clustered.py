@@ -27,12 +27,13 @@ def seek(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """`keyed.sieve` for a table `with_key_hash`.
 
     Up to `MAX_SOUGHT_KEYS` hashes go into the Parquet scan, which skips the row groups and pages
-    whose range has none of them.
+    whose range has none of them. Rows that were stored without a hash always get through.
     """
     if is_worth_seeking(table):
         hashes = wanted.select(F.xxhash64(*wanted.columns)).distinct().take(MAX_SOUGHT_KEYS + 1)
         if len(hashes) <= MAX_SOUGHT_KEYS:
-            return table.where(_is_any_of([value for (value,) in hashes])).drop(KEY_HASH)
+            is_sought = _is_any_of([value for (value,) in hashes]) | F.col(KEY_HASH).isNull()
+            return table.where(is_sought).drop(KEY_HASH)
     return sieve(table, key, wanted).drop(KEY_HASH)
 
 

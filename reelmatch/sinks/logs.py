@@ -19,7 +19,7 @@ class KeyedLog:
         """Add `rows`, and merge the batches into one sorted run once they outweigh the last."""
         self._table.append(with_key_hash(rows, self.key).sortWithinPartitions(KEY_HASH), label)
         if self._table.is_fragmented():
-            self._table.replace(self._table.read().orderBy(KEY_HASH))
+            self._table.replace(with_key_hash(self.read(), self.key).orderBy(KEY_HASH))
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -125,6 +125,12 @@ def test_a_small_batch_reads_little_of_a_long_log(spark, tmp_path, monkeypatch):
     assert 0 < scan.metrics().apply("numOutputRows").value() < 200_000
 
 
+def test_a_log_continues_a_table_without_key_hashes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustered, "MIN_BYTES_TO_SEEK", 0)
+    Table(spark, str(tmp_path), "id bigint").append(spark.range(1))
+    assert_same_rows(KeyedLog(spark, str(tmp_path), "id bigint", "id").of_keys(spark.range(1)), [(0,)])
+
+
 def test_ids_continue_over_appends_and_an_existing_table_is_kept(spark, tmp_path):
     results = ResultTable(spark, str(tmp_path)).create()
     results.add(named(spark, "ab").orderBy(F.desc("record_id")), ["record_id"])
