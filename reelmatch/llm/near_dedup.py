@@ -6,7 +6,9 @@ pairs in all buckets would give, but those pairs are never listed:
 1. Exact copies are reduced to one text.
 2. Each member of a bucket is verified against the bucket's first. That alone joins up a large group
    of near copies, in linear time.
-3. Where a bucket still holds several classes, the members outside its largest class are screened
+3. A common passage can crowd a bucket with texts that are otherwise unlike. Counting their shingles
+   shows, in linear time, which have too many of their own to be anyone's near copy. Those leave it.
+4. Where a bucket still holds several classes, the members outside its largest class are screened
    against all others, in tiles of bounded size and by a bound that rules out no near copy.
 """
 
@@ -29,6 +31,9 @@ from reelmatch.scratch import keeps_only_result, materialize
 TILE_ROWS = 512
 LINKS_PER_TASK = 1_000_000
 
+# With more blocks than this outside a bucket's largest class, counting shingles is cheaper than screening.
+CROWDED_BLOCKS = 8
+
 # One link joins two classes, so a text first offers few partners in a tile, and more in each further pass.
 FIRST_PARTNERS = 2
 PARTNER_GROWTH = 32
@@ -148,6 +153,7 @@ def _offers(
 
     classed = followers.join(roots, "node", "left")
     members = materialize(classed.select("band", "node", F.coalesce("root", "node").alias("class")))
+    members = _without_loners(members, involved, rule, tile_rows)
     blocks = _blocks(members, tile_rows).join(involved.drop("text"), "node")
     tiles = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks_to_meet") - 1)))
     return (
@@ -157,14 +163,42 @@ def _offers(
     )
 
 
-def _blocks(members: DataFrame, tile_rows: int) -> DataFrame:
-    """The members of buckets with several classes, each with its `block` in the bucket.
+def _without_loners(members: DataFrame, involved: DataFrame, rule: NearCopyRule, tile_rows: int) -> DataFrame:
+    """`members`, less those in crowded buckets whose class cannot be linked to another one there."""
+    is_crowded = F.col("outer_blocks") > CROWDED_BLOCKS
+    crowded = materialize(_mixed_buckets(members, tile_rows).where(is_crowded).select("band"))
+    if crowded.isEmpty():
+        return members
+    crowd, others = (lookup_join(members, crowded, "band", how, spread_by="node") for how in ("inner", "left_anti"))
+    loners = _lone_classes(involved.join(crowd.select("node", "class").distinct(), "node"), rule)
+    linkable = lookup_join(crowd, loners, "class", "left_anti", spread_by="node", sized_like=members)
+    return materialize(others.unionByName(linkable))
 
-    The blocks of the largest class come last and need not meet each other, so a member has to meet
-    the first `blocks_to_meet`.
+
+def _lone_classes(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Each `class` of `texts` that has too many shingles of its own for a link to any of the others.
+
+    A shingle is a class's own if all of its texts have it and no other text does. Counts tell that,
+    so tasks aggregate frequent shingles before the shuffle and none is joined back to its texts.
     """
+    shingles = F.explode(chunked_udf(rule.shingle_lists, "array<long>")("text"))
+    own = (
+        texts.select("class", shingles.alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("class").alias("class"), F.max("class").alias("last_class"), F.count("*").alias("texts"))
+        .where(F.col("class") == F.col("last_class"))
+        .groupBy("class", "texts")
+        .agg(F.count("*").alias("own"))
+    )
+    classes = texts.groupBy("class").agg(F.count("*").alias("texts"), F.max("size").alias("size"))
+    is_lone = F.col("own") > rule.max_unshared * F.col("size")
+    return classes.join(own, ["class", "texts"]).where(is_lone).select("class")
+
+
+def _mixed_buckets(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Each `band` with several classes: its largest as `core`, and how many blocks that and the rest fill."""
     largest = F.max(F.struct("count", "class"))
-    mixed = (
+    return (
         members.groupBy("band", "class")
         .count()
         .groupBy("band")
@@ -175,6 +209,15 @@ def _blocks(members: DataFrame, tile_rows: int) -> DataFrame:
         )
         .where(F.col("outer_blocks") > 0)
     )
+
+
+def _blocks(members: DataFrame, tile_rows: int) -> DataFrame:
+    """The members of buckets with several classes, each with its `block` in the bucket.
+
+    The blocks of the largest class come last and need not meet each other, so a member has to meet
+    the first `blocks_to_meet`.
+    """
+    mixed = _mixed_buckets(members, tile_rows)
     in_core, dealt = F.col("class") == F.col("core"), F.xxhash64("node")
     core_blocks, outer_blocks = F.col("core_blocks"), F.col("outer_blocks")
     block = F.when(in_core, outer_blocks + F.pmod(dealt, core_blocks)).otherwise(F.pmod(dealt, outer_blocks))

@@ -74,6 +74,16 @@ class NearCopyRule:
         np.bitwise_xor.at(parity, (owners_of(counts), word), np.uint64(1) << (shingles & 63))
         return struct_array(size=counts, parity=pa.array(map(bytes, parity.astype("<u8")), pa.binary()))
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """For each text, the hashes of its shingles, which all differ."""
+        shingles, counts = self._shingles(Words(pc.utf8_lower(texts)))
+        return list_array(shingles.view(np.int64), counts)
+
+    @property
+    def max_unshared(self) -> float:
+        """The largest share of a text's shingles that a near copy of it can lack."""
+        return 1 - self.min_overlap + _ROUNDING
+
     def overlap_bounds(self, left: pa.Table, right: pa.Table) -> np.ndarray:
         """For each pair of `outlines`, an upper bound on the overlap, or 0 if that is too low.
 

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -23,7 +24,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support.compare import assert_same_rows, load
+from tests.support.compare import assert_same_rows, load, rows_of
 
 RULE = NearCopyRule()
 SEQUENCES = st.lists(st.integers(0, 2), max_size=25)
@@ -88,7 +89,9 @@ def test_bands_agree_as_often_as_the_overlap_predicts_unless_the_order_differs()
     assert shared_bands(["a"] * 20, ["a"] * 400) == 0
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_blocks", [1, near_dedup.CROWDED_BLOCKS])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, crowded_blocks):
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", crowded_blocks)
     monkeypatch.setattr(near_dedup, "PARTNER_GROWTH", 3)
     monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", 40)
     passage = random_words(0, 70)
@@ -102,6 +105,25 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert_same_rows(result, classes(range(len(texts)), links))
 
 
+def test_texts_that_only_share_a_passage_are_not_screened_in_pairs(spark, monkeypatch, tiny_tasks):
+    screened, blocks = set(), near_dedup._blocks
+
+    def noting_blocks(members, tile_rows):
+        screened.update(node for (node,) in rows_of(blocks(members, tile_rows).select("node")))
+        return blocks(members, tile_rows)
+
+    monkeypatch.setattr(near_dedup, "_blocks", noting_blocks)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 0)
+    passage = random_words(0, 104)
+    own_words = [30] * 200 + [26, 25, 0]
+    texts = [passage + [f"own{n}x{word}" for word in range(count)] for n, count in enumerate(own_words)]
+    assert is_near(texts[201], passage) and not is_near(texts[200], passage)
+    texts.append([*texts[7], "more"])
+    result = near_duplicate_classes(texts_table(spark, list(enumerate(map(" ".join, texts)))))
+    assert_same_rows(result, classes(range(len(texts)), [(201, 202), (7, 203)]))
+    assert screened == {201, 202}
+
+
 def test_odd_rows_large_groups_and_clashing_columns(spark, tiny_tasks):
     common, long = random_words(0, 200), random_words(1, 100_000)
     rows = [
