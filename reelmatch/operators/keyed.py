@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmatch.operators.sizes import fits_one_task, most_rows
-from reelmatch.session import rows_per_task
+from reelmatch.session import rows_per_task, shuffle_partitions
+
+# For each task of a shuffle, this many keys may be salted, and a key may have this many pieces.
+HOT_KEYS_PER_TASK = 16
+PIECES_PER_TASK = 16
 
-MAX_HOT_KEYS = 1024
-MAX_PIECES_PER_KEY = 2048
 SAMPLES_PER_PIECE = 100
 TOP_ROWS_PIECES = 64
 
@@ -92,8 +94,9 @@ def lookup_join(
     """Join `rows`, where a key may be hot, to a `lookup` that has few rows per key.
 
     Neither side has to be small. The rows of a hot key are salted by a hash of `spread_by`, and
-    only that key's lookup rows are repeated for each salt. The list of hot keys is broadcast; it
-    holds the `MAX_HOT_KEYS` largest, so a key joined unsalted has at most about 0.1% of the rows.
+    only that key's lookup rows are repeated for each salt. The list of hot keys is broadcast, at 16
+    bytes a key. It holds the largest, `HOT_KEYS_PER_TASK` for each shuffle partition, so on a cluster
+    of any size a key joined unsalted is a small part of what an average task reads.
 
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. Hot keys are sampled right away, from the
     key column; if `rows` is costly, name a cheaper table with the same hot keys as `sized_like`.
@@ -143,7 +146,7 @@ def _hot_keys(rows: DataFrame, key: str, cost_per_row: int) -> DataFrame | None:
         return None
     rows_per_piece = rows_per_task(rows.sparkSession) / cost_per_row
     share = min(1.0, SAMPLES_PER_PIECE / rows_per_piece)
-    pieces = F.ceil(F.col("count") / (share * rows_per_piece))
+    pieces, tasks = F.ceil(F.col("count") / (share * rows_per_piece)), shuffle_partitions(rows.sparkSession)
     found = (
         rows.select(F.xxhash64(key).alias("_hot_key"))
         .sample(share, seed=0)
@@ -151,8 +154,8 @@ def _hot_keys(rows: DataFrame, key: str, cost_per_row: int) -> DataFrame | None:
         .count()
         .where(pieces > 1)
         .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", F.least(pieces, F.lit(MAX_PIECES_PER_KEY)).alias("_pieces"))
+        .limit(HOT_KEYS_PER_TASK * tasks)
+        .select("_hot_key", F.least(pieces, F.lit(PIECES_PER_TASK * tasks)).alias("_pieces"))
         .toArrow()
     )
     return rows.sparkSession.createDataFrame(found) if found.num_rows else None
