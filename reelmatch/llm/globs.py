@@ -11,6 +11,8 @@ import numpy as np
 
 from reelmatch.llm.arrays import offsets_of
 
+# Texts are read side by side while their states fill this many words. Fewer are not worth an array operation.
+MIN_STATE_WORDS = 2**7
 MAX_STATE_WORDS = 2**19
 
 _TOKEN = re.compile(r"\\.|\*\*+|.", re.DOTALL)
@@ -81,7 +83,7 @@ class GlobAutomaton:
         final = np.tile(self._start, (len(texts), 1))
         rows = np.flatnonzero(np.diff(offsets))
         state, at = final[rows], offsets[rows]
-        while len(rows):
+        while state.size >= MIN_STATE_WORDS:
             shifted = state << 1
             shifted[:, 1:] |= state[:, :-1] >> 63
             state = (shifted & self._advance[symbols[at]]) | (state & self._stay[symbols[at]])
@@ -90,4 +92,18 @@ class GlobAutomaton:
             if not goes_on.all():
                 final[rows[~goes_on]] = state[~goes_on]
                 rows, state, at = rows[goes_on], state[goes_on], at[goes_on]
+        for row, words, start in zip(rows, state, at):
+            final[row] = self._read_alone(words, symbols[start : offsets[row + 1]].tolist())
         return final
+
+    def _read_alone(self, state: np.ndarray, symbols: list[int]) -> np.ndarray:
+        """The same steps for the rest of one text, with the words of each mask joined into one integer."""
+
+        def joined(words: np.ndarray) -> int:
+            return int.from_bytes(words.tobytes(), "little")
+
+        masks = {symbol: (joined(self._advance[symbol]), joined(self._stay[symbol])) for symbol in set(symbols)}
+        bits = joined(state)
+        for advance, stay in map(masks.get, symbols):
+            bits = ((bits << 1) & advance) | (bits & stay)
+        return np.frombuffer(bits.to_bytes(state.nbytes, "little"), "<u8")

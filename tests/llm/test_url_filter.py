@@ -1,13 +1,14 @@
 """Glob matching and URL rules. All addresses are made up."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmatch.llm import plans, plans_sql
-from reelmatch.llm.globs import GlobAutomaton
+from reelmatch.llm.globs import MIN_STATE_WORDS, GlobAutomaton
 from reelmatch.llm.url_filter import ALLOW, BLOCK, glob_rule, judge_urls, site_rule
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support.compare import rows_of
@@ -24,7 +25,15 @@ def test_the_automaton_agrees_with_regular_expressions(globs, texts):
     regexes = [re.compile("".join(map(AS_REGEX.get, parts)) + tails[tail], re.DOTALL) for parts, tail in globs]
     expected = [next((n for n, regex in enumerate(regexes) if regex.fullmatch(text)), -1) for text in texts]
     automaton = GlobAutomaton(["".join(parts) + tail for parts, tail in globs])
-    assert automaton.first_matches(texts).tolist() == expected
+    for words_side_by_side in (1, 8, MIN_STATE_WORDS):
+        with patch("reelmatch.llm.globs.MIN_STATE_WORDS", words_side_by_side):
+            assert automaton.first_matches(texts).tolist() == expected
+
+
+def test_the_last_characters_of_very_long_urls_decide():
+    automaton = GlobAutomaton([f"{'x' * 60}/", "*.test/**.exe", "*.test/**"])
+    long = "a.test/" + "ex./" * 250_000
+    assert automaton.first_matches([f"{long}.exe", *["b"] * 500, long]).tolist() == [1, *[-1] * 500, 2]
 
 
 def test_thousands_of_patterns_span_many_machine_words():
