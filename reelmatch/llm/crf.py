@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelmatch.llm.arrays import Sweep, owners_of, ranges
+from reelmatch.llm.arrays import owners_of, ranges
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -15,12 +15,11 @@ class Chains:
     """Sequences of feature vectors laid end to end; sequence `i` has `lengths[i]` of them."""
 
     def __init__(self, features: np.ndarray, lengths: np.ndarray):
-        positions = ranges(0, lengths)
         self.features = features
         self.owners = owners_of(lengths)
-        self.firsts = np.flatnonzero(positions == 0)
-        self.followers = np.flatnonzero(positions)
-        self.sweep = Sweep(positions[self.followers] - 1)
+        self.positions, self.reversed_positions = ranges(0, lengths), ranges(0, lengths[::-1])
+        self.firsts = np.flatnonzero(self.positions == 0)
+        self.followers = np.flatnonzero(self.positions)
 
 
 @dataclass(frozen=True)
@@ -75,19 +74,33 @@ class ChainModel:
 
     def _forward_backward(self, chains: Chains, emissions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Both log-space messages of every item, and the log partition function of its sequence."""
-        transitions = self.transitions
-        forward, backward = emissions.copy(), np.zeros_like(emissions)
-        for step in chains.sweep:
-            items = chains.followers[step]
-            paths = forward[items - 1, :, None] + transitions
-            forward[items] += np.logaddexp(paths[:, 0], paths[:, 1])
-        for step in reversed(chains.sweep):
-            items = chains.followers[step]
-            paths = (backward[items] + emissions[items])[:, None] + transitions
-            backward[items - 1] = np.logaddexp(paths[:, :, 0], paths[:, :, 1])
+
+        def messages(own: np.ndarray, transitions: np.ndarray, positions: np.ndarray) -> np.ndarray:
+            return _path_sums(own.T + transitions[:, :, None] * (positions > 0), positions).T
+
+        forward = messages(emissions, self.transitions, chains.positions)
+        backward = messages(emissions[::-1], self.transitions.T, chains.reversed_positions)[::-1] - emissions
         return forward, backward, np.logaddexp(*(forward + backward).T)
 
 
+def _path_sums(steps: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """For each label and item, the log-space sum over all labellings of its sequence that lead there.
+
+    `steps[a, b, i]` scores label `b` for item `i` after label `a`, which must not matter for a first
+    item. Joining neighbouring steps in pairs halves every sequence, so the work is linear and even a
+    very long one takes few array operations.
+    """
+    sums = steps[0].copy()
+    odd = np.flatnonzero(positions & 1)
+    if len(odd):
+        first, second = steps.take(odd - 1, axis=2), steps.take(odd, axis=2)
+        pairs = np.logaddexp(first[:, :1] + second[0], first[:, 1:] + second[1])
+        sums[:, odd] = _path_sums(pairs, positions[odd] >> 1)
+        even = np.flatnonzero((positions > 0) & (positions & 1 == 0))
+        sums[:, even] = np.logaddexp(*(sums.take(even - 1, axis=1)[:, None] + steps.take(even, axis=2)))
+    return sums
+
+
 def minimise(objective: Objective, size: int, penalty: float, steps: int = 80) -> np.ndarray:
     """The minimum of a convex `objective` plus an L2 `penalty`, by L-BFGS from the origin."""
 

@@ -44,6 +44,16 @@ def test_marginals_are_sums_over_all_labellings():
     assert field.marginals(chains) == pytest.approx(expected)
 
 
+def test_a_very_long_sequence_agrees_with_its_excerpts_and_leaves_its_neighbours_alone():
+    (field, short), draw = random_field(), np.random.default_rng(1).normal
+    features = np.concatenate([draw(size=(300_001, 2)), short.features])
+    found = field.marginals(Chains(features, np.array([300_001, 3, 0, 1, 5])))
+    assert found[-9:].tolist() == field.marginals(short).tolist()
+    for item in (100, 2**17, 299_900):
+        excerpt = Chains(features[item - 100 : item + 101], np.array([201]))
+        assert found[item] == pytest.approx(field.marginals(excerpt)[100])
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     (field, chains), labels = random_field(), np.array([1, 0, 0, 1, 1, 1, 0, 1, 0])
     value, gradient = field.loss(chains, labels)
