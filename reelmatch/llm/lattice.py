@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from reelmatch.llm.arrays import Sweep, owners_of, text_bytes
-from reelmatch.llm.chunks import byte_sizes, chunk_slices
+from reelmatch.llm.chunks import chunk_slices
 
-# A lattice takes some 200 bytes for each byte of its words.
+# A lattice takes some 200 bytes for each byte of its text.
 LATTICE_BYTES = 2**17
 
 # No unigram model gives a piece a log probability this low; such scores are negated merge ranks.
@@ -29,6 +29,15 @@ class PieceTrie:
         self._steps = pd.Index([256 * node_of[prefix[:-1]] + prefix[-1] for prefix in prefixes])
         self._piece_at = np.full(len(prefixes), -1, np.int32)
         self._piece_at[[node_of[piece] for piece in pieces]] = np.arange(len(pieces))
+        self._are_neighbours = np.zeros((256, 256), bool)
+        for first, second in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
+            self._are_neighbours[first, second] = True
+
+    def seams(self, content: np.ndarray) -> np.ndarray:
+        """Both ends of the bytes `content`, and the places between two that no piece has side by side."""
+        is_seam = np.ones(len(content) + 1, bool)
+        is_seam[1:-1] = ~self._are_neighbours[content[:-1], content[1:]]
+        return np.flatnonzero(is_seam)
 
     def occurrences(self, content: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, the stop and the piece number of each occurrence in the bytes `content`."""
@@ -44,18 +53,17 @@ class PieceTrie:
 
 
 class _Lattice:
-    """A node before and after each byte of each word, and an edge for each piece between two."""
+    """For each stretch between two `seams`, a node before and after each byte, and an edge for each piece."""
 
-    def __init__(self, words: pa.Array, trie: PieceTrie, scores: np.ndarray):
-        content, offsets = text_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
+    def __init__(self, content: np.ndarray, seams: np.ndarray, trie: PieceTrie, scores: np.ndarray):
         starts, stops, self.pieces = trie.occurrences(content)
-        word = owners_of(np.diff(offsets))[starts]
-        self._sources, self._targets, self._weights = starts + word, stops + word, scores[self.pieces]
-        self._sweep = Sweep(starts - offsets[word])
-        self._last_nodes = offsets[1:] + np.arange(len(words))
+        stretch, stretches = owners_of(np.diff(seams))[starts], np.arange(len(seams) - 1)
+        self._sources, self._targets, self._weights = starts + stretch, stops + stretch, scores[self.pieces]
+        self._sweep = Sweep(starts - seams[stretch])
+        self._last_nodes = seams[1:] + stretches
 
-        self._forward = np.full(len(content) + len(words), -np.inf)
-        self._forward[offsets[:-1] + np.arange(len(words))] = 0
+        self._forward = np.full(len(content) + len(stretches), -np.inf)
+        self._forward[seams[:-1] + stretches] = 0
         for edges in self._sweep:
             targets = self._targets[edges]
             arriving = self._forward[self._sources[edges]] + self._weights[edges]
@@ -64,11 +72,11 @@ class _Lattice:
     def log_probabilities(self) -> np.ndarray:
         return self._forward[self._last_nodes]
 
-    def edge_counts(self, word_counts: np.ndarray) -> np.ndarray:
-        """Let each word's count flow back from its end, divided as the forward mass came in."""
+    def edge_counts(self, stretch_counts: np.ndarray) -> np.ndarray:
+        """Let each stretch's count flow back from its end, divided as the forward mass came in."""
         through = np.exp(self._forward[self._sources] + self._weights - self._forward[self._targets])
         flow = np.zeros(len(self._forward))
-        flow[self._last_nodes] = word_counts
+        flow[self._last_nodes] = stretch_counts
         for edges in reversed(self._sweep):
             through[edges] *= flow[self._targets[edges]]
             np.add.at(flow, self._sources[edges], through[edges])
@@ -112,18 +120,27 @@ class Subwords:
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """For each word, the natural log of its probability summed over all segmentations."""
-        found = np.empty(len(words))
-        for rows, lattice in self._lattices(words):
-            found[rows] = lattice.log_probabilities()
+        found = np.zeros(len(words))
+        for owners, lattice in self._lattices(words):
+            np.add.at(found, owners, lattice.log_probabilities())
         return found
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in a text that has `counts` of the `words`."""
         total = np.zeros(len(self.scores))
-        for rows, lattice in self._lattices(words):
-            total += np.bincount(lattice.pieces, lattice.edge_counts(counts[rows]), len(total))
+        for owners, lattice in self._lattices(words):
+            total += np.bincount(lattice.pieces, lattice.edge_counts(counts[owners]), len(total))
         return total
 
-    def _lattices(self, words: pa.Array) -> Iterator[tuple[slice, _Lattice]]:
-        for rows in chunk_slices(byte_sizes(words), LATTICE_BYTES):
-            yield rows, _Lattice(words[rows], self.trie, self.scores)
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, _Lattice]]:
+        """Lattices that together cover `words`, each with the number of the word that each stretch is from.
+
+        Every segmentation passes through every seam, so a word's probability is the product of those
+        of its stretches. A text without white space is thus worked out in many short, parallel steps.
+        """
+        content, offsets = text_bytes(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
+        seams = self.trie.seams(content)
+        for stretches in chunk_slices(np.diff(seams), LATTICE_BYTES):
+            own = seams[stretches.start : stretches.stop + 1]
+            owners = np.searchsorted(offsets, own[:-1], side="right") - 1
+            yield owners, _Lattice(content[own[0] : own[-1]], own - own[0], self.trie, self.scores)
