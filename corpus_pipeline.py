@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch.llm import bpe, plans
-from reelmatch.llm.columns import keeping_columns
+from reelmatch.llm.columns import keeping_columns, unused_name
 from reelmatch.llm.mixing import mix_sources, source_rates
 from reelmatch.llm.near_dedup import drop_near_duplicates
 from reelmatch.llm.quality import keep_good_documents
@@ -46,14 +46,13 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `token_ids`, `n_tokens`, and a digest of what the ids decode to."""
-    tokenizer = bpe.WordBpe(plans.tokenizer_path(plans.BPE_FILE))
-    encoded = docs.withColumn("token_ids", bpe.encode("text", tokenizer)).drop("text")
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(bpe.decode("token_ids", tokenizer), 256),
-        }
-    )
+    tokenizer, tokens = bpe.WordBpe(plans.tokenizer_path(plans.BPE_FILE)), unused_name(docs, "_tokens")
+    results = {
+        "token_ids": F.col(f"{tokens}.ids"),
+        "n_tokens": F.size(f"{tokens}.ids").cast("long"),
+        "decoded_sha256": F.sha2(f"{tokens}.decoded", 256),
+    }
+    return docs.withColumn(tokens, bpe.round_trip("text", tokenizer)).withColumns(results).drop("text", tokens)
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from reelmatch.llm.arrays import list_array, offsets_of, ranges, text_array, text_bytes
-from reelmatch.llm.chunks import chunked_udf
+from reelmatch.llm.chunks import chunked_udf, struct_array
 from reelmatch.llm.columns import whole_text
 from reelmatch.llm.merges import MergeTable
 from reelmatch.llm.words import Words
@@ -168,13 +168,26 @@ def decode(ids: Column | str, tokenizer: WordBpe, readable: bool = False) -> Col
 
 def packed(ids: Column | str) -> Column:
     """`ids` as little-endian unsigned 32-bit integers, the way trainers map them. Nulls are skipped."""
+    return chunked_udf(_pack, "binary")(F.coalesce(ids, F.array()))
 
-    def pack(lists: pa.ListArray) -> pa.Array:
-        numbers = _without_nulls(lists, lists.flatten())
-        content = numbers.values.to_numpy().astype("<u4").view(np.uint8)
-        return text_array(content, 4 * numbers.offsets.to_numpy()).view(pa.binary())
 
-    return chunked_udf(pack, "binary")(F.coalesce(ids, F.array()))
+def round_trip(text: Column | str, tokenizer: WordBpe) -> Column:
+    """A struct of the `ids` that `encode` gives, the same ids `packed`, and what they are `decoded` to.
+
+    Those steps as separate columns take two Python workers a task, and send every id from one to the other.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return struct_array(ids=ids, packed=_pack(ids), decoded=tokenizer.decode(ids))
+
+    return chunked_udf(there_and_back, "ids array<int>, packed binary, decoded string")(whole_text(text))
+
+
+def _pack(lists: pa.ListArray) -> pa.Array:
+    numbers = _without_nulls(lists, lists.flatten())
+    content = numbers.values.to_numpy().astype("<u4").view(np.uint8)
+    return text_array(content, 4 * numbers.offsets.to_numpy()).view(pa.binary())
 
 
 def _without_nulls(lists: pa.ListArray, items: pa.Array) -> pa.ListArray:

@@ -102,11 +102,11 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     tokenizer = bpe.WordBpe(tokenizer_path(BPE_FILE, tokenizer_dir))
     documents = over_all_cores(read_corpus_table(spark, data_dir, "documents"))
-    return documents.select("doc_id", bpe.encode("text", tokenizer).alias("ids")).select(
+    return documents.select("doc_id", bpe.round_trip("text", tokenizer).alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
