@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmatch.operators.naming import unused_name
 from reelmatch.operators.sizes import fits_one_task, most_rows
 from reelmatch.session import rows_per_task, shuffle_partitions
 
@@ -52,12 +53,13 @@ def top_rows(
     return first_of_each(first_of_each(rows, *keys, piece), *keys)
 
 
-def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def sieve(rows: DataFrame, key: str, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """Narrow a long history to the keys of one batch while it is scanned, without shuffling it.
 
     `wanted` is a single column. It is broadcast as a Bloom filter of bounded size, in which a key
     sets two bits of one word. So the rows of some other keys get through too: 2% of them if there
-    are ten million keys, and most if there are over a hundred million.
+    are ten million keys, and most if there are over a hundred million. With `how` as 'left_anti',
+    the result is the rows that do not get through.
     """
 
     def word_and_bits(column: str) -> tuple[Column, Column]:
@@ -67,13 +69,14 @@ def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         return F.pmod(hashed, SIEVE_WORDS), first.bitwiseOR(second)
 
     word, bits = word_and_bits(*wanted.columns)
-    words = wanted.select(word.alias("_word"), bits.alias("_bits"))
+    word_name, bits_name = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    words = wanted.select(word.alias(word_name), bits.alias(bits_name))
     if fits_one_task(wanted):
         words = words.coalesce(1)
-    words = words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    words = words.groupBy(word_name).agg(F.bit_or(bits_name).alias(bits_name))
     word, bits = word_and_bits(key)
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    passes = (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def sieves_finely(wanted: DataFrame) -> bool:
@@ -105,8 +108,8 @@ def lookup_join(
     hot_keys = _hot_keys(rows if sized_like is None else sized_like, key, cost_per_row)
     if hot_keys is None:
         return rows.join(lookup, key, how)
-    rows, lookup = _salted(rows, lookup, key, hot_keys, spread_by, "_salt")
-    return rows.join(lookup, [key, "_salt"], how).drop("_salt")
+    rows, lookup, salt = _salted(rows, lookup, key, hot_keys, spread_by)
+    return rows.join(lookup, [key, salt], how).drop(salt)
 
 
 def many_to_many_join(
@@ -114,27 +117,30 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner `lookup_join` where a key may be hot on either side; it is then cut into a grid."""
     hot_left, hot_right = (_hot_keys(side, key, cost_per_row) for side in (left, right))
+    salts = []
     if hot_left is not None:
-        left, right = _salted(left, right, key, hot_left, spread_by[0], "_left_salt")
+        left, right, salt = _salted(left, right, key, hot_left, spread_by[0])
+        salts.append(salt)
     if hot_right is not None:
-        right, left = _salted(right, left, key, hot_right, spread_by[1], "_right_salt")
-    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+        right, left, salt = _salted(right, left, key, hot_right, spread_by[1])
+        salts.append(salt)
     return left.join(right, [key, *salts]).drop(*salts)
 
 
 def _salted(
-    split: DataFrame, repeated: DataFrame, key: str, hot_keys: DataFrame, spread_by: str, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of `split` one `salt` of its key, and each row of `repeated` all of them."""
-    key_pieces = F.coalesce("_pieces", F.lit(1))
+    split: DataFrame, repeated: DataFrame, key: str, hot_keys: DataFrame, spread_by: str
+) -> tuple[DataFrame, DataFrame, str]:
+    """Give each row of `split` one salt of its key, and each row of `repeated` all; also names that column."""
+    salt, hot_key, pieces = (unused_name(split, name, repeated) for name in ("_salt", "_hot_key", "_pieces"))
+    hot_keys, key_pieces = hot_keys.toDF(hot_key, pieces), F.coalesce(pieces, F.lit(1))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_hot_key"), "left")
-        return marked.withColumn(salt, value).drop("_hot_key", "_pieces")
+        marked = side.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, pieces)
 
     one_salt = F.pmod(F.xxhash64(spread_by), key_pieces)
     every_salt = F.explode(F.sequence(F.lit(0), key_pieces - 1))
-    return with_salt(split, one_salt), with_salt(repeated, every_salt)
+    return with_salt(split, one_salt), with_salt(repeated, every_salt), salt
 
 
 def _hot_keys(rows: DataFrame, key: str, cost_per_row: int) -> DataFrame | None:
