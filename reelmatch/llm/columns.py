@@ -6,6 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmatch.operators.naming import unused_name
+
+# The ISO 639 code for a language that is not known.
+UNDETERMINED = "und"
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """`text` as valid UTF-8, and empty if it is null."""
@@ -22,14 +27,6 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like `name` that no column of `rows` has, for a temporary column."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """`rows` with a column for each field of `struct`, which is evaluated once."""
     name = unused_name(rows, "_fields")

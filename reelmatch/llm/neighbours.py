@@ -1,21 +1,13 @@
 """Nearest neighbours by inner product, from a vantage-point tree per shard of the vectors."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmatch.llm.vantage_tree import Search, VantageTree
+from reelmatch.llm.vector_grid import BLOCK_ROWS, SHARD_ROWS, ids_and_matrix, is_finite_vector, search_grid
 from reelmatch.scratch import materialize
-from reelmatch.session import cores, shuffle_partitions
-
-SHARD_ROWS = 32_768
-BLOCK_ROWS = 65_536
-
-# Long vectors make shards and blocks shorter, so that either takes about 32 MB as doubles at most.
-MAX_PART_VALUES = 2**22
 
 # This many queries walk a tree together.
 QUERIES_AT_ONCE = 2_048
@@ -40,10 +32,7 @@ def nearest_neighbours(
     Only vectors of the same length are compared.
 
     A task searches one shard of about `shard_rows` vectors for one block of about `block_rows`
-    queries, fewer if the vectors are long. Both are dealt by id, so neither a task's work nor its
-    memory depends on how many vectors are alike. Every query visits every shard, and a shard is sent
-    and indexed once per block. So blocks are large, and are only made smaller to keep all cores busy,
-    which changes no result.
+    queries, fewer if the vectors are long. Every query visits every shard; see `search_grid`.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
@@ -51,65 +40,21 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if shard.num_rows and block.num_rows:
-            tree = VantageTree(*_matrix(shard))
+            tree = VantageTree(*ids_and_matrix(shard))
             for first in range(0, block.num_rows, QUERIES_AT_ONCE):
-                found.append(Search(tree, *_matrix(block.slice(first, QUERIES_AT_ONCE)), k, factor).results())
+                some = ids_and_matrix(block.slice(first, QUERIES_AT_ONCE))
+                found.append(Search(tree, *some, k, factor).results())
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    indexed, asked = _usable(vectors), _usable(queries)
-    shards, blocks = _grid(indexed, asked, shard_rows, block_rows)
-    indexed = indexed.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    asked = asked.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
-    cell = ("dimensions", "shard", "block")
-    # A cell is far more work than its bytes suggest, so Spark must not merge partitions by their size.
-    indexed, asked = (side.repartition(shuffle_partitions(side.sparkSession), *cell) for side in (indexed, asked))
-    found = (
-        indexed.groupBy(*cell)
-        .cogroup(asked.groupBy(*cell))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+    schema = "query_id long, vec_id long, score double"
+    found = search_grid(_usable(vectors), _usable(queries), search, schema, shard_rows, block_rows)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    is_finite = is_finite_vector("embedding")
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
     by_id = rows.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     once = by_id.agg(F.min("embedding").alias("embedding"))
     return materialize(once.withColumn("dimensions", F.size("embedding")))
-
-
-def _grid(indexed: DataFrame, asked: DataFrame, shard_rows: int, block_rows: int) -> tuple[Column, Column]:
-    """The numbers of shards and of blocks for a row's `dimensions`; null if a side has no such vector."""
-    shards, blocks = _parts(indexed, shard_rows), _parts(asked, block_rows)
-    for dimensions in shards.keys() & blocks.keys():
-        blocks[dimensions] = max(blocks[dimensions], cores(asked.sparkSession) // shards[dimensions])
-    return _by_dimensions(shards), _by_dimensions(blocks)
-
-
-def _parts(rows: DataFrame, rows_per_part: int) -> dict[int, int]:
-    """For each number of `dimensions`, the fewest parts into which its `rows` can be dealt."""
-    sizes = rows.groupBy("dimensions").count().toArrow().to_pydict()
-    return {
-        dimensions: math.ceil(count * max(1 / rows_per_part, dimensions / MAX_PART_VALUES))
-        for dimensions, count in zip(sizes["dimensions"], sizes["count"])
-    }
-
-
-def _by_dimensions(parts: dict[int, int]) -> Column:
-    dimensions, counts = (F.lit(list(side)).cast("array<int>") for side in (parts.keys(), parts.values()))
-    return F.try_element_at(F.map_from_arrays(dimensions, counts), "dimensions")
-
-
-def _one_of(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
-
-
-def _each_of(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(rows.num_rows, -1)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelmatch.llm import neighbours, plans, plans_sql
+from reelmatch.llm import neighbours, plans, plans_sql, vector_grid
 from reelmatch.llm.neighbours import nearest_neighbours
 from reelmatch.llm.vantage_tree import Search, VantageTree
 from tests.llm.support import assert_matches_sql, with_clashing_columns
@@ -74,10 +74,10 @@ def test_many_shards_and_blocks_agree_with_sql(spark, data_dir):
 
 
 def test_long_vectors_make_more_shards_and_queries_go_a_few_at_a_time(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_PART_VALUES", 6400)
+    monkeypatch.setattr(vector_grid, "MAX_PART_VALUES", 6400)
     monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 7)
     lengths = spark.range(2000).selectExpr("if(id % 2 = 0, 2, 640) AS dimensions")
-    assert neighbours._parts(lengths, 500) == {2: 2, 640: 100}
+    assert vector_grid._parts(lengths, 500) == {2: 2, 640: 100}
     vectors = plans.read_corpus_table(spark, data_dir, "embeddings")
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
     assert_matches_sql(found, plans_sql.EXACT_NEIGHBOURS, data_dir)
