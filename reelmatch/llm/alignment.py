@@ -1,37 +1,50 @@
 """Edit distance within a band of diagonals (Ukkonen, 1985)."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
+from reelmatch.llm.arrays import offsets_of, ranges
+
 MAX_COMPARED_AT_ONCE = 2**16
 
 _UNREACHED = -(2**40)
 
 
-def banded_distance(left: np.ndarray, right: np.ndarray, max_edits: int) -> int | None:
-    """The Levenshtein distance of two sequences of ids from 0, or None if it is over `max_edits`.
+def banded_distances(lefts: Sequence[np.ndarray], rights: Sequence[np.ndarray], limits: np.ndarray) -> np.ndarray:
+    """The Levenshtein distance of each pair of sequences of ids from 0, or -1 if it is over its limit.
 
-    An alignment within the limit never leaves a band of `max_edits + 1` diagonals. For each number
-    of edits in turn, only the furthest row reached on each of them is kept, so the work grows with
-    the distance found and not with the limit.
+    An alignment within a limit never leaves a band of `limit + 1` diagonals. For each number of
+    edits in turn, only the furthest row reached on each of them is kept, so the work grows with the
+    distance found. The bands of all pairs lie end to end and advance together.
     """
-    goal = len(right) - len(left)
-    if abs(goal) > max_edits:
-        return None
-    spare = (max_edits - abs(goal)) // 2
-    lowest, highest = max(min(goal, 0) - spare, -len(left)), min(max(goal, 0) + spare, len(right))
-    left_ended, right_ended = np.append(left, -1), np.append(right, -2)
-
-    furthest = np.full(highest - lowest + 3, _UNREACHED)
-    furthest[1 - lowest] = -1
-    for edits in range(max_edits + 1):
-        diagonals = np.arange(max(lowest, -edits), min(highest, edits) + 1)
-        at = diagonals - lowest + 1
+    left, left_starts, heights = _end_to_end(lefts, -1)
+    right, right_starts, widths = _end_to_end(rights, -2)
+    goals, reach = widths - heights, np.maximum(limits, 0) + 1
+    centres = offsets_of(2 * reach + 1)[:-1] + reach
+    furthest = np.full((2 * reach + 1).sum(), _UNREACHED)
+    furthest[centres] = -1
+
+    distances, open_pairs, edits = np.full(len(limits), -1), np.flatnonzero(np.abs(goals) <= limits), 0
+    while len(open_pairs):
+        goal, spare = goals[open_pairs], limits[open_pairs] - edits
+        lowest = np.maximum(goal - spare, -np.minimum(edits, heights[open_pairs]))
+        highest = np.minimum(goal + spare, np.minimum(edits, widths[open_pairs]))
+        diagonals, pair = ranges(lowest, highest - lowest + 1), np.repeat(open_pairs, highest - lowest + 1)
+        at, first = centres[pair] + diagonals, left_starts[pair]
         rows = np.maximum(np.maximum(furthest[at], furthest[at + 1]) + 1, furthest[at - 1])
-        rows = np.minimum(rows, np.minimum(len(left), len(right) - diagonals))
-        furthest[at] = _slide(left_ended, right_ended, rows, diagonals)
-        if furthest[goal - lowest + 1] == len(left):
-            return edits
-    return None
+        rows = np.minimum(rows, np.minimum(heights[pair], widths[pair] - diagonals))
+        furthest[at] = _slide(left, right, first + rows, right_starts[pair] - first + diagonals) - first
+        arrived = furthest[centres[open_pairs] + goal] == heights[open_pairs]
+        distances[open_pairs[arrived]] = edits
+        open_pairs, edits = open_pairs[~arrived & (spare > 0)], edits + 1
+    return distances
+
+
+def _end_to_end(sequences: Sequence[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All `sequences` in one array, each followed by `end`, with their starts and lengths."""
+    lengths = np.fromiter(map(len, sequences), np.int64)
+    return np.insert(np.concatenate(sequences), np.cumsum(lengths), end), offsets_of(lengths + 1)[:-1], lengths
 
 
 def _slide(left: np.ndarray, right: np.ndarray, rows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:

@@ -4,24 +4,28 @@ Texts that agree in a band of their sketch share a bucket. The classes are those
 pairs in all buckets would give, but those pairs are never listed:
 
 1. Exact copies are reduced to one text.
-2. Each member of a bucket is verified against the bucket's first. That alone joins up a large group
-   of near copies, in linear time.
-3. A common passage can crowd a bucket with texts that are otherwise unlike. Counting their shingles
+2. Each text is verified against the one that comes first in most of its buckets. That alone joins
+   up most of a large group of near copies, in linear time.
+3. Where a bucket still holds several classes, the members outside its largest class are screened
+   against the others, in tiles of bounded size and by a bound that rules out no near copy. One link
+   joins two classes, so a text first meets few blocks and offers few partners. Further passes raise
+   both numbers for the buckets that are still unfinished, until none is.
+4. A common passage can crowd a bucket with texts that are otherwise unlike. Counting their shingles
    shows, in linear time, which have too many of their own to be anyone's near copy. Those leave it.
-4. Where a bucket still holds several classes, the members outside its largest class are screened
-   against all others, in tiles of bounded size and by a bound that rules out no near copy.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmatch.llm.chunks import chunked_udf
+from reelmatch.llm import order_minhash
+from reelmatch.llm.arrays import ranges, runs
+from reelmatch.llm.chunks import chunk_slices, chunked_udf
 from reelmatch.llm.columns import whole_text, with_fields
 from reelmatch.llm.order_minhash import NearCopyRule
 from reelmatch.operators.graph import component_roots
@@ -31,12 +35,10 @@ from reelmatch.scratch import keeps_only_result, materialize
 TILE_ROWS = 512
 LINKS_PER_TASK = 1_000_000
 
-# With more blocks than this outside a bucket's largest class, counting shingles is cheaper than screening.
-CROWDED_BLOCKS = 8
-
-# One link joins two classes, so a text first offers few partners in a tile, and more in each further pass.
-FIRST_PARTNERS = 2
-PARTNER_GROWTH = 32
+# The blocks that a text meets and the partners that it offers in the first pass, and their growth per pass.
+FIRST_BLOCKS = 8
+FIRST_PARTNERS = 8
+GROWTH = 32
 
 # Verifying a pair costs about as much as joining this many rows.
 VERIFICATION_COST = 200
@@ -59,18 +61,24 @@ def near_duplicate_classes(
     by_digest = sketches.groupBy("digest")
     originals = materialize(by_digest.agg(F.min("node").alias("target"), F.first("bands").alias("bands")))
     copies = lookup_join(sketches, originals, "digest", "inner", spread_by="node").select("node", "target")
-    followers = materialize(_bucket_followers(originals))
-    involved = _involved_texts(texts, followers, rule)
-    roots = _roots(materialize(copies.where("node != target")).union(_verified(followers, involved, rule)))
-
-    partners, more_to_offer = FIRST_PARTNERS, True
-    while more_to_offer:
-        offers = materialize(_offers(followers, roots, involved, rule, tile_rows, partners))
-        any_offer, more_to_offer = offers.agg(F.count("*") > 0, F.bool_or("has_more")).first()
-        if any_offer and not (links := _verified(offers, involved, rule)).isEmpty():
-            roots = _roots(links.union(roots))
-        followers = followers.join(offers.where("has_more").select("band").distinct(), "band", "left_semi")
-        partners *= PARTNER_GROWTH
+    sharing = _sharing_members(originals)
+    followers, involved = sharing.where("node != target"), _involved_texts(texts, sharing)
+    likeliest = followers.groupBy("node").agg(F.mode("target", deterministic=True).alias("target"))
+    first_links = _verified(materialize(likeliest), involved, rule)
+    roots = _roots(materialize(copies.where("node != target")).union(first_links))
+
+    blocks, partners = FIRST_BLOCKS, FIRST_PARTNERS
+    members = _mixed_members(sharing, roots, tile_rows)
+    while not members.isEmpty():
+        offers = _offers(members, involved, rule, blocks, partners)
+        roots = _roots(_verified(offers.where(F.col("place") <= partners), involved, rule).union(roots))
+        unmet = members.where(F.col("blocks") > blocks).select("band")
+        unfinished = offers.where(F.col("place") > partners).select("band").union(unmet)
+        if unfinished.isEmpty():
+            break
+        members = lookup_join(members, unfinished.distinct(), "band", "left_semi", spread_by="node")
+        members = _without_loners(_mixed_members(members, roots, tile_rows), roots, involved, rule, tile_rows)
+        blocks, partners = blocks * GROWTH, partners * GROWTH
 
     classed = sketches.select("node").distinct().join(roots, "node", "left")
     return classed.select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id"))
@@ -79,30 +87,36 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """One row, unchanged, of the document with the least id in each of the `near_duplicate_classes`.
 
-    Rows with a null id belong to no class and all stay.
+    Rows with a null id belong to no class and all stay. Only the rows of ids that lose a row are
+    shuffled, and those few that a sieve for them lets through.
     """
-    kept = near_duplicate_classes(documents, rule).where(F.col("doc_id") == F.col("class_id"))
+    copies = near_duplicate_classes(documents, rule).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
     rows = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("variant"), F.struct("*").alias("row")
     )
-    once = rows.groupBy("doc_id").agg(F.min_by("row", "variant").alias("row"))
-    return once.join(kept, "doc_id", "left_semi").select("row.*").union(documents.where("doc_id IS NULL"))
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    contested = materialize(copies.union(repeated))
+    once = sieve(rows, "doc_id", contested).groupBy("doc_id").agg(F.min_by("row", "variant").alias("row"))
+    settled = once.join(copies, "doc_id", "left_anti").select("row.*")
+    untouched = sieve(rows, "doc_id", contested, "left_anti").select("row.*")
+    return untouched.union(settled).union(documents.where("doc_id IS NULL"))
 
 
-def _bucket_followers(originals: DataFrame) -> DataFrame:
-    """Each `node` that is not the first in the bucket of a `band`, with that first as `target`."""
+def _sharing_members(originals: DataFrame) -> DataFrame:
+    """Each `node` that is not alone in the bucket of a `band`, with the bucket's first as `target`."""
     members = originals.select(F.col("target").alias("node"), F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("target"), F.count("*").alias("size"))
-    shared = buckets.where(F.col("size") > 1).drop("size")
-    return lookup_join(members, shared, "band", "inner", spread_by="node").where("node != target")
+    shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
+    likely = sieve(members, "band", shared.select("band"))
+    return materialize(lookup_join(likely, shared, "band", "inner", spread_by="node", sized_like=members))
 
 
-def _involved_texts(texts: DataFrame, followers: DataFrame, rule: NearCopyRule) -> DataFrame:
+def _involved_texts(texts: DataFrame, sharing: DataFrame) -> DataFrame:
     """The `text`, `size` and `parity` of each `node` that shares a bucket."""
-    nodes = materialize(followers.select(F.explode(F.array("node", "target")).alias("node")).distinct())
+    nodes = materialize(sharing.select("node").distinct())
     wanted = sieve(texts, "node", nodes).join(nodes, "node", "left_semi")
     once = wanted.withColumn("variant", F.xxhash64("text")).dropDuplicates(["node", "variant"])
-    outline = chunked_udf(rule.outlines, "size long, parity binary")("text")
+    outline = chunked_udf(order_minhash.outlines, "size long, parity array<long>")("text")
     return materialize(with_fields(once.drop("variant"), outline))
 
 
@@ -125,63 +139,96 @@ def _verified(pairs: DataFrame, involved: DataFrame, rule: NearCopyRule) -> Data
     return materialize(judged.where("near").drop("near"))
 
 
-def _offers(
-    followers: DataFrame,
-    roots: DataFrame,
-    involved: DataFrame,
-    rule: NearCopyRule,
-    tile_rows: int,
-    partners: int,
-) -> DataFrame:
-    """Pairs from one bucket but different classes that may be near copies.
+def _mixed_members(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
+    """The `members` of buckets with several classes, each with its `class` and its `block` of the `blocks` there.
 
-    In each tile a `node` offers its likeliest `partners`, and says whether it `has_more`.
+    The first `core_blocks` of a bucket hold its largest class.
     """
-
-    def screen(tile: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        members = members.sort_by("node")
-        left, right = (members.filter(pc.equal(members["block"], block)) for block in tile[1:])
-        bounds = rule.overlap_bounds(left, right)
-        bounds[left["class"].to_numpy()[:, None] == right["class"].to_numpy()] = 0
-        if tile[1] == tile[2]:
-            bounds = np.tril(bounds)
-        best = np.argsort(-bounds, axis=1, kind="stable")[:, :partners]
-        row, place = np.nonzero(np.take_along_axis(bounds, best, axis=1))
-        has_more = np.count_nonzero(bounds, axis=1)[row] > partners
-        offered = left["band"].take(row), left["node"].take(row), right["node"].take(best[row, place])
-        return pa.table([*offered, has_more], ["band", "node", "target", "has_more"])
-
-    classed = followers.join(roots, "node", "left")
-    members = materialize(classed.select("band", "node", F.coalesce("root", "node").alias("class")))
-    members = _without_loners(members, involved, rule, tile_rows)
-    blocks = _blocks(members, tile_rows).join(involved.drop("text"), "node")
-    tiles = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks_to_meet") - 1)))
-    return (
-        tiles.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .groupBy("band", "left", "right")
-        .applyInArrow(screen, "band long, node long, target long, has_more boolean")
+    classed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("class"))
+    classed, largest = materialize(classed), F.max(F.struct("count", "class"))
+    mixed = (
+        classed.groupBy("band", "class")
+        .count()
+        .groupBy("band")
+        .agg(
+            largest["class"].alias("core"),
+            F.ceil(largest["count"] / tile_rows).alias("core_blocks"),
+            F.ceil((F.sum("count") - largest["count"]) / tile_rows).alias("outer_blocks"),
+        )
+        .where(F.col("outer_blocks") > 0)
     )
+    dealt, core, outer = F.xxhash64("node"), F.col("core_blocks"), F.col("outer_blocks")
+    block = F.when(F.col("class") == F.col("core"), F.pmod(dealt, core)).otherwise(core + F.pmod(dealt, outer))
+    placed = lookup_join(classed, mixed, "band", "inner", spread_by="node")
+    return materialize(placed.withColumns({"block": block, "blocks": core + outer}).drop("core", "outer_blocks"))
+
 
+def _offers(members: DataFrame, involved: DataFrame, rule: NearCopyRule, blocks: int, partners: int) -> DataFrame:
+    """Pairs from one bucket but different classes that may be near copies, each with its `place` for its `node`.
 
-def _without_loners(members: DataFrame, involved: DataFrame, rule: NearCopyRule, tile_rows: int) -> DataFrame:
-    """`members`, less those in crowded buckets whose class cannot be linked to another one there."""
-    is_crowded = F.col("outer_blocks") > CROWDED_BLOCKS
-    crowded = materialize(_mixed_buckets(members, tile_rows).where(is_crowded).select("band"))
-    if crowded.isEmpty():
+    Each block outside the core asks those of the first `blocks` that do not come after it. A place
+    above `partners` shows that there may be more to offer.
+    """
+    own, core, last = F.col("block"), F.col("core_blocks"), F.col("blocks") - 1
+    first_partner = F.when(own < core, core).otherwise(0)
+    last_partner = F.when(own < blocks, last).when(own >= core, blocks - 1)
+    met = members.join(involved.drop("text"), "node")
+    met = met.withColumn("other", F.explode(F.sequence(first_partner, last_partner)))
+    tiles = met.groupBy("band", F.greatest(own, "other").alias("asking"), F.least(own, "other").alias("asked")).agg(
+        F.collect_list(F.struct("node", "class", "block", "size", "parity")).alias("members")
+    )
+    offers = tiles.mapInArrow(partial(_screen, rule, partners + 1), "band long, node long, target long, bound double")
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("bound"), "target"))
+    return materialize(offers.withColumn("place", place))
+
+
+def _screen(rule: NearCopyRule, limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `limit` likeliest targets of each asking member of each tile. Only texts of like size are compared."""
+    for tiles in batches:
+        members, tile = tiles["members"].flatten(), tiles["members"].value_parent_indices().to_numpy()
+        node, group, block, size = (members.field(name).to_numpy() for name in ("node", "class", "block", "size"))
+        asking, asked = (np.flatnonzero(block == tiles[role].to_numpy()[tile]) for role in ("asking", "asked"))
+        asked = asked[np.lexsort((size[asked], tile[asked]))]
+        least_share, keys = 1 - rule.edit_share, (tile[asked] << 40) + size[asked]
+        firsts, stops = (
+            np.searchsorted(keys, (tile[asking] << 40) + (size[asking] * factor).astype(np.int64), side)
+            for factor, side in ((least_share, "left"), (1 / least_share, "right"))
+        )
+        for some in chunk_slices((stops - firsts) * (size[asking] + 64)):
+            counts = (stops - firsts)[some]
+            lefts, rights = np.repeat(asking[some], counts), asked[ranges(firsts[some], counts)]
+            is_new = (group[lefts] != group[rights]) & ((block[lefts] != block[rights]) | (node[lefts] > node[rights]))
+            lefts, rights = lefts[is_new], rights[is_new]
+            bounds = order_minhash.similarity_bounds(members, lefts, rights)
+            best = np.flatnonzero(bounds >= least_share)
+            best = best[np.lexsort((node[rights[best]], -bounds[best], lefts[best]))]
+            best = best[runs(lefts[best], bounds[best], node[rights[best]])[0]]
+            best = best[ranges(0, runs(lefts[best])[1]) < limit]
+            found = tiles["band"].take(tile[lefts[best]]), node[lefts[best]], node[rights[best]], bounds[best]
+            yield pa.record_batch(list(found), ["band", "node", "target", "bound"])
+
+
+def _without_loners(
+    members: DataFrame, roots: DataFrame, involved: DataFrame, rule: NearCopyRule, tile_rows: int
+) -> DataFrame:
+    """`_mixed_members`, less those in crowded buckets whose class cannot be linked to another one there."""
+    is_crowded = F.col("blocks") - F.col("core_blocks") > FIRST_BLOCKS
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
         return members
-    crowd, others = (lookup_join(members, crowded, "band", how, spread_by="node") for how in ("inner", "left_anti"))
     loners = _lone_classes(involved.join(crowd.select("node", "class").distinct(), "node"), rule)
-    linkable = lookup_join(crowd, loners, "class", "left_anti", spread_by="node", sized_like=members)
-    return materialize(others.unionByName(linkable))
+    linkable = lookup_join(crowd, loners, "class", "left_anti", spread_by="node")
+    return _mixed_members(members.where(~is_crowded).unionByName(linkable), roots, tile_rows)
 
 
 def _lone_classes(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
     """Each `class` of `texts` that has too many shingles of its own for a link to any of the others.
 
-    A shingle is a class's own if all of its texts have it and no other text does. Counts tell that,
-    so tasks aggregate frequent shingles before the shuffle and none is joined back to its texts.
+    A shingle is a class's own if all of its texts have it and no other text does, and one edit
+    spoils no more shingles than each has words. Counts tell which are own, so tasks aggregate
+    frequent shingles before the shuffle and none is joined back to its texts.
     """
-    shingles = F.explode(chunked_udf(rule.shingle_lists, "array<long>")("text"))
+    shingles = F.explode(chunked_udf(order_minhash.counted_shingles, "array<long>")("text"))
     own = (
         texts.select("class", shingles.alias("shingle"))
         .groupBy("shingle")
@@ -191,42 +238,10 @@ def _lone_classes(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
         .agg(F.count("*").alias("own"))
     )
     classes = texts.groupBy("class").agg(F.count("*").alias("texts"), F.max("size").alias("size"))
-    is_lone = F.col("own") > rule.max_unshared * F.col("size")
+    is_lone = F.col("own") > order_minhash.COUNTED_SHINGLE_WORDS * rule.edit_share * F.col("size")
     return classes.join(own, ["class", "texts"]).where(is_lone).select("class")
 
 
-def _mixed_buckets(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Each `band` with several classes: its largest as `core`, and how many blocks that and the rest fill."""
-    largest = F.max(F.struct("count", "class"))
-    return (
-        members.groupBy("band", "class")
-        .count()
-        .groupBy("band")
-        .agg(
-            largest["class"].alias("core"),
-            F.ceil(largest["count"] / tile_rows).alias("core_blocks"),
-            F.ceil((F.sum("count") - largest["count"]) / tile_rows).alias("outer_blocks"),
-        )
-        .where(F.col("outer_blocks") > 0)
-    )
-
-
-def _blocks(members: DataFrame, tile_rows: int) -> DataFrame:
-    """The members of buckets with several classes, each with its `block` in the bucket.
-
-    The blocks of the largest class come last and need not meet each other, so a member has to meet
-    the first `blocks_to_meet`.
-    """
-    mixed = _mixed_buckets(members, tile_rows)
-    in_core, dealt = F.col("class") == F.col("core"), F.xxhash64("node")
-    core_blocks, outer_blocks = F.col("core_blocks"), F.col("outer_blocks")
-    block = F.when(in_core, outer_blocks + F.pmod(dealt, core_blocks)).otherwise(F.pmod(dealt, outer_blocks))
-    to_meet = F.when(in_core, outer_blocks).otherwise(outer_blocks + core_blocks)
-    return lookup_join(members, mixed, "band", "inner", spread_by="node").select(
-        "band", "node", "class", block.alias("block"), to_meet.alias("blocks_to_meet")
-    )
-
-
 def _roots(links: DataFrame) -> DataFrame:
     """The least node of its component as `root`, for each `node` that is not that one itself.
 

@@ -12,118 +12,134 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelmatch.llm.alignment import banded_distance
+from reelmatch.llm.alignment import banded_distances
 from reelmatch.llm.arrays import list_array, offsets_of, owners_of, ranges, runs, scramble
 from reelmatch.llm.chunks import struct_array
 from reelmatch.llm.words import Words, span_hashes
 
-PARITY_BITS = 2048
+# An outline has a power of two bits: at least this many for each word, and at least `MIN_PARITY_BITS`.
+PARITY_BITS_PER_WORD = 4
+MIN_PARITY_BITS = 256
+
+# The longest shingles of which near copies at the default similarity must still share a large part.
+COUNTED_SHINGLE_WORDS = 3
+
+RANKS_AT_ONCE = 2**18
 
-_LOW_HALF = np.uint64(2**32 - 1)
-_TAKEN = np.uint64(2**64 - 1)
 _ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class NearCopyRule:
-    """Two texts are near copies if they are alike both in content and in order.
+    """Two texts are near copies if their edit similarity is `min_similarity` or more.
 
-    - Content: their shingles of `shingle_words` words have a Jaccard similarity of `min_overlap` or
-      more. Shingles are labelled with their occurrence, so the second of two equal ones is another
-      shingle. A shorter text is one shingle.
-    - Order: one less their edit distance in words, as a share of the longer text, is
-      `min_similarity` or more.
+    That is one less their edit distance in words, as a share of the longer text. The alignment alone
+    decides; every screen before it is a bound that follows from this limit.
 
-    Each of a text's `bands` hashes the `picks` shingles that come first in a random order, taken in
-    the order of the text. With the defaults, two texts at the threshold whose shared shingles stand
-    in the same order agree in no band with probability 0.00003.
+    Candidates come from shingles of `shingle_words` words, labelled with their occurrence, so that
+    the second of two equal ones is another shingle. A shorter text is one shingle. Each of a text's
+    `bands` hashes the `picks` shingles that come first in a random order, taken in the order of the
+    text. With the defaults, a copy with edits at random places shares a band with probability 0.92
+    at a similarity of 0.8, 0.995 at 0.85 and 0.99999 at 0.9. Edits in one stretch are found far more
+    often; an edit at exactly every fifth word leaves no shingle and is never found.
     """
 
     shingle_words: int = 5
-    min_overlap: float = 0.8
     min_similarity: float = 0.8
-    picks: int = 4
-    bands: int = 20
+    picks: int = 2
+    bands: int = 64
+
+    @property
+    def edit_share(self) -> float:
+        """The most edits that near copies can differ by, for each word of the longer."""
+        return 1 - self.min_similarity + _ROUNDING
 
     def sketches(self, texts: pa.Array) -> pa.Array:
         """For each text, a `digest` of its words and its `bands`."""
         words = Words(pc.utf8_lower(texts))
-        shingles, counts = self._shingles(words)
-        starts, high_halves = offsets_of(counts)[:-1], shingles & ~_LOW_HALF
-        places, padded = np.arange(len(shingles), dtype=np.uint64), np.append(shingles, np.uint64(0))
-        bands = np.empty((len(texts), self.bands), np.uint64)
-        for band, seed in enumerate(scramble(np.arange(self.bands))):
-            # The high half of a key is a shingle's rank in this band's order, the low half its place.
-            keys = np.append((high_halves ^ (seed & ~_LOW_HALF)) * (seed | 1) | places, _TAKEN)
-            picked = np.empty((self.picks, len(texts)), np.int64)
-            for pick in picked:
-                pick[:] = np.minimum(np.minimum.reduceat(keys, starts) & _LOW_HALF, len(shingles))
-                keys[pick] = _TAKEN
-            bands[:, band] = seed
-            for pick in np.sort(picked, axis=0):
-                bands[:, band] = scramble(bands[:, band] + padded[pick])
+        shingles, counts = _shingles(words, self.shingle_words)
+        seeds = scramble(np.arange(self.bands))
+        masks, factors = (seeds >> 32).astype(np.uint32)[:, None], (seeds | 1).astype(np.uint32)[:, None]
+        narrow, picked = shingles.astype(np.uint32), np.empty((len(texts), self.picks, self.bands), np.int64)
+        for picks, (start, stop) in zip(picked, pairwise(offsets_of(counts).tolist())):
+            step = RANKS_AT_ONCE // (stop - start) + 1
+            for some in (slice(first, first + step) for first in range(0, self.bands, step)):
+                ranks = narrow[start:stop] ^ masks[some]
+                ranks *= factors[some]
+                for pick in picks:
+                    least = ranks.argmin(axis=1)
+                    pick[some], ranks[np.arange(len(ranks)), least] = start + least, 2**32 - 1
+        bands = seeds
+        for pick in np.sort(picked, axis=1).swapaxes(0, 1):
+            bands = scramble(bands + shingles[pick])
         digests = [xxhash.xxh3_128_digest(words.hashes[start:stop]) for start, stop in pairwise(words.offsets)]
         lists = list_array(bands.view(np.int64).ravel(), np.full(len(texts), self.bands))
         return struct_array(digest=pa.array(digests, pa.binary()), bands=lists)
 
-    def outlines(self, texts: pa.Array) -> pa.Array:
-        """For each text, its `size` in shingles and its `parity`: a bit flipped for each of them."""
-        shingles, counts = self._shingles(Words(pc.utf8_lower(texts)))
-        parity = np.zeros((len(texts), PARITY_BITS // 64), np.uint64)
-        word = ((shingles >> 6) % parity.shape[1]).astype(np.int64)
-        np.bitwise_xor.at(parity, (owners_of(counts), word), np.uint64(1) << (shingles & 63))
-        return struct_array(size=counts, parity=pa.array(map(bytes, parity.astype("<u8")), pa.binary()))
+    def are_near_copies(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        """For each pair of texts, whether they meet the rule. Those with too few common words need no aligning."""
+        words, pairs = Words(pc.utf8_lower(pa.concat_arrays([lefts, rights]))), len(lefts)
+        longer = np.maximum(words.counts[:pairs], words.counts[pairs:])
+        limits = (self.edit_share * longer).astype(np.int64)
+        bags, sequences = (np.split(items, words.offsets[1:-1]) for items in (_labelled_words(words), words.ids))
+        shared = [len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(bags, bags[pairs:])]
+        limits[longer - shared > limits] = -1
+        return pa.array(banded_distances(sequences[:pairs], sequences[pairs:], limits) >= 0)
+
+
+def outlines(texts: pa.Array) -> pa.Array:
+    """For each text, its `size` in words and its `parity`: a bit flipped for each occurrence of a word."""
+    words = Words(pc.utf8_lower(texts))
+    bits = 2 ** np.ceil(np.log2(np.maximum(PARITY_BITS_PER_WORD * words.counts, MIN_PARITY_BITS))).astype(np.int64)
+    places = offsets_of(bits)[words.owners] + (_labelled_words(words).view(np.int64) & (bits - 1)[words.owners])
+    parity = np.zeros(bits.sum() // 64, np.int64)
+    np.bitwise_xor.at(parity, places >> 6, 1 << (places & 63))
+    return struct_array(size=words.counts, parity=list_array(parity, bits // 64))
+
+
+def similarity_bounds(outlined: pa.StructArray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """An upper bound on the edit similarity of each pair of rows of `outlines`.
+
+    Shared words cancel in the parities, so each bit that differs is owed to a word that only one of
+    the texts has. A wider parity is folded to the width of the other.
+    """
+    sizes, parities = outlined.field("size").to_numpy(), outlined.field("parity")
+    offsets, flat = parities.offsets.to_numpy(), parities.values.to_numpy().view(np.uint64)
+    widths = np.diff(offsets)
 
-    def shingle_lists(self, texts: pa.Array) -> pa.Array:
-        """For each text, the hashes of its shingles, which all differ."""
-        shingles, counts = self._shingles(Words(pc.utf8_lower(texts)))
-        return list_array(shingles.view(np.int64), counts)
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        whole = np.lib.stride_tricks.sliding_window_view(flat, widths[rows[0]])[offsets[rows]]
+        return whole if whole.shape[1] == width else np.bitwise_xor.reduce(whole.reshape(len(rows), -1, width), 1)
 
-    @property
-    def max_unshared(self) -> float:
-        """The largest share of a text's shingles that a near copy of it can lack."""
-        return 1 - self.min_overlap + _ROUNDING
-
-    def overlap_bounds(self, left: pa.Table, right: pa.Table) -> np.ndarray:
-        """For each pair of `outlines`, an upper bound on the overlap, or 0 if that is too low.
-
-        Shared shingles cancel in the parities, so each bit that differs is owed to one that is not shared.
-        """
-        left_bits, right_bits = (
-            np.frombuffer(b"".join(side["parity"].to_pylist()), "<u8").reshape(-1, PARITY_BITS // 64)
-            for side in (left, right)
-        )
-        left_sizes, right_sizes = left["size"].to_numpy()[:, None], right["size"].to_numpy()
-        unshared = np.zeros((left.num_rows, right.num_rows), np.int64)
-        for row, bits in zip(unshared, left_bits):
-            row[:] = np.bitwise_count(right_bits ^ bits).sum(axis=1)
-        unshared = np.maximum(unshared, np.abs(left_sizes - right_sizes))
-        bounds = (left_sizes + right_sizes - unshared) / (left_sizes + right_sizes + unshared)
-        return np.where(bounds >= self.min_overlap - _ROUNDING, bounds, 0)
+    differing, kinds = np.empty(len(lefts), np.int64), widths[lefts].astype(np.int64) << 32 | widths[rights]
+    for kind in np.unique(kinds):
+        pairs, width = np.flatnonzero(kinds == kind), min(divmod(kind, 2**32))
+        differing[pairs] = np.bitwise_count(folded(lefts[pairs], width) ^ folded(rights[pairs], width)).sum(axis=1)
+    gaps = np.abs(sizes[lefts] - sizes[rights])
+    return 1 - (np.maximum(differing, gaps) + gaps) / np.maximum(sizes[lefts] + sizes[rights] + gaps, 1)
 
-    def are_near_copies(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        """For each pair of texts, whether they meet the rule."""
-        words = Words(pc.utf8_lower(pa.concat_arrays([lefts, rights])))
-        shingles, counts = self._shingles(words)
-        shingles_of, words_of = np.split(shingles, np.cumsum(counts)), np.split(words.ids, words.offsets[1:])
-
-        def verify(left: int, right: int) -> bool:
-            shared = len(np.intersect1d(shingles_of[left], shingles_of[right], assume_unique=True))
-            if shared / (counts[left] + counts[right] - shared) < self.min_overlap - _ROUNDING:
-                return False
-            longer = max(words.counts[left], words.counts[right])
-            max_edits = int((1 - self.min_similarity + _ROUNDING) * longer)
-            return banded_distance(words_of[left], words_of[right], max_edits) is not None
-
-        return pa.array([verify(pair, pair + len(lefts)) for pair in range(len(lefts))], pa.bool_())
-
-    def _shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all occurrence-labelled shingles, and how many each text has."""
-        counts = np.maximum(words.counts - self.shingle_words + 1, 1)
-        owners = owners_of(counts)
-        sizes = np.minimum(words.counts, self.shingle_words)[owners]
-        hashes = span_hashes(words.hashes, ranges(words.offsets[:-1], counts), sizes)
-        order = np.argsort(hashes, kind="stable")
-        occurrences = np.empty(len(hashes), np.uint64)
-        occurrences[order] = ranges(0, runs(hashes[order], owners[order])[1])
-        return scramble(hashes + occurrences), counts
+
+def counted_shingles(texts: pa.Array) -> pa.Array:
+    """For each text, the hashes of its shingles of `COUNTED_SHINGLE_WORDS`, which all differ."""
+    shingles, counts = _shingles(Words(pc.utf8_lower(texts)), COUNTED_SHINGLE_WORDS)
+    return list_array(shingles.view(np.int64), counts)
+
+
+def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all occurrence-labelled shingles, and how many each text has."""
+    counts = np.maximum(words.counts - size + 1, 1)
+    owners = owners_of(counts)
+    hashes = span_hashes(words.hashes, ranges(words.offsets[:-1], counts), np.minimum(words.counts, size)[owners])
+    return _labelled(hashes, owners), counts
+
+
+def _labelled_words(words: Words) -> np.ndarray:
+    return _labelled(words.hashes, words.owners)
+
+
+def _labelled(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """`hashes` mixed with the number of equal ones before them in the same text."""
+    order = np.argsort(hashes, kind="stable")
+    occurrences = np.empty(len(hashes), np.uint64)
+    occurrences[order] = ranges(0, runs(hashes[order], owners[order])[1])
+    return scramble(hashes + occurrences)

@@ -1,10 +1,11 @@
 """Made-up corpora, and plain versions of what the operators compute. No text here is real."""
 
+import math
 import random
 import re
-from collections import Counter
 
 import duckdb
+import numpy as np
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import table
@@ -38,22 +39,13 @@ def with_clashing_columns(rows, *names):
 
 
 def edit_distance(left, right):
-    above = list(range(len(right) + 1))
+    """The whole table of distances, one row at a time."""
+    steps = above = np.arange(len(right) + 1)
+    others = np.array([hash(item) for item in right])
     for row, item in enumerate(left, start=1):
-        current = [row]
-        for column, other in enumerate(right):
-            current.append(min(above[column] + (item != other), above[column + 1] + 1, current[-1] + 1))
-        above = current
-    return above[-1]
-
-
-def shingles_of(words):
-    return Counter(" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
-
-
-def shingle_overlap(left, right):
-    one, other = shingles_of(left), shingles_of(right)
-    return (one & other).total() / (one | other).total()
+        without_insertions = np.append(row, np.minimum(above[:-1] + (others != hash(item)), above[1:] + 1))
+        above = np.minimum.accumulate(without_insertions - steps) + steps
+    return int(above[-1])
 
 
 def assert_matches_sql(result, sql, data_dir):
@@ -62,3 +54,21 @@ def assert_matches_sql(result, sql, data_dir):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = database.sql(sql).to_arrow_table()
     assert_same_rows(result.select(expected.column_names), rows_of(expected))
+
+
+def plain_triples(rows, anchor_every, rule):
+    rows = [(vec_id, [math.floor(rule.scale * x) for x in vector], label) for vec_id, vector, label in rows]
+    triples = []
+    for anchor_id, anchor, own in (row for row in rows if row[0] % anchor_every == 0):
+        scored = [
+            (vec_id, sum(x * y for x, y in zip(anchor, vector)), label)
+            for vec_id, vector, label in rows
+            if len(vector) == len(anchor) and vec_id != anchor_id
+        ]
+        scored.sort(key=lambda row: (-row[1], row[0]))
+        for positive_id, best, _ in [row for row in scored if row[2] == own][: rule.positives]:
+            least, greatest = rule.least_share * best, rule.greatest_share * best
+            inside = [row for row in scored if row[2] != own and least <= row[1] <= greatest]
+            for rank, (negative_id, score, _) in enumerate(inside[: rule.negatives], 1):
+                triples.append((anchor_id, positive_id, rank, negative_id, best, score))
+    return triples

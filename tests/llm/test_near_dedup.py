@@ -10,20 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmatch.llm import near_dedup, plans
-from reelmatch.llm.alignment import banded_distance
+from reelmatch.llm import near_dedup, order_minhash, plans
+from reelmatch.llm.alignment import banded_distances
 from reelmatch.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from reelmatch.llm.order_minhash import NearCopyRule
-from tests.llm.support import (
-    edit_distance,
-    prose,
-    random_words,
-    shingle_overlap,
-    shingles_of,
-    texts_table,
-    with_clashing_columns,
-    words_of,
-)
+from tests.llm.support import edit_distance, prose, random_words, texts_table, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows, load, rows_of
 
 RULE = NearCopyRule()
@@ -31,9 +22,8 @@ SEQUENCES = st.lists(st.integers(0, 2), max_size=25)
 
 
 def is_near(left, right):
-    if left == right or shingle_overlap(left, right) < 0.8:
-        return left == right
-    return 5 * edit_distance(left, right) <= max(len(left), len(right))
+    longer = max(len(left), len(right))
+    return 5 * (Counter(left) & Counter(right)).total() >= 4 * longer and 5 * edit_distance(left, right) <= longer
 
 
 def classes(ids, links):
@@ -58,22 +48,22 @@ def shared_bands(left, right):
 
 
 @settings(deadline=None, max_examples=400)
-@given(SEQUENCES, SEQUENCES, st.integers(0, 26))
-def test_banded_alignment_is_exact_within_its_limit(left, right, limit):
-    distance = edit_distance(left, right)
-    found = banded_distance(np.array(left, int), np.array(right, int), limit)
-    assert found == (distance if distance <= limit else None)
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES, st.integers(-1, 26)), min_size=1, max_size=4))
+def test_banded_alignment_is_exact_within_its_limit(cases):
+    lefts, rights = ([np.array(case[side], int) for case in cases] for side in (0, 1))
+    expected = [edit_distance(left, right) for left, right, _ in cases]
+    limits = np.array([limit for *_, limit in cases])
+    assert banded_distances(lefts, rights, limits).tolist() == np.where(expected <= limits, expected, -1).tolist()
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("abc"), min_size=8, max_size=90), st.integers(0, 3))
-def test_verification_follows_the_rule_and_screening_never_underrates(words, edits):
-    other = edited(words, 0, edits)
-    left, right = pa.array([" ".join(words)]), pa.array([" ".join(other).upper()])
-    assert RULE.are_near_copies(left, right).to_pylist() == [is_near(words, other)]
-    ((bound,),) = RULE.overlap_bounds(*(pa.Table.from_struct_array(RULE.outlines(x)) for x in (left, right)))
-    overlap = shingle_overlap(words, other)
-    assert bound >= overlap or overlap < 0.8
+@given(st.lists(st.sampled_from("abcdefgh"), min_size=8, max_size=90), st.integers(0, 7), st.integers(0, 70))
+def test_verification_follows_the_rule_and_screening_never_underrates(words, edits, added):
+    other = edited(words, 0, edits) + ["a"] * added
+    texts = pa.array([" ".join(words), " ".join(other).upper()])
+    assert RULE.are_near_copies(texts[:1], texts[1:]).to_pylist() == [is_near(words, other)]
+    [bound] = order_minhash.similarity_bounds(order_minhash.outlines(texts), np.array([0]), np.array([1]))
+    assert bound >= 1 - edit_distance(words, other) / max(len(words), len(other)) - 1e-12
 
 
 def test_a_sketch_does_not_depend_on_the_other_texts_of_its_chunk():
@@ -85,43 +75,55 @@ def test_bands_agree_as_often_as_the_overlap_predicts_unless_the_order_differs()
     texts = [random_words(seed, 904) for seed in range(60)]
     at_threshold = np.mean([shared_bands(words, words[:724]) for words in texts])
     reordered = np.mean([shared_bands(words, words[600:] + words[300:600] + words[:300]) for words in texts])
-    assert abs(at_threshold - 20 * 0.8**4) < 1 and reordered < 1.5
-    assert shared_bands(["a"] * 20, ["a"] * 400) == 0
-
-
-@pytest.mark.parametrize("crowded_blocks", [1, near_dedup.CROWDED_BLOCKS])
-def test_crowded_buckets_lose_no_link(spark, monkeypatch, crowded_blocks):
-    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", crowded_blocks)
-    monkeypatch.setattr(near_dedup, "PARTNER_GROWTH", 3)
-    monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", 40)
+    assert abs(at_threshold - 64 * 0.8**2) < 1.5 and abs(reordered - 64 / 3) < 1.5
+    assert shared_bands(["a"] * 20, ["a"] * 4_000) == 0
+
+
+@pytest.mark.parametrize("share", [0.03, 0.10, 0.18])
+def test_nine_in_ten_copies_with_scattered_edits_are_found(spark, share):
+    rows, choose = [], random.Random(0)
+    for seed in range(150):
+        words = random_words(seed, choose.randint(100, 1_000))
+        changed = {*choose.sample(range(len(words)), int(share * len(words)))}
+        copy = [f"new{place}" if place in changed else word for place, word in enumerate(words)]
+        assert is_near(words, copy)
+        rows += [(seed, " ".join(words)), (1_000 + seed, " ".join(copy))]
+    found = dict(rows_of(near_duplicate_classes(texts_table(spark, rows))))
+    assert all(found[doc_id] in (doc_id, doc_id - 1_000) for doc_id, _ in rows)
+    assert np.mean([found[1_000 + seed] == seed for seed in range(150)]) >= 0.9
+
+
+@pytest.mark.parametrize("first", [1, near_dedup.FIRST_BLOCKS])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, first):
+    for name, value in {"FIRST_BLOCKS": first, "FIRST_PARTNERS": first, "GROWTH": 4, "LINKS_PER_TASK": 60}.items():
+        monkeypatch.setattr(near_dedup, name, value)
     passage = random_words(0, 70)
     drifting = [random_words(1, 70)]
     for seed in range(20):
-        drifting.append(edited(drifting[-1], seed, 1))
-    texts = [*drifting, *(passage + random_words(seed, 4 + seed % 19) for seed in range(2, 60))]
+        drifting.append(edited(drifting[-1], seed, 4))
+    texts = [*drifting, *(passage + random_words(seed, 12 + seed % 19) for seed in range(2, 60))]
+    texts += [words[:-15] + random_words(-seed, 15) for seed, words in enumerate(texts[-20:], 100)]
     random.Random(0).shuffle(texts)
     links = [pair for pair in combinations(range(len(texts)), 2) if is_near(*(texts[n] for n in pair))]
     result = near_duplicate_classes(texts_table(spark, list(enumerate(map(" ".join, texts)))), tile_rows=8)
     assert_same_rows(result, classes(range(len(texts)), links))
 
 
-def test_texts_that_only_share_a_passage_are_not_screened_in_pairs(spark, monkeypatch, tiny_tasks):
-    screened, blocks = set(), near_dedup._blocks
+def test_texts_that_only_share_a_passage_meet_a_bounded_number_of_others(spark, monkeypatch):
+    screened, offers = [], near_dedup._offers
 
-    def noting_blocks(members, tile_rows):
-        screened.update(node for (node,) in rows_of(blocks(members, tile_rows).select("node")))
-        return blocks(members, tile_rows)
+    def noting_offers(members, *arguments):
+        screened.append({node for (node,) in rows_of(members.select("node"))})
+        return offers(members, *arguments)
 
-    monkeypatch.setattr(near_dedup, "_blocks", noting_blocks)
-    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 0)
-    passage = random_words(0, 104)
-    own_words = [30] * 200 + [26, 25, 0]
-    texts = [passage + [f"own{n}x{word}" for word in range(count)] for n, count in enumerate(own_words)]
-    assert is_near(texts[201], passage) and not is_near(texts[200], passage)
+    monkeypatch.setattr(near_dedup, "_offers", noting_offers)
+    monkeypatch.setattr(near_dedup, "FIRST_BLOCKS", 1)
+    passage = random_words(0, 60)
+    texts = [passage + [f"own{n}x{word}" for word in range(100)] for n in range(200)] + [passage]
     texts.append([*texts[7], "more"])
-    result = near_duplicate_classes(texts_table(spark, list(enumerate(map(" ".join, texts)))))
-    assert_same_rows(result, classes(range(len(texts)), [(201, 202), (7, 203)]))
-    assert screened == {201, 202}
+    result = near_duplicate_classes(texts_table(spark, list(enumerate(map(" ".join, texts)))), tile_rows=2)
+    assert_same_rows(result, classes(range(len(texts)), [(7, 201)]))
+    assert len(screened[0]) > 190 and all(len(later) < 20 for later in screened[1:])
 
 
 def test_odd_rows_large_groups_and_clashing_columns(spark, tiny_tasks):
@@ -151,19 +153,23 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(texts_table(spark, [])).count() == 0
 
 
-def test_the_job_finds_what_verifying_all_texts_with_enough_common_shingles_finds(spark, data_dir):
-    texts = {row["doc_id"]: row["text"] for row in load(data_dir, "documents")}
-    holders, sizes = defaultdict(list), {}
-    for doc_id, text in texts.items():
-        shingles = shingles_of(words_of(text.lower()))
-        sizes[doc_id] = shingles.total()
-        for shingle, count in shingles.items():
-            for occurrence in range(count):
-                holders[shingle, occurrence].append(doc_id)
+def test_the_job_joins_only_near_copies_and_nearly_all_of_them(spark, large_data_dir):
+    texts = {row["doc_id"]: tuple(words_of(row["text"].lower())) for row in load(large_data_dir, "documents")}
+    first_with = {words: doc_id for doc_id, words in sorted(texts.items(), reverse=True)}
+    bags = {n: [(w, k) for w, count in Counter(words).items() for k in range(count)] for words, n in first_with.items()}
+    frequency, holders = Counter(word for bag in bags.values() for word in bag), defaultdict(list)
+    # Near copies share four fifths of their words, and so twelve, or all, of these rarest ones.
+    for doc_id, bag in sorted(bags.items()):
+        for word in sorted(bag, key=lambda word: (frequency[word], word))[: len(bag) // 5 + 12]:
+            holders[word].append(doc_id)
     common = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    pairs = [pair for pair, count in common.items() if count >= 0.8 * max(map(sizes.get, pair))]
-    verdicts = RULE.are_near_copies(*(pa.array([texts[doc_id] for doc_id in side]) for side in zip(*pairs)))
-    links = [pair for pair, is_link in zip(pairs, verdicts.to_pylist()) if is_link]
-    assert any(texts[left] != texts[right] for left, right in links)
-    expected = [(doc_id, found, doc_id == found) for doc_id, found in classes(texts, links)]
-    assert_same_rows(plans.group_near_duplicates(spark, data_dir), expected)
+    pairs = [pair for pair, count in common.items() if count >= min(12, 0.8 * len(bags[pair[0]]))]
+    links = [pair for pair in pairs if is_near(*map(texts.get, pair))]
+
+    rows = rows_of(plans.group_near_duplicates(spark, large_data_dir))
+    assert sorted(row[0] for row in rows) == sorted(texts) and all(keep == (n == root) for n, root, keep in rows)
+    found, true = {doc_id: root for doc_id, root, _ in rows}, dict(classes(bags, links))
+    assert all(found[doc_id] == found[first_with[words]] for doc_id, words in texts.items())
+    assert all(true[found[doc_id]] == true[doc_id] for doc_id in bags)
+    joined = sum(found[left] == found[right] for left, right in links)
+    assert len(links) > 1_000 and joined >= 0.99 * len(links), (joined, len(links))
