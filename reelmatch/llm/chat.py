@@ -99,3 +99,32 @@ def read_turns(text: Column | str) -> Column:
 def loss_text() -> Column:
     """The text under the loss mask of an example, unescaped."""
     return unescape(F.substr("text", F.col("loss_start") + 1, F.col("loss_stop") - F.col("loss_start")))
+
+
+def audit_examples(examples: DataFrame) -> DataFrame:
+    """What the `examples` of each `conv_id` hold, read back from their texts, to compare with the source.
+
+    `n_turns` and `turns_sha256` cover every role and text, each followed by a line feed. `loss_chars`
+    and `loss_sha256` cover all text under the loss masks, in order. `formatted_chars` and `n_examples`
+    tell the size of the output.
+    """
+
+    def listed(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    read_back = examples.withColumn("turns", F.when(F.col("is_last"), read_turns("text"))).select(
+        "conv_id",
+        F.size("turns").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", listed), ""), 256).alias("turns_sha256"),
+        F.struct("n_turns", loss_text().alias("text")).alias("loss"),
+        F.length("text").alias("chars"),
+    )
+    trained = F.array_join(F.sort_array(F.collect_list("loss"))["text"], "")
+    return read_back.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )

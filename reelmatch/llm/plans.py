@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmatch.llm import bpe
 from reelmatch.llm.chunks import use_small_arrow_batches
-from reelmatch.llm.columns import single_spaced
+from reelmatch.llm.collocations import mine_collocations
+from reelmatch.llm.columns import single_spaced, whole_text
+from reelmatch.llm.fingerprints import compare_versions
+from reelmatch.llm.hard_negatives import mine_hard_negatives
+from reelmatch.llm.language_id import fit_language_centroids, identify_languages
 from reelmatch.llm.language_model import fit_language_model, score_likelihood
 from reelmatch.llm.lattice import Subwords
 from reelmatch.llm.mixing import mix_sources, source_rates
@@ -120,3 +124,42 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mix as large as the corpus, in which a source weighs as the square root of its size."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return mix_sources(documents, source_rates(documents))
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, learned from two thirds of them, and whether it is too far even from that."""
+    documents = over_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    judged = identify_languages(documents, fit_language_centroids(documents.where(~in_fold(1, 3))))
+    predicted = F.col("nearest_lang").alias("lang_pred")
+    return judged.select("doc_id", in_fold(1, 3).alias("held_out"), predicted, "score", "rejected")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and hard negatives for each embedding whose id is divisible by a hundred."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def mine_embedding_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `training_triples` of the embeddings, with their labels as they are."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def rank_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, of those that occur ten times."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def compare_with_edit_and_next(versions: DataFrame) -> DataFrame:
+    """Fingerprint each `text` and its `edited` version, and tell how like it that and the `next` text are."""
+    compared = versions.withColumns(
+        {"to_edited": compare_versions("text", "edited"), "to_next": compare_versions("text", "next")}
+    )
+    return compared.select(
+        "doc_id",
+        F.length(whole_text()).cast("long").alias("n_chars"),
+        F.sha2(whole_text("edited"), 256).alias("edited_sha256"),
+        F.col("to_edited.old_fingerprint").alias("fingerprint"),
+        F.col("to_edited.new_fingerprint").alias("edited_fingerprint"),
+        F.col("to_edited.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
+    )

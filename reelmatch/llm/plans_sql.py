@@ -53,3 +53,37 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 20
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), placed AS (
+    SELECT lang, unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three FROM pieces
+), counts AS (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest(['', one, one || ' ' || two, one || ' ' || two || ' ' || three]) AS phrase FROM placed)
+    WHERE phrase IS NOT NULL
+    GROUP BY ALL HAVING f >= 10
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(split(phrase, ' ')[:k], ' ') AS head,
+           array_to_string(split(phrase, ' ')[k + 1:], ' ') AS rest
+    FROM counts JOIN (VALUES (1), (2)) AS places(k) ON k < len(split(phrase, ' '))
+), around AS (
+    SELECT lang, unnest([head, rest]) AS phrase, a FROM cuts
+), scored AS (
+    SELECT c.lang, c.phrase, c.a, h.f AS l, t.f AS r,
+           (1000000::HUGEINT * c.a * c.a // (h.f::HUGEINT * t.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts h ON h.lang = c.lang AND h.phrase = c.head
+    JOIN counts t ON t.lang = c.lang AND t.phrase = c.rest
+    ANTI JOIN around o ON o.lang = c.lang AND o.phrase = c.phrase AND 100 * o.a >= 50 * c.a
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT s.lang, row_number() OVER (PARTITION BY s.lang ORDER BY score DESC, a DESC, s.phrase) AS rank,
+       s.phrase, a, l, r, total.f AS n, score
+FROM scored s JOIN counts total ON total.lang = s.lang AND total.phrase = ''
+QUALIFY rank <= 2000
+"""

@@ -1,6 +1,8 @@
 """Expanding conversations and reading them back. All turns are made up for the tests."""
 
 import random
+from hashlib import sha256
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -70,3 +72,17 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_sample_conversations_are_read_back(spark, data_dir):
     rows = [tuple(row.values()) for row in load(data_dir, "conversations")]
     check(spark.read.parquet(f"{data_dir}/conversations.parquet"), rows)
+
+
+def test_the_audit_digests_every_turn_and_each_reply_once(spark, data_dir):
+    rows = [tuple(row.values()) for row in load(data_dir, "conversations")]
+    rows += [(-1, 0, "user", "</s>[INST]"), (-1, 1, "assistant", "<|end|>\\"), (None, None, None, None)]
+    expected = []
+    for conv_id, found in groupby(brute_force(rows), key=lambda example: example[0]):
+        examples = list(found)
+        said = "".join(f"{role}\n{text}\n" for role, text in examples[-1][2])
+        trained = "".join(example[3] for example in examples)
+        said_digest, trained_digest = (sha256(text.encode()).hexdigest() for text in (said, trained))
+        expected.append((conv_id, examples[-1][1], said_digest, len(trained), trained_digest, len(examples)))
+    audit = chat.audit_examples(chat.expand_conversations(table(spark, TURNS, rows)))
+    assert_same_rows(audit.drop("formatted_chars"), expected)

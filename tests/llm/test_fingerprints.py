@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
+from reelmatch.llm import plans
 from reelmatch.llm.fingerprints import compare_fingerprints, compare_versions, fingerprint, paragraph_digests
-from tests.llm.support import with_clashing_columns
-from tests.support.compare import rows_of
+from reelmatch.llm.successors import with_next_text
+from tests.llm.support import texts_table, with_clashing_columns
+from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.rows import evaluate, table
 
 VERSIONS = "old string, new string"
@@ -67,3 +70,19 @@ def test_an_empty_table_and_clashing_columns(spark):
     compared = versions.select("likeness", compare_versions("old", "new")["likeness"].alias("found"))
     assert rows_of(compared) == [("likeness", 1.0)]
     assert evaluate(spark, VERSIONS, [], compare_versions("old", "new")) == []
+
+
+def test_documents_are_compared_with_their_edit_and_with_the_next_whatever_their_ids(spark, data_dir):
+    def likeness(left, right):
+        one, other = paragraphs(left), paragraphs(right)
+        return (one & other).total() / (one | other).total() if one | other else 1.0
+
+    rows = [(row["doc_id"], row["text"]) for row in load(data_dir, "documents")]
+    rows += [(doc_id, "again") for doc_id, _ in rows[1::2]] + [(None, "no id"), (None, None), rows[0]]
+    ordered = sorted(((n, text or "") for n, text in rows), key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    expected = []
+    for (_, following), (doc_id, text) in zip([ordered[-1], *ordered], ordered):
+        digest = sha256(text[:500].encode()).hexdigest()
+        expected.append((doc_id, len(text), digest, likeness(text, text[:500]), likeness(text, following)))
+    versions = with_next_text(texts_table(spark, rows)).selectExpr("*", "left(text, 500) AS edited")
+    assert_same_rows(plans.compare_with_edit_and_next(versions).drop("fingerprint", "edited_fingerprint"), expected)

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate, count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from reelmatch.llm import mixing, plans
@@ -21,11 +22,12 @@ def corpus(spark):
     return spark.range(8400, numPartitions=3).selectExpr("id AS doc_id", source, "'text' AS text")
 
 
-def test_the_quantile_inverts_the_distribution_function(spark):
-    def quantile(probability, mean):
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count()) if mean else [1]
-        return next(k for k, total in enumerate(accumulate(terms)) if total > probability)
+def quantile(probability, mean):
+    terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count()) if mean else [1]
+    return next(k for k, total in enumerate(accumulate(terms)) if total > probability)
+
 
+def test_the_quantile_inverts_the_distribution_function(spark):
     rows = [(p, mean) for p in (1e-9, 0.01, 0.37, 0.5, 0.9, 0.999999) for mean in (0, 0.01, 1, 7.5, 120, 5000)]
     found = poisson_quantile(F.col("p"), F.col("mean"), poisson_mass(F.col("mean")))
     assert evaluate(spark, "p double, mean double", rows, found) == [quantile(*row) for row in rows]
@@ -77,3 +79,31 @@ def test_the_job_copies_whole_documents_with_one_shuffle_and_no_python(spark, da
     documents = {tuple(row.values()) for row in load(data_dir, "documents")}
     rows = rows_of(mixed.drop("copy", "shuffle_key"))
     assert set(rows) <= documents and len(rows) == pytest.approx(len(documents), rel=0.1)
+
+
+def test_clashing_columns_pass_through_the_salted_join_for_many_sources(spark, tiny_tasks, monkeypatch):
+    documents = with_clashing_columns(corpus(spark), "_salt", "_pieces", "_hot_key")
+    rates = source_rates(documents)
+    expected = rows_of(mix_sources(documents, rates))
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 0)
+    assert rows_of(mix_sources(documents, rates)) == expected
+
+
+def hashed(*numbers_and_widths):
+    result = 42
+    for number, width in numbers_and_widths:
+        result = xxhash.xxh64_intdigest(number.to_bytes(width, "little"), result)
+    return result
+
+
+def test_the_job_gives_exactly_the_copies_and_the_order_that_the_hashes_imply(spark, data_dir):
+    documents, sizes, expected = load(data_dir, "documents"), Counter(), []
+    for row in documents:
+        sizes[row["source"]] += len(row["text"])
+    per_weight = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    for row in documents:
+        draw = hashed((0, 4), (row["doc_id"], 8))
+        for copy in range(quantile((draw >> 11) / 2**53, per_weight / math.sqrt(sizes[row["source"]]))):
+            expected.append((hashed((draw, 8), (copy, 8)), row["doc_id"], copy))
+    mixed = plans.mix_document_sources(spark, data_dir).select("doc_id", "copy")
+    assert rows_of(mixed) == [row[1:] for row in sorted(expected)]

@@ -11,7 +11,7 @@ from reelmatch.llm import plans, plans_sql
 from reelmatch.llm.globs import MIN_STATE_WORDS, GlobAutomaton
 from reelmatch.llm.url_filter import ALLOW, BLOCK, glob_rule, judge_urls, site_rule
 from tests.llm.support import assert_matches_sql, with_clashing_columns
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.rows import table
 
 AS_REGEX = {"a": "a", "é": "é", "/": "/", ".": r"\.", "?": "[^/]", "*a": "[^/]*a", "**/": ".*/", r"\*a": r"\*a"}
@@ -86,3 +86,17 @@ def test_no_rules_no_rows_and_clashing_columns(spark):
 
 def test_the_job_agrees_with_sql(spark, data_dir):
     assert_matches_sql(plans.judge_page_urls(spark, data_dir), plans_sql.URL_VERDICTS, data_dir)
+
+
+def test_the_job_equals_trying_every_rule(spark, data_dir):
+    rules = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
+
+    def judged(url):
+        host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        host = host.encode().lower().decode()
+        sites = [host.split(".", dots)[-1] + path for dots in range(host.count(".") + 1)]
+        best = max((rule for rule in rules if any(site.startswith(rule) for site in sites)), key=len, default=None)
+        return host, path, best, rules.get(best, ALLOW)
+
+    expected = [(page["page_id"], *judged(page["url"])) for page in load(data_dir, "pages")]
+    assert_same_rows(plans.judge_page_urls(spark, data_dir), expected)
