@@ -2,32 +2,47 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `docs` is all that the stage before it
 kept and `sf_dir` is the data folder. All but the last return the columns of `docs`.
+
+In every stage an empty table gives an empty one, and texts of any length are processed whole. Extra
+columns pass through unchanged, whatever their names; `encode_as_tokens` states its one exception.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch.llm import bpe, plans
-from reelmatch.llm.columns import keeping_columns, unused_name
+from reelmatch.llm.columns import keeping_columns
 from reelmatch.llm.mixing import mix_sources, source_rates
 from reelmatch.llm.near_dedup import drop_near_duplicates
 from reelmatch.llm.quality import keep_good_documents
 from reelmatch.llm.substring_dedup import remove_repeated_passages
+from reelmatch.operators.naming import unused_name
 from reelmatch.scratch import keeps_only_result, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, which includes those with a null or blank text."""
+    """Drop the documents that the classifier rejects, which includes those with a null or blank text.
+
+    Each row is judged by its text alone, so repeated rows stay or go together, and other nulls do not matter.
+    """
     return keep_good_documents(docs, plans.learn_quality(spark, sf_dir, docs), plans.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of exact and near copies. Rows with a null id all stay."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and blank texts are copies of each other. Of rows that share an id one stays, and of those
+    with a null id all.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what earlier documents already say, and drop a document if that is all of its words."""
+    """Cut out what earlier documents already say, and drop a document if that is all of its words.
+
+    Blank texts stay, and a null one becomes empty. Rows that share an id cut nothing from each other,
+    and rows with a null id neither lose words nor make others lose any. `n_chars` is brought up to date.
+    """
 
     def cut(rows: DataFrame) -> DataFrame:
         return remove_repeated_passages(rows).where("n_removed = 0 OR n_removed < n_words")
@@ -39,20 +54,27 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out documents until each source weighs as the square root of its size, and shuffle.
 
-    The copies of a document keep its id.
+    The copies of a document keep its id, and repeated rows get equally many. The null source is a source.
+    A null text has size 0, and a source that has only null and empty texts is left out.
     """
     return keeping_columns(docs, lambda rows: mix_sources(rows, source_rates(rows)), "copy", "shuffle_key")
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids`, `n_tokens`, and a digest of what the ids decode to."""
+    """Replace each row's text by its `token_ids`, `n_tokens`, and a digest of what the ids decode to.
+
+    A null text has no tokens, like an empty one, and repeated rows all stay. A column that has the
+    name of one of these three is kept with `input_` before its name.
+    """
     tokenizer, tokens = bpe.WordBpe(plans.tokenizer_path(plans.BPE_FILE)), unused_name(docs, "_tokens")
     results = {
         "token_ids": F.col(f"{tokens}.ids"),
         "n_tokens": F.size(f"{tokens}.ids").cast("long"),
         "decoded_sha256": F.sha2(f"{tokens}.decoded", 256),
     }
-    return docs.withColumn(tokens, bpe.round_trip("text", tokenizer)).withColumns(results).drop("text", tokens)
+    clashing = {name: unused_name(docs, f"input_{name}") for name in docs.columns if name.lower() in results}
+    encoded = docs.withColumnsRenamed(clashing).withColumn(tokens, bpe.round_trip("text", tokenizer))
+    return encoded.withColumns(results).drop("text", tokens)
 
 
 STAGES = [
