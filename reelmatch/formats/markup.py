@@ -3,7 +3,7 @@
 Any text is accepted, in time linear in its size, and a page that is cut off gives what it holds.
 Unlike a browser, this adds no `html` or `body`, does not move misplaced content out of tables, does
 not split a formatting element that is closed inside a block, and of all unclosed inline elements
-reopens only a link in the following block.
+reopens only a link in the following block. After an unclosed `svg`, a `textarea` is read as markup.
 """
 
 import re
