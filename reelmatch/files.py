@@ -42,6 +42,10 @@ class HadoopPath:
         """Create an empty file, failing if there is one."""
         self._system.create(self._path, False).close()
 
+    def create_folder(self) -> None:
+        """Create a folder, unless there is one."""
+        self._system.mkdirs(self._path)
+
     def absolute(self) -> str:
         """The absolute path as Spark's readers spell it."""
         return self._system.makeQualified(self._path).toString()
@@ -81,17 +85,30 @@ class TaskFolder:
         except FileNotFoundError:
             return None
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file of this name."""
+        return self._system.get_file_info(f"{self._root}/{name}").is_file
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another name, in any subfolder."""
+        target = f"{self._root}/{new_name}"
+        self._system.create_dir(posixpath.dirname(target))
+        self._system.move(f"{self._root}/{name}", target)
+
     def size(self, name: str) -> int:
         """The bytes in a file, which must exist."""
         with self._system.open_input_file(f"{self._root}/{name}") as source:
             return source.size()
 
-    def entries(self, name: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """The name and size of each file in a subfolder; unless `recursive`, also its folders, sizeless."""
+    def entries(self, name: str, recursive: bool) -> Iterator[tuple[str, int | None, int]]:
+        """Name, size and milliseconds at last change of each file in a subfolder.
+
+        Unless `recursive`, its folders are listed too, without a size.
+        """
         root = self._root.rstrip("/")
         for entry in self._system.get_file_info(arrow_fs.FileSelector(f"{root}/{name}", recursive=recursive)):
             if entry.is_file or (entry.type == arrow_fs.FileType.Directory and not recursive):
-                yield entry.path[len(root) + 1 :], entry.size
+                yield entry.path[len(root) + 1 :], entry.size, (entry.mtime_ns or 0) // 10**6
 
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:

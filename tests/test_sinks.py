@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from reelmatch.files import HadoopPath
+from reelmatch.formats.xlsx import write_sheet
 from reelmatch.operators import clustered
 from reelmatch.operators.results import conform_columns
 from reelmatch.schemas import REPORT_HEADERS
 from reelmatch.scratch import materialize, shared_folder, temporary_tables
-from reelmatch.sinks import tables, text
+from reelmatch.sinks import tables, text, workbook_files
 from reelmatch.sinks.database import Database, DatabaseTable, embedded_database
 from reelmatch.sinks.logs import KeyedLog
 from reelmatch.sinks.reports import read_reports, write_reports
@@ -238,6 +239,32 @@ def test_reports_keep_order_and_text_and_continue_in_further_files(spark, tmp_pa
         assert b'name="Movie Data"' in zipfile.ZipFile(path).read("xl/workbook.xml")
 
 
+def test_a_failed_export_shows_no_report_and_a_shorter_one_no_stale_part(spark, tmp_path, monkeypatch):
+    def export(rows):
+        results = spark.range(rows).selectExpr("id % 2 AS run_id", "id", "string(id) AS movie_name")
+        results = conform_columns(results, keep=["run_id", "id"])
+        return write_reports(results, table(spark, "lookup_runs", []), ["id"], str(tmp_path), 2, "r.xlsx")
+
+    def files(folder):
+        return {f"{path.parent.name}/{path.name}": path.read_bytes() for path in tmp_path.glob(f"{folder}/*/*.xlsx")}
+
+    def failing_at_the_last_row(sink, name, rows):
+        rows = list(rows)
+        assert rows[-1][0] != "19", "the disk is full"
+        return write_sheet(sink, name, rows)
+
+    export(10)
+    before = files("output-excel")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="the disk is full"):
+        patched.setattr(workbook_files, "write_sheet", failing_at_the_last_row)
+        export(20)
+    assert files("output-excel") == before and len(before) == 6 and not list(tmp_path.glob("_export*"))
+
+    assert_same_rows(export(5).drop("path"), [(0, "r.xlsx", 2), (0, "r_2.xlsx", 1), (1, "r.xlsx", 2)])
+    assert set(files("output-excel")) == {"0/r.xlsx", "0/r_2.xlsx", "1/r.xlsx"}
+    assert files("superseded/*/output-excel") == {name: kept for name, kept in before.items() if "_" in name}
+
+
 @pytest.mark.parametrize(
     ("write", "read"), [(text.write_csv, text.read_csv), (text.write_json_lines, text.read_json_lines)]
 )
