@@ -19,7 +19,23 @@ def with_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     return numbered.withColumn("id", F.col("id") + after)
 
 
-class ResultTable(Table):
+class NumberedTable(Table):
+    """A table whose rows have an `id` that ascends from write to write."""
+
+    def highest_id(self) -> int | None:
+        """None for an empty table. Only the last write with rows is searched."""
+        for folder in self._folders_newest_first():
+            highest = self._scan([folder]).select("id").orderBy(F.desc("id")).first()
+            if highest is not None:
+                return highest.id
+        return None
+
+    def last_id(self) -> int:
+        """The id that new ones count on from."""
+        return self.highest_id() or 0
+
+
+class ResultTable(NumberedTable):
     """Every lookup result under an `id` in order of insertion. Results are never merged.
 
     A row also notes where it came from (a workbook cell or a worker's record), so that a restarted
@@ -47,17 +63,11 @@ class ResultTable(Table):
         """Give rows, once per `id`, other film fields and status. No stored row is rewritten for that."""
         self._repairs.append(results)
 
-    def highest_id(self) -> int | None:
-        """None for an empty table. Ids ascend from write to write, so only the last is searched."""
-        for folder in self._folders_newest_first():
-            highest = self._scan([folder]).select("id").orderBy(F.desc("id")).first()
-            if highest is not None:
-                return highest.id
-        return None
-
-    def last_id(self) -> int:
-        """The id that new ones count on from."""
-        return self.highest_id() or 0
+    def compact(self) -> None:
+        """Rewrite the table as few files in order of id, with the repairs folded in. No row changes."""
+        self.replace(self.read().orderBy("id"))
+        if self._repairs.exists():
+            self._repairs.replace(self._repairs.read().limit(0))
 
     def add(self, results: DataFrame, order: Sequence[str], label: str = "") -> None:
         """Append `results` with new ids in `order`. They are read more than once."""

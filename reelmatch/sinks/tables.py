@@ -122,7 +122,7 @@ class Table:
         name = f"write={number:09d}-{kind}-{quote(label, safe='')}"
         folder = FreshFolder(self.spark, self.path, name)
         try:
-            rows.write.parquet(folder.path)
+            self._write_files(rows, folder.path)
             if list(islice(self._writes_newest_first(), 1)) != writes[:1]:
                 raise RuntimeError(f"Another job wrote to {self.path} in the meantime")
         except Exception:
@@ -130,6 +130,9 @@ class Table:
             raise
         HadoopPath(self.spark, f"{self._page(page)}/{folder.name}").touch()
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
 
 class KeyedTable(Table):
     """A table that holds, for each key, the row with the greatest `order` ever merged into it.
@@ -156,6 +159,10 @@ class KeyedTable(Table):
         if self.is_fragmented():
             self.replace(self.read())
 
+    def versions(self) -> DataFrame:
+        """The rows as stored, superseded ones included, for callers that narrow them before choosing."""
+        return super().read()
+
     def read(self, **derived: Column) -> DataFrame:
         """One row per key. `derived` columns are computed before the shuffle, to keep it narrow."""
         folders = self.folders()
