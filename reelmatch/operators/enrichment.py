@@ -5,35 +5,47 @@
 Only the pages of searches that somebody asked for and of films that won are parsed.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.films import status_text
 from reelmatch.operators.extraction import current_pages
 from reelmatch.operators.keyed import lookup_join
 from reelmatch.operators.matching import distinct_names, to_requests, with_matches
-from reelmatch.operators.sites import Site, StoredSite
+from reelmatch.operators.sites import FetchedSite, Site
 from reelmatch.schemas import FILM_FIELDS, NOT_AVAILABLE, OUTCOMES
 from reelmatch.scratch import materialize, superseding
 from reelmatch.validation import require_columns
 
 
-def look_up_names(names: DataFrame, site: Site) -> DataFrame:
-    """Give `distinct_names` the winner's `detail_url`, its film fields or nulls, and `outcome`."""
-    failure = (
+def failure() -> Column:
+    """The outcome of a name with this `shortlist` and these `matches`, should no film be found for it."""
+    return (
         F.when(F.col("shortlist").isNull(), "search_failed")
         .when(F.size("matches") == 0, "no_match")
         .otherwise("detail_failed")
     )
+
+
+def result_columns(outcome: Column) -> list[Column]:
+    """The ten film fields with their defaults, `status` and `outcome`. Without an outcome a request is invalid."""
+    outcome = F.coalesce(outcome, F.lit("invalid_request"))
+    fields = [F.coalesce(field, F.lit(NOT_AVAILABLE)).alias(field) for field in FILM_FIELDS]
+    return [*fields, status_text(outcome, F.col("movie_name")).alias("status"), outcome.alias("outcome")]
+
+
+def look_up_names(names: DataFrame, site: Site) -> DataFrame:
+    """Give `distinct_names` the winner's `detail_url`, its film fields or nulls, and `outcome`."""
     names = materialize(names)
     winners = superseding(
         names,
         with_matches(names, site.searches(names.select("search_url"))).select(
             *names.columns,
             F.get("matches.detail_url", 0).alias("detail_url"),
-            failure.alias("outcome"),
+            failure().alias("outcome"),
         ),
     )
     films = site.films(winners.select("detail_url")).withColumn("_found", F.lit("success"))
@@ -54,12 +66,25 @@ def enrich(requests: DataFrame, site: Site, row_id: str = "request_id") -> DataF
     require_columns(requests, [row_id, "movie_name"], "the requests")
     names = distinct_names(requests, site.profile).drop("requests")
     answers = look_up_names(names, site).select("movie_name", *FILM_FIELDS, "outcome")
-    outcome = F.coalesce("outcome", F.lit("invalid_request"))
-    return to_requests(requests, answers, row_id=row_id).select(
+    return to_requests(requests, answers, row_id=row_id).select(*requests.columns, *result_columns(F.col("outcome")))
+
+
+def enrich_with_changes(requests: DataFrame, site: Site, update: Callable[[], None]) -> DataFrame:
+    """`enrich` after an `update` of the site, with the `earlier_outcome` and whether any result field has `changed`.
+
+    The two lookups are compared per distinct name, so the requests are joined only once.
+    """
+    names = materialize(distinct_names(requests, site.profile).drop("requests"))
+    result = F.struct(*result_columns(F.col("outcome")))
+    earlier = look_up_names(names, site).select("movie_name", result.alias("earlier"))
+    update()
+    answers = look_up_names(names, site).join(earlier, "movie_name").withColumn("changed", result != F.col("earlier"))
+    answers = answers.selectExpr("movie_name", *FILM_FIELDS, "outcome", "earlier.outcome AS earlier", "changed")
+    return to_requests(requests, answers).select(
         *requests.columns,
-        *(F.coalesce(field, F.lit(NOT_AVAILABLE)).alias(field) for field in FILM_FIELDS),
-        status_text(outcome, F.col("movie_name")).alias("status"),
-        outcome.alias("outcome"),
+        *result_columns(F.col("outcome")),
+        F.coalesce("earlier", F.lit("invalid_request")).alias("earlier_outcome"),
+        F.coalesce("changed", F.lit(False)).alias("changed"),
     )
 
 
@@ -78,7 +103,7 @@ def run_outcomes(requests: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def fetch_backlog(requests: DataFrame, site: StoredSite) -> DataFrame:
+def fetch_backlog(requests: DataFrame, site: FetchedSite) -> DataFrame:
     """The pages whose absence or state makes lookups fail, with the requests that wait for each."""
     first = F.min("requested_at").alias("first_requested_at")
     names = look_up_names(distinct_names(requests, site.profile, first), site)
@@ -104,7 +129,7 @@ def fetch_backlog(requests: DataFrame, site: StoredSite) -> DataFrame:
     )
 
 
-def stale_films(requests: DataFrame, site: StoredSite, max_age: timedelta) -> DataFrame:
+def stale_films(requests: DataFrame, site: FetchedSite, max_age: timedelta) -> DataFrame:
     """The film pages that answer requests made more than `max_age` after they were fetched.
 
     Those lookups succeed, so no backlog shows them, but their scores may have moved on.

@@ -141,8 +141,12 @@ def raw_film_fields(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> Dat
 
 def raw_details(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
     """What `with_film_fields` takes, and `gate_passed`, for each page that has HTML."""
+    return _with_raw_details(pages.where(F.col("html").isNotNull()), profile)
+
+
+def _with_raw_details(pages: DataFrame, profile: SiteProfile) -> DataFrame:
     found = with_found(
-        pages.where(F.col("html").isNotNull()),
+        pages,
         **single_field_selectors(profile),
         gates=Count(profile.gate) if profile.gate else Count(),
         genres=Every(profile.genre_link),
@@ -171,6 +175,14 @@ def film_records(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFr
     return _finished(raw.where("gate_passed"), profile)
 
 
+def with_film(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
+    """Replace `html` by `film`: a struct of the ten film fields, or null if the page lacks the gate element."""
+    likely = pages.withColumn("html", F.when(_may_pass_gate(profile), F.col("html")))
+    raw = _with_raw_details(likely.withColumn("has_html", F.col("html").isNotNull()), profile)
+    film = F.when(F.col("has_html") & F.col("gate_passed"), F.struct(*FILM_FIELDS))
+    return with_film_fields(raw, profile.review_limit).select(*pages.drop("html").columns, film.alias("film"))
+
+
 def ungated_film_records(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
     """The film fields of pages without the gate element that have some `filled_fields` anyway."""
     films = _finished(raw_details(pages, profile).where(~F.col("gate_passed")), profile)

@@ -22,8 +22,17 @@ from reelmatch.schemas import CAPTURE_ORDER
 def of_pages(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
     """`search_url` and `shortlist` of each usable search page. Stored pages list films only."""
     usable = search_pages(pages, profile, profile.result_limit).where("has_tab")
-    shortlist = F.transform("results", lambda hit: hit.withField("film_rank", hit["result_rank"]))
-    return usable.select(F.col("url").alias("search_url"), shortlist.alias("shortlist"))
+    return usable.select(F.col("url").alias("search_url"), _of_results().alias("shortlist"))
+
+
+def with_shortlist(pages: DataFrame, profile: SiteProfile = STORED_SITE) -> DataFrame:
+    """Replace `html` by the `shortlist`, which is null unless the page is a usable search."""
+    shortlist = F.when(F.col("has_tab"), _of_results()).alias("shortlist")
+    return search_pages(pages, profile, profile.result_limit).select(*pages.drop("html").columns, shortlist)
+
+
+def _of_results() -> Column:
+    return F.transform("results", lambda hit: hit.withField("film_rank", hit["result_rank"]))
 
 
 def of_newest_captures(candidates: DataFrame, profile: SearchProfile = CAPTURED_SITE) -> DataFrame:

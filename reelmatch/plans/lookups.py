@@ -1,15 +1,17 @@
 """Looking requested titles up, from search to finished row."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmatch import scratch
+from reelmatch.functions.times import utc_time
 from reelmatch.operators import enrichment
 from reelmatch.operators.sites import CapturedSite, RedirectedSite, StoredSite
 from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
 from reelmatch.schemas import RESULT_FIELDS
+from reelmatch.sinks.extracts import ExtractedSite
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sources.tables import read_table
 from reelmatch.validation import require_rows
@@ -45,6 +47,30 @@ def enrich_requests_following_redirects(
     return enrichment.enrich(_names_to_look_up(spark, data_dir), RedirectedSite(site))
 
 
+def refresh_extracts_and_enrich(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = datetime(2026, 3, 1),
+    period: timedelta = timedelta(days=14),
+) -> DataFrame:
+    """Refresh the stored `extracts` batch by batch, and show what the fetches since `cutoff` change in the results.
+
+    The batches are the fetches before the cutoff, those of the `period` after it, and the rest. The
+    requests are looked up after the first and after the last, both times without reading any HTML.
+    """
+    site = ExtractedSite(spark, f"{scratch.output_folder(spark, output_dir)}/extracts")
+    requests, fetches = _names_to_look_up(spark, data_dir), read_table(spark, data_dir, "site_pages")
+    is_later, is_latest = (F.col("fetched_at") >= utc_time(start) for start in (cutoff, cutoff + period))
+
+    def catch_up() -> None:
+        site.refresh(fetches.where(is_later & ~is_latest))
+        site.refresh(fetches.where(is_latest))
+
+    site.refresh(fetches.where(~is_later))
+    return enrichment.enrich_with_changes(requests, site, catch_up)
+
+
 def enrich_captured_requests(
     spark: SparkSession, data_dir: str, profile: SearchProfile = CAPTURED_SITE
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelmatch.schemas import INPUT_SCHEMAS
 from tests.support.compare import rows_of
-from tests.support.slow_lookup import CAPTURED_SEARCH
+from tests.support.slow_lookup import CAPTURED_SEARCH, STORED_FILM, STORED_SEARCH
 
 START = datetime(2026, 3, 8)
 MOVIE_TAB = '<ul><li data-filter="movie">Movies</ul>'
@@ -79,3 +79,9 @@ def search_page(*results):
 
 def film_page(score="80%", rest=""):
     return f'<rt-text slot="criticsScore">{score}</rt-text>{rest}'
+
+
+TIDE_PAGES = [
+    fetch(1, STORED_SEARCH + "Tide", search_page(("Tide", 2001, "/m/tide"))),
+    fetch(2, STORED_FILM + "tide", film_page("91%")),
+]

@@ -75,7 +75,11 @@ class SlowSite(NamedTuple):
 
 @cache
 def stored_site(data_dir):
-    roots = {url: page["root"] for url, page in current_pages(data_dir).items()}
+    return site_of(parsed_fetches(data_dir))
+
+
+def site_of(fetches):
+    roots = {url: page["root"] for url, page in newest_by(fetches, "url", "fetched_at", "page_id").items()}
     results = {
         url: slow_pages.search_results(url, root)
         for url, root in roots.items()
