@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +23,15 @@ from reelmatch.plans import (
 from reelmatch.scratch import temporary_tables
 from reelmatch.session import get_session
 from reelmatch.sinks.database import Database
+from reelmatch.sinks.extracts import ExtractedSite
 from reelmatch.sinks.mail import Letter, write_messages
+from reelmatch.sinks.published import PublishedResults
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import Table, publish
 from reelmatch.sources.tables import read_stream, read_table
 from reelmatch.sources.workbooks import INDEX_SCHEMA
 from reelmatch.streaming.job import StreamJob
+from reelmatch.streaming.live import LiveEnrichment
 from reelmatch.streaming.lookups import (
     FilmRecordUpserts,
     RequestEnrichment,
@@ -65,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 STREAMS: dict[str, tuple[type[StreamJob], tuple[str, ...]]] = {
     "workbook_inbox": (WorkbookInbox, ()),
     "enrich_requests": (RequestEnrichment, ("movie_requests",)),
+    "enrich_from_live_pages": (LiveEnrichment, ("movie_requests", "site_pages")),
     "store_results": (ResultStorage, ("result_records",)),
     "film_record_upserts": (FilmRecordUpserts, ("site_pages",)),
     "run_progress": (RunProgress, ("result_records",)),
@@ -73,7 +78,7 @@ STREAMS: dict[str, tuple[type[StreamJob], tuple[str, ...]]] = {
     "score_alerts": (ScoreAlerts, ("film_details",)),
 }
 
-INGESTS = {"workbooks": ingest_requests, "saved_pages": ingest_saved_pages}
+_IDS_IN_NAMES = "take ids from names like <run_id>_<file_id>.xlsx"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -104,16 +109,18 @@ def _parser() -> argparse.ArgumentParser:
 
     single = add_command("workbook", _run_workbook)
     single.add_argument("path", help="an .xlsx file with a Movies column")
-    single.add_argument("--data", required=True, help="folder with site_pages")
+    single.add_argument("--data", help="folder with site_pages")
     single.add_argument("--to", action="append", default=[], help="a recipient; may be repeated")
     single.add_argument("--recipients", help="or else an .xlsx file with an Email column")
 
     task = add_command("task", _run_task)
-    task.add_argument("--data", required=True, help="folder with site_pages and lookup_runs")
+    task.add_argument("--data", help="folder with site_pages, and lookup_runs if ids are given")
     task.add_argument("--requests", required=True, help="folder of title workbooks")
     task.add_argument("--recipients", required=True, help="folder of address workbooks")
     task.add_argument("--request-index", help="JSON lines of file_path, file_id and run_id")
     task.add_argument("--recipient-index", help="the same for the address workbooks")
+    task.add_argument("--ids-in-names", action="store_true", help=_IDS_IN_NAMES)
+    task.add_argument("--started-at", type=datetime.fromisoformat, help="start of new runs in UTC; by default now")
     store = task.add_mutually_exclusive_group(required=True)
     store.add_argument("--table", help="the result table; created if absent")
     store.add_argument("--jdbc-url", help="or else an SQL database")
@@ -125,6 +132,14 @@ def _parser() -> argparse.ArgumentParser:
     for lookup in (single, task):
         lookup.add_argument("--report-name", help="such as reviews.xlsx; by default the run's start time")
         lookup.add_argument("--follow-redirects", action="store_true", help="use moved pages too")
+        lookup.add_argument("--extracts", help="answer from this output of refresh instead of from site_pages")
+
+    refresh = add_command("refresh", _run_refresh)
+    refresh.add_argument("--fetches", required=True, help="Parquet file or folder with new rows of site_pages")
+    refresh.add_argument("--buckets", type=int, help="for the first refresh; by default the shuffle partitions")
+
+    for command in (single, task, refresh, add_command("compact", _run_compact)):
+        command.add_argument("--catalog-name", help="keep the table in Spark's catalog under this name")
 
     mail = add_command("mail", _run_mail)
     mail.add_argument("--sender", required=True, help="the address that the mails come from")
@@ -143,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     ingest = add_command("ingest", _run_ingest)
-    ingest.add_argument("kind", choices=INGESTS)
+    ingest.add_argument("kind", choices=["workbooks", "saved_pages"])
+    ingest.add_argument("--ids-in-names", action="store_true", help=_IDS_IN_NAMES)
     ingest.add_argument("--folder", required=True, help="where the files are")
     return parser
 
@@ -160,16 +176,29 @@ def _print_jobs() -> None:
 
 
 def _stored_site(spark: SparkSession, options: argparse.Namespace) -> Site:
-    site = StoredSite(read_table(spark, options.data, "site_pages"))
+    if not options.extracts:
+        site = StoredSite(_input_table(spark, options, "site_pages"))
+    elif not (site := ExtractedSite(spark, options.extracts)).exists():
+        raise InputError(f"There are no extracts at {options.extracts}")
     return RedirectedSite(site) if options.follow_redirects else site
 
 
+def _input_table(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:
+    if not options.data:
+        raise InputError(f"This needs --data: a folder with {name}")
+    return read_table(spark, options.data, name)
+
+
+def _result_table(spark: SparkSession, path: str, catalog_name: str | None) -> ResultTable:
+    return PublishedResults(spark, path, catalog_name) if catalog_name else ResultTable(spark, path)
+
+
 def _run_workbook(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up the titles in one workbook, store the results and write the report."""
     return run_single_workbook(
         _stored_site(spark, options),
         options.path,
-        ResultTable(spark, options.table),
+        _result_table(spark, options.table, options.catalog_name),
         options.output,
         options.to,
         options.recipients,
@@ -184,12 +213,13 @@ def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return spark.read.json(path, INDEX_SCHEMA, mode="FAILFAST") if path else None
 
     if options.table:
-        task, store = run_lookup_task, ResultTable(spark, options.table)
+        task, store = run_lookup_task, _result_table(spark, options.table, options.catalog_name)
     else:
         task, store = run_database_task, Database(options.jdbc_url)
+    has_ids = options.request_index or options.ids_in_names
     return task(
         _stored_site(spark, options),
-        read_table(spark, options.data, "lookup_runs"),
+        _input_table(spark, options, "lookup_runs") if has_ids else None,
         options.requests,
         options.recipients,
         store,
@@ -197,9 +227,27 @@ def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         report_name=options.report_name,
         request_index=index(options.request_index),
         recipient_index=index(options.recipient_index),
+        ids_in_names=options.ids_in_names,
+        started_at=options.started_at,
     )
 
 
+def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take new fetches into the extracts in the output folder, from which lookups need no HTML."""
+    site = ExtractedSite(spark, options.output, buckets=options.buckets, name=options.catalog_name)
+    site.refresh(spark.read.parquet(options.fetches))
+    return site.read()
+
+
+def _run_compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the files of the result table given as the output folder. No row changes."""
+    table = _result_table(spark, options.output, options.catalog_name)
+    if not table.exists():
+        raise InputError(f"There is no table at {options.output}")
+    table.compact()
+    return table.read()
+
+
 def _run_import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring the results in an SQL database into the table `movies`, taking only the new ones."""
     return import_results(Database(options.jdbc_url), ResultTable(spark, f"{options.output}/movies"))
@@ -229,11 +277,9 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         for table in tables
     ]
     if job_class is RequestEnrichment:
-        if not options.data:
-            raise InputError("This stream needs --data")
-        inputs.append(StoredSite(read_table(spark, options.data, "site_pages")))
+        inputs.append(StoredSite(_input_table(spark, options, "site_pages")))
     if job_class is WorkbookInbox:
-        job = WorkbookInbox(spark, options.inbox, options.output, options.files_per_batch)
+        job = WorkbookInbox(spark, options.inbox, options.output, options.files_per_batch, options.ids_in_names)
     else:
         job = job_class(*inputs, options.output)
     return job.run(options.every)
@@ -241,4 +287,6 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of title workbooks or of saved pages into a table."""
-    return INGESTS[options.kind](spark, options.folder, options.output)
+    if options.kind == "workbooks":
+        return ingest_requests(spark, options.folder, options.output, options.ids_in_names)
+    return ingest_saved_pages(spark, options.folder, options.output)

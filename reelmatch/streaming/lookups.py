@@ -6,9 +6,11 @@ from reelmatch.operators.enrichment import enrich
 from reelmatch.operators.extraction import film_records
 from reelmatch.operators.keyed import newest, sieve
 from reelmatch.operators.sites import PreparedSite, Site
+from reelmatch.operators.tallies import materialize_counted
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, FILM_FIELDS, INPUT_SCHEMAS, RESULT_FIELDS, text_columns
 from reelmatch.scratch import materialize, temporary_tables
+from reelmatch.sinks.ledger import UploadLedger
 from reelmatch.sinks.logs import KeyedLog
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import KeyedTable, Table
@@ -21,8 +23,9 @@ BATCHES_PER_SWEEP = 64
 class WorkbookInbox(StreamJob):
     """Adds the titles of each workbook that arrives in `inbox_dir` to the table `requests`.
 
-    The table `files` notes every file with its verdict. A `file_id` is taken only once. Spark streams
-    no empty or hidden files, so the inbox is searched for those every `BATCHES_PER_SWEEP` batches,
+    The table `files` notes every file with its verdict. A `file_id` is taken only once. Unless
+    `ids_in_names` gives them, ids come from the `UploadLedger` in `uploads`. Spark streams no empty,
+    hidden or rewritten files, so the inbox is searched for those every `BATCHES_PER_SWEEP` batches,
     and when `run` has caught up.
     """
 
@@ -32,15 +35,17 @@ class WorkbookInbox(StreamJob):
         inbox_dir: str,
         output_dir: str,
         files_per_batch: int | None = None,
+        ids_in_names: bool = False,
     ):
-        sheets = workbooks.read_sheets(workbooks.stream_uploads(spark, inbox_dir, files_per_batch))
+        sheets = workbooks.read_sheets(workbooks.stream_uploads(spark, inbox_dir, files_per_batch, ids_in_names))
         super().__init__(sheets, output_dir)
-        self.inbox_dir = inbox_dir
+        self.inbox_dir, self.ids_in_names = inbox_dir, ids_in_names
+        self.ledger = UploadLedger(spark, f"{output_dir}/uploads", inbox_dir)
         self.requests = Table(spark, f"{output_dir}/requests", workbooks.requests_of(sheets).schema)
         self.files = KeyedLog(spark, f"{output_dir}/files", sheets.drop("cells").schema, "file_id")
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
-        sheets = workbooks.with_duplicates_rejected(batch, earlier=self.files.of_keys(batch))
+        sheets = self._identified(batch)
         self.requests.append(workbooks.requests_of(sheets), label)
         self.files.append(sheets, label)
         if (batch_no + 1) % BATCHES_PER_SWEEP == 0:
@@ -51,15 +56,19 @@ class WorkbookInbox(StreamJob):
         self._sweep()
         return self.result()
 
+    def _identified(self, sheets: DataFrame) -> DataFrame:
+        sheets = self.ledger.identify(sheets)
+        return workbooks.with_duplicates_rejected(sheets, earlier=self.files.of_keys(sheets))
+
     @temporary_tables()
     def _sweep(self) -> None:
         """Take the files that the stream has passed over. A stopped sweep may have stored some requests."""
-        unstreamed = materialize(workbooks.unstreamed_uploads(self.spark, self.inbox_dir))
-        noted = sieve(self.files.read().select("file_path"), "file_path", unstreamed.select("file_path"))
-        found = materialize(workbooks.read_sheets(unstreamed.join(noted, "file_path", "left_anti")))
-        if not found.isEmpty():
-            sheets = workbooks.with_duplicates_rejected(found, earlier=self.files.of_keys(found))
-            stored = sieve(self.requests.read(), "file_id", found.select("file_id"))
+        unstreamed = workbooks.unstreamed_uploads(self.spark, self.inbox_dir, self.files.read(), self.ids_in_names)
+        found, count = materialize_counted(workbooks.read_sheets(unstreamed))
+        if count:
+            noted = sieve(self.files.read(), "file_path", found.select("file_path"))
+            sheets = self._identified(materialize(found.join(noted, ["file_path", "digest"], "left_anti")))
+            stored = sieve(self.requests.read(), "file_id", sheets.select("file_id"))
             self.requests.append(workbooks.requests_of(sheets).join(stored, ["file_id", "sheet_row"], "anti"))
             self.files.append(sheets)
 
@@ -74,7 +83,7 @@ class WorkbookInbox(StreamJob):
 class RequestEnrichment(StreamJob):
     """Looks up arriving requests and appends the finished rows to the table `results`.
 
-    The site is extracted once when the job is made; make a new job to take in newer pages.
+    The site is extracted once when the job is made; `LiveEnrichment` takes in newer pages as it runs.
     """
 
     def __init__(self, requests: DataFrame, site: Site, output_dir: str):

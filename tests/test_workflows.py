@@ -10,7 +10,7 @@ from reelmatch.operators.sites import CapturedSite, StoredSite
 from reelmatch.plans import lookups, records
 from reelmatch.sinks.stores import ResultTable
 from reelmatch.sinks.tables import Table
-from reelmatch.sources import saved_pages, workbooks
+from reelmatch.sources import saved_pages
 from reelmatch.validation import InputError
 from reelmatch.workflows import intake, lookup_task, recovery
 from tests.support.compare import assert_same_rows, rows_of
@@ -51,7 +51,7 @@ def test_usable_workbooks_give_requests_and_the_others_reasons(spark, tmp_path):
         "1_6.xlsx": b"Movies\nTide\n",
         "1_7.xlsx": b"",
     }
-    requests = intake.ingest_requests(spark, put(tmp_path / "in", files), f"{tmp_path}/out")
+    requests = intake.ingest_requests(spark, put(tmp_path / "in", files), f"{tmp_path}/out", ids_in_names=True)
     assert_same_rows(requests, [(1, 2, 1, " Tide"), (1, 3, 1, None), (1, 4, 1, None), (2, 2, 2, None)])
     assert dict(rows_of(output(spark, tmp_path, "rejected_workbooks", "file_id", "reason"))) == {
         3: "no_key_column",
@@ -68,8 +68,8 @@ def test_workbooks_of_any_name_get_ids_that_last_while_they_stay_the_same(spark,
     folder = put(tmp_path / "in", files | {"_SUCCESS": b"", "desk/.titles.crc": b"x"})
 
     def ids():
-        sheets = workbooks.read_sheets(workbooks.read_uploads(spark, folder))
-        return [row[1:] for row in sorted(rows_of(sheets.select("cells", "file_id", "run_id")))]
+        requests = intake.ingest_requests(spark, folder, f"{tmp_path}/out", ids_in_names=True)
+        return [row[1:] for row in sorted(rows_of(requests.select("movie_name", "file_id", "run_id")))]
 
     before = ids()
     file_ids, (root, same_root, numbered, deep) = zip(*before)
@@ -107,6 +107,7 @@ def test_a_restarted_task_finishes_without_storing_a_request_twice(spark, tmp_pa
             put(tmp_path / "to", {"1_1.xlsx": workbook(["Email"], ["desk@example.com"])}),
             movies,
             f"{tmp_path}/out",
+            ids_in_names=True,
         )
 
     with pytest.raises(Stopped), stop_before_write("report_manifest"):
