@@ -20,8 +20,8 @@ from reelmatch.files import HadoopPath, TaskFolder
 from reelmatch.functions.text import strip
 from reelmatch.scratch import materialize, temporary_tables
 from reelmatch.session import cores
-from reelmatch.sinks.reports import REPORT_FOLDER
 from reelmatch.sinks.tables import publish
+from reelmatch.sinks.workbook_files import REPORT_FOLDER
 from reelmatch.validation import InputError
 
 MAIL_FOLDER = "mail"

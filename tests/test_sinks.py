@@ -4,6 +4,7 @@ import os
 import random
 import zipfile
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -262,7 +263,18 @@ def test_a_failed_export_shows_no_report_and_a_shorter_one_no_stale_part(spark,
 
     assert_same_rows(export(5).drop("path"), [(0, "r.xlsx", 2), (0, "r_2.xlsx", 1), (1, "r.xlsx", 2)])
     assert set(files("output-excel")) == {"0/r.xlsx", "0/r_2.xlsx", "1/r.xlsx"}
-    assert files("superseded/*/output-excel") == {name: kept for name, kept in before.items() if "_" in name}
+    stale = ["0/r_3.xlsx", "1/r_2.xlsx", "1/r_3.xlsx"]
+    assert files("superseded/*/output-excel") == {name: before[name] for name in stale}
+
+
+def test_a_task_that_names_drafts_can_run_twice(tmp_path):
+    put(tmp_path, {"draft": b"new", "output-excel/1/r.xlsx": b"old", "output-excel/1/r_2.xlsx": b"stale"})
+    listed = {"run_id": 1, "file_name": "r.xlsx", "row_count": 5, "part": 1, "draft": "draft", "parts": 1}
+    for _ in range(2):
+        named = workbook_files._name_drafts(tmp_path.as_uri(), "aside", [pa.RecordBatch.from_pylist([listed])])
+        assert rows_of(pa.Table.from_batches(named)) == [(1, "r.xlsx", 5)]
+    found = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*.xlsx")}
+    assert found == {"output-excel/1/r.xlsx": b"new", "aside/output-excel/1/r_2.xlsx": b"stale"}
 
 
 @pytest.mark.parametrize(
