@@ -26,17 +26,19 @@ def in_order(
     keys: Sequence[str],
     order: Sequence[str],
     sized_like: DataFrame | None = None,
+    is_summary: bool = False,
 ) -> "OrderedRows":
     """Arrange the rows of each key by `order`, ascending. No keys make the table one sequence.
 
     Key and order columns must not be null. This counts the rows, and samples them if they are too
     many for one task. If `rows` is costly, name a cheaper table with the same key and order
-    columns as `sized_like`.
+    columns as `sized_like`. A table without keys is dealt to all cores however small it is, unless
+    it `is_summary` of a larger one.
     """
     spark = rows.sparkSession
     source = rows if sized_like is None else sized_like
-    total = 0 if keys and fits_one_task(source) else source.count()
-    at_least = 0 if keys else cores(spark)
+    at_least = 0 if keys or is_summary else cores(spark)
+    total = 0 if not at_least and fits_one_task(source) else source.count()
     slices = min(max(total // rows_per_task(spark), at_least), MAX_CUTS)
     if not slices:
         return OrderedRows(rows.withColumn("_slice", F.lit(0)), keys, order, is_cut=False)

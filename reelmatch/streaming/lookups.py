@@ -9,7 +9,7 @@ from reelmatch.operators.sites import PreparedSite, Site
 from reelmatch.operators.tallies import materialize_counted
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, FILM_FIELDS, INPUT_SCHEMAS, RESULT_FIELDS, text_columns
-from reelmatch.scratch import materialize, temporary_tables
+from reelmatch.scratch import temporary_tables
 from reelmatch.sinks.ledger import UploadLedger
 from reelmatch.sinks.logs import KeyedLog
 from reelmatch.sinks.stores import ResultTable
@@ -67,7 +67,7 @@ class WorkbookInbox(StreamJob):
         found, count = materialize_counted(workbooks.read_sheets(unstreamed))
         if count:
             noted = sieve(self.files.read(), "file_path", found.select("file_path"))
-            sheets = self._identified(materialize(found.join(noted, ["file_path", "digest"], "left_anti")))
+            sheets = self._identified(found.join(noted, ["file_path", "digest"], "left_anti"))
             stored = sieve(self.requests.read(), "file_id", sheets.select("file_id"))
             self.requests.append(workbooks.requests_of(sheets).join(stored, ["file_id", "sheet_row"], "anti"))
             self.files.append(sheets)

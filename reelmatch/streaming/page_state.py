@@ -41,13 +41,22 @@ def with_recalled_versions(events: DataFrame, kind: str, first_versions: DataFra
 
 
 def _route(kind: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeated questions and versions, and mark each URL's question and newest version as `to_state`."""
     for batch in batches:
         batch = batch.sort_by([("time", "descending"), ("id", "descending")])
-        urls = batch["url"].dictionary_encode().indices.to_numpy()
-        kinds, to_state = batch["kind"].to_numpy(zero_copy_only=False), np.zeros(len(batch), bool)
-        for rows in (np.flatnonzero(kinds == each) for each in (ASK, kind)):
-            to_state[rows[np.unique(urls[rows], return_index=True)[1]]] = True
-        yield batch.append_column("to_state", pa.array(to_state)).filter(to_state | (kinds != ASK))
+        urls, ids = batch["url"].dictionary_encode().indices.to_numpy(), batch["id"].to_numpy()
+        kinds = batch["kind"].to_numpy(zero_copy_only=False)
+        asks, is_version = kinds == ASK, kinds == kind
+        to_state = _firsts(urls, asks) | _firsts(urls, is_version)
+        is_kept = to_state | _firsts(ids, is_version) | ~(asks | is_version)
+        yield batch.append_column("to_state", pa.array(to_state)).filter(is_kept)
+
+
+def _firsts(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """For each row, whether it is the first with its value of those that are `among`."""
+    is_first = np.zeros(len(values), bool)
+    is_first[np.flatnonzero(among)[np.unique(values[among], return_index=True)[1]]] = True
+    return is_first
 
 
 class _NewestVersion(StatefulProcessor):
