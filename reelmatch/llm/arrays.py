@@ -83,3 +83,14 @@ class Sweep:
 
     def __reversed__(self) -> Iterator[np.ndarray]:
         return (self._order[start:stop] for stop, start in pairwise(reversed(self._cuts)))
+
+
+def component_minima(count: int, links: np.ndarray) -> np.ndarray:
+    """For each of `count` items, the least one that the pairs in the rows of `links` connect it with."""
+    roots = np.arange(count)
+    while len(links := links[links[:, 0] != links[:, 1]]):
+        np.minimum.at(roots, links.max(axis=1), links.min(axis=1))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        links = roots[links]
+    return roots

@@ -1,15 +1,15 @@
 """Groups exact and near copies into classes, by Order MinHash and banded alignment.
 
-Texts that agree in a band of their sketch share a bucket. The classes are those that verifying all
-pairs in all buckets would give, but those pairs are never listed:
+Texts that agree in a band of their sketch share a bucket. Buckets with the same first text hold much
+the same others, and are merged. The classes are those that verifying all pairs in all buckets would
+give, but those pairs are never listed:
 
 1. Exact copies are reduced to one text.
-2. Each text is verified against the one that comes first in most of its buckets. That alone joins
+2. Each text is verified against the one that comes first in most of its bands. That alone joins
    up most of a large group of near copies, in linear time.
-3. Where a bucket still holds several classes, the members outside its largest class are screened
-   against the others, in tiles of bounded size and by a bound that rules out no near copy. One link
-   joins two classes, so a text first meets few blocks and offers few partners. Further passes raise
-   both numbers for the buckets that are still unfinished, until none is.
+3. Where a bucket still holds several classes, the members outside its largest class meet the others
+   in `tiles` of bounded size. One link joins two classes, so a text first meets only a few blocks.
+   Further passes raise that number for the buckets that are still unfinished, until none is.
 4. A common passage can crowd a bucket with texts that are otherwise unlike. Counting their shingles
    shows, in linear time, which have too many of their own to be anyone's near copy. Those leave it.
 """
@@ -20,24 +20,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.llm import order_minhash
-from reelmatch.llm.arrays import ranges, runs
-from reelmatch.llm.chunks import chunk_slices, chunked_udf
+from reelmatch.llm import order_minhash, tiles
+from reelmatch.llm.arrays import component_minima
+from reelmatch.llm.chunks import chunked_udf
 from reelmatch.llm.columns import whole_text, with_fields
 from reelmatch.llm.order_minhash import NearCopyRule
 from reelmatch.operators.graph import component_roots
 from reelmatch.operators.keyed import lookup_join, sieve
 from reelmatch.scratch import keeps_only_result, materialize
 
-TILE_ROWS = 512
+# A block has about this many rows, where a long text counts as a row for every `BYTES_PER_ROW`.
+TILE_ROWS = 2_048
+BYTES_PER_ROW = 2_048
 LINKS_PER_TASK = 1_000_000
 
-# The blocks that a text meets and the partners that it offers in the first pass, and their growth per pass.
-FIRST_BLOCKS = 8
-FIRST_PARTNERS = 8
+# The blocks that a text meets in the first pass, and the growth of that number per pass.
+FIRST_BLOCKS = 4
 GROWTH = 32
 
 # Verifying a pair costs about as much as joining this many rows.
@@ -62,23 +63,19 @@ def near_duplicate_classes(
     originals = materialize(by_digest.agg(F.min("node").alias("target"), F.first("bands").alias("bands")))
     copies = lookup_join(sketches, originals, "digest", "inner", spread_by="node").select("node", "target")
     sharing = _sharing_members(originals)
-    followers, involved = sharing.where("node != target"), _involved_texts(texts, sharing)
-    likeliest = followers.groupBy("node").agg(F.mode("target", deterministic=True).alias("target"))
+    followers, involved = sharing.where("node != bucket"), _involved_texts(texts, sharing)
+    likeliest = followers.groupBy("node").agg(F.min_by("bucket", F.struct(-F.col("bands"), "bucket")).alias("target"))
     first_links = _verified(materialize(likeliest), involved, rule)
     roots = _roots(materialize(copies.where("node != target")).union(first_links))
 
-    blocks, partners = FIRST_BLOCKS, FIRST_PARTNERS
-    members = _mixed_members(sharing, roots, tile_rows)
-    while not members.isEmpty():
-        offers = _offers(members, involved, rule, blocks, partners)
-        roots = _roots(_verified(offers.where(F.col("place") <= partners), involved, rule).union(roots))
-        unmet = members.where(F.col("blocks") > blocks).select("band")
-        unfinished = offers.where(F.col("place") > partners).select("band").union(unmet)
-        if unfinished.isEmpty():
+    weights = involved.groupBy("node").agg(F.sum("weight").alias("weight"))
+    members, blocks = _mixed_members(sharing.join(weights, "node"), roots, tile_rows), FIRST_BLOCKS
+    while True:
+        roots = _roots(_links_in_tiles(members, involved, rule, blocks).union(roots))
+        if (unfinished := members.where(F.col("blocks") > blocks)).isEmpty():
             break
-        members = lookup_join(members, unfinished.distinct(), "band", "left_semi", spread_by="node")
-        members = _without_loners(_mixed_members(members, roots, tile_rows), roots, involved, rule, tile_rows)
-        blocks, partners = blocks * GROWTH, partners * GROWTH
+        members = _without_loners(_mixed_members(unfinished, roots, tile_rows), roots, involved, rule, tile_rows)
+        blocks *= GROWTH
 
     classed = sketches.select("node").distinct().join(roots, "node", "left")
     return classed.select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id"))
@@ -103,21 +100,20 @@ def drop_near_duplicates(documents: DataFrame, rule: NearCopyRule = NearCopyRule
 
 
 def _sharing_members(originals: DataFrame) -> DataFrame:
-    """Each `node` that is not alone in the bucket of a `band`, with the bucket's first as `target`."""
+    """Each `node` of each `bucket` with several, which is known by its first, and how many `bands` put it there."""
     members = originals.select(F.col("target").alias("node"), F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("target"), F.count("*").alias("size"))
-    shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
-    likely = sieve(members, "band", shared.select("band"))
-    return materialize(lookup_join(likely, shared, "band", "inner", spread_by="node", sized_like=members))
+    firsts = members.groupBy("band").agg(F.when(F.count("*") > 1, F.min("node")).alias("bucket")).dropna()
+    placed = lookup_join(members, firsts, "band", "inner", spread_by="node")
+    return materialize(placed.groupBy("bucket", "node").agg(F.count("*").alias("bands")))
 
 
 def _involved_texts(texts: DataFrame, sharing: DataFrame) -> DataFrame:
-    """The `text`, `size` and `parity` of each `node` that shares a bucket."""
+    """The `text` of each `node` that shares a bucket, and its `weight` in a block."""
     nodes = materialize(sharing.select("node").distinct())
     wanted = sieve(texts, "node", nodes).join(nodes, "node", "left_semi")
     once = wanted.withColumn("variant", F.xxhash64("text")).dropDuplicates(["node", "variant"])
-    outline = chunked_udf(order_minhash.outlines, "size long, parity array<long>")("text")
-    return materialize(with_fields(once.drop("variant"), outline))
+    weight = F.floor(F.octet_length("text") / BYTES_PER_ROW) + 1
+    return materialize(once.select("node", "text", weight.alias("weight")))
 
 
 def _verified(pairs: DataFrame, involved: DataFrame, rule: NearCopyRule) -> DataFrame:
@@ -144,68 +140,35 @@ def _mixed_members(members: DataFrame, roots: DataFrame, tile_rows: int) -> Data
 
     The first `core_blocks` of a bucket hold its largest class.
     """
-    classed = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("class"))
-    classed, largest = materialize(classed), F.max(F.struct("count", "class"))
+    rooted, largest = members.join(roots, "node", "left"), F.max(F.struct("rows", "class"))
+    classed = materialize(rooted.select("bucket", "node", "weight", F.coalesce("root", "node").alias("class")))
     mixed = (
-        classed.groupBy("band", "class")
-        .count()
-        .groupBy("band")
+        classed.groupBy("bucket", "class")
+        .agg(F.sum("weight").alias("rows"))
+        .groupBy("bucket")
         .agg(
             largest["class"].alias("core"),
-            F.ceil(largest["count"] / tile_rows).alias("core_blocks"),
-            F.ceil((F.sum("count") - largest["count"]) / tile_rows).alias("outer_blocks"),
+            F.ceil(largest["rows"] / tile_rows).alias("core_blocks"),
+            F.ceil((F.sum("rows") - largest["rows"]) / tile_rows).alias("outer_blocks"),
         )
         .where(F.col("outer_blocks") > 0)
     )
     dealt, core, outer = F.xxhash64("node"), F.col("core_blocks"), F.col("outer_blocks")
     block = F.when(F.col("class") == F.col("core"), F.pmod(dealt, core)).otherwise(core + F.pmod(dealt, outer))
-    placed = lookup_join(classed, mixed, "band", "inner", spread_by="node")
+    placed = lookup_join(classed, mixed, "bucket", "inner", spread_by="node", cost_per_row=VERIFICATION_COST)
     return materialize(placed.withColumns({"block": block, "blocks": core + outer}).drop("core", "outer_blocks"))
 
 
-def _offers(members: DataFrame, involved: DataFrame, rule: NearCopyRule, blocks: int, partners: int) -> DataFrame:
-    """Pairs from one bucket but different classes that may be near copies, each with its `place` for its `node`.
-
-    Each block outside the core asks those of the first `blocks` that do not come after it. A place
-    above `partners` shows that there may be more to offer.
-    """
+def _links_in_tiles(members: DataFrame, involved: DataFrame, rule: NearCopyRule, blocks: int) -> DataFrame:
+    """The links found when each block outside a core asks those of the first `blocks` that are not after it."""
     own, core, last = F.col("block"), F.col("core_blocks"), F.col("blocks") - 1
     first_partner = F.when(own < core, core).otherwise(0)
     last_partner = F.when(own < blocks, last).when(own >= core, blocks - 1)
-    met = members.join(involved.drop("text"), "node")
-    met = met.withColumn("other", F.explode(F.sequence(first_partner, last_partner)))
-    tiles = met.groupBy("band", F.greatest(own, "other").alias("asking"), F.least(own, "other").alias("asked")).agg(
-        F.collect_list(F.struct("node", "class", "block", "size", "parity")).alias("members")
-    )
-    offers = tiles.mapInArrow(partial(_screen, rule, partners + 1), "band long, node long, target long, bound double")
-    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("bound"), "target"))
-    return materialize(offers.withColumn("place", place))
-
-
-def _screen(rule: NearCopyRule, limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The `limit` likeliest targets of each asking member of each tile. Only texts of like size are compared."""
-    for tiles in batches:
-        members, tile = tiles["members"].flatten(), tiles["members"].value_parent_indices().to_numpy()
-        node, group, block, size = (members.field(name).to_numpy() for name in ("node", "class", "block", "size"))
-        asking, asked = (np.flatnonzero(block == tiles[role].to_numpy()[tile]) for role in ("asking", "asked"))
-        asked = asked[np.lexsort((size[asked], tile[asked]))]
-        least_share, keys = 1 - rule.edit_share, (tile[asked] << 40) + size[asked]
-        firsts, stops = (
-            np.searchsorted(keys, (tile[asking] << 40) + (size[asking] * factor).astype(np.int64), side)
-            for factor, side in ((least_share, "left"), (1 / least_share, "right"))
-        )
-        for some in chunk_slices((stops - firsts) * (size[asking] + 64)):
-            counts = (stops - firsts)[some]
-            lefts, rights = np.repeat(asking[some], counts), asked[ranges(firsts[some], counts)]
-            is_new = (group[lefts] != group[rights]) & ((block[lefts] != block[rights]) | (node[lefts] > node[rights]))
-            lefts, rights = lefts[is_new], rights[is_new]
-            bounds = order_minhash.similarity_bounds(members, lefts, rights)
-            best = np.flatnonzero(bounds >= least_share)
-            best = best[np.lexsort((node[rights[best]], -bounds[best], lefts[best]))]
-            best = best[runs(lefts[best], bounds[best], node[rights[best]])[0]]
-            best = best[ranges(0, runs(lefts[best])[1]) < limit]
-            found = tiles["band"].take(tile[lefts[best]]), node[lefts[best]], node[rights[best]], bounds[best]
-            yield pa.record_batch(list(found), ["band", "node", "target", "bound"])
+    met = members.join(involved, "node").withColumn("other", F.explode(F.sequence(first_partner, last_partner)))
+    roles = F.greatest(own, "other").alias("asking"), F.least(own, "other").alias("asked")
+    tiled = met.select("bucket", *roles, "block", "class", "text").repartition(*tiles.TILE)
+    link = partial(tiles.link_classes, rule)
+    return materialize(tiled.sortWithinPartitions(*tiles.TILE).mapInArrow(link, "node long, target long"))
 
 
 def _without_loners(
@@ -237,7 +200,8 @@ def _lone_classes(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
         .groupBy("class", "texts")
         .agg(F.count("*").alias("own"))
     )
-    classes = texts.groupBy("class").agg(F.count("*").alias("texts"), F.max("size").alias("size"))
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    classes = texts.groupBy("class").agg(F.count("*").alias("texts"), F.max(size).alias("size"))
     is_lone = F.col("own") > order_minhash.COUNTED_SHINGLE_WORDS * rule.edit_share * F.col("size")
     return classes.join(own, ["class", "texts"]).where(is_lone).select("class")
 
@@ -257,10 +221,4 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace links by a star for each component that they form."""
     parts = [np.column_stack([batch["node"], batch["target"]]) for batch in batches]
     nodes, links = np.unique(np.concatenate([np.empty((0, 2), np.int64), *parts]), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while len(links := links[links[:, 0] != links[:, 1]]):
-        np.minimum.at(roots, links.max(axis=1), links.min(axis=1))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-        links = roots[links]
-    yield pa.record_batch({"node": nodes, "target": nodes[roots]})
+    yield pa.record_batch({"node": nodes, "target": nodes[component_minima(len(nodes), links)]})

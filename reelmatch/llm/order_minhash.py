@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 from reelmatch.llm.alignment import banded_distances
 from reelmatch.llm.arrays import list_array, offsets_of, owners_of, ranges, runs, scramble
 from reelmatch.llm.chunks import struct_array
 from reelmatch.llm.words import Words, span_hashes
 
-# An outline has a power of two bits: at least this many for each word, and at least `MIN_PARITY_BITS`.
+# A parity has a power of two bits: at least this many for each word, and at least `MIN_PARITY_BITS`.
 PARITY_BITS_PER_WORD = 4
 MIN_PARITY_BITS = 256
 
@@ -77,46 +78,53 @@ class NearCopyRule:
         return struct_array(digest=pa.array(digests, pa.binary()), bands=lists)
 
     def are_near_copies(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        """For each pair of texts, whether they meet the rule. Those with too few common words need no aligning."""
-        words, pairs = Words(pc.utf8_lower(pa.concat_arrays([lefts, rights]))), len(lefts)
-        longer = np.maximum(words.counts[:pairs], words.counts[pairs:])
-        limits = (self.edit_share * longer).astype(np.int64)
-        bags, sequences = (np.split(items, words.offsets[1:-1]) for items in (_labelled_words(words), words.ids))
-        shared = [len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(bags, bags[pairs:])]
-        limits[longer - shared > limits] = -1
-        return pa.array(banded_distances(sequences[:pairs], sequences[pairs:], limits) >= 0)
-
-
-def outlines(texts: pa.Array) -> pa.Array:
-    """For each text, its `size` in words and its `parity`: a bit flipped for each occurrence of a word."""
-    words = Words(pc.utf8_lower(texts))
-    bits = 2 ** np.ceil(np.log2(np.maximum(PARITY_BITS_PER_WORD * words.counts, MIN_PARITY_BITS))).astype(np.int64)
-    places = offsets_of(bits)[words.owners] + (_labelled_words(words).view(np.int64) & (bits - 1)[words.owners])
-    parity = np.zeros(bits.sum() // 64, np.int64)
-    np.bitwise_xor.at(parity, places >> 6, 1 << (places & 63))
-    return struct_array(size=words.counts, parity=list_array(parity, bits // 64))
-
-
-def similarity_bounds(outlined: pa.StructArray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-    """An upper bound on the edit similarity of each pair of rows of `outlines`.
-
-    Shared words cancel in the parities, so each bit that differs is owed to a word that only one of
-    the texts has. A wider parity is folded to the width of the other.
-    """
-    sizes, parities = outlined.field("size").to_numpy(), outlined.field("parity")
-    offsets, flat = parities.offsets.to_numpy(), parities.values.to_numpy().view(np.uint64)
-    widths = np.diff(offsets)
+        """For each pair of texts, whether they meet the rule."""
+        texts, pairs = Comparison(pa.concat_arrays([lefts, rights]), self), np.arange(len(lefts))
+        is_near = texts.similarity_bounds(pairs, pairs + len(lefts)) >= 1 - self.edit_share
+        is_near[is_near] = texts.are_near(pairs[is_near], pairs[is_near] + len(lefts))
+        return pa.array(is_near)
+
 
-    def folded(rows: np.ndarray, width: int) -> np.ndarray:
-        whole = np.lib.stride_tricks.sliding_window_view(flat, widths[rows[0]])[offsets[rows]]
-        return whole if whole.shape[1] == width else np.bitwise_xor.reduce(whole.reshape(len(rows), -1, width), 1)
+class Comparison:
+    """Texts made ready to be compared in many pairs, which are given by the texts' places.
 
-    differing, kinds = np.empty(len(lefts), np.int64), widths[lefts].astype(np.int64) << 32 | widths[rights]
-    for kind in np.unique(kinds):
-        pairs, width = np.flatnonzero(kinds == kind), min(divmod(kind, 2**32))
-        differing[pairs] = np.bitwise_count(folded(lefts[pairs], width) ^ folded(rights[pairs], width)).sum(axis=1)
-    gaps = np.abs(sizes[lefts] - sizes[rights])
-    return 1 - (np.maximum(differing, gaps) + gaps) / np.maximum(sizes[lefts] + sizes[rights] + gaps, 1)
+    Each has its `sizes` in words and a parity: a bit flipped for each occurrence of each word.
+    """
+
+    def __init__(self, texts: pa.Array, rule: NearCopyRule):
+        words = Words(pc.utf8_lower(texts))
+        self.sizes, self._rule, self._sequences = words.counts, rule, np.split(words.ids, words.offsets[1:-1])
+        bits = 2 ** np.ceil(np.log2(np.maximum(PARITY_BITS_PER_WORD * self.sizes, MIN_PARITY_BITS))).astype(np.int64)
+        hashes = _labelled(words.hashes, words.owners).view(np.int64)
+        places = offsets_of(bits)[words.owners] + (hashes & (bits - 1)[words.owners])
+        self._widths, self._starts = bits // 64, offsets_of(bits // 64)
+        self._parities = np.zeros(self._starts[-1], np.uint64)
+        np.bitwise_xor.at(self._parities.view(np.int64), places >> 6, 1 << (places & 63))
+
+    def similarity_bounds(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """An upper bound on the edit similarity of each pair.
+
+        Shared words cancel in the parities, so each bit that differs is owed to a word that only one
+        of the texts has. A wider parity is folded to the width of the other.
+        """
+        differing, kinds = np.empty(len(lefts), np.int64), self._widths[lefts] << 32 | self._widths[rights]
+        for kind in np.unique(kinds):
+            pairs, width = np.flatnonzero(kinds == kind), min(divmod(kind, 2**32))
+            unshared = self._folded(lefts[pairs], width) ^ self._folded(rights[pairs], width)
+            differing[pairs] = np.bitwise_count(unshared).sum(axis=1)
+        gaps = np.abs(self.sizes[lefts] - self.sizes[rights])
+        return 1 - (np.maximum(differing, gaps) + gaps) / np.maximum(self.sizes[lefts] + self.sizes[rights] + gaps, 1)
+
+    def are_near(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """For each pair, whether its alignment meets the rule."""
+        if not len(lefts):
+            return np.empty(0, bool)
+        limits = (self._rule.edit_share * np.maximum(self.sizes[lefts], self.sizes[rights])).astype(np.int64)
+        return banded_distances(*([self._sequences[n] for n in side.tolist()] for side in (lefts, rights)), limits) >= 0
+
+    def _folded(self, texts: np.ndarray, width: int) -> np.ndarray:
+        whole = sliding_window_view(self._parities, self._widths[texts[0]])[self._starts[texts]]
+        return whole if whole.shape[1] == width else np.bitwise_xor.reduce(whole.reshape(len(texts), -1, width), 1)
 
 
 def counted_shingles(texts: pa.Array) -> pa.Array:
@@ -133,10 +141,6 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return _labelled(hashes, owners), counts
 
 
-def _labelled_words(words: Words) -> np.ndarray:
-    return _labelled(words.hashes, words.owners)
-
-
 def _labelled(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """`hashes` mixed with the number of equal ones before them in the same text."""
     order = np.argsort(hashes, kind="stable")

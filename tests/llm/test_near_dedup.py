@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmatch.llm import near_dedup, order_minhash, plans
+from reelmatch.llm import near_dedup, plans
 from reelmatch.llm.alignment import banded_distances
 from reelmatch.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from reelmatch.llm.order_minhash import NearCopyRule
+from reelmatch.llm.order_minhash import Comparison, NearCopyRule
 from tests.llm.support import edit_distance, prose, random_words, texts_table, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows, load, rows_of
 
@@ -62,7 +62,7 @@ def test_verification_follows_the_rule_and_screening_never_underrates(words, edi
     other = edited(words, 0, edits) + ["a"] * added
     texts = pa.array([" ".join(words), " ".join(other).upper()])
     assert RULE.are_near_copies(texts[:1], texts[1:]).to_pylist() == [is_near(words, other)]
-    [bound] = order_minhash.similarity_bounds(order_minhash.outlines(texts), np.array([0]), np.array([1]))
+    [bound] = Comparison(texts, RULE).similarity_bounds(np.array([0]), np.array([1]))
     assert bound >= 1 - edit_distance(words, other) / max(len(words), len(other)) - 1e-12
 
 
@@ -95,7 +95,7 @@ def test_nine_in_ten_copies_with_scattered_edits_are_found(spark, share):
 
 @pytest.mark.parametrize("first", [1, near_dedup.FIRST_BLOCKS])
 def test_crowded_buckets_lose_no_link(spark, monkeypatch, first):
-    for name, value in {"FIRST_BLOCKS": first, "FIRST_PARTNERS": first, "GROWTH": 4, "LINKS_PER_TASK": 60}.items():
+    for name, value in {"FIRST_BLOCKS": first, "GROWTH": 4, "LINKS_PER_TASK": 60}.items():
         monkeypatch.setattr(near_dedup, name, value)
     passage = random_words(0, 70)
     drifting = [random_words(1, 70)]
@@ -110,13 +110,13 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, first):
 
 
 def test_texts_that_only_share_a_passage_meet_a_bounded_number_of_others(spark, monkeypatch):
-    screened, offers = [], near_dedup._offers
+    screened, links_in_tiles = [], near_dedup._links_in_tiles
 
-    def noting_offers(members, *arguments):
+    def noting_members(members, *arguments):
         screened.append({node for (node,) in rows_of(members.select("node"))})
-        return offers(members, *arguments)
+        return links_in_tiles(members, *arguments)
 
-    monkeypatch.setattr(near_dedup, "_offers", noting_offers)
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", noting_members)
     monkeypatch.setattr(near_dedup, "FIRST_BLOCKS", 1)
     passage = random_words(0, 60)
     texts = [passage + [f"own{n}x{word}" for word in range(100)] for n in range(200)] + [passage]
