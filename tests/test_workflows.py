@@ -68,7 +68,7 @@ def test_workbooks_of_any_name_get_ids_that_last_while_they_stay_the_same(spark,
     folder = put(tmp_path / "in", files | {"_SUCCESS": b"", "desk/.titles.crc": b"x"})
 
     def ids():
-        requests = intake.ingest_requests(spark, folder, f"{tmp_path}/out", ids_in_names=True)
+        requests = intake.ingest_requests(spark, folder, f"{tmp_path}/out", ids_in_names=True).where("sheet_row = 2")
         return [row[1:] for row in sorted(rows_of(requests.select("movie_name", "file_id", "run_id")))]
 
     before = ids()
