@@ -154,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="NAME")
     stream.add_argument("--inbox", required=True, help="workbooks, or a subfolder per input table")
     stream.add_argument("--data", help="folder with site_pages, for enrich_requests")
+    stream.add_argument("--extracts", help="output of refresh, from which enrich_from_live_pages starts")
     stream.add_argument("--every", help="such as '1 minute'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
 
@@ -176,13 +177,17 @@ def _print_jobs() -> None:
 
 
 def _stored_site(spark: SparkSession, options: argparse.Namespace) -> Site:
-    if not options.extracts:
-        site = StoredSite(_input_table(spark, options, "site_pages"))
-    elif not (site := ExtractedSite(spark, options.extracts)).exists():
-        raise InputError(f"There are no extracts at {options.extracts}")
+    site = _extracts(spark, options) if options.extracts else StoredSite(_input_table(spark, options, "site_pages"))
     return RedirectedSite(site) if options.follow_redirects else site
 
 
+def _extracts(spark: SparkSession, options: argparse.Namespace) -> ExtractedSite:
+    site = ExtractedSite(spark, options.extracts)
+    if not site.exists():
+        raise InputError(f"There are no extracts at {options.extracts}")
+    return site
+
+
 def _input_table(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:
     if not options.data:
         raise InputError(f"This needs --data: a folder with {name}")
@@ -280,6 +285,8 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         inputs.append(StoredSite(_input_table(spark, options, "site_pages")))
     if job_class is WorkbookInbox:
         job = WorkbookInbox(spark, options.inbox, options.output, options.files_per_batch, options.ids_in_names)
+    elif job_class is LiveEnrichment and options.extracts:
+        job = LiveEnrichment(*inputs, options.output, known=_extracts(spark, options).read())
     else:
         job = job_class(*inputs, options.output)
     return job.run(options.every)
