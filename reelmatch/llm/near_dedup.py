@@ -5,11 +5,10 @@ the same others, and are merged. The classes are those that verifying all pairs
 give, but those pairs are never listed:
 
 1. Exact copies are reduced to one text.
-2. Each text is verified against the one that comes first in most of its bands. That alone joins
-   up most of a large group of near copies, in linear time.
-3. Where a bucket still holds several classes, the members outside its largest class meet the others
-   in `tiles` of bounded size. One link joins two classes, so a text first meets only a few blocks.
-   Further passes raise that number for the buckets that are still unfinished, until none is.
+2. A bucket is dealt into blocks, which meet in `tiles` of bounded size. Most buckets are one block.
+3. One link joins two classes, so in a large bucket a text first meets only a few blocks. That joins
+   up a large group of near copies in linear time, and its blocks then need not meet each other.
+   Further passes raise the number for the buckets that are still unfinished, until none is.
 4. A common passage can crowd a bucket with texts that are otherwise unlike. Counting their shingles
    shows, in linear time, which have too many of their own to be anyone's near copy. Those leave it.
 """
@@ -41,9 +40,6 @@ LINKS_PER_TASK = 1_000_000
 FIRST_BLOCKS = 4
 GROWTH = 32
 
-# Verifying a pair costs about as much as joining this many rows.
-VERIFICATION_COST = 200
-
 
 @keeps_only_result
 def near_duplicate_classes(
@@ -63,13 +59,11 @@ def near_duplicate_classes(
     originals = materialize(by_digest.agg(F.min("node").alias("target"), F.first("bands").alias("bands")))
     copies = lookup_join(sketches, originals, "digest", "inner", spread_by="node").select("node", "target")
     sharing = _sharing_members(originals)
-    followers, involved = sharing.where("node != bucket"), _involved_texts(texts, sharing)
-    likeliest = followers.groupBy("node").agg(F.min_by("bucket", F.struct(-F.col("bands"), "bucket")).alias("target"))
-    first_links = _verified(materialize(likeliest), involved, rule)
-    roots = _roots(materialize(copies.where("node != target")).union(first_links))
+    involved = _involved_texts(texts, sharing)
+    weighed = sharing.join(involved.groupBy("node").agg(F.sum("weight").alias("weight")), "node")
 
-    weights = involved.groupBy("node").agg(F.sum("weight").alias("weight"))
-    members, blocks = _mixed_members(sharing.join(weights, "node"), roots, tile_rows), FIRST_BLOCKS
+    roots = materialize(copies.where("node != target").toDF("node", "root"))
+    members, blocks = _mixed_members(weighed, roots.limit(0), tile_rows), FIRST_BLOCKS
     while True:
         roots = _roots(_links_in_tiles(members, involved, rule, blocks).union(roots))
         if (unfinished := members.where(F.col("blocks") > blocks)).isEmpty():
@@ -100,11 +94,11 @@ def drop_near_duplicates(documents: DataFrame, rule: NearCopyRule = NearCopyRule
 
 
 def _sharing_members(originals: DataFrame) -> DataFrame:
-    """Each `node` of each `bucket` with several, which is known by its first, and how many `bands` put it there."""
+    """Each `node` of each `bucket` with several. A bucket is known by its first node."""
     members = originals.select(F.col("target").alias("node"), F.explode("bands").alias("band"))
     firsts = members.groupBy("band").agg(F.when(F.count("*") > 1, F.min("node")).alias("bucket")).dropna()
     placed = lookup_join(members, firsts, "band", "inner", spread_by="node")
-    return materialize(placed.groupBy("bucket", "node").agg(F.count("*").alias("bands")))
+    return materialize(placed.select("bucket", "node").distinct())
 
 
 def _involved_texts(texts: DataFrame, sharing: DataFrame) -> DataFrame:
@@ -116,46 +110,28 @@ def _involved_texts(texts: DataFrame, sharing: DataFrame) -> DataFrame:
     return materialize(once.select("node", "text", weight.alias("weight")))
 
 
-def _verified(pairs: DataFrame, involved: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """Those distinct pairs of `node` and `target` that are near copies."""
-    texts = involved.select("node", "text")
-    with_own = pairs.select("node", "target").distinct().join(texts, "node")
-    with_both = lookup_join(
-        with_own,
-        texts.toDF("target", "target_text"),
-        "target",
-        "inner",
-        spread_by="node",
-        sized_like=pairs,
-        cost_per_row=VERIFICATION_COST,
-    )
-    # Marked so that the optimizer does not move it into the join's condition.
-    is_near = chunked_udf(rule.are_near_copies, "boolean").asNondeterministic()
-    judged = with_both.select("node", "target", is_near("text", "target_text").alias("near"))
-    return materialize(judged.where("near").drop("near"))
-
-
 def _mixed_members(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
     """The `members` of buckets with several classes, each with its `class` and its `block` of the `blocks` there.
 
-    The first `core_blocks` of a bucket hold its largest class.
+    The first `core_blocks` of a bucket hold its largest class, if that fills a block.
     """
     rooted, largest = members.join(roots, "node", "left"), F.max(F.struct("rows", "class"))
     classed = materialize(rooted.select("bucket", "node", "weight", F.coalesce("root", "node").alias("class")))
+    core_rows = F.when(largest["rows"] >= tile_rows, largest["rows"]).otherwise(0)
     mixed = (
         classed.groupBy("bucket", "class")
         .agg(F.sum("weight").alias("rows"))
         .groupBy("bucket")
         .agg(
-            largest["class"].alias("core"),
-            F.ceil(largest["rows"] / tile_rows).alias("core_blocks"),
-            F.ceil((F.sum("rows") - largest["rows"]) / tile_rows).alias("outer_blocks"),
+            F.when(core_rows > 0, largest["class"]).alias("core"),
+            F.ceil(core_rows / tile_rows).alias("core_blocks"),
+            F.when(F.count("*") > 1, F.ceil((F.sum("rows") - core_rows) / tile_rows)).alias("outer_blocks"),
         )
         .where(F.col("outer_blocks") > 0)
     )
     dealt, core, outer = F.xxhash64("node"), F.col("core_blocks"), F.col("outer_blocks")
     block = F.when(F.col("class") == F.col("core"), F.pmod(dealt, core)).otherwise(core + F.pmod(dealt, outer))
-    placed = lookup_join(classed, mixed, "bucket", "inner", spread_by="node", cost_per_row=VERIFICATION_COST)
+    placed = lookup_join(classed, mixed, "bucket", "inner", spread_by="node")
     return materialize(placed.withColumns({"block": block, "blocks": core + outer}).drop("core", "outer_blocks"))
 
 

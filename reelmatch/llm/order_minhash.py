@@ -77,13 +77,6 @@ class NearCopyRule:
         lists = list_array(bands.view(np.int64).ravel(), np.full(len(texts), self.bands))
         return struct_array(digest=pa.array(digests, pa.binary()), bands=lists)
 
-    def are_near_copies(self, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        """For each pair of texts, whether they meet the rule."""
-        texts, pairs = Comparison(pa.concat_arrays([lefts, rights]), self), np.arange(len(lefts))
-        is_near = texts.similarity_bounds(pairs, pairs + len(lefts)) >= 1 - self.edit_share
-        is_near[is_near] = texts.are_near(pairs[is_near], pairs[is_near] + len(lefts))
-        return pa.array(is_near)
-
 
 class Comparison:
     """Texts made ready to be compared in many pairs, which are given by the texts' places.

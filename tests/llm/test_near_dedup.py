@@ -60,9 +60,9 @@ def test_banded_alignment_is_exact_within_its_limit(cases):
 @given(st.lists(st.sampled_from("abcdefgh"), min_size=8, max_size=90), st.integers(0, 7), st.integers(0, 70))
 def test_verification_follows_the_rule_and_screening_never_underrates(words, edits, added):
     other = edited(words, 0, edits) + ["a"] * added
-    texts = pa.array([" ".join(words), " ".join(other).upper()])
-    assert RULE.are_near_copies(texts[:1], texts[1:]).to_pylist() == [is_near(words, other)]
-    [bound] = Comparison(texts, RULE).similarity_bounds(np.array([0]), np.array([1]))
+    texts, pair = Comparison(pa.array([" ".join(words), " ".join(other).upper()]), RULE), np.array([[0], [1]])
+    assert texts.are_near(*pair).tolist() == [is_near(words, other)]
+    [bound] = texts.similarity_bounds(*pair)
     assert bound >= 1 - edit_distance(words, other) / max(len(words), len(other)) - 1e-12
 
 
