@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reelmatch.llm.chunks import batch_chunks
 from reelmatch.llm.columns import UNDETERMINED, whole_text
-from reelmatch.llm.phrase_counts import Phrases, first_set_with, slots_and_bits
+from reelmatch.llm.phrase_counts import Phrases, bits_of, first_set_with, slots_of
 from reelmatch.operators.costly import over_all_cores
 from reelmatch.operators.keyed import lookup_join, top_rows
 from reelmatch.scratch import keeps_only_result, materialize
@@ -111,9 +111,11 @@ def _count(texts: DataFrame, accepted: Sequence[np.ndarray], longest: int, min_c
                     yield from pa.table([langs, pa.repeat("", len(langs)), words], counts.column_names).to_batches()
 
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(_words()))
+    # Chunks come counted, and most of their phrases are rare, so adding them up again before the shuffle gains little.
     return materialize(
         over_all_cores(texts)
         .mapInArrow(count_chunks, "lang string, phrase string, count long")
+        .repartition("lang", "phrase")
         .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
@@ -132,13 +134,13 @@ def _set_of_new(phrases: DataFrame, accepted: Sequence[np.ndarray], longest: int
                 some = batch.filter(pc.equal(batch["size"], size))
                 whole = Phrases(some["lang"], some["phrase"])
                 hashes = whole.hashes(whole.starts(size), size)
-                slot, bits = slots_and_bits(hashes[first_set_with(accepted, hashes) == len(accepted)], slots)
-                yield pa.record_batch({"slot": slot.astype(np.int32), "bits": bits.view(np.int64)})
+                new = hashes[first_set_with(accepted, hashes) == len(accepted)]
+                yield pa.record_batch({"slot": slots_of(new, slots).astype("i4"), "bits": bits_of(new).view("i8")})
 
     used = parts.mapInArrow(locate, "slot int, bits long").groupBy("slot").agg(F.bit_or("bits")).toArrow()
-    new = np.zeros(slots, np.uint64)
-    new[used[0].to_numpy()] = used[1].to_numpy().view(np.uint64)
-    return new
+    phrase_set = np.zeros(slots, np.uint64)
+    phrase_set[used[0].to_numpy()] = used[1].to_numpy().view(np.uint64)
+    return phrase_set
 
 
 def _words() -> Column:

@@ -14,6 +14,7 @@ from reelmatch.llm.words import Words
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
+_BIT_PAIRS = np.array([1 << first | 1 << second for first in range(64) for second in range(64)], np.uint64)
 
 
 class Phrases:
@@ -68,16 +69,21 @@ class Phrases:
         return pa.table({"lang": langs, "phrase": phrases, "count": groups["count_all"]})
 
 
-def slots_and_bits(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases stand in a set, which is a Bloom filter: each sets four bits of one 64-bit slot."""
-    bits = np.bitwise_or.reduce([np.uint64(1) << ((hashes >> shift) & 63) for shift in (0, 6, 12, 18)])
-    return (((hashes >> 32) * np.uint64(slots)) >> 32).view(np.int64), bits
+def slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Where phrases stand in a set, which is a Bloom filter of this many 64-bit `slots`."""
+    return (((hashes >> 32) * np.uint64(slots)) >> 32).view(np.int64)
+
+
+def bits_of(hashes: np.ndarray) -> np.ndarray:
+    """The bits, up to four, that each phrase sets in its slot."""
+    signed = hashes.view(np.int64)
+    return _BIT_PAIRS.take(signed & 4095) | _BIT_PAIRS.take((signed >> 12) & 4095)
 
 
 def first_set_with(sets: Sequence[np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """For each phrase, the number of the first of `sets` that has it; their count if none has."""
-    first = np.full(len(hashes), len(sets), np.int8)
-    for number, phrase_set in reversed(list(enumerate(sets))):
-        slots, bits = slots_and_bits(hashes, len(phrase_set))
-        first[phrase_set.take(slots) & bits == bits] = number
+    bits, first, is_missing = bits_of(hashes), np.zeros(len(hashes), np.int8), True
+    for phrase_set in sets:
+        is_missing &= phrase_set.take(slots_of(hashes, len(phrase_set))) & bits != bits
+        first += is_missing
     return first
