@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmatch import scratch
 from reelmatch.functions.times import utc_time
-from reelmatch.operators import enrichment
+from reelmatch.operators import enrichment, replay
 from reelmatch.operators.sites import CapturedSite, RedirectedSite, StoredSite
 from reelmatch.profiles import CAPTURED_SITE, STORED_SITE, SearchProfile, SiteProfile
 from reelmatch.schemas import RESULT_FIELDS
@@ -47,6 +47,12 @@ def enrich_requests_following_redirects(
     return enrichment.enrich(_names_to_look_up(spark, data_dir), RedirectedSite(site))
 
 
+def replay_requests(spark: SparkSession, data_dir: str, profile: SiteProfile = STORED_SITE) -> DataFrame:
+    """Give each request the result that the stored pages held when it was made, to backfill or audit live lookups."""
+    requests, fetches = (read_table(spark, data_dir, name) for name in ("movie_requests", "site_pages"))
+    return replay.replay(requests, fetches, profile)
+
+
 def refresh_extracts_and_enrich(
     spark: SparkSession,
     data_dir: str,

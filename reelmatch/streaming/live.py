@@ -1,42 +1,35 @@
 """Looking up requests while the pages that answer them keep arriving."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmatch.functions.text import title_key
-from reelmatch.functions.times import epoch_micros
-from reelmatch.functions.urls import search_url
-from reelmatch.operators import shortlists
-from reelmatch.operators.enrichment import failure, result_columns
+from reelmatch.operators import replay, shortlists
 from reelmatch.operators.extraction import with_film
-from reelmatch.operators.extracts import FILM_TYPE, SHORTLIST_TYPE
-from reelmatch.operators.ordered import as_of_join
+from reelmatch.operators.extracts import SHORTLIST_TYPE
+from reelmatch.operators.tallies import materialize_counted
 from reelmatch.profiles import STORED_SITE, SiteProfile
-from reelmatch.schemas import FETCH_ORDER, RESULT_FIELDS, text_columns
 from reelmatch.scratch import materialize
+from reelmatch.sinks.logs import KeyedLog
 from reelmatch.sinks.tables import Table
 from reelmatch.streaming.job import StreamJob
-from reelmatch.streaming.page_state import ASK, EVENT_SCHEMA, with_recalled_versions
+from reelmatch.streaming.page_state import ASK, BEFORE_ALL_TIMES, EVENT_SCHEMA, with_recalled_versions
 
-_REQUEST, _SEARCH, _FILM = "request", "search", "film"
-_BEFORE_ALL_TIMES = -(2**63)
-_RESULTS = (
-    f"request_id bigint, {text_columns(RESULT_FIELDS)}, outcome string, search_page_id bigint, film_page_id bigint"
-)
+_REQUEST = "request"
 
 
 class LiveEnrichment(StreamJob):
     """Answers each request, in the table `results`, from the site as last fetched when it was made.
 
-    `search_page_id` and `film_page_id` name the fetches that were used, usable or not. A fetch at the
-    very time of a request counts. No request waits for a page, and no result is ever changed. The
-    streams should keep in step: a request that arrives a batch later than a fetch made after it gets
-    that newer page, as older ones are not kept.
+    The rows are those of `replay.answer_as_of` over the fetches that have arrived, however late the
+    request is. No request waits for a page, and no result is ever changed.
 
-    Each page is parsed once, and Spark's keyed state holds one shortlist or film per URL. A batch
-    asks it for its own searches, and then for the films that those list, so it reads no table and
-    costs what it holds, however large the site has grown. A new job starts knowing no page, or those
-    that are `known`: the rows of `ExtractedSite.read`.
+    Each page is parsed once, and Spark's keyed state holds the newest shortlist or film per URL. A
+    batch asks it for its own searches, and then for the films that those list, so it reads no table
+    and costs what it holds, however large the site has grown. Every version is also added to the
+    log `history`, which is sought only for URLs that were fetched again before a request arrived.
+    A new job starts knowing no page, or those that are `known`: the rows of `ExtractedSite.read`.
     """
 
     def __init__(
@@ -47,53 +40,57 @@ class LiveEnrichment(StreamJob):
         profile: SiteProfile = STORED_SITE,
         known: DataFrame | None = None,
     ):
-        url = search_url("movie_name", profile.search_prefix)
-        asked = _events(requests, _REQUEST, url, "requested_at", "request_id", F.col("movie_name"))
+        request = _event(_REQUEST, *map(F.col, ("url", "time", "request_id", "movie_name")))
+        asked = replay.timed_requests(requests, profile).select(F.inline(F.array(request)))
         questions = asked.where(F.col("url").isNotNull()).select(F.inline(F.array(_question(F.col("url")))))
 
         is_search = F.col("url").startswith(profile.search_prefix)
-        searches = _searches(shortlists.with_shortlist(fetches.where(is_search), profile), profile)
-        films = _films(with_film(fetches, profile))
-        first_searches = None if known is None else _searches(known.where(is_search), profile)
-        first_films = None if known is None else _films(known)
-
-        searches = with_recalled_versions(questions.union(searches), _SEARCH, first_searches)
-        pages = with_recalled_versions(_asking_for_films(searches).union(films), _FILM, first_films)
+        listed = shortlists.with_shortlist(fetches.where(is_search), profile)
+        searches = _arrived(replay.search_versions(listed, profile))
+        films = _arrived(replay.film_versions(with_film(fetches, profile)))
+        first_searches = first_films = self._first_versions = None
+        if known is not None:
+            first_searches = _arrived(replay.search_versions(known.where(is_search), profile))
+            first_films = _arrived(replay.film_versions(known))
+            self._first_versions = first_searches.union(first_films)
+
+        searches = with_recalled_versions(questions.union(searches), replay.SEARCH, first_searches)
+        pages = with_recalled_versions(_asking_for_films(searches).union(films), replay.FILM, first_films)
         super().__init__(pages.union(asked), output_dir)
-        self.results = Table(self.spark, f"{output_dir}/results", _RESULTS)
+        self.results = Table(self.spark, f"{output_dir}/results", replay.ANSWER_SCHEMA)
+        self.history = KeyedLog(self.spark, f"{output_dir}/history", replay.VERSION_SCHEMA, "url")
 
     def commit(self, batch: DataFrame, batch_no: int, label: str) -> None:
-        requests = batch.where(F.col("kind") == _REQUEST)
-        requests = requests.selectExpr("id AS request_id", "content AS movie_name", "time", "url")
-        searched = _with_page(requests, batch, _SEARCH).withColumn("shortlist", F.from_json("content", SHORTLIST_TYPE))
-        matched = searched.withColumn("matches", shortlists.exact_matches("shortlist", title_key("movie_name")))
-        winners = matched.withColumns({"url": F.get("matches.detail_url", 0), "failure": failure()})
-        winners = materialize(winners.drop("content", "shortlist", "matches"))
-
-        found = _with_page(winners, batch, _FILM).withColumn("film", F.from_json("content", FILM_TYPE))
-        outcome = F.when(F.isnotnull("content"), "success").when(F.isnotnull("movie_name"), F.col("failure"))
-        columns = ["request_id", "movie_name", *result_columns(outcome), "search_page_id", "film_page_id"]
-        self.results.append(found.select("*", "film.*").select(columns), label)
+        is_request = F.col("kind") == _REQUEST
+        arrived = batch.where(~is_request & ~F.col("recalled"))
+        if batch_no == 0 and self._first_versions is not None:
+            arrived = arrived.union(self._first_versions)
+        self.history.append(arrived, label)
+
+        requests = batch.where(is_request).selectExpr("id AS request_id", "content AS movie_name", "time", "url")
+        self.results.append(replay.answer_as_of(requests, partial(self._versions, batch)), label)
 
     def result(self) -> DataFrame:
         return self.results.read()
 
+    def _versions(self, batch: DataFrame, kind: str, asking: DataFrame) -> DataFrame:
+        """A batch has all versions of a URL from the recalled one on. For earlier times, the history has them."""
+        is_of_kind = F.col("kind") == kind
+        recalled = batch.where(is_of_kind & F.col("recalled")).selectExpr("url AS recalled_url", "time")
+        needed = asking.where(F.col("url").isNotNull()).groupBy("url").agg(F.min("time").alias("since"))
+        is_covered = (F.col("url") == F.col("recalled_url")) & (F.col("time") <= F.col("since"))
+        overtaken, count = materialize_counted(needed.join(recalled, is_covered, "left_anti"))
 
-def _event(kind: str, url: Column, time: Column, identity: Column, content: Column) -> Column:
-    return F.struct(F.lit(kind), url, time, identity, content, F.lit(False)).cast(f"struct<{EVENT_SCHEMA}>")
-
+        versions = batch.where(is_of_kind & (F.col("time") > BEFORE_ALL_TIMES)).drop("recalled")
+        return versions.union(materialize(self.history.of_keys(overtaken).where(is_of_kind))) if count else versions
 
-def _events(rows: DataFrame, kind: str, url: Column, time: str, identity: str, content: Column) -> DataFrame:
-    return rows.select(F.inline(F.array(_event(kind, url, epoch_micros(time), F.col(identity), content))))
 
-
-def _searches(extracts: DataFrame, profile: SiteProfile) -> DataFrame:
-    narrowed = shortlists.possible_matches(extracts.withColumnRenamed("url", "search_url"), profile)
-    return _events(narrowed, _SEARCH, F.col("search_url"), *FETCH_ORDER, F.to_json("shortlist"))
+def _event(kind: str, url: Column, time: Column, identity: Column, content: Column) -> Column:
+    return F.struct(F.lit(kind), url, time, identity, content, F.lit(False)).cast(f"struct<{EVENT_SCHEMA}>")
 
 
-def _films(extracts: DataFrame) -> DataFrame:
-    return _events(extracts, _FILM, F.col("url"), *FETCH_ORDER, F.to_json("film"))
+def _arrived(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("recalled", F.lit(False))
 
 
 def _question(url: Column) -> Column:
@@ -104,12 +101,3 @@ def _asking_for_films(searches: DataFrame) -> DataFrame:
     """`searches`, and a question for each film that they list. A union would run their state operator twice."""
     links = F.coalesce(F.array_compact(F.from_json("content", SHORTLIST_TYPE)["detail_url"]), F.array())
     return searches.select(F.inline(F.array_prepend(F.transform(links, _question), F.struct("*"))))
-
-
-def _with_page(requests: DataFrame, batch: DataFrame, kind: str) -> DataFrame:
-    """Add `<kind>_page_id` and the `content` of the version of each request's `url` at its `time`."""
-    times = F.when(F.col("recalled"), F.array(F.lit(_BEFORE_ALL_TIMES), "time")).otherwise(F.array("time"))
-    versions = batch.where(F.col("kind") == kind).select("url", F.explode(times).alias("time"), "id", "content")
-    time = F.col("time")
-    joined = as_of_join(requests, versions, "url", (time, F.col("request_id")), (time, F.col("id")), "page")
-    return joined.select(*requests.columns, F.col("page.id").alias(f"{kind}_page_id"), "page.content")

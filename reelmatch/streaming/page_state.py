@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
+from reelmatch.operators.replay import VERSION_SCHEMA
 from reelmatch.session import shuffle_partitions
 
 ASK = "ask"
-EVENT_SCHEMA = "kind string, url string, time bigint, id bigint, content string, recalled boolean"
+EVENT_SCHEMA = f"{VERSION_SCHEMA}, recalled boolean"
+BEFORE_ALL_TIMES = -(2**63)
 
 LANES_PER_TASK = 16
 
@@ -24,8 +26,8 @@ LANES_PER_TASK = 16
 def with_recalled_versions(events: DataFrame, kind: str, first_versions: DataFrame | None = None) -> DataFrame:
     """Answer the questions among `events` with versions of this `kind`, and remember the newest of those.
 
-    The result has every version of an asked URL that the batch needs: those that arrive with it, and
-    the one kept from earlier batches, which is marked as `recalled`. Events of other kinds pass through.
+    Each asked URL gets one event marked as `recalled`: the version kept from earlier batches, or an empty
+    one dated `BEFORE_ALL_TIMES` if there is none. Arriving versions and events of other kinds pass through.
     A stream without a checkpoint starts with the static `first_versions`, at most one per URL.
 
     Only one question and one version per URL and Arrow batch go to the URL's state. All else is
@@ -79,10 +81,9 @@ class _NewestVersion(StatefulProcessor):
         newest = max(arrived, key=lambda version: version[:2], default=None)
         if newest and (kept is None or newest[:2] > tuple(kept[:2])):
             self._newest.update(newest)
+        yield from (_event(self._kind, url, *version, False) for version in arrived)
         if len(arrived) < len(events):
-            yield from (_event(self._kind, url, *version, False) for version in arrived)
-            if kept is not None:
-                yield _event(self._kind, url, *kept, True)
+            yield _event(self._kind, url, *(kept or (BEFORE_ALL_TIMES, 0, None)), True)
 
 
 def _event(kind: str, url: str, time: int, page_id: int, content: str | None, recalled: bool) -> Row:

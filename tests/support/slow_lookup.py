@@ -101,3 +101,21 @@ def captured_site(data_dir):
     readings = newest_readings(data_dir)
     films = {url: reading_fields(row) for url, row in readings.items() if row["gate_ok"]}
     return SlowSite(CAPTURED_SEARCH, results, films)
+
+
+def answers_as_of_requests(data_dir):
+    """Each request's result from the fetches up to its time, and the ids of its search and film page."""
+    by_url, answers = defaultdict(list), []
+    for page in sorted(parsed_fetches(data_dir), key=lambda row: (row["fetched_at"], row["page_id"])):
+        by_url[page["url"]].append(page)
+
+    def last_fetch(url, time):
+        return [page for page in by_url[url] if page["fetched_at"] <= time][-1:]
+
+    for request_id, _, time, name in (row.values() for row in load(data_dir, "movie_requests")):
+        search = [] if name is None else last_fetch(STORED_SEARCH + name.replace(" ", "%20"), time)
+        matched = site_of(search).look_up(name)
+        film = last_fetch(matched.url, time) if matched.outcome in ("detail_failed", "success") else []
+        page_ids = (pages[0]["page_id"] if pages else None for pages in (search, film))
+        answers.append((request_id, name, *site_of(search + film).look_up(name).columns, *page_ids))
+    return answers
