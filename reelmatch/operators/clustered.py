@@ -29,16 +29,21 @@ def seek(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     Up to `MAX_SOUGHT_KEYS` hashes go into the Parquet scan, which skips the row groups and pages
     whose range has none of them. Rows that were stored without a hash always get through.
     """
-    if is_worth_seeking(table):
-        hashes = wanted.select(F.xxhash64(*wanted.columns)).distinct().take(MAX_SOUGHT_KEYS + 1)
-        if len(hashes) <= MAX_SOUGHT_KEYS:
-            is_sought = _is_any_of([value for (value,) in hashes]) | F.col(KEY_HASH).isNull()
-            return table.where(is_sought).drop(KEY_HASH)
-    return sieve(table, key, wanted).drop(KEY_HASH)
+    is_sought = seek_condition(table, KEY_HASH, wanted.select(F.xxhash64(*wanted.columns)))
+    found = sieve(table, key, wanted) if is_sought is None else table.where(is_sought | F.col(KEY_HASH).isNull())
+    return found.drop(KEY_HASH)
 
 
-def _is_any_of(hashes: list[int]) -> Column:
+def seek_condition(table: DataFrame, column: str, wanted: DataFrame) -> Column | None:
+    """A filter for the `wanted` values that a scan can skip by; None if they are many or `table` is small."""
+    if not is_worth_seeking(table):
+        return None
+    values = [value for (value,) in wanted.dropna().distinct().take(MAX_SOUGHT_KEYS + 1)]
+    return _is_any_of(column, values) if len(values) <= MAX_SOUGHT_KEYS else None
+
+
+def _is_any_of(column: str, values: list) -> Column:
     """A balanced tree of equalities. Of a long `isin`, Parquet uses only the least and greatest value."""
-    if len(hashes) <= 1:
-        return F.col(KEY_HASH).isin(hashes)
-    return _is_any_of(hashes[::2]) | _is_any_of(hashes[1::2])
+    if len(values) <= 1:
+        return F.col(column).isin(values)
+    return _is_any_of(column, values[::2]) | _is_any_of(column, values[1::2])

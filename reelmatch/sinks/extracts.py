@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmatch.operators.clustered import seek_condition
 from reelmatch.operators.extraction import current_pages
 from reelmatch.operators.extracts import FILM_TYPE, SHORTLIST_TYPE, page_extracts
 from reelmatch.operators.keyed import newest
@@ -77,5 +78,8 @@ class ExtractedSite:
 
 
 def _usable(versions: DataFrame, extract: str, wanted: DataFrame | None) -> DataFrame:
+    """A few URLs go into the scan, which then opens only their buckets and, in those, their pages."""
+    if wanted is not None and (is_sought := seek_condition(versions, "url", wanted)) is not None:
+        versions, wanted = versions.where(is_sought), None
     current = among(versions, "url", wanted, lambda rows: newest(rows, ["url"], FETCH_ORDER))
     return current.where(F.col(extract).isNotNull())

@@ -10,6 +10,7 @@ from reelmatch.operators.tallies import materialize_counted
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, FILM_FIELDS, INPUT_SCHEMAS, RESULT_FIELDS, text_columns
 from reelmatch.scratch import temporary_tables
+from reelmatch.sinks.extracts import ExtractedSite
 from reelmatch.sinks.ledger import UploadLedger
 from reelmatch.sinks.logs import KeyedLog
 from reelmatch.sinks.stores import ResultTable
@@ -83,12 +84,13 @@ class WorkbookInbox(StreamJob):
 class RequestEnrichment(StreamJob):
     """Looks up arriving requests and appends the finished rows to the table `results`.
 
-    The site is extracted once when the job is made; `LiveEnrichment` takes in newer pages as it runs.
+    An `ExtractedSite` is read where it lies, so each refresh of it reaches the batches that follow. Any
+    other site is extracted once when the job is made. `LiveEnrichment` takes in pages by itself.
     """
 
     def __init__(self, requests: DataFrame, site: Site, output_dir: str):
         super().__init__(requests.select("request_id", "movie_name"), output_dir)
-        self.site = PreparedSite(site)
+        self.site = site if isinstance(site, ExtractedSite) else PreparedSite(site)
         schema = f"request_id bigint, {text_columns(RESULT_FIELDS)}, outcome string"
         self.results = Table(self.spark, f"{output_dir}/results", schema).create()
 

@@ -5,18 +5,20 @@ from datetime import datetime
 
 import pytest
 
-from reelmatch.operators import keyed
+from reelmatch.operators import clustered, keyed
 from reelmatch.operators.enrichment import enrich, fetch_backlog
 from reelmatch.operators.sites import RedirectedSite
 from reelmatch.plans import lookups
 from reelmatch.sinks import tables
 from reelmatch.sinks.extracts import ExtractedSite
 from reelmatch.sources.tables import read_table
+from reelmatch.streaming.lookups import RequestEnrichment
 from tests.support import slow_lookup
 from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.rows import TIDE_PAGES, fetch, film_page, request, search_page, table
 from tests.support.slow_lookup import STORED_FILM, STORED_SEARCH
 from tests.support.stops import Stopped, stop_before_write
+from tests.support.streams import Feed
 
 
 def answers(spark, site, *names):
@@ -74,6 +76,33 @@ def test_a_lookup_reads_no_html_and_never_shuffles_the_site(spark, tmp_path, con
         assert not re.search("html[#:]|Python", "".join(lines))
 
 
+def test_a_few_names_open_only_their_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustered, "MIN_BYTES_TO_SEEK", 0)
+    monkeypatch.setattr(clustered, "MAX_SOUGHT_KEYS", 2)
+    site = ExtractedSite(spark, str(tmp_path), buckets=8)
+    others = [fetch(10 + n, f"{STORED_FILM}{n}", film_page()) for n in range(50)]
+    site.refresh(table(spark, "site_pages", TIDE_PAGES + others))
+    for count, opened in [(1, "1"), (2, "[12]"), (3, "8")]:
+        urls = [(f"{STORED_FILM}{n}",) for n in range(count)]
+        films = site.films(table(spark, "url string", [*urls, *urls, (None,)]))
+        plan = films._jdf.queryExecution().executedPlan().toString()
+        assert re.search(f"SelectedBucketsCount: {opened} out of 8", plan)
+        assert_same_rows(films.select("detail_url"), urls)
+    assert_same_rows(answers(spark, site, "Tide"), [("Tide", "success", "91%")])
+    assert_same_rows(answers(spark, site, None), [(None, "invalid_request", "N/A")])
+
+
+def test_a_refresh_reaches_the_later_batches_of_a_stream(spark, tmp_path):
+    requests, path = Feed(spark, tmp_path, "movie_requests"), f"{tmp_path}/extracts"
+    ExtractedSite(spark, path).refresh(table(spark, "site_pages", TIDE_PAGES))
+    job = RequestEnrichment(requests.stream, ExtractedSite(spark, path), f"{tmp_path}/out")
+    requests.send(request(1, "Tide"))
+    job.run()
+    ExtractedSite(spark, path).refresh(table(spark, "site_pages", [fetch(3, STORED_FILM + "tide", film_page("5%"), 1)]))
+    requests.send(request(2, "Tide"))
+    assert_same_rows(job.run().select("request_id", "tomatometer_score"), [(1, "91%"), (2, "5%")])
+
+
 def test_redirects_and_the_backlog_need_no_html_either(spark, data_dir, tmp_path):
     site, requests = ExtractedSite(spark, str(tmp_path)), read_table(spark, data_dir, "movie_requests")
     site.refresh(read_table(spark, data_dir, "site_pages"))
