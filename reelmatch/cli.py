@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmatch.operators.sites import RedirectedSite, Site, StoredSite
+from reelmatch.operators.sites import FetchedSite, RedirectedSite, Site, StoredSite
 from reelmatch.plans import (
     archive,
     demand,
@@ -42,8 +42,8 @@ from reelmatch.streaming.monitors import FetchHealth, RunProgress
 from reelmatch.streaming.timelines import AwaitedPages, ScoreAlerts
 from reelmatch.validation import InputError
 from reelmatch.workflows.database_task import import_results, run_database_task
-from reelmatch.workflows.intake import ingest_requests, ingest_saved_pages
-from reelmatch.workflows.lookup_task import run_lookup_task, run_single_workbook
+from reelmatch.workflows.intake import ingest_requests, ingest_saved_pages, preview_uploads
+from reelmatch.workflows.lookup_task import ledger_of, run_lookup_task, run_single_workbook
 
 _PLANS = (
     lookups,
@@ -125,6 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--table", help="the result table; created if absent")
     store.add_argument("--jdbc-url", help="or else an SQL database")
 
+    preview = add_command("preview", _run_preview)
+    preview.add_argument("--requests", required=True, help="folder of title workbooks")
+    preview.add_argument("--table", required=True, help="the result table that the task appends to")
+
     from_database = add_command("import", _run_import)
     from_database.add_argument("--jdbc-url", required=True, help="the SQL database")
 
@@ -154,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="NAME")
     stream.add_argument("--inbox", required=True, help="workbooks, or a subfolder per input table")
     stream.add_argument("--data", help="folder with site_pages, for enrich_requests")
-    stream.add_argument("--extracts", help="output of refresh, from which enrich_from_live_pages starts")
+    stream.add_argument("--extracts", help="output of refresh, for enrich_requests or enrich_from_live_pages")
     stream.add_argument("--every", help="such as '1 minute'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
 
@@ -176,8 +180,12 @@ def _print_jobs() -> None:
         print(f"stream {name}\n    {_summary(job)}")
 
 
+def _fetched_site(spark: SparkSession, options: argparse.Namespace) -> FetchedSite:
+    return _extracts(spark, options) if options.extracts else StoredSite(_input_table(spark, options, "site_pages"))
+
+
 def _stored_site(spark: SparkSession, options: argparse.Namespace) -> Site:
-    site = _extracts(spark, options) if options.extracts else StoredSite(_input_table(spark, options, "site_pages"))
+    site = _fetched_site(spark, options)
     return RedirectedSite(site) if options.follow_redirects else site
 
 
@@ -237,6 +245,12 @@ def _run_task(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _run_preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List in the table `preview` which workbooks are new, changed, copied or gone since the last task."""
+    ledger = ledger_of(ResultTable(spark, options.table), options.requests)
+    return publish(preview_uploads(spark, options.requests, ledger), f"{options.output}/preview")
+
+
 def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take new fetches into the extracts in the output folder, from which lookups need no HTML."""
     site = ExtractedSite(spark, options.output, buckets=options.buckets, name=options.catalog_name)
@@ -282,7 +296,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         for table in tables
     ]
     if job_class is RequestEnrichment:
-        inputs.append(StoredSite(_input_table(spark, options, "site_pages")))
+        inputs.append(_fetched_site(spark, options))
     if job_class is WorkbookInbox:
         job = WorkbookInbox(spark, options.inbox, options.output, options.files_per_batch, options.ids_in_names)
     elif job_class is LiveEnrichment and options.extracts:
