@@ -7,12 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelmatch.llm.arrays import scramble, text_array, text_bytes
+from reelmatch.llm.arrays import runs, scramble, text_array, text_bytes
 from reelmatch.llm.words import Words
 
 # No phrase reaches across one of these.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
+# A phrase's words are the digits of its key. Keys that would pass this are first numbered anew, without gaps.
+MAX_KEY = 2**63 - 1
+
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _BIT_PAIRS = np.array([1 << first | 1 << second for first in range(64) for second in range(64)], np.uint64)
 
@@ -61,12 +64,26 @@ class Phrases:
                 starts, since = starts[:-1][extends], since[extends]
 
     def counted(self, starts: np.ndarray, size: int) -> pa.Table:
-        """`lang`, `phrase` and `count` of the distinct phrases among these, told apart by their words."""
-        keys = {"lang": self._lang_ids[starts]} | {str(n): self._words.ids[starts + n] for n in range(size)}
-        groups = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
-        phrases = pc.binary_join_element_wise(*(self._words.distinct.take(groups[str(n)]) for n in range(size)), " ")
-        langs = self._langs.dictionary.take(groups["lang"])
-        return pa.table({"lang": langs, "phrase": phrases, "count": groups["count_all"]})
+        """`lang`, `phrase` and `count` of the distinct phrases among these, told apart by their words.
+
+        Rows come in order of count, length and words. Neighbours are then alike, and a shuffle compresses them well.
+        """
+        keys, vocabulary = self._lang_ids[starts].astype(np.int64), len(self._words.distinct)
+        for ahead in range(size):
+            if (int(keys.max(initial=0)) + 1) * vocabulary > MAX_KEY:
+                keys = np.unique(keys, return_inverse=True)[1]
+            keys = keys * vocabulary + self._words.ids[starts + ahead]
+        by_words = np.argsort(keys)
+        firsts, counts = runs(keys[by_words])
+        starts = starts[by_words[firsts]]
+
+        word_lengths = pc.binary_length(self._words.distinct).to_numpy()
+        lengths = sum(word_lengths[self._words.ids[starts + ahead]] for ahead in range(size))
+        by_shape = np.argsort((counts.clip(max=255) << 8 | lengths.clip(max=255)).astype(np.uint16), kind="stable")
+        starts = starts[by_shape]
+        words = (self._words.distinct.take(self._words.ids[starts + ahead]) for ahead in range(size))
+        langs = self._langs.dictionary.take(self._lang_ids[starts])
+        return pa.table({"lang": langs, "phrase": pc.binary_join_element_wise(*words, " "), "count": counts[by_shape]})
 
 
 def slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:

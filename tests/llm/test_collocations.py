@@ -4,11 +4,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelmatch.llm import collocations, plans, plans_sql
 from reelmatch.llm.collocations import frequent_phrases, mine_collocations
+from reelmatch.llm.phrase_counts import Phrases
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.rows import table
@@ -84,6 +86,13 @@ def test_ties_odd_rows_hot_words_and_clashing_columns(spark, tiny_tasks):
     assert_same_rows(mine_collocations(documents, 90, 3, 4), plain_collocations(rows, 90, 3, 4))
 
 
+def test_long_phrases_that_differ_only_in_their_first_word_are_told_apart():
+    words = [f"w{n}" for n in range(256)]
+    rows = [("en", " ".join([first, *words[:11]])) for first in words]
+    phrases = Phrases(*map(pa.array, zip(*rows)))
+    assert_same_rows(phrases.counted(phrases.starts(12), 12), [(*row, 1) for row in rows])
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     a, left, right = 3 * 10**15, 6 * 10**15 + 1, 6 * 10**15
     phrases = table(spark, "lang string, phrase string, count long", [("en", "x", left), ("en", "y", right)])
