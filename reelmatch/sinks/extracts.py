@@ -1,8 +1,12 @@
 """A site kept as what has been extracted from it, so that each page is parsed once in its life."""
 
+import hashlib
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmatch.files import HadoopPath
 from reelmatch.operators.clustered import seek_condition
 from reelmatch.operators.extraction import current_pages
 from reelmatch.operators.extracts import FILM_TYPE, SHORTLIST_TYPE, page_extracts
@@ -11,7 +15,7 @@ from reelmatch.operators.sites import among
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER
 from reelmatch.sinks.catalog import BucketedTable, View
-from reelmatch.validation import require_columns
+from reelmatch.validation import InputError, require_columns
 
 _SCHEMA = (
     "url string, fetched_at timestamp_ntz, page_id bigint, http_status int, redirect_url string,"
@@ -25,7 +29,7 @@ class ExtractedSite:
     Searches and films lie in one table, bucketed by URL. So a refresh changes both or neither, and a
     lookup reads no HTML and joins its names to the files as they lie. With a `name`, they are also
     the catalog views `<name>_searches` and `<name>_films`. Extracts follow the `profile` that they
-    were made with; after changing its selectors, build them anew at another path.
+    were made with, and any other is refused; after changing selectors, build them anew at another path.
     """
 
     def __init__(
@@ -37,6 +41,10 @@ class ExtractedSite:
         name: str | None = None,
     ):
         self.profile = profile
+        digest = hashlib.sha256(repr(astuple(profile)).encode()).hexdigest()
+        if set(HadoopPath(spark, f"{path}/_profile").names()) - {digest}:
+            raise InputError(f"The extracts at {path} were made with another profile")
+        self._profile_marker = HadoopPath(spark, f"{path}/_profile/{digest}")
         self._table = BucketedTable(spark, path, _SCHEMA, "url", FETCH_ORDER, buckets)
         self._views = [View(spark, f"{name}_{kind}", path) for kind in ("searches", "films") if name]
 
@@ -56,6 +64,8 @@ class ExtractedSite:
         nothing. So batches may come in any order, or twice.
         """
         require_columns(fetches, ["url", *FETCH_ORDER, "html"], "the pages")
+        if not self._profile_marker.exists():
+            self._profile_marker.touch()
         self._table.merge(page_extracts(current_pages(fetches), self.profile), label)
         for view, extract, columns in zip(self._views, ("shortlist", "film"), ("page.shortlist", "page.film.*")):
             page = f"max_by(struct(fetched_at, page_id, {extract}), struct(fetched_at, page_id)) AS page"

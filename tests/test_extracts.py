@@ -1,6 +1,7 @@
 """Lookups from stored extracts: their rows, what they read, and stopped refreshes."""
 
 import re
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -9,10 +10,12 @@ from reelmatch.operators import clustered, keyed
 from reelmatch.operators.enrichment import enrich, fetch_backlog
 from reelmatch.operators.sites import RedirectedSite
 from reelmatch.plans import lookups
+from reelmatch.profiles import STORED_SITE
 from reelmatch.sinks import tables
 from reelmatch.sinks.extracts import ExtractedSite
 from reelmatch.sources.tables import read_table
 from reelmatch.streaming.lookups import RequestEnrichment
+from reelmatch.validation import InputError
 from tests.support import slow_lookup
 from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.rows import TIDE_PAGES, fetch, film_page, request, search_page, table
@@ -76,6 +79,13 @@ def test_a_lookup_reads_no_html_and_never_shuffles_the_site(spark, tmp_path, con
         assert not re.search("html[#:]|Python", "".join(lines))
 
 
+def test_extracts_are_never_mixed_with_those_of_another_profile(spark, tmp_path):
+    ExtractedSite(spark, str(tmp_path)).refresh(table(spark, "site_pages", TIDE_PAGES))
+    assert ExtractedSite(spark, str(tmp_path), replace(STORED_SITE)).exists()
+    with pytest.raises(InputError, match="another profile"):
+        ExtractedSite(spark, str(tmp_path), replace(STORED_SITE, storyline=("p.about",)))
+
+
 def test_a_few_names_open_only_their_own_buckets(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(clustered, "MIN_BYTES_TO_SEEK", 0)
     monkeypatch.setattr(clustered, "MAX_SOUGHT_KEYS", 2)
