@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from reelmatch.llm.chunks import batch_chunks
 from reelmatch.llm.columns import UNDETERMINED, whole_text
-from reelmatch.llm.phrase_counts import Phrases, bits_of, first_set_with, slots_of
+from reelmatch.llm.phrase_counts import PARCEL_SCHEMA, Phrases, added_up, bits_of, first_set_with, slots_of
 from reelmatch.operators.costly import over_all_cores
 from reelmatch.operators.keyed import lookup_join, top_rows
 from reelmatch.scratch import keeps_only_result, materialize
+from reelmatch.session import shuffle_partitions
 
 SAMPLE_SHARE = 1 / 32
 SCORE_UNIT = 1_000_000
@@ -42,6 +43,11 @@ LOWERING = 0.8
 PHRASES_PER_SLOT = 6
 MAX_SLOTS = 2**22
 
+# Counts are added up in buckets, one for this much text and each size of phrase. Phrases are dealt to
+# them by hash, so a bucket has about as many distinct ones as that much text, however large the corpus.
+BYTES_PER_BUCKET = 8 * 2**20
+MIN_BUCKETS_PER_TASK = 2
+
 _EVERYTHING = np.array([2**64 - 1], np.uint64)
 
 
@@ -62,11 +68,15 @@ def frequent_phrases(
     lang = whole_text(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
     texts = documents.select(lang.alias("lang"), whole_text().alias("text"))
 
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = text_bytes * longest // BYTES_PER_BUCKET + 1
+
     lowered = max(2, math.floor(LOWERING * sample_share * min_count))
-    proposed = _count(texts.sample(float(sample_share), seed=0), [_EVERYTHING], longest, lowered)
+    sample = texts.sample(float(sample_share), seed=0)
+    proposed = _count(sample, math.floor(buckets * sample_share) + 1, [_EVERYTHING], longest, lowered)
     accepted, found = [_set_of_new(proposed, [], longest)], []
     while not found or accepted[-1].any():
-        found.append(_count(texts, accepted, longest, min_count))
+        found.append(_count(texts, buckets, accepted, longest, min_count))
         accepted = [*accepted, _set_of_new(found[-1], accepted, longest)]
     return reduce(DataFrame.union, found)
 
@@ -97,28 +107,28 @@ def mine_collocations(
     return best.join(totals, "lang").select("lang", rank, "phrase", "a", "l", "r", "n", "score")
 
 
-def _count(texts: DataFrame, accepted: Sequence[np.ndarray], longest: int, min_count: int) -> DataFrame:
+def _count(texts: DataFrame, buckets: int, accepted: Sequence[np.ndarray], longest: int, min_count: int) -> DataFrame:
     """One pass: the frequent ones of the phrases that the last `accepted` set has brought into play."""
+    buckets = max(buckets, MIN_BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession))
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batch_chunks(batches):
             phrases = Phrases(chunk["lang"], chunk["text"])
             for size, starts in phrases.within_border(accepted, longest):
-                counts = phrases.counted(starts, size)
-                yield from counts.to_batches()
+                yield phrases.parcels(starts, size, buckets)
                 if size == 1:
-                    langs, words = counts.group_by("lang").aggregate([("count", "sum")]).columns
-                    yield from pa.table([langs, pa.repeat("", len(langs)), words], counts.column_names).to_batches()
+                    yield phrases.parcels(starts, 0, buckets)
+
+    def keep_frequent(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = added_up(parcels)
+        yield from totals.filter(pc.greater_equal(totals["count"], min_count)).to_batches()
 
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(_words()))
-    # Chunks come counted, and most of their phrases are rare, so adding them up again before the shuffle gains little.
     return materialize(
         over_all_cores(texts)
-        .mapInArrow(count_chunks, "lang string, phrase string, count long")
-        .repartition("lang", "phrase")
-        .groupBy("lang", "phrase")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
+        .mapInArrow(count_chunks, PARCEL_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(keep_frequent, "lang string, phrase string, count long")
         .withColumn("size", size)
     )
 

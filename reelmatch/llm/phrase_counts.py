@@ -1,18 +1,22 @@
 """What the tasks of `collocations` do: cut texts into phrases, test them against a set, and count them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelmatch.llm.arrays import runs, scramble, text_array, text_bytes
+from reelmatch.llm.arrays import list_array, runs, scramble, text_array, text_bytes
 from reelmatch.llm.words import Words
 
 # No phrase reaches across one of these.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
+# What a chunk sends one bucket of one language: a line for each phrase, and their counts.
+PARCEL_SCHEMA = "bucket long, lang string, phrases string, counts array<int>"
+UNSUMMED_ROWS = 2**19
+
 # A phrase's words are the digits of its key. Keys that would pass this are first numbered anew, without gaps.
 MAX_KEY = 2**63 - 1
 
@@ -63,11 +67,30 @@ class Phrases:
                 extends = (since < len(accepted)) & (np.diff(starts) == 1) & (self._words_left[starts[:-1]] > size)
                 starts, since = starts[:-1][extends], since[extends]
 
-    def counted(self, starts: np.ndarray, size: int) -> pa.Table:
-        """`lang`, `phrase` and `count` of the distinct phrases among these, told apart by their words.
+    def parcels(self, starts: np.ndarray, size: int, buckets: int) -> pa.RecordBatch:
+        """The distinct phrases among these with their counts, dealt by hash into rows of the `PARCEL_SCHEMA`.
 
-        Rows come in order of count, length and words. Neighbours are then alike, and a shuffle compresses them well.
+        A parcel's phrases are sorted by their words. Neighbours are then alike, and a shuffle compresses them well.
         """
+        starts, counts = self._distinct(starts, size)
+        bucket = slots_of(self.hashes(starts, size), buckets)
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        starts, counts, bucket = starts[order], counts[order], bucket[order]
+        firsts, lengths = runs(bucket, self._lang_ids[starts])
+
+        words = self._words.distinct.take(self._words.ids[(starts[:, None] + np.arange(size)).ravel()])
+        phrases = pc.binary_join(list_array(words, np.full(len(starts), size)), " ")
+        return pa.record_batch(
+            {
+                "bucket": bucket[firsts],
+                "lang": self._langs.dictionary.take(self._lang_ids[starts[firsts]]),
+                "phrases": pc.binary_join(list_array(phrases, lengths), "\n"),
+                "counts": list_array(counts.astype(np.int32), lengths),
+            }
+        )
+
+    def _distinct(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """One place and the count of each phrase among these, told apart and ordered by language and words."""
         keys, vocabulary = self._lang_ids[starts].astype(np.int64), len(self._words.distinct)
         for ahead in range(size):
             if (int(keys.max(initial=0)) + 1) * vocabulary > MAX_KEY:
@@ -75,15 +98,24 @@ class Phrases:
             keys = keys * vocabulary + self._words.ids[starts + ahead]
         by_words = np.argsort(keys)
         firsts, counts = runs(keys[by_words])
-        starts = starts[by_words[firsts]]
-
-        word_lengths = pc.binary_length(self._words.distinct).to_numpy()
-        lengths = sum(word_lengths[self._words.ids[starts + ahead]] for ahead in range(size))
-        by_shape = np.argsort((counts.clip(max=255) << 8 | lengths.clip(max=255)).astype(np.uint16), kind="stable")
-        starts = starts[by_shape]
-        words = (self._words.distinct.take(self._words.ids[starts + ahead]) for ahead in range(size))
-        langs = self._langs.dictionary.take(self._lang_ids[starts])
-        return pa.table({"lang": langs, "phrase": pc.binary_join_element_wise(*words, " "), "count": counts[by_shape]})
+        return starts[by_words[firsts]], counts
+
+
+def added_up(parcels: Iterable[pa.RecordBatch]) -> pa.Table:
+    """`lang`, `phrase` and total `count` of what the `parcels` hold. Memory grows only with the distinct phrases."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False)
+        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+    held = []
+    for batch in parcels:
+        phrases = pc.split_pattern(batch["phrases"], "\n")
+        langs, counts = batch["lang"].take(pc.list_parent_indices(phrases)), batch["counts"].flatten()
+        held.append(pa.table({"lang": langs, "phrase": phrases.flatten(), "count": counts.cast(pa.int64())}))
+        if sum(map(len, held[1:])) > max(len(held[0]), UNSUMMED_ROWS):
+            held = [summed(held)]
+    return summed(held)
 
 
 def slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmatch.llm import collocations, plans, plans_sql
+from reelmatch.llm import collocations, phrase_counts, plans, plans_sql
 from reelmatch.llm.collocations import frequent_phrases, mine_collocations
-from reelmatch.llm.phrase_counts import Phrases
+from reelmatch.llm.phrase_counts import Phrases, added_up
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support.compare import assert_same_rows, load, rows_of
 from tests.support.rows import table
@@ -60,6 +60,7 @@ def corpus(texts=150):
 @pytest.mark.parametrize(("sample_share", "max_slots"), [(0, 1000), (0.1, 1000), (0.1, 2), (1, 1000)])
 def test_counts_are_exact_whatever_the_sample_and_the_filters(spark, monkeypatch, sample_share, max_slots):
     monkeypatch.setattr(collocations, "MAX_SLOTS", max_slots)
+    monkeypatch.setattr(collocations, "BYTES_PER_BUCKET", 10_000)
     counts = plain_counts(corpus(), 4, 4)
     expected = [(lang, " ".join(words), count, len(words)) for (lang, words), count in counts.items()]
     assert_same_rows(frequent_phrases(table(spark, TEXTS, corpus()), 4, 4, sample_share), expected)
@@ -69,9 +70,9 @@ def test_counts_are_exact_whatever_the_sample_and_the_filters(spark, monkeypatch
 def test_only_border_failures_cause_further_passes(spark, monkeypatch, sample_share, sizes):
     passes, count = [], collocations._count
 
-    def counting_all(texts, accepted, longest, min_count):
-        passes.append(dict(rows_of(count(texts, accepted, longest, 1).select("phrase", "size"))))
-        return count(texts, accepted, longest, min_count)
+    def counting_all(texts, buckets, accepted, longest, min_count):
+        passes.append(dict(rows_of(count(texts, buckets, accepted, longest, 1).select("phrase", "size"))))
+        return count(texts, buckets, accepted, longest, min_count)
 
     monkeypatch.setattr(collocations, "_count", counting_all)
     frequent_phrases(table(spark, TEXTS, [("en", "a b c")] * 10 + [("en", "c a b rare")]), sample_share=sample_share)
@@ -90,7 +91,17 @@ def test_long_phrases_that_differ_only_in_their_first_word_are_told_apart():
     words = [f"w{n}" for n in range(256)]
     rows = [("en", " ".join([first, *words[:11]])) for first in words]
     phrases = Phrases(*map(pa.array, zip(*rows)))
-    assert_same_rows(phrases.counted(phrases.starts(12), 12), [(*row, 1) for row in rows])
+    assert_same_rows(added_up([phrases.parcels(phrases.starts(12), 12, 3)]), [(*row, 1) for row in rows])
+
+
+@pytest.mark.parametrize("buckets", [1, 256, 10**8])
+def test_parcels_add_up_alike_for_any_number_of_buckets_and_in_several_steps(monkeypatch, buckets):
+    monkeypatch.setattr(phrase_counts, "UNSUMMED_ROWS", 50)
+    rows = [row for row in corpus(40) if row[0] is not None]
+    chunks = [Phrases(*map(pa.array, zip(*rows[first::5]))) for first in range(5)]
+    parcels = (chunk.parcels(chunk.starts(size), size, buckets) for chunk in chunks for size in range(4))
+    expected = [(lang, " ".join(words), count) for (lang, words), count in plain_counts(rows, 1, 3).items()]
+    assert_same_rows(added_up(parcels), expected)
 
 
 def test_scores_are_exact_where_products_pass_64_bits(spark):
