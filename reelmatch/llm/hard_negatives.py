@@ -24,6 +24,7 @@ from reelmatch.scratch import materialize
 BLOCK_ROWS = 16_384
 SCORES_AT_ONCE = 2**19
 
+_EXCLUDED = -residues.MAX_PRODUCT - 1
 _PAIRS = "anchor_id long, positive_id long, positive_score long"
 _TRIPLES = f"{_PAIRS}, negative_id long, negative_score long"
 
@@ -136,12 +137,13 @@ class _Cell:
         """The best rows of other labels in the window of each of an anchor's `positives`."""
         positives = self.block["positives"].to_pylist()
         for anchor, scores in self._scores(np.arange(len(positives)), slice(None)):
-            for positive_id, positive_score in positives[anchor]:
-                least, greatest = rule.window(positive_score)
-                eligible = (scores >= least) & (scores <= greatest)
-                eligible[slice(*self.same_label[anchor])] = False
-                pair = self.anchor_ids[anchor], positive_id, positive_score
-                yield _best(self.ids, scores, eligible, rule.negatives, *pair)
+            windows = [rule.window(positive_score) for _, positive_score in positives[anchor]]
+            scores[slice(*self.same_label[anchor])] = _EXCLUDED
+            near = _contenders(scores, min(greatest for _, greatest in windows), rule.negatives)
+            near_ids, near_scores = self.ids[near], scores[near]
+            for positive, (least, greatest) in zip(positives[anchor], windows):
+                eligible = (near_scores >= least) & (near_scores <= greatest)
+                yield _best(near_ids, near_scores, eligible, rule.negatives, self.anchor_ids[anchor], *positive)
 
     def _scores(self, anchors: np.ndarray, rows: slice) -> Iterator[tuple[int, np.ndarray]]:
         step = SCORES_AT_ONCE // (len(self.ids[rows]) + 1) + 1
@@ -150,6 +152,12 @@ class _Cell:
             yield from zip(some, residues.inner_products(self.anchors[:, some], self.rows[:, rows], self.primes))
 
 
+def _contenders(scores: np.ndarray, lowest_top: int, limit: int) -> np.ndarray:
+    """The rows above `lowest_top` and the `limit` best others, ties included: all that any window can choose."""
+    count = min(np.count_nonzero(scores > lowest_top) + limit, len(scores))
+    return np.flatnonzero(scores >= max(np.partition(scores, -count)[-count], _EXCLUDED + 1))
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, eligible: np.ndarray, limit: int, *constants: int) -> np.ndarray:
     """The `constants`, id and score, one under the other, of the `limit` best rows that are `eligible`."""
     chosen = np.flatnonzero(eligible)

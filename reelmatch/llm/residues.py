@@ -12,8 +12,8 @@ import numpy as np
 PRIMES = (251, 241, 239, 233, 229, 227, 223, 211)
 MAX_PRODUCT = math.prod(PRIMES) // 2
 
-# Residues lie within 125 of zero, so a sum of this many of their products is exact in float32.
-TERMS_AT_ONCE = 2**24 // (PRIMES[0] // 2) ** 2
+# Residues lie within 125 of zero, so one of them plus this many of their products stays below 2**23.
+TERMS_AT_ONCE = 2**23 // (PRIMES[0] // 2) ** 2 - 1
 
 
 def primes_for(left: np.ndarray, right: np.ndarray) -> tuple[int, ...]:
@@ -29,7 +29,7 @@ def to_residues(integers: np.ndarray, primes: tuple[int, ...]) -> np.ndarray:
     """For each of `primes`, a float32 matrix of the residues nearest to zero."""
     residues = np.empty((len(primes), *integers.shape), np.float32)
     for matrix, prime in zip(residues, primes):
-        matrix[:] = _centred(np.fmod(integers, prime).astype(np.int16), prime)
+        matrix[:] = _centred(np.fmod(integers, prime).astype(np.float32), prime)
     return residues
 
 
@@ -37,19 +37,30 @@ def inner_products(left: np.ndarray, right: np.ndarray, primes: tuple[int, ...])
     """The signed inner product of each row of `left` with each of `right`, both given `to_residues`.
 
     Garner's form of the theorem adds one mixed-radix digit per prime. With digits centred on zero,
-    the sum is the signed value itself.
+    the sum is the signed value itself. The digits are small, so only that sum needs 64 bits.
     """
-    total, radix = np.zeros((left.shape[1], right.shape[1]), np.int64), 1
-    for lefts, rights, prime in zip(left, right, primes):
-        missing = -total
+    total, digits = np.zeros((left.shape[1], right.shape[1]), np.int64), {}
+    for place, (lefts, rights, prime) in enumerate(zip(left, right, primes)):
+        residue = np.zeros(total.shape, np.float32)
         for first in range(0, left.shape[2], TERMS_AT_ONCE):
             terms = slice(first, first + TERMS_AT_ONCE)
-            missing += (lefts[:, terms] @ rights[:, terms].T).astype(np.int32)
-        digit = _centred(_centred(missing, prime).astype(np.int32) * pow(radix, -1, prime), prime)
-        total += digit * np.int64(radix)
-        radix *= prime
+            residue += lefts[:, terms] @ rights[:, terms].T
+            residue = _centred(residue, prime)
+        radix = math.prod(primes[:place])
+        if digits:
+            inverse = pow(radix, -1, prime)
+            residue *= inverse
+            for earlier_radix, digit in digits.items():
+                residue -= digit * (earlier_radix * inverse % prime)
+            residue = _centred(residue, prime)
+        digits[radix] = residue
+        total += residue.astype(np.int32) * np.int64(radix)
     return total
 
 
 def _centred(values: np.ndarray, prime: int) -> np.ndarray:
-    return values - (values + prime // 2) // prime * prime
+    """The residues nearest to zero. Below 2**23 no float32 quotient is rounded as far as to a half."""
+    multiples = values / np.float32(prime)
+    np.rint(multiples, out=multiples)
+    multiples *= prime
+    return np.subtract(values, multiples, out=multiples)
