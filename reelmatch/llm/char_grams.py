@@ -6,6 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# The n-grams of a text take some sixty bytes a character, so those of a longer one are counted block by block.
+BLOCK_CHARACTERS = 2**18
+
 _SPACE = ord(" ")
 
 # An odd number near 2**32 divided by the golden ratio, which spreads near values over the high bits.
@@ -34,12 +37,12 @@ class CharGrams:
             codes = np.frombuffer(f" {text.as_py().lower()} ".encode("utf-32-le"), "<u4")
             is_kept = ((codes >= ord("a")) & (codes <= ord("z"))) | (codes > 127)
             codes = np.where(is_kept, codes, _SPACE)[is_kept | np.append(True, is_kept[:-1])]
-            hashes = codes * _MIXER
-            grams = [hashes[codes != _SPACE]]
-            for ahead in range(1, self.longest):
-                hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[ahead:]) * _MIXER
-                grams.append(hashes)
-            yield np.unique(np.concatenate(grams) >> (32 - self.bits), return_counts=True)
+            if len(codes) <= BLOCK_CHARACTERS:
+                yield np.unique(self._in_block(codes), return_counts=True)
+            else:
+                blocks = (self._in_block(codes[first:]) for first in range(0, len(codes), BLOCK_CHARACTERS))
+                totals = sum(np.bincount(block, minlength=self.buckets) for block in blocks)
+                yield np.flatnonzero(totals), totals[totals > 0]
 
     def vectors(self, texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its buckets and their weights: the root of the count times `idf`, scaled to length 1.
@@ -49,3 +52,14 @@ class CharGrams:
         for buckets, counts in self.counts(texts):
             weights = np.sqrt(counts, dtype=np.float32) * idf.take(buckets)
             yield buckets, weights / (np.sqrt(np.square(weights).sum()) or 1)
+
+    def _in_block(self, codes: np.ndarray) -> np.ndarray:
+        """The bucket of each n-gram that starts within the first `BLOCK_CHARACTERS` of `codes`."""
+        block = codes[:BLOCK_CHARACTERS]
+        hashes = block * _MIXER
+        grams = [hashes[block != _SPACE]]
+        for ahead in range(1, self.longest):
+            following = codes[ahead : ahead + BLOCK_CHARACTERS]
+            hashes = ((hashes ^ (hashes >> 15))[: len(following)] + following) * _MIXER
+            grams.append(hashes)
+        return np.concatenate(grams) >> (32 - self.bits)

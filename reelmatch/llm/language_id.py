@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmatch.llm.char_grams import CharGrams
@@ -19,6 +19,7 @@ from reelmatch.llm.chunks import chunked_udf, struct_array
 from reelmatch.llm.columns import UNDETERMINED, whole_text, with_fields
 from reelmatch.scratch import materialize, temporary_tables
 from reelmatch.session import cores
+from reelmatch.sinks.tables import Table, publish
 from reelmatch.validation import InputError
 
 SAMPLE_TEXTS = 2_000
@@ -123,6 +124,32 @@ def fit_language_centroids(
     return replace(model, radii=_radii(model, sample, tolerance))
 
 
+def save_language_centroids(spark: SparkSession, model: LanguageCentroids, path: str) -> None:
+    """Make `model` the content of the table at `path`, so that other jobs can use it without fitting.
+
+    The table has a row per centroid, after one without a `lang` for the inverse document frequencies.
+    """
+    langs = [None, *model.languages]
+    rows = {
+        "place": np.arange(len(langs)),
+        "longest": np.full(len(langs), model.grams.longest),
+        "lang": pa.array(langs, pa.string()),
+        "radius": pa.array([model.radii.get(lang) for lang in langs], pa.list_(pa.float64())),
+        "weights": list(np.vstack([model.idf, model.centroids.T]).astype(np.float32, order="C")),
+    }
+    publish(spark.createDataFrame(pa.table(rows)), path)
+
+
+def load_language_centroids(spark: SparkSession, path: str) -> LanguageCentroids:
+    """The model that `save_language_centroids` last wrote to `path`."""
+    rows = Table(spark, path).read().toArrow().sort_by("place")
+    weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    grams = CharGrams(rows["longest"][0].as_py(), weights.shape[1].bit_length() - 1)
+    langs, lines = rows["lang"].to_numpy()[1:], rows["radius"].to_pylist()[1:]
+    radii = {lang: Radius(*line) for lang, line in zip(langs, lines)}
+    return LanguageCentroids(grams, weights[0], langs, weights[1:].T.copy(), radii)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

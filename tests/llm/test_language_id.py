@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reelmatch.llm import language_id, plans
+from reelmatch.llm import char_grams, language_id, plans
 from reelmatch.llm.char_grams import CharGrams
 from reelmatch.llm.language_id import fit_language_centroids, identify_languages
 from reelmatch.validation import InputError
@@ -128,3 +128,19 @@ def test_the_job_is_right_on_held_out_documents(spark, data_dir):
     held_out = [(found == languages[doc_id], rejected) for doc_id, is_held, found, _, rejected in rows if is_held]
     accuracy, rejected = np.mean(held_out, axis=0)
     assert accuracy > 0.97 and rejected < 0.05
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 7])
+def test_no_gram_is_lost_or_counted_twice_between_blocks(monkeypatch, block):
+    monkeypatch.setattr(char_grams, "BLOCK_CHARACTERS", block)
+    texts = ["", "a", *(babble(EARLY + GREEK + ".1", seed, seed) for seed in range(12))]
+    for text, (buckets, counts) in zip(texts, CharGrams().counts(pa.array(texts)), strict=True):
+        assert dict(zip(buckets.tolist(), counts.tolist())) == plain_counts(text)
+
+
+def test_a_saved_model_judges_as_the_fitted_one_even_if_it_has_learned_nothing(spark, model, tmp_path):
+    texts = pa.array(["", *(babble(letters, 777) for letters in (EARLY, LATE, CYRILLIC, GREEK))])
+    for fitted in (model, fit_language_centroids(table(spark, LABELLED, []), grams=CharGrams(2, 8))):
+        language_id.save_language_centroids(spark, fitted, str(tmp_path))
+        loaded = language_id.load_language_centroids(spark, str(tmp_path))
+        assert (loaded.grams, loaded.radii, loaded.judge(texts)) == (fitted.grams, fitted.radii, fitted.judge(texts))
