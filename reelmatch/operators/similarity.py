@@ -4,10 +4,13 @@ Two sets with Jaccard similarity t share at least t times the size of either. Wi
 one order, the first k that they share therefore lie within each set's first size - ceil(t * size)
 + k. This is the prefix filter of Chaudhuri et al. (2006) as extended by Wang et al. (2012), and it
 loses no pair. Ordering by rarity and joining on two trigrams at once keeps the candidates few even
-where single trigrams are all common. Nearly all chance candidates are dropped within the join by
-the bitmap filter of Sandes et al. (2020), which loses none either. The rest are compared in full.
+where single trigrams are all common. The join key also holds a band of sizes, so texts of very unlike
+lengths never meet. Nearly all chance candidates are dropped within the join by the bitmap filter of
+Sandes et al. (2020), which loses none either. The rest are compared in full.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +71,9 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
     uses_pairs = is_pairable(size) & (size <= MAX_PAIRED_SIZE)
     offers_pairs = smallest_partner <= MAX_PAIRED_SIZE
     offers_singles = ~is_pairable(smallest_partner) | (size / threshold > MAX_PAIRED_SIZE)
+    left = left.withColumn("band", _band(size, threshold))
+    bands = F.sequence(_band(smallest_partner, threshold), _band(size / threshold, threshold))
+    right = right.withColumn("band", F.explode(bands))
     sharing = many_to_many_join(
         _signatures(left, uses_pairs, ~uses_pairs).withColumnRenamed("side", "left"),
         _signatures(right, offers_pairs, offers_singles).withColumnRenamed("side", "right"),
@@ -86,6 +92,11 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
     )
 
 
+def _band(size: Column, threshold: float) -> Column:
+    """Bands are as wide as the range of sizes that a text's partners may have, so those lie in two."""
+    return F.floor(F.log(size) / (-2 * math.log(threshold)))
+
+
 def _with_rarest_trigrams(texts: DataFrame, is_right: str, threshold: float) -> DataFrame:
     """Each text's `size` in trigrams, and hashes of those that a partner must share two of.
 
@@ -116,7 +127,7 @@ def _with_rarest_trigrams(texts: DataFrame, is_right: str, threshold: float) ->
 
 
 def _signatures(texts: DataFrame, with_pairs: Column, with_singles: Column) -> DataFrame:
-    """One row per `signature`: a hash of one of a text's rarest trigrams, or of two.
+    """One row per `signature`: a hash of a text's `band` and one of its rarest trigrams, or two.
 
     If these are the first trigrams that it shares with a partner, it shares at most `reach`.
     """
@@ -125,6 +136,6 @@ def _signatures(texts: DataFrame, with_pairs: Column, with_singles: Column) -> D
     partners = F.when(with_singles, F.array_append(earlier, None)).otherwise(earlier)
     reach = F.col("size") - F.col("place") + F.col("partner").isNotNull().cast("int")
     return last.withColumn("partner", F.explode(partners)).select(
-        F.xxhash64("partner", "trigram").alias("signature"),
+        F.xxhash64("band", "partner", "trigram").alias("signature"),
         F.struct("text", "size", "bitmap", reach.alias("reach")).alias("side"),
     )
