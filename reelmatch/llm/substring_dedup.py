@@ -21,6 +21,7 @@ from reelmatch.llm import super_kmers
 from reelmatch.llm.arrays import offsets_of, scramble, text_array, text_bytes
 from reelmatch.llm.chunks import batch_chunks, chunked_udf, release_memory, struct_array
 from reelmatch.llm.columns import whole_text, with_fields
+from reelmatch.operators.keyed import sieve
 from reelmatch.operators.naming import unused_name
 from reelmatch.scratch import keeps_only_result, materialize
 from reelmatch.session import shuffle_partitions
@@ -57,7 +58,12 @@ def remove_repeated_passages(
 
     names = [unused_name(documents, f"_{name}") for name in found.columns]
     of_id, of_variant, spans = map(F.col, names)
-    marked = documents.join(found.toDF(*names), (doc_id == of_id) & (variant == of_variant), "left")
+    # Only the texts that may have spans are shuffled to meet them; the others stay where they are scanned.
+    key = unused_name(documents, "_key")
+    keyed, ids = documents.withColumn(key, doc_id), found.select("doc_id")
+    touched, untouched = (sieve(keyed, key, ids, how).drop(key) for how in ("left_semi", "left_anti"))
+    joined = touched.join(found.toDF(*names), (doc_id == of_id) & (variant == of_variant), "left")
+    marked = joined.union(untouched.withColumns(dict.fromkeys(names, F.lit(None))))
     # Marked so that the optimizer does not evaluate it again for a later filter on its result.
     cut_out = chunked_udf(_without_spans, "text string, n_words long, n_removed long").asNondeterministic()
     return with_fields(marked, cut_out(whole_text(), spans)).drop(*names)
