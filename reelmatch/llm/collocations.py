@@ -27,11 +27,19 @@ from pyspark.sql import functions as F
 
 from reelmatch.llm.chunks import batch_chunks
 from reelmatch.llm.columns import UNDETERMINED, whole_text
-from reelmatch.llm.phrase_counts import PARCEL_SCHEMA, Phrases, added_up, bits_of, first_set_with, slots_of
+from reelmatch.llm.phrase_counts import (
+    PARCEL_SCHEMA,
+    SUMMED_PARCEL_SCHEMA,
+    Phrases,
+    added_up,
+    bits_of,
+    dealt_on,
+    first_set_with,
+    slots_of,
+)
 from reelmatch.operators.costly import over_all_cores
 from reelmatch.operators.keyed import lookup_join, top_rows
 from reelmatch.scratch import keeps_only_result, materialize
-from reelmatch.session import shuffle_partitions
 
 SAMPLE_SHARE = 1 / 32
 SCORE_UNIT = 1_000_000
@@ -43,10 +51,13 @@ LOWERING = 0.8
 PHRASES_PER_SLOT = 6
 MAX_SLOTS = 2**22
 
-# Counts are added up in buckets, one for this much text and each size of phrase. Phrases are dealt to
-# them by hash, so a bucket has about as many distinct ones as that much text, however large the corpus.
+# Counts are added up in buckets, at least one for this much text and each size of phrase. Phrases are dealt to
+# them by hash, so a bucket has about as many distinct ones as that much text at most, however large the corpus.
 BYTES_PER_BUCKET = 8 * 2**20
-MIN_BUCKETS_PER_TASK = 2
+
+# A chunk is dealt to this many buckets whatever the size of the corpus, so parcels grow only with the
+# number of chunks. Where more buckets are needed, each further shuffle splits them this many ways at most.
+FAN_OUT = 512
 
 _EVERYTHING = np.array([2**64 - 1], np.uint64)
 
@@ -109,15 +120,14 @@ def mine_collocations(
 
 def _count(texts: DataFrame, buckets: int, accepted: Sequence[np.ndarray], longest: int, min_count: int) -> DataFrame:
     """One pass: the frequent ones of the phrases that the last `accepted` set has brought into play."""
-    buckets = max(buckets, MIN_BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession))
 
     def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batch_chunks(batches):
             phrases = Phrases(chunk["lang"], chunk["text"])
             for size, starts in phrases.within_border(accepted, longest):
-                yield phrases.parcels(starts, size, buckets)
+                yield phrases.parcels(starts, size, FAN_OUT)
                 if size == 1:
-                    yield phrases.parcels(starts, 0, buckets)
+                    yield phrases.parcels(starts, 0, FAN_OUT)
 
     def keep_frequent(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = added_up(parcels)
@@ -127,12 +137,38 @@ def _count(texts: DataFrame, buckets: int, accepted: Sequence[np.ndarray], longe
     return materialize(
         over_all_cores(texts)
         .mapInArrow(count_chunks, PARCEL_SCHEMA)
+        .transform(_in_enough_buckets, buckets)
         .groupBy("bucket")
         .applyInArrow(keep_frequent, "lang string, phrase string, count long")
         .withColumn("size", size)
     )
 
 
+def _in_enough_buckets(parcels: DataFrame, buckets: int) -> DataFrame:
+    """`parcels`, which lie in `FAN_OUT` buckets, dealt on until there are at least `buckets`.
+
+    A bucket that is too large is added up in shares of the right size. Shares go by the sending task,
+    so they hold the same counts if a task runs again and cuts its chunks elsewhere.
+    """
+    shares, parcels = math.ceil(buckets / FAN_OUT), parcels.withColumn("share", F.spark_partition_id())
+    while shares > 1:
+        ways = min(shares, FAN_OUT)
+        parcels = _split(parcels.withColumn("share", F.col("share") % shares), ways)
+        shares = math.ceil(shares / ways)
+    return parcels.drop("share")
+
+
+def _split(parcels: DataFrame, ways: int) -> DataFrame:
+    """Add up each `share` of each `bucket`, and deal its totals to that bucket's `ways` successors."""
+
+    def deal(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, share = key
+        dealt = dealt_on(added_up(batches), (bucket.as_py() + 1) * FAN_OUT, ways)
+        yield dealt.append_column("share", pa.repeat(share, len(dealt)))
+
+    return parcels.groupBy("bucket", "share").applyInArrow(deal, f"{SUMMED_PARCEL_SCHEMA}, share int")
+
+
 def _set_of_new(phrases: DataFrame, accepted: Sequence[np.ndarray], longest: int) -> np.ndarray:
     """A set of those `phrases` that can be part of a longer one and are not yet `accepted`."""
     parts = phrases.where(F.col("size").between(1, longest - 1))

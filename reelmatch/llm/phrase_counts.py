@@ -15,6 +15,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 # What a chunk sends one bucket of one language: a line for each phrase, and their counts.
 PARCEL_SCHEMA = "bucket long, lang string, phrases string, counts array<int>"
+SUMMED_PARCEL_SCHEMA = "bucket long, lang string, phrases string, counts array<long>"
 UNSUMMED_ROWS = 2**19
 
 # A phrase's words are the digits of its key. Keys that would pass this are first numbered anew, without gaps.
@@ -118,6 +119,26 @@ def added_up(parcels: Iterable[pa.RecordBatch]) -> pa.Table:
     return summed(held)
 
 
+def dealt_on(totals: pa.Table, first_bucket: int, buckets: int) -> pa.RecordBatch:
+    """What was `added_up`, as rows of the `SUMMED_PARCEL_SCHEMA` for so many `buckets` from `first_bucket` on.
+
+    The hash depends on `first_bucket`, so phrases that have shared their buckets so far are parted.
+    """
+    langs, phrases = totals["lang"].combine_chunks().dictionary_encode(), totals["phrase"].combine_chunks()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, phrases.cast(pa.binary()).to_numpy(False)), np.uint64)
+    bucket, lang_ids = slots_of(scramble(hashes + np.uint64(first_bucket)), buckets), langs.indices.to_numpy()
+    order = np.lexsort((lang_ids, bucket))
+    firsts, lengths = runs(bucket[order], lang_ids[order])
+    return pa.record_batch(
+        {
+            "bucket": first_bucket + bucket[order[firsts]],
+            "lang": langs.dictionary.take(lang_ids[order[firsts]]),
+            "phrases": pc.binary_join(list_array(phrases.take(order), lengths), "\n"),
+            "counts": list_array(totals["count"].to_numpy()[order], lengths),
+        }
+    )
+
+
 def slots_of(hashes: np.ndarray, slots: int) -> np.ndarray:
     """Where phrases stand in a set, which is a Bloom filter of this many 64-bit `slots`."""
     return (((hashes >> 32) * np.uint64(slots)) >> 32).view(np.int64)

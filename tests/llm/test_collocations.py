@@ -81,6 +81,25 @@ def test_only_border_failures_cause_further_passes(spark, monkeypatch, sample_sh
     assert sorted(phrase for counted in passes[1:] for phrase in counted) == sorted(frequent + border)
 
 
+@pytest.mark.parametrize("bytes_per_bucket", [10**9, 4_000])
+def test_a_chunk_sends_no_more_parcels_when_the_corpus_needs_more_buckets(spark, monkeypatch, bytes_per_bucket):
+    monkeypatch.setattr(collocations, "FAN_OUT", 4)
+    monkeypatch.setattr(collocations, "BYTES_PER_BUCKET", bytes_per_bucket)
+    passes, deal_on = [], collocations._in_enough_buckets
+
+    def watching(parcels, buckets):
+        passes.append((parcels, buckets, deal_on(parcels, buckets)))
+        return passes[-1][-1]
+
+    monkeypatch.setattr(collocations, "_in_enough_buckets", watching)
+    counts = plain_counts(corpus(), 4, 3)
+    expected = [(lang, " ".join(words), count, len(words)) for (lang, words), count in counts.items()]
+    assert_same_rows(frequent_phrases(table(spark, TEXTS, corpus()), 4, 3, sample_share=1), expected)
+    sent, needed, dealt = passes[1]
+    assert sent.select("bucket").distinct().count() == 4
+    assert dealt.select("bucket").distinct().count() >= needed
+
+
 def test_ties_odd_rows_hot_words_and_clashing_columns(spark, tiny_tasks):
     rows = corpus() + corpus(20) + [("en", None), ("en", ""), (None, " ,. "), ("long", "la " * 300_000)]
     documents = with_clashing_columns(table(spark, TEXTS, rows), "phrase", "count", "score")
