@@ -27,7 +27,7 @@ class LiveEnrichment(StreamJob):
 
     Each page is parsed once, and Spark's keyed state holds the newest shortlist or film per URL. A
     batch asks it for its own searches, and then for the films that those list, so it reads no table
-    and costs what it holds, however large the site has grown. Every version is also added to the
+    and only the part of the state that its URLs are hashed to. Every version is also added to the
     log `history`, which is sought only for URLs that were fetched again before a request arrived.
     A new job starts knowing no page, or those that are `known`: the rows of `ExtractedSite.read`.
     """

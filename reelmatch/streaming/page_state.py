@@ -4,12 +4,14 @@ Events have the `EVENT_SCHEMA`. A version has a page's `url`, the `time` and `id
 extract as `content`. A question has the kind `ASK` and only a `url`.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
@@ -20,8 +22,19 @@ ASK = "ask"
 EVENT_SCHEMA = f"{VERSION_SCHEMA}, recalled boolean"
 BEFORE_ALL_TIMES = -(2**63)
 
+# Each call on Spark's state is a round trip from Python, so URLs share a fixed number of entries, or slots.
+# A URL is found by its lane and slot, so these two must stay the same for as long as a checkpoint is used.
+STATE_LANES = 512
+SLOTS_PER_LANE = 128
+
+# A batch that needs this share of a lane's slots fetches them all in one call.
+WHOLE_LANE_SHARE = 1 / 8
+
 LANES_PER_TASK = 16
 
+_EVENT_COLUMNS = ["kind", "url", "time", "id", "content", "recalled"]
+_NO_VERSION = (BEFORE_ALL_TIMES, 0, None)
+
 
 def with_recalled_versions(events: DataFrame, kind: str, first_versions: DataFrame | None = None) -> DataFrame:
     """Answer the questions among `events` with versions of this `kind`, and remember the newest of those.
@@ -30,16 +43,19 @@ def with_recalled_versions(events: DataFrame, kind: str, first_versions: DataFra
     one dated `BEFORE_ALL_TIMES` if there is none. Arriving versions and events of other kinds pass through.
     A stream without a checkpoint starts with the static `first_versions`, at most one per URL.
 
-    Only one question and one version per URL and Arrow batch go to the URL's state. All else is
-    dealt over lanes without state, so a URL with most of the traffic burdens no single task.
+    URLs are hashed to the slots of `STATE_LANES` lanes, and a batch writes each slot that it changes once.
+    Only one question and one version per URL and Arrow batch go there. All else is dealt over lanes
+    without state, which have negative numbers, so a URL with most of the traffic burdens no single task.
     """
     routed = events.mapInArrow(partial(_route, kind), f"{EVENT_SCHEMA}, to_state boolean")
-    lane = F.pmod(F.xxhash64("id"), LANES_PER_TASK * shuffle_partitions(events.sparkSession))
-    key = {"state_url": F.when(F.col("to_state"), F.col("url")), "lane": F.when(~F.col("to_state"), lane)}
-    keyed = routed.withColumns(key).drop("to_state").groupBy(*key)
+    url_hash = F.xxhash64("url")
+    state_lane, slot = F.pmod(url_hash, STATE_LANES), F.pmod(F.shiftright(url_hash, 32), SLOTS_PER_LANE)
+    other_lane = -1 - F.pmod(F.xxhash64("id"), LANES_PER_TASK * shuffle_partitions(events.sparkSession))
+    lane = F.when(F.col("to_state"), state_lane).otherwise(other_lane)
+    keyed = routed.withColumns({"lane": lane, "slot": slot}).drop("to_state").groupBy("lane")
     if first_versions is not None:
-        first_versions = first_versions.withColumn("to_state", F.lit(True)).withColumns(key).groupBy(*key)
-    return keyed.transformWithState(_NewestVersion(kind), EVENT_SCHEMA, "Append", "None", first_versions)
+        first_versions = first_versions.withColumns({"lane": state_lane, "slot": slot}).groupBy("lane")
+    return keyed.transformWithStateInPandas(_NewestVersions(kind), EVENT_SCHEMA, "Append", "None", first_versions)
 
 
 def _route(kind: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,30 +77,52 @@ def _firsts(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return is_first
 
 
-class _NewestVersion(StatefulProcessor):
+class _NewestVersions(StatefulProcessor):
+    """A lane's state maps each slot to a JSON object with the time, id and content of each of its URLs."""
+
     def __init__(self, kind: str):
         self._kind = kind
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._newest = handle.getValueState("newest", "time bigint, id bigint, content string")
+        self._slots = handle.getMapState("slots", "slot bigint", "versions string")
 
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
-        self._newest.update((initialState.time, initialState.id, initialState.content))
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
+        self._remember(initialState, self._load(initialState))
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        url, _ = key
-        if url is None:
-            yield from (_event(row.kind, row.url, row.time, row.id, row.content, row.recalled) for row in rows)
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        if key[0] < 0:
+            yield from (events[_EVENT_COLUMNS] for events in rows)
             return
-        events, kept = list(rows), self._newest.get()
-        arrived = [(row.time, row.id, row.content) for row in events if row.kind != ASK]
-        newest = max(arrived, key=lambda version: version[:2], default=None)
-        if newest and (kept is None or newest[:2] > tuple(kept[:2])):
-            self._newest.update(newest)
-        yield from (_event(self._kind, url, *version, False) for version in arrived)
-        if len(arrived) < len(events):
-            yield _event(self._kind, url, *(kept or (BEFORE_ALL_TIMES, 0, None)), True)
-
-
-def _event(kind: str, url: str, time: int, page_id: int, content: str | None, recalled: bool) -> Row:
-    return Row(kind=kind, url=url, time=time, id=page_id, content=content, recalled=recalled)
+        events = pd.concat(rows)
+        is_question, kept = events["kind"].to_numpy() == ASK, self._load(events)
+        if asked := set(zip(events["slot"].to_numpy()[is_question].tolist(), events["url"].to_numpy()[is_question])):
+            recalled = [(self._kind, url, *kept[slot].get(url, _NO_VERSION), True) for slot, url in asked]
+            yield pd.DataFrame(recalled, columns=_EVENT_COLUMNS)
+        if not is_question.all():
+            arrived = events[~is_question]
+            self._remember(arrived, kept)
+            yield arrived[_EVENT_COLUMNS]
+
+    def _load(self, events: pd.DataFrame) -> dict[int, dict[str, list]]:
+        """The versions, by URL, in each slot of `events`."""
+        slots = set(events["slot"].tolist())
+        if len(slots) >= WHOLE_LANE_SHARE * SLOTS_PER_LANE:
+            stored = {slot: versions for (slot,), (versions,) in self._slots.iterator()}
+        else:
+            # Spark logs a warning for each key that it is asked for and lacks.
+            filled = slots.intersection(slot for (slot,) in self._slots.keys())
+            stored = {slot: self._slots.getValue((slot,))[0] for slot in filled}
+        return {slot: json.loads(stored.get(slot, "{}")) for slot in slots}
+
+    def _remember(self, versions: pd.DataFrame, kept: dict[int, dict[str, list]]) -> None:
+        """Put those `versions` that are newer than the `kept` ones in their place, and store their slots."""
+        columns = (versions[name].to_numpy(object, na_value=None) for name in ("slot", "url", "time", "id", "content"))
+        changed = set()
+        for slot, url, *version in zip(*columns):
+            if url not in kept[slot] or version[:2] > kept[slot][url][:2]:
+                kept[slot][url] = version
+                changed.add(slot)
+        for slot in changed:
+            self._slots.updateValue((slot,), (json.dumps(kept[slot]),))
