@@ -9,15 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from reelmatch.session import ARROW_BATCH_BYTES, set_default
+
 # Working arrays take some twenty times the size of the text they are about.
 CHUNK_BYTES = 4 * 2**20
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_arrow_batches(spark: SparkSession) -> None:
     """Have Spark send Python about a chunk at a time, unless the user has chosen a batch size."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
+    set_default(spark, ARROW_BATCH_BYTES, CHUNK_BYTES)
 
 
 def release_memory() -> None:
