@@ -44,12 +44,12 @@ def join_genres(genres: Column | str) -> Column:
     return F.array_join(strip_items(genres), ", ")
 
 
-def clean_genres(joined: Column | str) -> Column:
+def clean_genres(joined: Column | str, entities: Column | None = None) -> Column:
     """A joined genre list cleaned, with slashes made commas and no commas at its ends.
 
     The list is repaired as a whole, so 'Drama/, Crime' gives 'Drama, , Crime'.
     """
-    listed = F.trim(F.regexp_replace(clean_text(joined), " ?/ ?", ", "))
+    listed = F.trim(F.regexp_replace(clean_text(joined, entities), " ?/ ?", ", "))
     return F.regexp_replace(F.btrim(listed, F.lit(",")), r", *\z", "")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelmatch.formats.markup import decode_entities
+from reelmatch.functions.entities import decode_by_table
 from reelmatch.schemas import NOT_AVAILABLE
 
 # Unicode's white space plus the four ASCII separators, as characters and as a regex class.
@@ -42,14 +43,14 @@ def _entities_decoded(texts: pa.Array) -> pa.Array:
     return pa.array([text and decode_entities(text) for text in texts.to_pylist()], pa.string())
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column | str, entities: Column | None = None) -> Column:
     """HTML entities decoded once, each run of white space made one space, stripped. Null gives ''.
 
-    Only the few texts with an ampersand cross over to Python.
+    Only the few texts with an ampersand cross over to Python, and none if their page's `entities` are given.
     """
     encoded = F.when(F.contains(text, F.lit("&")), F.make_valid_utf8(text))
-    decoded = F.coalesce(_entities_decoded(encoded), text, F.lit(""))
-    return F.trim(F.regexp_replace(decoded, f"{_WHITE_SPACE_CLASS}+", " "))
+    decoded = _entities_decoded(encoded) if entities is None else decode_by_table(encoded, entities)
+    return F.trim(F.regexp_replace(F.coalesce(decoded, text, F.lit("")), f"{_WHITE_SPACE_CLASS}+", " "))
 
 
 def or_not_available(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """From raw film details, read by a browser or taken from a stored page, to stored fields."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmatch.functions.films import clean_genres, first_reviews, join_genres, top_up_reviews
@@ -24,21 +24,23 @@ def newest_readings(details: DataFrame) -> DataFrame:
     )
 
 
-def with_film_fields(raw: DataFrame, review_limit: int = len(REVIEW_FIELDS)) -> DataFrame:
+def with_film_fields(
+    raw: DataFrame, review_limit: int = len(REVIEW_FIELDS), entities: Column | None = None
+) -> DataFrame:
     """Replace raw details by the ten finished film fields; whatever is missing becomes 'N/A'.
 
     `raw` has the two scores, `storyline` and `rating` as text, and the lists `genres`,
     `primary_reviews` and `fallback_reviews`. `from_primary` and `from_fallback` count where the
     reviews came from. Reviews are chosen before they are cleaned, so two slots may end up equal,
-    and one that cleaning empties stays as 'N/A' between the others.
+    and one that cleaning empties stays as 'N/A' between the others. `entities` are for `clean_text`.
     """
     chosen = raw.withColumn("_primary", first_reviews("primary_reviews", review_limit)).withColumn(
         "_reviews", top_up_reviews("_primary", "fallback_reviews", review_limit)
     )
     cleaned = {
-        **{field: clean_text(field) for field in SINGLE_FIELDS},
-        "genres": clean_genres(join_genres("genres")),
-        **{field: clean_text(F.get("_reviews", slot)) for slot, field in enumerate(REVIEW_FIELDS)},
+        **{field: clean_text(field, entities) for field in SINGLE_FIELDS},
+        "genres": clean_genres(join_genres("genres"), entities),
+        **{field: clean_text(F.get("_reviews", slot), entities) for slot, field in enumerate(REVIEW_FIELDS)},
     }
     return chosen.withColumns(
         {
