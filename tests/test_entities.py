@@ -65,6 +65,13 @@ def test_film_records_are_cleaned_without_a_second_python_worker(spark, python_s
         assert_same_rows(result.select("tomatometer_score", *CLEANED), [("91%", *CLEANED.values())])
 
 
+def test_ungated_film_records_are_cleaned_without_a_second_python_worker(spark, python_steps):
+    pages = table(spark, "site_pages", [fetch(1, f"{STORED_FILM}1", ENCODED_TWICE)])
+    records = extraction.ungated_film_records(pages)
+    assert python_steps(records) == 1
+    assert_same_rows(records.select(*CLEANED, "filled_fields"), [(*CLEANED.values(), 5)])
+
+
 def test_custom_fields_are_cleaned_without_a_second_python_worker(spark, python_steps):
     pages = table(spark, "html string", [(ENCODED_TWICE,), (None,)])
     found = extraction.custom_fields(pages, {"entities": ["p"]})
