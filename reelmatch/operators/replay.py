@@ -5,7 +5,7 @@ as a `FILM`, its `url`, the `time` in microseconds and `id` of the fetch, and it
 `content`. That is null for an unusable page, which displaces earlier versions all the same.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from reelmatch.operators.extraction import with_film
 from reelmatch.operators.extracts import FILM_TYPE, SHORTLIST_TYPE
 from reelmatch.operators.keyed import sieve
 from reelmatch.operators.ordered import as_of_join
+from reelmatch.operators.tallies import KeyTally
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.schemas import FETCH_ORDER, RESULT_FIELDS, text_columns
 from reelmatch.scratch import keeps_only_result, materialize
@@ -73,23 +74,30 @@ def film_versions(extracts: DataFrame) -> DataFrame:
     return _versions(extracts, FILM, "film")
 
 
-def answer_as_of(requests: DataFrame, versions: VersionSource) -> DataFrame:
+def answer_as_of(
+    requests: DataFrame, versions: VersionSource, asked: KeyTally | None = None, fetched: KeyTally | None = None
+) -> DataFrame:
     """One row in the `ANSWER_SCHEMA` for each of the `timed_requests`.
 
     `search_page_id` and `film_page_id` name the fetches that were used, usable or not, and are null
     if there was none yet. A fetch at the very time of a request counts.
+
+    Given tallies of the URLs of the requests (`asked`) and of all versions (`fetched`), a join need not
+    read its sides to measure them, unless a URL too large for one task has many versions.
     """
 
-    def with_page(asking: DataFrame, kind: str) -> DataFrame:
-        current = _with_current(asking, versions(kind, asking).select("url", "time", "id", "content"))
+    def with_page(asking: DataFrame, kind: str, urls: KeyTally | None) -> DataFrame:
+        hot_keys = urls.hot_keys(fetched) if urls and fetched else None
+        current = _with_current(asking, versions(kind, asking).select("url", "time", "id", "content"), hot_keys)
         return current.select(*asking.columns, F.col("page.id").alias(f"{kind}_page_id"), "page.content")
 
-    searched = with_page(requests, SEARCH).withColumn("shortlist", F.from_json("content", SHORTLIST_TYPE))
+    searched = with_page(requests, SEARCH, asked).withColumn("shortlist", F.from_json("content", SHORTLIST_TYPE))
     matched = searched.withColumn("matches", shortlists.exact_matches("shortlist", title_key("movie_name")))
     winners = matched.withColumns({"url": F.get("matches.detail_url", 0), "failure": failure()})
-    winners = materialize(winners.drop("content", "shortlist", "matches"))
+    links = KeyTally(winners.drop("content", "shortlist", "matches"), F.col("url"))
+    winners = materialize(links.rows)
 
-    found = with_page(winners, FILM).withColumn("film", F.from_json("content", FILM_TYPE))
+    found = with_page(winners, FILM, links).withColumn("film", F.from_json("content", FILM_TYPE))
     outcome = F.when(F.isnotnull("content"), "success").when(F.isnotnull("movie_name"), F.col("failure"))
     columns = ["request_id", "movie_name", *result_columns(outcome), "search_page_id", "film_page_id"]
     return found.select("*", "film.*").select(columns)
@@ -100,6 +108,6 @@ def _versions(extracts: DataFrame, kind: str, extract: str) -> DataFrame:
     return extracts.select(*columns).toDF("kind", "url", "time", "id", "content")
 
 
-def _with_current(requests: DataFrame, versions: DataFrame) -> DataFrame:
+def _with_current(requests: DataFrame, versions: DataFrame, hot_keys: Mapping[int, int] | None = None) -> DataFrame:
     time = F.col("time")
-    return as_of_join(requests, versions, "url", (time, F.col("request_id")), (time, F.col("id")), "page")
+    return as_of_join(requests, versions, "url", (time, F.col("request_id")), (time, F.col("id")), "page", hot_keys)

@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmatch.operators import replay, shortlists
 from reelmatch.operators.extraction import with_film
 from reelmatch.operators.extracts import SHORTLIST_TYPE
-from reelmatch.operators.tallies import materialize_counted
+from reelmatch.operators.tallies import KeyTally, materialize_counted
 from reelmatch.profiles import STORED_SITE, SiteProfile
 from reelmatch.scratch import materialize
 from reelmatch.sinks.logs import KeyedLog
@@ -68,16 +68,24 @@ class LiveEnrichment(StreamJob):
         self.history.append(arrived, label)
 
         requests = batch.where(is_request).selectExpr("id AS request_id", "content AS movie_name", "time", "url")
-        self.results.append(replay.answer_as_of(requests, partial(self._versions, batch)), label)
+        # For late requests the history adds versions that no tally has seen.
+        fetched = self._traffic.fetched if self._traffic.late_before is None else None
+        answers = replay.answer_as_of(requests, partial(self._versions, batch), self._traffic.asked, fetched)
+        self.results.append(answers, label)
 
     def result(self) -> DataFrame:
         return self.results.read()
 
+    def _commit(self, batch: DataFrame, batch_no: int) -> None:
+        self._traffic = _Traffic(batch)
+        super()._commit(self._traffic.rows, batch_no)
+
     def _versions(self, batch: DataFrame, kind: str, asking: DataFrame) -> DataFrame:
         """A batch has all versions of a URL from the recalled one on. For earlier times, the history has them."""
         is_of_kind = F.col("kind") == kind
         recalled = batch.where(is_of_kind & F.col("recalled")).selectExpr("url AS recalled_url", "time")
-        needed = asking.where(F.col("url").isNotNull()).groupBy("url").agg(F.min("time").alias("since"))
+        late = asking.where(self._traffic.may_be_late())
+        needed = late.where(F.col("url").isNotNull()).groupBy("url").agg(F.min("time").alias("since"))
         is_covered = (F.col("url") == F.col("recalled_url")) & (F.col("time") <= F.col("since"))
         overtaken, count = materialize_counted(needed.join(recalled, is_covered, "left_anti"))
 
@@ -85,6 +93,28 @@ class LiveEnrichment(StreamJob):
         return versions.union(materialize(self.history.of_keys(overtaken).where(is_of_kind))) if count else versions
 
 
+class _Traffic:
+    """Watches a batch while its `rows` are written, so that planning its joins takes no pass over it."""
+
+    def __init__(self, batch: DataFrame):
+        is_request, url, time = F.col("kind") == _REQUEST, F.col("url"), F.col("time")
+        self.asked = KeyTally(batch, F.when(is_request, url))
+        self.fetched = KeyTally(self.asked.rows, F.when(~is_request, url))
+        first_request, last_recalled = F.min(F.when(is_request, time)), F.max(F.when(F.col("recalled"), time))
+        late_before = F.when(first_request < last_recalled, last_recalled)
+        self._times = Observation()
+        self.rows = self.fetched.rows.observe(self._times, late_before.alias("late_before"))
+
+    @property
+    def late_before(self) -> int | None:
+        """The time of the newest recalled version; None if no request was made before that."""
+        return self._times.get["late_before"]
+
+    def may_be_late(self) -> Column:
+        """Whether a request's `time` lies before that of some recalled version. No other needs the history."""
+        return F.lit(False) if self.late_before is None else F.col("time") < self.late_before
+
+
 def _event(kind: str, url: Column, time: Column, identity: Column, content: Column) -> Column:
     return F.struct(F.lit(kind), url, time, identity, content, F.lit(False)).cast(f"struct<{EVENT_SCHEMA}>")
 
