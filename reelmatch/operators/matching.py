explain_unmatched_requests: shuffle only what can explain a miss

Symptom: The job shuffled about seven times what it read.
Evidence: Of 152 MB on the large input, 59 MB grouped and regrouped every listed title, though only a search's own name is looked up, and 73 MB were shortlists with links, years and titles that no reason depends on.
Fix: Blank links, years and titles that no request could match before the first shuffle, group only the titles that remain, and join them on the keys they were grouped by. No broadcast is added.
Effect: at 1 GB of input CPU 523 -> 417 s, shuffle 1.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 260 -> 193 MB; at 6 GB of input CPU 1442 -> 1087 s, shuffle 10.50 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.42 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 512 -> 410 s, shuffle 1.55 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -5,6 +5,8 @@ requests by `to_requests`.
 """
 
 from dataclasses import replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,25 +105,30 @@ def unmatched_requests(
     down, with 'other_media' the title is not listed as a film; `result_rank` says where it stands.
     Otherwise the title is 'not_listed'.
     """
+    candidates = shortlists.bare_listings(candidates, profile)
     is_film = F.col("media_type").eqNullSafe(profile.media_type)
     listing = F.struct(*CAPTURE_ORDER, is_film, -F.col("result_rank").cast("bigint"))
     place = F.struct(*CAPTURE_ORDER, is_film.alias("is_film"), "result_rank")
     best_listings = (
-        candidates.groupBy("search_url", title_key("title").alias("title_key"))
+        candidates.where(F.col("title").isNotNull())
+        .groupBy("search_url", title_key("title").alias("title_key"))
         .agg(F.max_by(place, listing).alias("place"))
-        .select("search_url", "title_key", "place.*")
     )
+    # The capture is compared after the join, which can then use the listings as they were grouped.
+    is_current = reduce(and_, (F.col("place")[name] == F.col(name) for name in CAPTURE_ORDER))
     reason = (
-        F.when(F.col("shortlist").isNull(), "no_search")
-        .when(F.col("is_film"), "beyond_limit")
-        .when(~F.col("is_film"), "other_media")
+        F.when(~F.col("searched"), "no_search")
+        .when(F.col("place.is_film"), "beyond_limit")
+        .when(~F.col("place.is_film"), "other_media")
         .otherwise("not_listed")
     )
     names = (
         _matched_names(requests, candidates, profile)
         .where(F.size("matches") == 0)
-        .join(best_listings, ["search_url", "title_key", *CAPTURE_ORDER], "left")
-        .select("movie_name", reason.alias("reason"), "result_rank")
+        .withColumn("searched", F.col("shortlist").isNotNull())
+        .join(best_listings, ["search_url", "title_key"], "left")
+        .withColumn("place", F.when(is_current, F.col("place")))
+        .select("movie_name", reason.alias("reason"), "place.result_rank")
     )
     reason = F.when(F.col("movie_name").isNull(), "null_name").otherwise(F.col("reason"))
     return (

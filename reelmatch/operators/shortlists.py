@@ -56,6 +56,15 @@ def possible_matches(searches: DataFrame, profile: SearchProfile) -> DataFrame:
     return searches.withColumn("shortlist", useful)
 
 
+def bare_listings(candidates: DataFrame, profile: SearchProfile) -> DataFrame:
+    """`candidates` with only what tells whether and where a request's title is listed, not which film wins.
+
+    Every row stays, as it takes up a place. Links, years and titles that no request could match become null.
+    """
+    blanks = {name: F.lit(None).cast(candidates.schema[name].dataType) for name in ("detail_url", "attrs", "year_text")}
+    return candidates.withColumns({"title": F.when(_could_match(F.col("title"), profile), F.col("title")), **blanks})
+
+
 def _could_match(title: Column, profile: SearchProfile) -> Column:
     """Whether `title` is of use to any request for the row's `search_url`.
 

@@ -198,6 +198,33 @@ def test_who_wins_and_why_others_miss(spark):
     assert_same_rows(misses, [(None, "null_name", None), *reasons])
 
 
+def test_misses_are_explained_for_odd_names_and_only_by_the_newest_capture(spark):
+    rows = [
+        *capture("A B", *OTHERS, ("a%20b", 0), ("A B\xa0", 0, "show", "tv"), capture_id=1),
+        *capture("ΟΔΟΣ 9", *OTHERS, ("οδος 9", 0), capture_id=2),
+        *capture("", (None, 0), (" ", 0, None, None), capture_id=3),
+        *capture("Gone", *OTHERS, ("Gone", 0), capture_id=4),
+        *capture("Gone", (None, 0), capture_id=5),
+        *capture("Moved", ("Moved", 0), capture_id=7, hour=-1),
+        *capture("Moved", ("Gone", 0), ("Moved", 0, "show", "tv"), capture_id=6),
+    ]
+    expected = [
+        (1, "A B", "other_media", 12),
+        (2, "A%20B", "beyond_limit", 11),
+        (3, "ΟΔΟΣ 9", "beyond_limit", 11),
+        (4, "ΟΔΟΣ%209", "not_listed", None),
+        (5, "", "other_media", 2),
+        (6, "Gone", "not_listed", None),
+        (7, "Moved", "other_media", 2),
+        (8, " Moved", "no_search", None),
+        (9, None, "null_name", None),
+    ]
+    requests = table(spark, "movie_requests", 2 * [request(*row[:2]) for row in expected])
+    assert_same_rows(matching.unmatched_requests(requests, table(spark, "search_candidates", 2 * rows)), 2 * expected)
+    unsearched = matching.unmatched_requests(requests, table(spark, "search_candidates", []))
+    assert_same_rows(unsearched.groupBy("reason").count(), [("no_search", 16), ("null_name", 2)])
+
+
 def test_a_request_sees_only_what_existed_when_it_was_made(spark):
     candidates = (
         capture("Tide", ("Tide", 1999, "old", "movie"), capture_id=1, hour=1)

@@ -77,5 +77,12 @@ def test_film_texts_are_not_read_by_jobs_that_do_not_return_them(plan_of, job):
     assert "Python" not in plan
 
 
+def test_explaining_misses_shuffles_no_links_years_or_foreign_titles(plan_of):
+    plan = plan_of(matching.explain_unmatched_requests)
+    assert not columns_read(plan) & {"detail_url", "attrs", "year_text"}
+    assert re.search(r"Filter .*replace\(title#", plan)
+    assert not re.search("Exchange hashpartitioning.*capture_id", plan)
+
+
 def test_searches_are_cut_to_their_shortlists_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(matching.shortlist_candidates))
